@@ -1,0 +1,43 @@
+"""Small files and listings on whichever file system Spark is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder as Spark's readers and writers see it. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.address: str = self._files.makeQualified(self._path(path)).toString()
+
+    def create(self) -> str:
+        """Make sure that the folder exists, and return its address."""
+        self._files.mkdirs(self._path(self.address))
+        return self.address
+
+    def names(self) -> list[str]:
+        """The names of the folder's direct children."""
+        folder = self._path(self.address)
+        if not self._files.exists(folder):
+            return []
+        return [child.getPath().getName() for child in self._files.listStatus(folder)]
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._path(self.address, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = self._path(self.address, f"_{name}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._path(self.address, name)):
+            raise OSError(f"Could not create {name} in {self.address}.")
