@@ -27,8 +27,9 @@ def fields(record: ColumnOrName) -> Column:
 
 def unquote(field: Column) -> Column:
     """The value of a field."""
-    inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, behind = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', part) for part in (1, 2))
+    value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), behind)
+    return F.when(field.startswith('"'), value).otherwise(field)
 
 
 def record_of(*values: ColumnOrName) -> Column:

@@ -1,8 +1,10 @@
 """An archive: one folder with a Parquet table for each entry of ``SCHEMAS``."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from floortally.sources.schemas import SCHEMAS
 from floortally.sources.sites import DEFAULT_SITES, Sites
@@ -10,14 +12,17 @@ from floortally.sources.sites import DEFAULT_SITES, Sites
 
 @dataclass(frozen=True)
 class Archive:
-    """Reads ``{folder}/{table}.parquet``. A job needs only the tables that it reads."""
+    """Reads ``{folder}/{table}.parquet``, unless the table is ``given``. A job needs only the tables that it reads."""
 
     spark: SparkSession
     folder: str
     sites: Sites = DEFAULT_SITES
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """The table under its declared schema."""
+        if name in self.given:
+            return self.given[name].to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def documents(self, name: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Helpers for building archives, running queries and comparing rows."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from floortally.catalog import all_queries
 from floortally.definitions import sql_definition
+from floortally.sinks.folders import Folder
 from floortally.sources.schemas import SCHEMAS
 
 QUERIES = all_queries()
@@ -66,6 +69,28 @@ def grouped(rows: Iterable[dict], *keys: str) -> dict:
     return dict(groups)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """The value of a column expression for each text."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return [value for (value,) in rows.select(function(rows["text"])).collect()]
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stopping_before_write(number: int):
+    """A context in which the ``number``-th write to any table stops after its files, before they become visible."""
+    create_text, writes = Folder.create_text, count(1)
+
+    def create_or_stop(*arguments):
+        if next(writes) == number:
+            raise Stopped
+        create_text(*arguments)
+
+    return patch.object(Folder, "create_text", create_or_stop)
+
+
 class Results:
     """The results of the queries on one archive. Each runs once, and several may run at a time."""
 
@@ -83,6 +108,7 @@ class Results:
 
     def __exit__(self, *_) -> None:
         self._pool.shutdown(cancel_futures=True)
+        self._database.close()
 
     def start(self, *names: str) -> None:
         """Begin computing results that will be asked for."""
