@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +19,18 @@ from floortally.session import build_session
 from floortally.sources.archive import Archive
 from floortally.sources.schemas import SCHEMAS
 from floortally.sources.sites import Sites
+from floortally.sources.us_states import us_state_codes
 
 JOBS = {
-    "house": ("write the files of the requested House roll calls", lambda archive, out: HouseJob(archive).run(out)),
-    "senate": ("write the files of the requested Senate roll calls", lambda archive, out: SenateJob(archive).run(out)),
-    "both": ("write one CSV file for each requested roll call of either chamber", run_both_chambers),
-    "publish": ("publish to the requested buckets; --output is their base, such as s3://", publish),
-    "backfill": ("extract the requested ballots, resumably", lambda archive, out: Backfill(archive.spark, out).run(archive)),
-    "unify": ("build the table of clean votes", build_unified_table),
-    "export-house": ("write every scraped House roll call as CSV", export_house_csv),
-    "export-senate": ("write every scraped Senate roll call as JSON", export_senate_json),
-    "compact": ("keep one body per change of a page", lambda archive, out: compact_pages(archive.table("vote_pages"), out)),
+    "house": "write detail, summary and head count of the requested House roll calls",
+    "senate": "write detail, summary, head count and unmatched names of the requested Senate roll calls",
+    "both": "write one CSV file for each requested roll call of either chamber",
+    "publish": "publish to the requested buckets; --output is their base, such as s3://",
+    "backfill": "extract the ballots of the requested roll calls, carrying on from any earlier run",
+    "unify": "build the table of clean votes",
+    "export-house": "write every scraped House roll call as CSV",
+    "export-senate": "write every scraped Senate roll call as JSON",
+    "compact": "keep one body per change of a page",
 }
 
 # The options that name roll calls on the command line, and the request columns that they fill.
@@ -40,37 +41,46 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command, in the active Spark session if there is one."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    given = {"vote_requests": _requests(spark, options)} if getattr(options, "number", None) else {}
-    archive = Archive(spark, options.archive, Sites(**options.sites), given)
     if options.command in JOBS:
-        _, run = JOBS[options.command]
-        run(archive, options.output)
+        _job(_archive(spark, options), options)(options.output)
     elif options.output:
         all_queries()[options.name](spark, options.archive).write.parquet(options.output)
     else:
-        all_queries()[options.name](spark, options.archive).show(truncate=False)
+        all_queries()[options.name](spark, options.archive).show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floortally", description="Process an archive of roll-call votes.")
-    parser.set_defaults(sites={})
     commands = parser.add_subparsers(dest="command", required=True)
     query = commands.add_parser("query", help="show a query's first rows, or store them all as Parquet")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--archive", required=True, help="the folder of the input tables")
     query.add_argument("--output", help="a new folder for the result")
-    for name, (purpose, _) in JOBS.items():
-        job = commands.add_parser(name, help=purpose)
+
+    jobs = {name: commands.add_parser(name, help=purpose) for name, purpose in JOBS.items()}
+    for job in jobs.values():
         job.add_argument("--archive", required=True, help="the folder of the input tables")
         job.add_argument("--output", required=True, help="the folder to write to")
         job.add_argument("--sites", type=json.loads, default={}, help="the fields of Sites to change, as JSON")
-        if name in ROLL_CALL_OPTIONS:
-            job.add_argument("--number", type=int, nargs="+", help="vote numbers to process instead of the requests")
-            for option, column in ROLL_CALL_OPTIONS[name].items():
-                job.add_argument(option, dest=column, type=int, help="goes with --number")
+        job.add_argument("--us-states", action="store_true", help="use the US states instead of the table state_codes")
+    for chamber, keys in ROLL_CALL_OPTIONS.items():
+        jobs[chamber].add_argument("--number", type=int, nargs="+", help="vote numbers to take instead of the requests")
+        for option, column in keys.items():
+            jobs[chamber].add_argument(option, dest=column, type=int, help="goes with --number")
+    jobs["house"].add_argument("--recover-ids", action="store_true", help="also match links to other sites")
+    jobs["senate"].add_argument("--by-state", action="store_true", help="tell namesakes apart by their state")
     return parser
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> Archive:
+    archive = Archive(spark, options.archive, Sites(**options.sites))
+    if options.us_states:
+        archive = archive.with_tables(state_codes=us_state_codes(spark))
+    if options.command in ROLL_CALL_OPTIONS and options.number:
+        archive = archive.with_tables(vote_requests=_requests(spark, options))
+    return archive
+
+
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     keys = {column: getattr(options, column) for column in ROLL_CALL_OPTIONS[options.command].values()}
     if None in keys.values():
@@ -80,5 +90,20 @@ def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.createDataFrame(rows, SCHEMAS["vote_requests"])
 
 
+def _job(archive: Archive, options: argparse.Namespace) -> Callable[[str], DataFrame]:
+    """The chosen job as a function of its output folder."""
+    return {
+        "house": lambda output: HouseJob(archive, options.recover_ids).run(output),
+        "senate": lambda output: SenateJob(archive, options.by_state).run(output),
+        "both": lambda output: run_both_chambers(archive, output),
+        "publish": lambda output: publish(archive, output),
+        "backfill": lambda output: Backfill(archive.spark, output).run(archive),
+        "unify": lambda output: build_unified_table(archive, output),
+        "export-house": lambda output: export_house_csv(archive, output),
+        "export-senate": lambda output: export_senate_json(archive, output),
+        "compact": lambda output: compact_pages(archive.table("vote_pages"), output),
+    }[options.command]
+
+
 if __name__ == "__main__":
     main()

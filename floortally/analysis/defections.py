@@ -127,7 +127,8 @@ def _count_trios(block: VoteBlock, pairs: pa.Table) -> Columns:
         with_first = defected[np.ix_(defected[:, first] > 0, partners)]
         together = (with_first.T @ with_first).astype(np.int64) * is_frequent[np.ix_(partners, partners)]
         second, third = np.nonzero(together)
-        found.append(np.stack([np.full_like(second, first), partners[second], partners[third], together[second, third]]))
+        trios = [np.full_like(second, first), partners[second], partners[third]]
+        found.append(np.stack([*trios, together[second, third]]))
     *places, together = np.concatenate(found, axis=1)
     members = pa.array(block.members)
     return {f"member_{letter}": members.take(place) for letter, place in zip("abc", places)} | {"together": together}

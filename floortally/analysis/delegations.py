@@ -61,18 +61,19 @@ def vote_rollup(votes: DataFrame) -> DataFrame:
     levels = ["chamber", "congress", "party", "state_code"]
     units = ["member_id", "roll_call_id"]
     stances = {f"{stance}_count": count_stance(stance) for stance in (*SIDES, "absent")}
-    per_member = F.col("member_id").isNotNull()
+    per_member, unit = F.col("per_member"), ["per_member", "unit"]
     return (
         votes.fillna("unknown", ["party", "state_code"])
-        .groupingSets([[*levels, unit] for unit in units], *levels, *units)
+        .groupingSets([[*levels, column] for column in units], *levels, *units)
         .agg(F.count("*").alias("ballots"), *(count.alias(name) for name, count in stances.items()))
-        .groupingSets([[*levels[:depth], unit] for depth in range(len(levels) + 1) for unit in units], *levels, *units)
+        .withColumns({"per_member": F.col("member_id").isNotNull(), "unit": F.coalesce(*units)})
+        .groupingSets([[*levels[:depth], *unit] for depth in range(len(levels) + 1)], *levels, *unit)
         .agg(*(F.sum(name).alias(name) for name in ("ballots", *stances)))
         .groupBy(sum(F.col(level).isNotNull().cast("int") for level in levels).alias("depth"), *levels)
         .agg(
             F.sum(F.when(per_member, F.col("ballots"))).alias("ballots"),
-            F.count("member_id").alias("members"),
-            F.count("roll_call_id").alias("roll_calls"),
+            F.count_if(per_member).alias("members"),
+            F.count_if(~per_member).alias("roll_calls"),
             *(F.sum(F.when(per_member, F.col(name))).alias(name) for name in stances),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.members import party_letter
 from floortally.functions.votes import means
-from floortally.operators.fetches import current_rows
+from floortally.operators.fetches import count_ballots, current_rows, newest_fetches
 
 # The ranks of a quantile are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -17,12 +17,12 @@ SKETCH_BITS = 14
 
 def margin_quantiles(scraped: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Per congress, quantiles of the roll calls' margins: the lead as a share of the yes and no ballots."""
-    sign = F.when(means("vote", "yes"), 1).when(means("vote", "no"), -1)
+    yes, no = F.col("yes"), F.col("no")
     quantiles = F.percentile_approx("margin", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (
-        current_rows(scraped, "ballot_pos", sign.alias("sign"))
-        .groupBy("congress", "fetch_id")
-        .agg(F.abs(F.avg("sign")).alias("margin"))
+        count_ballots(scraped, ["fetch_id"], yes=means("vote", "yes"), no=means("vote", "no"))
+        .join(newest_fetches(scraped), "fetch_id")
+        .select("congress", F.try_divide(F.abs(yes - no), yes + no).alias("margin"))
         .dropna()
         .groupBy("congress")
         .agg(F.count("*").alias("roll_calls"), F.map_from_arrays(F.lit(list(percentiles)), quantiles).alias("margins"))

@@ -7,6 +7,7 @@ from floortally.functions.members import BALLOT_LINK_PREFIX, ROSTER_LINK_PREFIX,
 from floortally.functions.text import before_bracket, is_blank
 from floortally.operators.components import with_component
 from floortally.operators.fetches import current_rows, first_rows
+from floortally.operators.groups import with_group_totals
 from floortally.workspace import checkpoint
 
 
@@ -88,15 +89,15 @@ def identity_clusters(scraped: DataFrame) -> DataFrame:
         .withColumn("alias", F.to_json(F.array(*alias)))
     )
     sightings = with_component(sightings, "alias", sightings.select("alias", "member_id").dropna().toDF("a", "b"))
-    clusters = sightings.groupBy("component").agg(
-        F.min("member_id").alias("cluster_id"),
-        F.count_distinct("alias").alias("cluster_aliases"),
-        F.count_distinct("member_id").alias("cluster_ids"),
-    )
+    cluster = {
+        "cluster_id": F.min("member_id"),
+        "cluster_aliases": F.count_distinct("alias"),
+        "cluster_ids": F.count_distinct("member_id"),
+    }
     unlinked = F.when(F.col("member_id").isNull(), F.col("ballots")).otherwise(0)
     return (
-        sightings.groupBy(*alias, "component")
+        with_group_totals(sightings, ["component"], "alias", **cluster)
+        .groupBy(*alias, *cluster)
         .agg(F.sum("ballots").alias("ballots"), F.sum(unlinked).alias("unlinked_ballots"))
-        .join(clusters, "component")
-        .drop("component")
+        .select(*alias, "ballots", "unlinked_ballots", *cluster)
     )

@@ -1,15 +1,18 @@
 """Checks of the scraped archive against itself: repeats, gaps, corrections and published totals."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floortally.functions.members import MAJOR_PARTIES, PARTY_NAMES, party_letter, trailing_id
+from floortally.functions.members import MAJOR_PARTIES, PARTY_NAMES, is_member_id, link_ending
 from floortally.functions.text import is_blank
 from floortally.functions.times import arrived_late, fetch_order
-from floortally.functions.votes import count_stance, stance_name, stance_number
-from floortally.operators.fetches import current_rows, first_rows
+from floortally.functions.votes import means, stance_name, stance_number
+from floortally.operators.fetches import count_ballots, first_rows, newest_fetches
+from floortally.operators.groups import with_group_totals
 from floortally.operators.sequences import BLOCK_NUMBERS, Ordering, runs, with_previous
-from floortally.workspace import checkpoint
+from floortally.workspace import staged
 
 
 def quality_profile(scraped: DataFrame, chamber: str) -> DataFrame:
@@ -26,14 +29,7 @@ def quality_profile(scraped: DataFrame, chamber: str) -> DataFrame:
     fetch = ("congress", "roll_call_id", "fetched_at", "fetch_id")
     sums = [F.sum(column).alias(column) for column in ("raw_rows", "ballots", *flaws)]
     return (
-        scraped.groupBy(*fetch, "ballot_pos", *(flaw.alias(name) for name, flaw in flaws.items()))
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*fetch)
-        .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.count("*").alias("ballots"),
-            *(F.count_if(name).alias(name) for name in flaws),
-        )
+        count_ballots(scraped, fetch, ballots=F.lit(True), **flaws)
         .groupBy("congress", "roll_call_id")
         .agg(*sums, F.count("*").alias("fetches"), F.max_by("ballots", fetch_order()).alias("current"))
         .groupBy("congress")
@@ -77,25 +73,22 @@ def roll_call_gaps(house: DataFrame, senate: DataFrame) -> DataFrame:
 
 def ballot_corrections(scraped: DataFrame) -> DataFrame:
     """Every House vote that differs from the same member's vote in the previous fetch that listed them."""
-    # Most roll calls are fetched once and most votes never change. Only the rest is put in order.
-    refetched = (
-        scraped.groupBy("roll_call_id")
-        .agg((F.min("fetch_id") != F.max("fetch_id")).alias("refetched"))
-        .where("refetched")
-    )
-    ballot = ["roll_call_id", "member_id"]
+    # Most roll calls are fetched once. Only the ballots of the others are shuffled and put in order.
+    fetches = scraped.select("roll_call_id", "fetch_id").distinct()
+    refetches = with_group_totals(fetches, ["roll_call_id"], "fetch_id", refetched=F.count("*") > 1).where("refetched")
+    ballot = ["member_id", "roll_call_id"]
     listed = (
-        scraped.withColumn("member_id", trailing_id("member_link"))
-        .join(refetched, "roll_call_id", "left_semi")
+        scraped.join(staged(refetches.select("fetch_id")), "fetch_id", "left_semi")
+        .withColumn("member_id", link_ending("member_link"))
+        .where(is_member_id("member_id"))
         .transform(first_rows, ["fetch_id", "fetched_at", *ballot], "ballot_pos", "vote")
     )
-    listed = checkpoint(listed)
-    changed = listed.select(*ballot, "vote").distinct().groupBy(*ballot).count().where(F.col("count") > 1)
     return (
-        runs(listed.join(changed, ballot, "left_semi"), Ordering.of_fetches(*ballot), F.col("vote"))
+        runs(listed, Ordering.of_fetches(*ballot), F.col("vote"))
         .where(F.col("previous").isNotNull())
         .select(
-            *ballot,
+            "roll_call_id",
+            "member_id",
             "first.fetch_id",
             "first.fetched_at",
             F.col("previous.last.fetch_id").alias("previous_fetch_id"),
@@ -116,21 +109,14 @@ def reconcile_totals(scraped: DataFrame, totals: DataFrame) -> DataFrame:
     published = first_rows(totals.withColumns(figures), ["fetch_id", "party"], "row_pos", *figures).unpivot(
         ["fetch_id", "party"], list(figures), "stance", "published"
     )
-    cells = [
-        F.struct(
-            F.lit(PARTY_NAMES[party]).alias("party"),
-            F.lit(stance).alias("stance"),
-            count_stance(stance, party).alias("counted"),
-        )
-        for party in MAJOR_PARTIES
-        for stance in figures
-    ]
+    ballots, cells = {}, []
+    for party, stance in product(MAJOR_PARTIES, figures):
+        ballots[f"{party}_{stance}"] = F.col("party").startswith(party) & means("vote", stance)
+        cells += [F.lit(PARTY_NAMES[party]), F.lit(stance), f"{party}_{stance}"]
     return (
-        current_rows(scraped, "ballot_pos", party_letter("party").alias("party"), stance_number("vote").alias("stance"))
-        .withColumn("stance", stance_name("stance"))
-        .groupBy("roll_call_id", "fetch_id")
-        .agg(F.array(*cells).alias("cells"))
-        .select("roll_call_id", "fetch_id", F.inline("cells"))
+        count_ballots(scraped, ["fetch_id"], **ballots)
+        .join(newest_fetches(scraped), "fetch_id")
+        .select("roll_call_id", "fetch_id", F.stack(F.lit(len(ballots)), *cells).alias("party", "stance", "counted"))
         .join(published, ["fetch_id", "party", "stance"], "left")
         .where(~F.col("counted").eqNullSafe(F.col("published")))
         .withColumn("difference", F.col("counted") - F.col("published"))

@@ -49,7 +49,8 @@ def stale_roster_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ballot_roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The House members whose party or state on the ballots contradicts the roster."""
-    return identity.roster_conflicts(_house_votes(spark, data_dir), Archive(spark, data_dir).table("house_roster"))
+    votes = house_votes(_house_ballots(spark, data_dir), carry=["state_name"])
+    return identity.roster_conflicts(votes, Archive(spark, data_dir).table("house_roster"))
 
 
 def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def defector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_delegation_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each state's House delegation voted on every roll call."""
-    return delegations.house_delegations(_house_votes(spark, data_dir), Archive(spark, data_dir).table("state_codes"))
+    votes = house_votes(_house_ballots(spark, data_dir), carry=["state_name"])
+    return delegations.house_delegations(votes, Archive(spark, data_dir).table("state_codes"))
 
 
 def senate_split_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +194,7 @@ def _house_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _house_stances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The House votes, cleaned once for a report that reads them twice."""
-    return staged(_house_votes(spark, data_dir).drop("party", "state_name", "chamber"))
+    return staged(_house_votes(spark, data_dir).drop("party", "chamber"))
 
 
 def _senate_votes(spark: SparkSession, data_dir: str) -> DataFrame:

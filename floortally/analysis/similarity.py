@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from floortally.functions.votes import SIDES
 from floortally.operators.components import with_component
-from floortally.workspace import checkpoint
+from floortally.operators.groups import with_group_totals
+from floortally.workspace import checkpoint, staged
 
 SEATS_PER_WORD = 31
 # The seats are dealt into this many more groups than the distance allows to differ.
@@ -33,11 +34,11 @@ def identical_roll_calls(votes: DataFrame) -> DataFrame:
             *(F.size(ids).cast("bigint").alias(f"{side}_count") for side, ids in members.items()),
         )
     )
-    groups = roll_calls.groupBy("pattern").agg(
-        F.min("roll_call_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return roll_calls.join(groups.where(F.col("group_size") > 1), "pattern").select(
-        "roll_call_id", "group_id", "group_size", "yes_count", "no_count"
+    group = {"group_id": F.min("roll_call_id"), "group_size": F.count("*")}
+    return (
+        with_group_totals(roll_calls, ["pattern"], "roll_call_id", **group)
+        .where(F.col("group_size") > 1)
+        .select("roll_call_id", "group_id", "group_size", "yes_count", "no_count")
     )
 
 
@@ -61,7 +62,7 @@ def stance_patterns(house_votes: DataFrame, scope: str) -> DataFrame:
     bit = F.when(F.col("stance") == "yes", F.col("yes_bit")).otherwise(2 * F.col("yes_bit"))
     words = F.transform(F.sequence(F.lit(0), "last_word_no"), lambda no: F.coalesce(F.col("words")[no], F.lit(0)))
     return (
-        cast.join(seats, [scope, "member_id"])
+        cast.join(staged(seats), [scope, "member_id"], "left")
         .groupBy(*roll_call, "last_word_no", "word_no")
         .agg(F.bit_or(bit).alias("word"))
         .groupBy(*roll_call, "last_word_no")
@@ -96,10 +97,8 @@ def vote_series(house_votes: DataFrame, max_distance: int = 4, max_apart: int =
         .select("a", F.col("roll_call_id").alias("b"))
     )
     chained = with_component(roll_calls.select("roll_call_id", "vote_number"), "roll_call_id", links)
-    series = chained.groupBy("component").agg(
-        F.min_by("roll_call_id", "vote_number").alias("series_id"), F.count("*").alias("series_size")
-    )
-    return chained.join(series, "component").select("roll_call_id", "series_id", "series_size")
+    series = {"series_id": F.min_by("roll_call_id", "vote_number"), "series_size": F.count("*")}
+    return with_group_totals(chained, ["component"], "roll_call_id", **series).select("roll_call_id", *series)
 
 
 def similar_roll_calls(
@@ -111,16 +110,15 @@ def similar_roll_calls(
     row in the search among the rest.
     """
     roll_calls = checkpoint(stance_patterns(house_votes, "congress"))
-    patterns = roll_calls.groupBy("congress", "pattern").agg(
-        F.min("roll_call_id").alias("id"), F.max("roll_call_id").alias("last_id")
-    )
     own_id = F.col("roll_call_id")
-    equal = roll_calls.join(patterns.where(F.col("id") != F.col("last_id")), ["congress", "pattern"]).select(
-        own_id,
-        F.when(own_id == F.col("id"), F.col("last_id")).otherwise(F.col("id")).alias("twin_id"),
-        F.lit(0).alias("distance"),
+    grouped = checkpoint(
+        with_group_totals(roll_calls, ["congress", "pattern"], "roll_call_id", id=F.min(own_id), last_id=F.max(own_id))
+    )
+    is_first = own_id == F.col("id")
+    equal = grouped.where(F.col("id") != F.col("last_id")).select(
+        own_id, F.when(is_first, F.col("last_id")).otherwise(F.col("id")).alias("twin_id"), F.lit(0).alias("distance")
     )
-    return equal.union(_near_twins(patterns, max_distance, slice_patterns))
+    return equal.union(_near_twins(grouped.where(is_first), max_distance, slice_patterns))
 
 
 def _near_twins(patterns: DataFrame, max_distance: int, slice_patterns: int) -> DataFrame:
@@ -157,13 +155,12 @@ def _bucket_entries(patterns: DataFrame, max_distance: int, slice_patterns: int)
         (F.col("id") == F.col("last_id")).alias("is_single"),
         F.xxhash64("congress", "mask", masked).alias("bucket"),
     )
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min_by(F.struct(*_as_other()), F.xxhash64("id", "bucket")).alias("pivot"))
+    pivot = F.min_by(F.struct(*_as_other()), F.xxhash64("id", "bucket"))
+    return (
+        with_group_totals(entries, ["bucket"], "id", size=F.count("*"), pivot=pivot)
         .where(F.col("size") > 1)
-        .select("bucket", "pivot", F.ceil(F.col("size") / slice_patterns).alias("slices"))
+        .withColumn("slices", F.ceil(F.col("size") / slice_patterns))
     )
-    return entries.join(buckets, "bucket")
 
 
 def _as_other() -> list[Column]:

@@ -2,7 +2,8 @@
 SELECT roll_call_id, party, chamber, if(margin > 0, 'yes', 'no') AS leader, margin, count(*) AS defectors,
        list(member_id ORDER BY member_id) AS defector_ids
 FROM (
-    SELECT *, (sum(CASE stance WHEN 'yes' THEN 1 WHEN 'no' THEN -1 END) OVER (PARTITION BY roll_call_id))::BIGINT AS margin
+    SELECT *, (sum(CASE stance WHEN 'yes' THEN 1 WHEN 'no' THEN -1 END)
+        OVER (PARTITION BY roll_call_id))::BIGINT AS margin
     FROM votes_with_party_line
 )
 WHERE defects AND party IN ('D', 'R')

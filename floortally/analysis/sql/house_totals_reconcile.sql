@@ -1,7 +1,8 @@
 -- uses: current_house_ballots
 WITH cells AS (
     SELECT *, unnest(['yes', 'no', 'present', 'absent']) AS stance
-    FROM (SELECT DISTINCT roll_call_id, fetch_id, unnest(['Democratic', 'Republican']) AS party FROM current_house_ballots)
+    FROM (SELECT DISTINCT roll_call_id, fetch_id, unnest(['Democratic', 'Republican']) AS party
+        FROM current_house_ballots)
 ), counts AS (
     SELECT fetch_id, CASE left(party, 1) WHEN 'D' THEN 'Democratic' WHEN 'R' THEN 'Republican' END AS party,
            CASE WHEN vote IN ('Yea', 'Aye', 'Yes') THEN 'yes' WHEN vote IN ('Nay', 'No') THEN 'no'

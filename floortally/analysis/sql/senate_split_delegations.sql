@@ -1,6 +1,7 @@
 -- uses: current_senate_ballots
 WITH ballots AS (
-    SELECT *, regexp_extract(ballot_name, '\([A-Z]-[A-Z]{2}\)') AS bracket FROM current_senate_ballots WHERE bracket <> ''
+    SELECT *, regexp_extract(ballot_name, '\([A-Z]-[A-Z]{2}\)') AS bracket FROM current_senate_ballots
+    WHERE bracket <> ''
     QUALIFY row_number() OVER (PARTITION BY roll_call_id, ballot_name ORDER BY ballot_pos) = 1
 ), pairs AS (
     SELECT congress, roll_call_id, bracket[4:5] AS state_code, count(DISTINCT bracket) = 1 AS same_party,

@@ -5,9 +5,11 @@ SELECT congress, roster_congress, sum(copies)::BIGINT AS ballots,
        ballots - plain_matches - recovered AS unmatched, unmatched / ballots AS unmatched_share
 FROM (
     SELECT link.congress, seat.congress AS roster_congress, member_link, copies,
-           coalesce(bool_or(replace(member_link, '/Members/', '') = replace(profile_link, '/members/', '')), false) AS is_plain,
+           coalesce(bool_or(replace(member_link, '/Members/', '') = replace(profile_link, '/members/', '')),
+               false) AS is_plain,
            bool_or(nullif(regexp_extract(member_link, '[A-Z]\d{6}$'), '') = right(profile_link, 7)) AS has_ending
-    FROM (SELECT congress, member_link, count(*) AS copies FROM current_house_ballots GROUP BY ALL) link, house_roster seat
+    FROM (SELECT congress, member_link, count(*) AS copies FROM current_house_ballots GROUP BY ALL) link,
+        house_roster seat
     GROUP BY ALL
 )
 GROUP BY congress, roster_congress

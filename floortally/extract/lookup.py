@@ -10,7 +10,7 @@ from floortally.sources.sites import DEFAULT_SITES, Sites, has_page
 
 
 def page_status(manifest: DataFrame, fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """Each roll call's number of ``fetches``, the ``fetch_id`` of its newest page, and a ``status``.
+    """Add each roll call's number of ``fetches``, the ``fetch_id`` of its newest page, and a ``status``.
 
     The status is ``missing`` (never fetched), ``failed`` (no fetch brought a page), ``unavailable``
     (the newest page says that the Senate has not posted the vote) or ``ok``. Bodies are not shuffled.
@@ -23,8 +23,7 @@ def page_status(manifest: DataFrame, fetches: DataFrame, sites: Sites = DEFAULT_
         .agg(F.count("*").alias("fetches"), F.max("page").alias("page"))
     )
     return manifest.join(newest, "url", "left").select(
-        "roll_call_id",
-        "url",
+        *manifest.columns,
         F.coalesce("fetches", F.lit(0)).alias("fetches"),
         "page.fetch_id",
         F.when(F.col("fetches").isNull(), "missing")
@@ -36,17 +35,15 @@ def page_status(manifest: DataFrame, fetches: DataFrame, sites: Sites = DEFAULT_
 
 
 def newest_pages(manifest: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The roll calls that have a page, with the ``fetch_id`` and ``body`` of the newest.
-
-    The choice is made on ids and the body is then joined by its unique id, so a much-polled address
-    never gathers its bodies in one task.
-    """
-    pages = fetches.where(has_page())
-    newest = pages.groupBy("url").agg(F.max_by("fetch_id", fetch_order()).alias("fetch_id"))
-    return with_bodies(manifest.join(newest, "url"), pages)
+    """The roll calls that have a page, with the ``fetch_id`` of the newest."""
+    newest = fetches.where(has_page()).groupBy("url").agg(F.max_by("fetch_id", fetch_order()).alias("fetch_id"))
+    return manifest.join(newest, "url")
 
 
 def with_bodies(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the ``body`` of each row's ``fetch_id``."""
-    # Pages look small on disk. The hint keeps Spark from broadcasting or sorting them.
-    return fetches.select("fetch_id", "body").join(chosen.hint("shuffle_hash"), "fetch_id")
+    """Add the ``body`` of each row's ``fetch_id``. The id is unique, so no much-polled address can skew the join.
+
+    Pass ``chosen`` from a stored table. Spark then knows its real size and broadcasts it if it is
+    small, in which case the bodies stay where they are read.
+    """
+    return fetches.select("fetch_id", "body").join(chosen, "fetch_id")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floortally.extract import as_of, house_pages, lookup, manifest, quarantine, rosters, senate_pages
+from floortally.extract import as_of, house_pages, lookup, manifest, quarantine, refetch, rosters, senate_pages
 from floortally.operators.screening import accepted
 from floortally.sinks.tables import Table, store_screened
 from floortally.sources.archive import Archive
@@ -16,11 +16,30 @@ def vote_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.requested_roll_calls(requests).drop("short_stem")
 
 
+def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that name no roll call, with the reason."""
+    return manifest.invalid_requests(Archive(spark, data_dir).table("vote_requests"))
+
+
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored page of every requested roll call, or why it must be fetched again."""
     archive = Archive(spark, data_dir)
     roll_calls = manifest.requested_roll_calls(archive.table("vote_requests"))
-    return lookup.page_status(roll_calls, archive.table("vote_pages"))
+    found = lookup.page_status(roll_calls, archive.table("vote_pages"))
+    return found.select("roll_call_id", "url", "fetches", "fetch_id", "status")
+
+
+def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored page of every requested roll call, as a download would have returned it."""
+    archive = Archive(spark, data_dir)
+    fetches = archive.table("vote_pages")
+    chosen = lookup.newest_pages(manifest.requested_roll_calls(archive.table("vote_requests")), fetches)
+    return lookup.with_bodies(staged(chosen), fetches).select("roll_call_id", "url", "fetch_id", "body")
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested roll calls whose page is missing, unreadable or cut short, with the requests waiting."""
+    return refetch.refetch_queue(Archive(spark, data_dir))
 
 
 def house_ballots_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +48,12 @@ def house_ballots_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(house_pages.ballots(parsed), "house_ballots")
 
 
+def house_ballots_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the name and vote of each ballot on every stored House page, as the job for both chambers reads them."""
+    ballots = accepted(house_pages.ballots(house_pages.parse(Archive(spark, data_dir).house_pages())))
+    return ballots.select("fetch_id", "ballot_pos", "ballot_name", "vote")
+
+
 def house_totals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals published on every stored House page. Pages without them are quarantined."""
     parsed = house_pages.parse(Archive(spark, data_dir).house_pages())
@@ -46,6 +71,12 @@ def house_roster_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(rosters.house_members_compact(Archive(spark, data_dir).house_member_lists()), "house_members")
 
 
+def senate_block_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the raw block of ballots of every stored Senate page, for looking into one that reads wrongly."""
+    pages = Archive(spark, data_dir).senate_pages().dropna(subset=["body"])
+    return senate_pages.blocks(pages).select("fetch_id", "title", "block")
+
+
 def senate_ballots_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ballots on every stored Senate page. Unavailable and unreadable pages are quarantined."""
     parsed = senate_pages.parse(Archive(spark, data_dir).senate_pages())

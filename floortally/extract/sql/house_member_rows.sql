@@ -1,7 +1,8 @@
 -- uses: readable_pages
 SELECT fetch_id, member_pos,
        regexp_extract_all(html, '(?is)<td\b[^>]*>(.*?)(?:</td|$)', 1) AS cells,
-       replace(regexp_extract_all(html, '(?is)<a\b[^>]*?\shref=["'']?([^"''\s>]*)', 1)[1], '/members/', '') AS member_id,
+       replace(regexp_extract_all(html, '(?is)<a\b[^>]*?\shref=["'']?([^"''\s>]*)', 1)[1], '/members/',
+           '') AS member_id,
        list_transform(
            [regexp_extract_all(html, '(?is)<span\b[^>]*\sdata-name[^>]*>(.*?)(?:</span|$)', 1)[1],
             regexp_extract_all(html, '(?is)<span\b[^>]*\sclass="(?:[^"]* )?name[ "][^>]*>(.*?)(?:</span|$)', 1)[1]],

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floortally.functions.text import ColumnOrName, collapse_spaces, fold, without_brackets
+from floortally.functions.text import ColumnOrName, as_column, before_bracket, collapse_spaces, fold, without_brackets
 
 # What precedes the member id in the links of vote pages and of member lists.
 BALLOT_LINK_PREFIX = "/Members/"
@@ -13,6 +13,8 @@ MAJOR_PARTIES = ("D", "R")
 PARTY_NAMES = {"D": "Democratic", "I": "Independent", "R": "Republican"}
 
 _PARTY_AND_STATE = r"\(([A-Z])-([A-Z]{2})\)"
+# Nearly all names are like this: ASCII words and perhaps a bracket. They need only lower case.
+_PLAIN_NAME = r"\A[\w'-]++(?: [\w'-]++)*+(?: \([\w-]++\))?\z"
 
 
 def linked_id(link: ColumnOrName, prefix: str) -> Column:
@@ -20,10 +22,19 @@ def linked_id(link: ColumnOrName, prefix: str) -> Column:
     return F.replace(link, F.lit(prefix), F.lit(""))
 
 
+def link_ending(link: ColumnOrName) -> Column:
+    """The seven bytes in which a link to any site has its member id. Bytes spare counting the link's characters."""
+    return F.substring(as_column(link).cast("binary"), -7, 7).cast("string")
+
+
+def is_member_id(text: ColumnOrName) -> Column:
+    """Whether the text is a capital and six digits."""
+    return as_column(text).rlike(r"\A[A-Z][0-9]{6}\z")
+
+
 def trailing_id(link: ColumnOrName) -> Column:
-    """The capital and six digits that end a link to any site, or null."""
-    ending = F.substring(link, -7, 7)
-    return F.when(ending.rlike("^[A-Z][0-9]{6}"), ending)
+    """The member id that ends a link to any site, or null."""
+    return F.when(is_member_id(link_ending(link)), link_ending(link))
 
 
 def party_letter(party: ColumnOrName) -> Column:
@@ -59,9 +70,11 @@ def surname_key(last_name: ColumnOrName) -> Column:
 
 def full_name_key(full_name: ColumnOrName) -> Column:
     """The key of a roster's full name: folded, with single spaces. Brackets stay."""
-    return fold(collapse_spaces(full_name))
+    is_plain = as_column(full_name).rlike(_PLAIN_NAME)
+    return F.when(is_plain, F.lower(full_name)).otherwise(fold(collapse_spaces(full_name)))
 
 
 def ballot_name_key(ballot_name: ColumnOrName) -> Column:
     """The key of a name on a Senate ballot: that of the full name without its brackets."""
-    return full_name_key(without_brackets(ballot_name))
+    folded = fold(collapse_spaces(without_brackets(ballot_name)))
+    return F.when(as_column(ballot_name).rlike(_PLAIN_NAME), F.lower(before_bracket(ballot_name))).otherwise(folded)

@@ -7,12 +7,13 @@ a move relative to one's colleagues. Few members change chamber, so that link is
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.models.ideal_points import ideal_points
 from floortally.operators.vote_matrix import with_sign
-from floortally.workspace import checkpoint
+from floortally.workspace import checkpoint, staged
 
 _TERM = ["chamber", "congress"]
 # Keeps a link between two perfectly fitted terms from getting infinite weight.
@@ -26,10 +27,7 @@ def ideal_point_drift(votes: DataFrame, threshold: float = 3.0) -> DataFrame:
     the member's own votes, with the scales taken as given. Unanimous votes alone give no position.
     """
     placed = checkpoint(_positions_within_terms(votes))
-    links = _links(placed).toPandas()
-    scales = votes.sparkSession.createDataFrame(
-        _equate(links), "chamber string, congress int, stretch double, shift double"
-    )
+    scales = votes.sparkSession.createDataFrame(_equate(_links(placed).toPandas()))
     career = Window.partitionBy("member_id").orderBy("congress", "chamber")
     position, error = F.col("position"), F.col("standard_error")
     return (
@@ -61,7 +59,7 @@ def _positions_within_terms(votes: DataFrame) -> DataFrame:
     points = ideal_points(votes, _TERM).select(*_TERM, "member_id", standardized.alias("point"))
     cast = with_sign(votes).where(F.col("sign") != 0)
     lines = (
-        cast.join(checkpoint(points), [*_TERM, "member_id"])
+        cast.join(staged(points), [*_TERM, "member_id"], "left")
         .groupBy("roll_call_id")
         .agg(
             F.regr_intercept("sign", "point").alias("intercept"),
@@ -72,7 +70,7 @@ def _positions_within_terms(votes: DataFrame) -> DataFrame:
     slope = F.col("slope")
     information = F.sum(slope * slope)
     return (
-        cast.join(lines, "roll_call_id")
+        cast.join(staged(lines), "roll_call_id", "left")
         .groupBy(*_TERM, "member_id")
         .agg(
             F.count("*").alias("votes_cast"),
@@ -100,7 +98,7 @@ def _links(placed: DataFrame) -> DataFrame:
     )
 
 
-def _equate(links: pd.DataFrame) -> list[tuple[str, int, float, float]]:
+def _equate(links: pd.DataFrame) -> pa.Table:
     """The stretch and shift of each linked term that fit all links best, by weighted least squares."""
     later = list(zip(links["chamber"], links["congress"]))
     earlier = list(zip(links["chamber_before"], links["congress_before"]))
@@ -116,4 +114,6 @@ def _equate(links: pd.DataFrame) -> list[tuple[str, int, float, float]]:
     spread, spread_before = (links[name].to_numpy(float) + _LEAST_VARIANCE for name in ("spread", "spread_before"))
     stretch = np.exp(solve(np.log(spread_before / spread), weight * spread * spread_before))
     shift = solve(out_of @ stretch * centre_before - into @ stretch * centre, weight)
-    return [(*term, *scale) for term, *scale in zip(terms, stretch.tolist(), shift.tolist())]
+    chambers = pa.array([chamber for chamber, _ in terms], pa.string())
+    congresses = pa.array([congress for _, congress in terms], pa.int32())
+    return pa.table({"chamber": chambers, "congress": congresses, "stretch": stretch, "shift": shift})

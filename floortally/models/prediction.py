@@ -71,7 +71,7 @@ def held_out_predictions(house_votes: DataFrame, one_in: int = 10) -> DataFrame:
     held_out = (F.col("vote_number") + F.substring("member_id", 2, 6).cast("long")) % one_in == 0
     return (
         predict_votes(cast, held_out, ["congress"])
-        .join(cast.where(held_out), ["roll_call_id", "member_id"])
+        .join(cast.where(held_out).hint("merge"), ["roll_call_id", "member_id"])
         .select(
             "roll_call_id",
             "member_id",

@@ -45,7 +45,7 @@ def absent_vote_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _house_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return house_votes(Archive(spark, data_dir).table("house_ballots")).drop("state_name", "chamber", "vote_year")
+    return house_votes(Archive(spark, data_dir).table("house_ballots")).drop("chamber", "vote_year")
 
 
 def _all_votes(spark: SparkSession, data_dir: str) -> DataFrame:

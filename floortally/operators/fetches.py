@@ -25,12 +25,32 @@ def newest_fetches(scraped: DataFrame) -> DataFrame:
     )
 
 
-def current_rows(scraped: DataFrame, *columns: Column | str) -> DataFrame:
+def current_rows(scraped: DataFrame, *columns: Column | str, among: DataFrame | None = None) -> DataFrame:
     """The distinct ``columns`` of each roll call's newest fetch, with the roll call's own columns.
 
-    Include the position among them to keep a member who is listed twice.
+    Include the position to keep a member who is listed twice. To shuffle less, pass the scraped rows
+    that are of interest as ``among``; which fetch is newest is still decided by all of them.
     """
-    return scraped.select("fetch_id", *columns).distinct().join(newest_fetches(scraped), "fetch_id")
+    rows = scraped if among is None else among
+    return rows.select("fetch_id", *columns).distinct().join(newest_fetches(scraped), "fetch_id")
+
+
+def count_ballots(scraped: DataFrame, fetch: Sequence[str], **conditions: Column) -> DataFrame:
+    """Per ``fetch``, its ``raw_rows`` and, under each condition's name, the distinct ballots that meet it.
+
+    A ballot sets the bit of its position in a word. Copies so count once, and the shuffle carries one
+    row for 64 ballots.
+    """
+    bit = F.expr("shiftleft(1L, int(ballot_pos & 63))")
+    return (
+        scraped.groupBy(*fetch, F.shiftright("ballot_pos", 6))
+        .agg(
+            F.count("*").alias("raw_rows"),
+            *(F.bit_count(F.bit_or(F.when(met, bit).otherwise(0))).alias(name) for name, met in conditions.items()),
+        )
+        .groupBy(*fetch)
+        .agg(*(F.sum(name).alias(name) for name in ("raw_rows", *conditions)))
+    )
 
 
 def first_rows(rows: DataFrame, keys: Sequence[Column | str], position: str, *columns: str) -> DataFrame:

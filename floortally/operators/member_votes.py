@@ -4,71 +4,75 @@ A member's vote is their first ballot in the roll call's newest fetch. Ballots t
 a member are left out; :func:`unidentified_ballots` lists them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floortally.functions.members import trailing_id
+from floortally.functions.members import is_member_id, link_ending, trailing_id
 from floortally.functions.text import blank_to_null, from_code_point
 from floortally.functions.votes import stance_name, stance_number
 from floortally.operators import senate
-from floortally.operators.fetches import first_rows, newest_fetches
+from floortally.operators.fetches import current_rows, first_rows, newest_fetches
 from floortally.operators.states import with_state_code
 from floortally.sources.archive import Archive
 
 UNIFIED_COLUMNS = ("roll_call_id", "member_id", "chamber", "congress", "party", "state_code", "stance")
 
 
-def house_votes(scraped: DataFrame) -> DataFrame:
-    """Each House member's ``party`` letter, ``state_name`` and ``stance``, with the roll call's own columns."""
-    # Party and stance cross the shuffle as numbers, which Spark aggregates by hashing instead of sorting.
-    ballots = scraped.select(
-        "fetch_id",
-        "ballot_pos",
-        trailing_id("member_link").alias("member_id"),
-        F.ascii(blank_to_null("party")).alias("party"),
-        stance_number("vote").alias("stance"),
-        "state_name",
-    ).where(F.col("member_id").isNotNull())
-    return (
-        first_rows(ballots, ["fetch_id", "member_id"], "ballot_pos", "party", "stance", "state_name")
-        .join(newest_fetches(scraped), "fetch_id")
-        .withColumns({"chamber": F.lit("house"), "party": from_code_point("party"), "stance": stance_name("stance")})
-        .drop("fetch_id")
-    )
+def house_votes(scraped: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each House member's ``party`` letter, ``stance`` and ballot columns to ``carry``, with those of the roll call."""
+    # Values cross the shuffle as numbers, which Spark aggregates by hashing. Texts would make it sort.
+    ballots = scraped.withColumns(
+        {
+            "member_id": link_ending("member_link"),
+            "party": F.ascii(blank_to_null("party")),
+            "stance": stance_number("vote"),
+        }
+    ).where(is_member_id("member_id"))
+    return _first_ballots(ballots, scraped, "house", ["party", *carry]).withColumn("party", from_code_point("party"))
 
 
 def senate_votes(scraped: DataFrame, roster: DataFrame) -> DataFrame:
     """Each senator's ``party``, ``state_code``, ``vote`` and ``stance``, with the roll call's own columns."""
-    matches = senate.match_by_state(senate.current_ballots(scraped), roster, within=["congress"])
-    identified = matches.where(F.col("member_id").isNotNull()).repartition("roll_call_id")
-    key = ["roll_call_id", "congress", "session_no", "vote_number", "member_id"]
-    return first_rows(identified, key, "ballot_pos", "party", "state_code", "vote").withColumns(
-        {"chamber": F.lit("senate"), "stance": stance_name(stance_number("vote"))}
+    ballots = (
+        senate.match_by_state(scraped, roster, within=["congress"])
+        .where(F.col("member_id").isNotNull())
+        .withColumn("stance", stance_number("vote"))
     )
+    return _first_ballots(ballots, scraped, "senate", ["party", "state_code", "vote"])
 
 
 def unified_votes(archive: Archive) -> DataFrame:
     """The votes of both chambers under the same columns."""
-    house = with_state_code(house_votes(archive.table("house_ballots")), archive.table("state_codes"))
+    as_number = F.conv(F.hex("state_code"), 16, 10).cast("long")
+    ballots = with_state_code(
+        archive.table("house_ballots"), archive.table("state_codes").withColumn("state_code", as_number)
+    )
+    house = house_votes(ballots, ["state_code"]).withColumn("state_code", F.unhex(F.hex("state_code")).cast("string"))
     senators = senate_votes(archive.table("senate_ballots"), archive.table("senate_roster"))
     return house.select(*UNIFIED_COLUMNS).union(senators.select(*UNIFIED_COLUMNS))
 
 
 def unidentified_ballots(archive: Archive) -> DataFrame:
     """The current ballots without a member, with the reason: ``no_member_id``, ``no_match`` or ``ambiguous``."""
-    ballot = ("ballot_pos", "ballot_name", "vote")
-    scraped = archive.table("house_ballots")
-    house = (
-        scraped.where(trailing_id("member_link").isNull())
-        .select("fetch_id", *ballot)
-        .distinct()
+
+    def current(chamber: str, scraped: DataFrame, strays: DataFrame) -> DataFrame:
+        ballot = ("ballot_pos", "ballot_name", "vote", "reason")
+        rows = current_rows(scraped, *ballot, among=strays)
+        return rows.select("roll_call_id", *ballot, F.lit(chamber).alias("chamber"), "congress")
+
+    house, senators = archive.table("house_ballots"), archive.table("senate_ballots")
+    unlinked = house.where(trailing_id("member_link").isNull()).withColumn("reason", F.lit("no_member_id"))
+    unmatched = senate.unmatched(senate.match_by_state(senators, archive.table("senate_roster"), within=["congress"]))
+    unmatched = unmatched.withColumn("reason", F.when(F.col("candidate_count") == 0, "no_match").otherwise("ambiguous"))
+    return current("house", house, unlinked).union(current("senate", senators, unmatched))
+
+
+def _first_ballots(ballots: DataFrame, scraped: DataFrame, chamber: str, columns: Sequence[str]) -> DataFrame:
+    return (
+        first_rows(ballots, ["fetch_id", "member_id"], "ballot_pos", "stance", *columns)
         .join(newest_fetches(scraped), "fetch_id")
-        .withColumns({"chamber": F.lit("house"), "reason": F.lit("no_member_id")})
-    )
-    matches = senate.match_by_state(
-        senate.current_ballots(archive.table("senate_ballots")), archive.table("senate_roster"), within=["congress"]
+        .withColumns({"chamber": F.lit(chamber), "stance": stance_name("stance")})
+        .drop("fetch_id")
     )
-    reason = F.when(F.col("candidate_count") == 0, "no_match").otherwise("ambiguous")
-    senators = senate.unmatched(matches).withColumns({"chamber": F.lit("senate"), "reason": reason})
-    columns = ("roll_call_id", *ballot, "reason", "chamber", "congress")
-    return house.select(*columns).union(senators.select(*columns))

@@ -45,8 +45,8 @@ def senate_vote_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def senate_unmatched_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Senate ballots that match nobody, even by surname."""
-    ballots = senate.unmatched(_by_name(spark, data_dir))
-    return ballots.select("roll_call_id", "ballot_pos", "congress", "ballot_name", "cleaned_name", "vote")
+    archive = Archive(spark, data_dir)
+    return senate.scraped_unmatched(archive.table("senate_ballots"), archive.table("senate_roster"))
 
 
 def senate_head_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def senate_id_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return senate.id_frequency(_by_name(spark, data_dir))
 
 
+def party_vote_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The senators of each party who cast each vote, in long form and so for any number of parties."""
+    return senate.party_vote_counts(_by_name(spark, data_dir))
+
+
 def senate_partisan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Senate roll call counted by vote and party, with the leading side marked."""
     return senate.party_summary(_by_name(spark, data_dir))
@@ -77,7 +82,8 @@ def namesake_miscounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def senate_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The senator most likely meant by each misspelt ballot name."""
-    return senate.name_suggestions(_by_name(spark, data_dir), Archive(spark, data_dir).table("senate_roster"))
+    roster = Archive(spark, data_dir).table("senate_roster")
+    return senate.name_suggestions(senate_unmatched_report(spark, data_dir), roster)
 
 
 def _by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,16 +54,17 @@ def match_by_name(ballots: DataFrame, roster: DataFrame, within: Sequence[str] =
 def match_by_state(ballots: DataFrame, roster: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per ballot, matched by name among the senators of the state in its bracket, if it has one.
 
-    ``member_id``, ``party`` and ``state_code`` are filled only if ``candidate_count`` is 1.
+    The roster's columns are filled only if ``candidate_count`` is 1.
     """
     key = [*within, "cleaned_name", "ballot_state"]
     states = F.explode(F.array(F.lit(_ANY_STATE), "state_code"))
-    member = ("member_id", "party", "state_code")
+    member = ("member_pos", *MEMBER_COLUMNS)
     candidates = F.size(F.collect_set("member_id"))
     index = (
         _best_tier(_under_both_names(roster).withColumn("ballot_state", states), key)
         .groupBy(*key)
         .agg(
+            F.min("match_tier").alias("match_tier"),
             candidates.alias("candidate_count"),
             *(F.when(candidates == 1, F.min_by(column, "member_pos")).alias(column) for column in member),
         )
@@ -71,7 +72,7 @@ def match_by_state(ballots: DataFrame, roster: DataFrame, within: Sequence[str]
     named = computed_once(
         ballots, cleaned_name=ballot_name_key("ballot_name"), ballot_state=bracketed_state("ballot_name")
     )
-    return named.join(index, key, "left").fillna(0, ["candidate_count"]).drop("ballot_state")
+    return named.join(index, key, "left").fillna({"candidate_count": 0, "match_tier": BY_SURNAME}).drop("ballot_state")
 
 
 def unmatched(matches: DataFrame) -> DataFrame:
@@ -79,6 +80,14 @@ def unmatched(matches: DataFrame) -> DataFrame:
     return matches.where(F.col("member_id").isNull())
 
 
+def scraped_unmatched(scraped: DataFrame, roster: DataFrame) -> DataFrame:
+    """The current ballots that match nobody in their congress. Matching comes first, so only those are shuffled."""
+    strays = unmatched(match_by_name(scraped, roster, within=["congress"]))
+    ballot = ("ballot_name", "cleaned_name", "vote")
+    current = current_rows(scraped, "ballot_pos", *ballot, among=strays)
+    return current.select("roll_call_id", "ballot_pos", "congress", *ballot)
+
+
 def counted_members(matches: DataFrame) -> DataFrame:
     """Each member's first match on a roll call. All unmatched ballots together count as one member.
 
@@ -166,14 +175,13 @@ def namesake_miscounts(by_name: DataFrame, by_state: DataFrame) -> DataFrame:
     return counted.join(own, key).where(~F.col("counted_vote").eqNullSafe(F.col("own_vote")))
 
 
-def name_suggestions(matches: DataFrame, roster: DataFrame, max_distance: int = 2) -> DataFrame:
+def name_suggestions(unmatched_ballots: DataFrame, roster: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmatched name of a congress, the senator whose surname is fewest edits away.
 
     Each distinct name is compared once, and only with the surnames whose length allows a match.
     """
     names = (
-        unmatched(matches)
-        .where(~is_blank("cleaned_name"))
+        unmatched_ballots.where(~is_blank("cleaned_name"))
         .groupBy("congress", "cleaned_name")
         .agg(F.count("*").alias("ballots"))
     )

@@ -74,7 +74,8 @@ def with_running_sums(rows: DataFrame, ordering: Ordering, **addends: Column) ->
     earlier = ordering.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)).alias(name) for name, value in addends.items()]
     carried = rows.groupBy(*ordering.block_key).agg(F.struct(*sums).alias("carried"))
-    totals = {name: F.col("carried")[name] + F.sum(value).over(ordering.within_block) for name, value in addends.items()}
+    so_far = ordering.within_block
+    totals = {name: F.col("carried")[name] + F.sum(value).over(so_far) for name, value in addends.items()}
     return rows.join(carried, ordering.block_key).withColumns(totals).drop("block", "carried")
 
 

@@ -4,7 +4,8 @@ WITH names AS (
     UNION SELECT 'last_name', last_name FROM senate_roster
 ), spaced AS (
     SELECT *, lower(if(kind = 'last_name', raw_name, trim(regexp_replace(
-        if(kind = 'ballot_name', regexp_replace(raw_name, '\(.*?\)', '', 'g'), raw_name), '[\s\pZ]+', ' ', 'g')))) AS name
+        if(kind = 'ballot_name', regexp_replace(raw_name, '\(.*?\)', '', 'g'), raw_name), '[\s\pZ]+', ' ',
+        'g')))) AS name
     FROM names WHERE raw_name IS NOT NULL
 )
 SELECT kind, raw_name, coalesce(array_to_string(list_transform(

@@ -1,6 +1,7 @@
 -- uses: senate_unmatched_report, keyed_senators
 WITH names AS (
-    SELECT congress, cleaned_name, count(*) AS ballots FROM senate_unmatched_report WHERE cleaned_name <> '' GROUP BY ALL
+    SELECT congress, cleaned_name, count(*) AS ballots FROM senate_unmatched_report
+    WHERE cleaned_name <> '' GROUP BY ALL
 ), compared AS (
     -- DuckDB counts edits in bytes, so wide characters are swapped for capitals, which no key has.
     SELECT congress, names.cleaned_name, member_id, last_name, member_pos,

@@ -11,16 +11,16 @@ from floortally.plans.publishing import bucket_objects
 from floortally.sinks import layouts
 from floortally.sinks.files import file_path, render_files, write_files
 from floortally.sources.archive import Archive
-from floortally.workspace import side_by_side, staged
+from floortally.workspace import checkpoint, side_by_side, staged
 
 _BALLOT = ("roll_call_id", "chamber", "ballot_pos", "ballot_name", "vote")
 
 
-def ballots_of_pages(pages: DataFrame) -> DataFrame:
-    """The readable ballots on pages of either ``chamber``. Senate ballots have no id, party or state."""
+def chosen_ballots(archive: Archive, roll_calls: DataFrame) -> DataFrame:
+    """The readable ballots of each roll call's ``fetch_id``. Senate ballots have no member id, party or state."""
     keep = ("roll_call_id", "chamber", "fetch_id")
-    house = house_pages.ballots(house_pages.parse(pages.where(F.col("chamber") == "house")), keep)
-    senate = senate_pages.ballots(senate_pages.parse(pages.where(F.col("chamber") == "senate")), keep)
+    house = house_pages.ballots(house_pages.parse(lookup.with_bodies(roll_calls, archive.house_pages())), keep)
+    senate = senate_pages.ballots(senate_pages.parse(lookup.with_bodies(roll_calls, archive.senate_pages())), keep)
     return accepted(house.unionByName(senate, allowMissingColumns=True))
 
 
@@ -32,19 +32,17 @@ def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = N
     """
     spark, sites = archive.spark, archive.sites
     requests = archive.table("vote_requests")
-    roll_calls = manifest.requested_roll_calls(requests, sites)
     either_view = {"url": sites.without_view(F.col("url"))}
-    pages = lookup.newest_pages(
-        roll_calls.withColumns(either_view), archive.documents("vote_pages").withColumns(either_view)
-    )
-    house_roster, senate_roster, _ = side_by_side(
+    requested = manifest.requested_roll_calls(requests, sites).drop("requests").withColumns(either_view)
+    roll_calls, house_roster, senate_roster, _ = side_by_side(
         spark,
+        lambda: staged(lookup.newest_pages(requested, archive.table("vote_pages").withColumns(either_view))),
         lambda: rosters.current_roster(archive.house_member_lists(), rosters.house_members_compact),
         lambda: rosters.current_roster(archive.senate_member_lists(), rosters.senators),
         lambda: quarantine_requests(requests, output),
     )
     members = accepted(rosters.both_chambers(house_roster, senate_roster))
-    matches = either_chamber.match_by_common_key(ballots_of_pages(pages).select(*_BALLOT), members)
+    matches = either_chamber.match_by_common_key(chosen_ballots(archive, roll_calls).select(*_BALLOT), members)
     matches = staged(
         either_chamber.with_size_check(matches).select(
             "roll_call_id",
@@ -60,7 +58,7 @@ def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = N
         )
     )
 
-    files = (
+    files = checkpoint(
         render_files(matches, layouts.EITHER_CHAMBER, formats=["csv"])
         .join(roll_calls, "roll_call_id", "left")
         .select("roll_call_id", file_path(F.lit("votes"), "short_stem").alias("path"), "content")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.extract import house_pages, lookup, manifest, quarantine, rosters, senate_pages
+from floortally.functions.members import trailing_id
 from floortally.operators import house, senate
 from floortally.operators.screening import accepted, rejected
 from floortally.sinks import layouts
@@ -37,21 +38,21 @@ def quarantine_requests(requests: DataFrame, output: str) -> None:
 
 
 class ChamberJob(ABC):
-    """One chamber's job for ``requests``, by default all those in the archive. Each page is parsed once."""
+    """One chamber's job for the requests in an archive. Each page is parsed once, however many outputs follow."""
 
     chamber: str
     detail_layout: FileLayout
     summary_layout: FileLayout
 
-    def __init__(self, archive: Archive, requests: DataFrame | None = None):
+    def __init__(self, archive: Archive):
         self.archive = archive
         self.spark = archive.spark
-        self.requests = archive.table("vote_requests") if requests is None else requests
+        self.requests = archive.table("vote_requests")
 
     @cached_property
     def pages(self) -> DataFrame:
         """The newest page of each requested roll call, parsed."""
-        return staged(self._parse(self._newest_pages()))
+        return staged(self._parse_pages())
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -92,27 +93,37 @@ class ChamberJob(ABC):
         )
         return self.detail()
 
-    def _newest_pages(self) -> DataFrame:
+    def _requested(self, pages: DataFrame) -> DataFrame:
         roll_calls = manifest.requested_roll_calls(self.requests, self.archive.sites)
         roll_calls = roll_calls.where(F.col("chamber") == self.chamber).drop("requests")
-        return lookup.newest_pages(roll_calls, self.archive.documents("vote_pages"))
+        return lookup.with_bodies(staged(lookup.newest_pages(roll_calls, pages)), pages)
 
     @abstractmethod
-    def _parse(self, pages: DataFrame) -> DataFrame: ...
+    def _parse_pages(self) -> DataFrame: ...
 
     @abstractmethod
     def _read_roster(self) -> DataFrame: ...
 
 
 class HouseJob(ChamberJob):
-    """Ballots are matched by member id; the summary shows the totals that the page publishes."""
+    """Ballots are matched by member id; the summary shows the totals that the page publishes.
+
+    A link to another site matches nobody, unless ``recover_ids`` reads the id from its end.
+    """
 
     chamber = "house"
     detail_layout = layouts.HOUSE_DETAIL
     summary_layout = layouts.HOUSE_SUMMARY
 
+    def __init__(self, archive: Archive, recover_ids: bool = False):
+        super().__init__(archive)
+        self.recover_ids = recover_ids
+
     def detail(self) -> DataFrame:
-        return house.vote_detail(self._ballots(), accepted(self.roster)).drop("matched")
+        ballots = self._ballots()
+        if self.recover_ids:
+            ballots = ballots.withColumn("member_id", trailing_id("member_id"))
+        return house.vote_detail(ballots, accepted(self.roster)).drop("matched")
 
     def summary(self) -> DataFrame:
         return house.party_summary(accepted(house_pages.totals(self.pages, ["roll_call_id"])))
@@ -125,7 +136,7 @@ class HouseJob(ChamberJob):
 
     def run_summaries(self, output: str) -> DataFrame:
         """Write and return only the summaries. Neither ballots nor the roster are read."""
-        pages = staged(self._parse(self._newest_pages()).drop("ballots"))
+        pages = staged(self._parse_pages().drop("ballots"))
         totals = house_pages.totals(pages, _PAGE_COLUMNS)
         summary = house.party_summary(accepted(totals))
         unreadable = rejected(totals).select(*_PAGE_COLUMNS, "reason")
@@ -139,8 +150,8 @@ class HouseJob(ChamberJob):
     def _ballots(self) -> DataFrame:
         return accepted(house_pages.ballots(self.pages, ["roll_call_id"]))
 
-    def _parse(self, pages: DataFrame) -> DataFrame:
-        return house_pages.parse(pages)
+    def _parse_pages(self) -> DataFrame:
+        return house_pages.parse(self._requested(self.archive.house_pages()))
 
     def _read_roster(self) -> DataFrame:
         extract = partial(rosters.house_members, state_codes=self.archive.table("state_codes"))
@@ -148,12 +159,19 @@ class HouseJob(ChamberJob):
 
 
 class SenateJob(ChamberJob):
-    """Ballots are matched by name; the summary counts them."""
+    """Ballots are matched by name; the summary counts them.
+
+    By name alone, namesakes all count with the first one's vote. ``by_state`` gives each their own.
+    """
 
     chamber = "senate"
     detail_layout = layouts.SENATE_DETAIL
     summary_layout = layouts.SENATE_SUMMARY
 
+    def __init__(self, archive: Archive, by_state: bool = False):
+        super().__init__(archive)
+        self.by_state = by_state
+
     def detail(self) -> DataFrame:
         return self._matches.select(*senate.DETAIL_COLUMNS)
 
@@ -177,10 +195,11 @@ class SenateJob(ChamberJob):
 
     @cached_property
     def _matches(self) -> DataFrame:
-        return senate.match_by_name(accepted(senate_pages.ballots(self.pages, ["roll_call_id"])), accepted(self.roster))
+        match = senate.match_by_state if self.by_state else senate.match_by_name
+        return match(accepted(senate_pages.ballots(self.pages, ["roll_call_id"])), accepted(self.roster))
 
-    def _parse(self, pages: DataFrame) -> DataFrame:
-        return senate_pages.parse(pages)
+    def _parse_pages(self) -> DataFrame:
+        return senate_pages.parse(self._requested(self.archive.senate_pages()))
 
     def _read_roster(self) -> DataFrame:
         return rosters.current_roster(self.archive.senate_member_lists(), rosters.senators)

@@ -7,6 +7,7 @@ from floortally.extract.lookup import with_bodies
 from floortally.operators.sequences import Ordering, runs
 from floortally.sinks.tables import Table
 from floortally.sources.sites import has_page
+from floortally.workspace import staged
 
 
 def page_versions(fetches: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def page_versions(fetches: DataFrame) -> DataFrame:
     The runs are found on SHA-256 checksums; bodies are only joined to the result.
     """
     pages = fetches.where(has_page())
-    versions = runs(pages, Ordering.of_fetches("url"), F.sha2("body", 256))
+    versions = staged(runs(pages, Ordering.of_fetches("url"), F.sha2("body", 256)))
     return with_bodies(versions.withColumn("fetch_id", F.col("first.fetch_id")), pages).select(
         "url",
         F.col("run_no").cast("int").alias("version_no"),

@@ -29,7 +29,8 @@ def publish(archive: Archive, base: str) -> DataFrame:
     A failed write fails the job. Publishing again replaces the same objects and touches no others.
     """
     requests = archive.table("vote_requests").where(F.col("bucket_name") != "")
-    house, senate = HouseJob(archive, requests), SenateJob(archive, requests)
+    archive = archive.with_tables(vote_requests=requests)
+    house, senate = HouseJob(archive), SenateJob(archive)
     side_by_side(archive.spark, house.load, senate.load)
     objects = staged(bucket_objects(house.files().union(senate.files()), requests))
     write_files(objects, base)

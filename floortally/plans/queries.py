@@ -8,6 +8,7 @@ from floortally.plans.both_chambers import run_both_chambers
 from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.plans.exports import export_house_csv, export_senate_json
 from floortally.plans.page_archive import compact_pages
+from floortally.plans.page_ballots import with_ballots_from_pages
 from floortally.plans.publishing import publish
 from floortally.plans.roster_history import RosterHistory
 from floortally.plans.unified import build_unified_table
@@ -88,3 +89,8 @@ def senate_detail_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def unified_ballot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one clean vote per member and roll call, for both chambers."""
     return build_unified_table(Archive(spark, data_dir), run_folder(spark, "unified"))
+
+
+def page_vote_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the same clean votes for the roll calls that are kept as pages."""
+    return build_unified_table(with_ballots_from_pages(Archive(spark, data_dir)), run_folder(spark, "page_votes"))

@@ -12,7 +12,8 @@ WITH chosen AS (
 ), seats AS (
     SELECT seat.*, name_key AS cleaned_name
     FROM (
-        SELECT * FROM listed_members QUALIFY rank() OVER (PARTITION BY chamber ORDER BY fetched_at DESC, fetch_id DESC) = 1
+        SELECT * FROM listed_members QUALIFY rank()
+               OVER (PARTITION BY chamber ORDER BY fetched_at DESC, fetch_id DESC) = 1
     ) seat
     JOIN page_name_keys ON kind = 'full_name'
      AND raw_name = if(chamber = 'house', regexp_replace(full_name, '(?s)(,| \().*', ''), full_name)

@@ -10,7 +10,8 @@ WITH ballots AS (
         SELECT senate_roster_extract.* FROM senate_roster_extract JOIN roster_pages USING (fetch_id)
         QUALIFY rank() OVER (ORDER BY fetched_at DESC, fetch_id DESC) = 1
     ) seat
-    JOIN page_name_keys ON (kind = 'full_name' AND raw_name = full_name) OR (kind = 'last_name' AND raw_name = last_name)
+    JOIN page_name_keys ON (kind = 'full_name' AND raw_name = full_name)
+        OR (kind = 'last_name' AND raw_name = last_name)
     WHERE member_id IS NOT NULL
 )
 SELECT roll_call_id, ballot_pos, member_pos, coalesce(tier, 2) AS match_tier, member_id, last_name, first_name,

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ballots and pages compress twentyfold, so a small file is already worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
+    # Spark's batch of 4,096 rows would hold half a gigabyte of pages.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,8 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,25 @@ from pyspark.sql.types import StructType
 
 from floortally.sinks.folders import Folder
 
+# A table that is read from this many versions is compacted before its next write.
+MAX_LIVE_VERSIONS = 100
+
 _VERSION = "version"
 _CLEARED = "key_cleared"
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What is recorded about one completed write."""
+
+    number: int
+    batch_id: int | None
+    replaces_all: bool
+    key: list[str]
+    partition_by: list[str]
+    schema: dict
+
+
 class Table:
     """A table in ``folder``. A write replaces all rows of each ``key`` that it holds; without a key it appends.
 
@@ -34,39 +50,42 @@ class Table:
         schema: str | None = None,
     ):
         self.spark = spark
-        self.schema = schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.schema = schema
         self._data = Folder(spark, folder)
         self._log = Folder(spark, f"{folder}/_versions")
-        self._entries: dict[str, dict] = {}
+        self._known: dict[str, _Version] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Table":
         """An existing table, with the key and partitioning that it was written with."""
-        table = cls(spark, folder)
-        newest = table._live_versions(required=True)[-1]
-        table.key, table.partition_by = newest["key"], newest["partition_by"]
-        return table
+        newest = next(cls(spark, folder)._newest_first(), None)
+        if newest is None:
+            raise FileNotFoundError(f"No table has been written to {folder}.")
+        return cls(spark, folder, newest.key, newest.partition_by)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._versions())
+        return any(self._newest_first())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions(required=self.schema is None)
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        return self._current(versions, F.lit(True))
+        versions = self._live_versions()
+        if versions:
+            return self._current(versions)
+        if self.schema is None:
+            raise FileNotFoundError(f"No table has been written to {self._data.address}.")
+        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
 
     def matching(self, rows: DataFrame, on: Sequence[str], before_batch: int | None = None) -> DataFrame:
-        """The stored rows that agree with any of ``rows``, which have the table's columns, ``on`` part of the key.
+        """The stored rows that agree ``on`` some columns with any of ``rows``, which have the table's columns.
 
-        The range of the first column is pushed into the scan, which so skips most of a large table.
+        The range of the first of those columns, which must be part of any key, is pushed into the scan.
         ``before_batch`` hides that batch's own write, so that a repeated batch sees what it saw at first.
         """
-        versions = self._live_versions(before_batch=before_batch)
+        own_write = self._last_write_of(before_batch)
+        versions = self._live_versions(before=own_write)
         if not versions:
             return rows.where(F.lit(False))
         low, high = rows.agg(F.min(on[0]), F.max(on[0])).first()
@@ -77,71 +96,82 @@ class Table:
         """Store ``rows`` and return them as stored.
 
         The keys in ``clear`` lose their old rows even if they get no new ones. A stream passes its
-        ``batch_id``, and a batch that is already stored is not stored again.
+        ``batch_id``, so that the batch it repeats after a stop is not stored twice.
         """
-        return self._add_version(rows, clear, batch_id, replaces_all=False)
+        return self._current([self._last_write_of(batch_id) or self._add_version(rows, batch_id, clear=clear)])
 
     def replace_all(self, rows: DataFrame, *, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._add_version(rows, None, batch_id, replaces_all=True)
+        return self._current([self._last_write_of(batch_id) or self._add_version(rows, batch_id, replaces_all=True)])
 
     def compact(self) -> None:
         """Rewrite the current rows as one version, after which earlier versions are no longer read."""
         self.replace_all(self.read())
 
-    def _add_version(self, rows: DataFrame, clear: DataFrame | None, batch_id: int | None, replaces_all: bool) -> DataFrame:
-        for version in self._versions():
-            if batch_id is not None and version["batch_id"] == batch_id:
-                return self._current([version], F.lit(True))
-        taken = [int(name.split("=")[1]) for name in self._data.names() if name.startswith(f"{_VERSION}=")]
-        number = max(taken, default=0) + 1
-        version = {
-            "number": number,
-            "batch_id": batch_id,
-            "replaces_all": replaces_all,
-            "key": self.key,
-            "partition_by": self.partition_by,
-            "schema": rows.schema.jsonValue(),
-        }
-        if clear is not None and self.exists():
+    def _add_version(
+        self, rows: DataFrame, batch_id: int | None, clear: DataFrame | None = None, replaces_all: bool = False
+    ) -> _Version:
+        earlier = [] if replaces_all else self._live_versions()
+        if len(earlier) >= MAX_LIVE_VERSIONS:
+            self.compact()
+        schema = rows.schema.jsonValue()
+        version = _Version(self._next_number(), batch_id, replaces_all, self.key, self.partition_by, schema)
+        if earlier and clear is not None:
             cleared = clear.select(*self.key).distinct().withColumn(_CLEARED, F.lit(True))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
         rows.write.parquet(self._address(version), partitionBy=self.partition_by)
-        self._log.create_text(f"{number:010d}.json", json.dumps(version))
-        return self._current([version], F.lit(True))
-
-    def _address(self, version: dict) -> str:
-        return f"{self._data.address}/{_VERSION}={version['number']}"
-
-    def _versions(self) -> list[dict]:
-        for name in self._log.names():
-            if name.endswith(".json") and name not in self._entries:
-                self._entries[name] = json.loads(self._log.read_text(name))
-        return [self._entries[name] for name in sorted(self._entries)]
-
-    def _live_versions(self, *, required: bool = False, before_batch: int | None = None) -> list[dict]:
+        self._log.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        return version
+
+    def _next_number(self) -> int:
+        """A number that neither a completed nor an abandoned write has."""
+        begun = [int(name.split("=")[1]) for name in self._data.names() if name.startswith(f"{_VERSION}=")]
+        newest = next(self._newest_first(), None)
+        return max([newest.number if newest else 0, *begun]) + 1
+
+    def _address(self, version: _Version) -> str:
+        return f"{self._data.address}/{_VERSION}={version.number}"
+
+    def _newest_first(self) -> Iterator[_Version]:
+        for name in sorted((name for name in self._log.names() if name.endswith(".json")), reverse=True):
+            if name not in self._known:
+                self._known[name] = _Version(**json.loads(self._log.read_text(name)))
+            yield self._known[name]
+
+    def _last_write_of(self, batch_id: int | None) -> _Version | None:
+        """The version that holds this batch, if it is the latest batch. A stream repeats no other."""
+        if batch_id is None:
+            return None
+        latest = next((version for version in self._newest_first() if version.batch_id is not None), None)
+        return latest if latest and latest.batch_id == batch_id else None
+
+    def _live_versions(self, before: _Version | None = None) -> list[_Version]:
         live = []
-        for version in self._versions():
-            if before_batch is not None and version["batch_id"] == before_batch:
-                break
-            live = [version] if version["replaces_all"] else [*live, version]
-        if required and not live:
-            raise FileNotFoundError(f"No table has been written to {self._data.address}.")
+        for version in self._newest_first():
+            if before is None or version.number < before.number:
+                live.insert(0, version)
+                if version.replaces_all:
+                    break
         return live
 
-    def _current(self, versions: list[dict], key_filter: Column) -> DataFrame:
-        schema = StructType.fromJson(versions[-1]["schema"])
-        columns = schema.fieldNames()
-        rows = (
-            self.spark.read.schema(schema.add(_CLEARED, "boolean").add(_VERSION, "long"))
-            .option("basePath", self._data.address)
-            .parquet(*map(self._address, versions))
-            .where(key_filter)
-        )
+    def _current(self, versions: list[_Version], key_filter: Column | None = None) -> DataFrame:
+        columns = StructType.fromJson(versions[-1].schema)
+        schema = StructType(list(columns)).add(_CLEARED, "boolean").add(_VERSION, "long")
+
+        def scan(chosen: list[_Version]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", self._data.address)
+            rows = reader.parquet(*map(self._address, chosen))
+            return rows if key_filter is None else rows.where(key_filter)
+
+        rows = scan(versions)
         if self.key and len(versions) > 1:
-            newest = rows.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-            rows = rows.join(newest, [*self.key, _VERSION], "left_semi")
-        return rows.where(F.col(_CLEARED).isNull()).select(*columns)
+            # The oldest version is usually by far the largest, and it replaces nothing.
+            rewritten = scan(versions[1:]).groupBy(*self.key).agg(F.max(_VERSION).alias("rewritten_in"))
+            if self.key == self.partition_by:
+                # One row per partition folder, which is less than Spark's own listing of the files.
+                rewritten = F.broadcast(rewritten)
+            rows = rows.join(rewritten, self.key, "left").where(F.col(_VERSION) >= F.coalesce("rewritten_in", F.lit(0)))
+        return rows.where(F.col(_CLEARED).isNull()).select(*columns.fieldNames())
 
 
 def store_screened(rows: DataFrame, folder: str, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """An archive: one folder with a Parquet table for each entry of ``SCHEMAS``."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,11 +19,19 @@ class Archive:
     sites: Sites = DEFAULT_SITES
     given: Mapping[str, DataFrame] = field(default_factory=dict)
 
+    def with_tables(self, **tables: DataFrame) -> "Archive":
+        """The same archive with some tables taken from these DataFrames instead."""
+        return replace(self, given={**self.given, **tables})
+
+    def location(self, name: str) -> str:
+        """The Parquet file, or folder of files, that holds a table."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """The table under its declared schema."""
         if name in self.given:
             return self.given[name].to(StructType.fromDDL(SCHEMAS[name]))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def documents(self, name: str) -> DataFrame:
         """A table of whole pages or files that are about to be parsed.
@@ -33,7 +41,7 @@ class Archive:
         """
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores
+        is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() < cores
         return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
     def house_pages(self) -> DataFrame:

@@ -45,6 +45,11 @@ class Sites:
         address = self.without_view(url)
         return F.when(address.rlike(pattern), F.regexp_replace(address, pattern, "house-$1-$2"))
 
+    def senate_roll_call_id(self, url: Column) -> Column:
+        """The roll call that a Senate address shows, or null."""
+        pattern = rf"\A\Q{self.senate}{self.senate_votes}\Evote[0-9]+/vote_([0-9]+)_([0-9]+)_([0-9]{{5,}})\.htm\z"
+        return F.when(url.rlike(pattern), F.regexp_replace(url, pattern, "senate-$1-$2-$3"))
+
     def is_house_page(self) -> Column:
         """Selects the successful fetches from the House's site."""
         return was_served() & F.col("url").startswith(self.house)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floortally.sources.archive import Archive
 from floortally.sources.schemas import SCHEMAS
+from floortally.workspace import run_folder
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -18,12 +19,18 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
 
-def replay(archive: Archive, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of an archived table in about ``batches`` batches, to fill a live table from history."""
-    rows = archive.table(table)
-    rows.withColumn("lot", F.pmod(F.hash(rows.columns[0]), F.lit(batches))).write.parquet(folder, partitionBy="lot")
-    files = archive.spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
-    return read_feed(archive.spark, table, folder, max(ceil(len(files) / batches), 1))
+def replay(archive: Archive, table: str, batches: int = 3) -> DataFrame:
+    """Stream all rows of an archived table in about ``batches`` batches, to fill a live table from history.
+
+    The table is read where it lies. Only one with fewer files than that is first cut into more.
+    """
+    spark, rows, folder = archive.spark, archive.table(table), archive.location(table)
+    if len(rows.inputFiles()) < batches:
+        folder = run_folder(spark, f"{table}_feed")
+        lot = F.pmod(F.hash(rows.columns[0]), F.lit(batches))
+        rows.withColumn("lot", lot).write.parquet(folder, partitionBy="lot")
+    files = spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
+    return read_feed(spark, table, folder, max(ceil(len(files) / batches), 1))
 
 
 @dataclass(frozen=True)

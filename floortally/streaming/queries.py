@@ -54,4 +54,4 @@ def stream_size_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(Archive(spark, data_dir), table, run_folder(spark, f"{table}_feed"))
+    return replay(Archive(spark, data_dir), table)

@@ -4,7 +4,8 @@ SELECT url, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch, count
 FROM (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY url ORDER BY fetched_at) AS session_no
     FROM (
-        SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY url ORDER BY fetched_at) + INTERVAL 30 MINUTES AS after_gap
+        SELECT *, fetched_at > lag(fetched_at)
+               OVER (PARTITION BY url ORDER BY fetched_at) + INTERVAL 30 MINUTES AS after_gap
         FROM vote_pages
     )
 )

@@ -39,7 +39,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for large results whose readers need few columns."""
+    """Like :func:`checkpoint`, but as Parquet.
+
+    Readers then scan only the columns that they need, and a join knows the real size of the rows:
+    Spark broadcasts them while they are below its threshold and shuffles them once they are not.
+    """
     spark = rows.sparkSession
     folder = run_folder(spark, "staged")
     rows.write.parquet(folder)

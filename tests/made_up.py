@@ -152,22 +152,25 @@ class _Dirt(Random):
                 chance = self.choice((0, 0, 0.05, 0.3))
                 for _ in range(self.choice((1, 1, 2, 5))):
                     members = range(first_member, first_member + self.sometimes(14, 1, 5))
-                    votes = {member: self.sometimes(lines[member % 2], "Yea", "Nay", chance=2 * chance) for member in members}
+                    votes = {m: self.sometimes(lines[m % 2], "Yea", "Nay", chance=2 * chance) for m in members}
+                    # One member is often absent, and four often vote no together.
                     votes[5] = self.sometimes("Not Voting", "Yea", chance=0.2)
                     votes |= dict.fromkeys(self.sample((2, 6, 8, 10), 3) if number % 3 == 0 else (), "Nay")
-                    times = self.times()
-                    for row in house_fetch(next(self.ids), number, votes, year=year):
-                        link = row["member_link"]
-                        odd = {
-                            "member_link": (f"http://elsewhere.example/{link[-7:]}", link.lower(), "/Members/M000004", "#", None),
-                            "party": ("Democrat", "Independent", "republican", "Ünity", "🌹", "", None),
-                            "state_name": ("vermont", "Ohio", "", None),
-                            "ballot_name": _ODD_NAMES,
-                            "vote": _ODD_VOTES,
-                        }
-                        rows.append(row | times | {key: self.sometimes(row[key], *odd[key], chance=chance) for key in odd})
+                    times, ballots = self.times(), house_fetch(next(self.ids), number, votes, year=year)
+                    rows += [self.damaged(ballot, chance) | times for ballot in ballots]
         return self.repeated(rows)
 
+    def damaged(self, ballot: dict, chance: float) -> dict:
+        link = ballot["member_link"]
+        odd = {
+            "member_link": (f"http://elsewhere.example/{link[-7:]}", link.lower(), "/Members/M000004", "#", None),
+            "party": ("Democrat", "Independent", "republican", "Ünity", "🌹", "", None),
+            "state_name": ("vermont", "Ohio", "", None),
+            "ballot_name": _ODD_NAMES,
+            "vote": _ODD_VOTES,
+        }
+        return ballot | {key: self.sometimes(ballot[key], *odd[key], chance=chance) for key in odd}
+
     def house_totals(self, ballots: list[dict]) -> list[dict]:
         rows = []
         for ballot in {ballot["fetch_id"]: ballot for ballot in ballots}.values():
@@ -201,10 +204,9 @@ class _Dirt(Random):
             return [(seat["full_name"], self.choice(("Yea", "Nay"))) for seat in _PLAIN_SENATORS]
         odd = ("Doe", "DOE (R-OH)", "Nu\N{COMBINING TILDE}nez\xa0 (R-VT)", "O'Braen-Loss (I-OH)", "Al Roe (D-AK)")
         odd += ("(Acting) Poe (R-HI)", "Nuenz (R-VT)", "Жoe", "Vacant", "(D-VT)", "Nobody at all", "", None)
-        return [
-            (self.sometimes(seat["full_name"], *odd, chance=0.3), self.sometimes(self.choice(("Yea", "Nay")), *_ODD_VOTES, chance=0.3))
-            for seat in self.sample(_ODD_SENATORS, self.sometimes(8, 1))
-        ]
+        seats = self.sample(_ODD_SENATORS, self.sometimes(8, 1))
+        names = [self.sometimes(seat["full_name"], *odd, chance=0.3) for seat in seats]
+        return [(name, self.sometimes(self.choice(("Yea", "Nay")), *_ODD_VOTES, chance=0.3)) for name in names]
 
     def senate_ballots(self) -> list[dict]:
         rows = []
@@ -245,7 +247,8 @@ class _Dirt(Random):
         return fetch(next(self.ids), url, body, status=status) | self.times()
 
     def house_body(self) -> str:
-        header = self.sometimes(TOTALS_HEADER, ("Not Voting", "Noes", "Party", "Ayes", "Present"), ("Party",), chance=0.2)
+        moved = ("Not Voting", "Noes", "Party", "Ayes", "Present")
+        header = self.sometimes(TOTALS_HEADER, moved, ("Party",), chance=0.2)
         cells = ("1", "2", " 3&nbsp;", "1,234", "<b>4</b>", "&ndash;", "")
         totals = [[party or "", *self.choices(cells, k=self.sometimes(4, 2))] for party in self.parties()]
         ballots = []
@@ -267,7 +270,8 @@ class _Dirt(Random):
         rows = [self.fetched("https://elsewhere.example/", self.house_body()) for _ in range(2)]
         for number in self.sample(_NUMBERS, 15):
             short_url = house_url(number).removesuffix("?Page=2")
-            for url, body in ((house_url(number), self.house_body), (short_url, self.house_body), (senate_url(number), self.senate_body)):
+            writers = {house_url(number): self.house_body, short_url: self.house_body}
+            for url, body in (writers | {senate_url(number): self.senate_body}).items():
                 bodies = [body(), body()]
                 rows += [self.fetched(url, self.choice(bodies)) for _ in range(self.choice((1, 1, 2, 8)))]
         return rows
@@ -278,12 +282,15 @@ class _Dirt(Random):
             members = []
             for member in [*self.sample(range(7), 6), 0]:
                 name = self.sometimes(f"Member {member}, Al, Jr.", "Núñez", "Doe,  Al\r\n &quot;Ace&quot; ")
-                row = member_cells(name, f"M{member:06d}", self.sometimes("Democrat", "Republican", ""), " 8 <sup>th</sup>")
+                party = self.sometimes("Democrat", "Republican", "")
+                row = member_cells(name, f"M{member:06d}", party, " 8 <sup>th</sup>")
                 unnamed = [row[0].replace('data-name="x"', self.choice(('class="name"', 'class="x"'))), *row[1:]]
-                members.append(self.sometimes(row, row[:3], ["Vacant", *row[1:]], unnamed, [*row[:2], "Guam", "x"], chance=0.2))
+                damaged = (row[:3], ["Vacant", *row[1:]], unnamed, [*row[:2], "Guam", "x"])
+                members.append(self.sometimes(row, *damaged, chance=0.2))
             senators = senate_list(self.senators())
             rows.append(self.fetched(HOUSE_LIST_URL, house_list(members)))
-            rows.append(self.fetched(SENATE_LIST_URL, self.sometimes(senators, senators[:-30], senators.replace("party>", "caucus>", 2), chance=0.4)))
+            senators = self.sometimes(senators, senators[:-30], senators.replace("party>", "caucus>", 2), chance=0.4)
+            rows.append(self.fetched(SENATE_LIST_URL, senators))
         return rows
 
     def saved_files(self) -> list[dict]:

@@ -53,6 +53,8 @@ def tuples(rows: DataFrame | pa.Table | Iterable, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often, in any order, with floats equal up to rounding."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table) and _are_exactly_equal(actual, expected):
+        return
     actual, expected = tuples(actual), tuples(expected)
     for found, wanted in zip(actual, expected):
         assert found == wanted or found == tuple(
@@ -137,6 +139,13 @@ class Results:
         return QUERIES[name](self.spark, self.folder).toArrow()
 
 
+def _are_exactly_equal(one: pa.Table, other: pa.Table) -> bool:
+    with duckdb.connect() as database:
+        database.register("one", one)
+        database.register("other", other)
+        return one.shape == other.shape and not database.sql("FROM one EXCEPT ALL FROM other").fetchall()
+
+
 def _sortable(value):
     if isinstance(value, dict):
         return repr(value)

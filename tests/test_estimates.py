@@ -54,7 +54,8 @@ def test_audit_sample_is_an_even_draw_from_each_stratum(results):
         originals = grouped(whole, *columns)
         drawn = [originals[ballot][0] for ballot in grouped(drawn, *columns)]
         for column in ("vote_number", "ballot_pos"):
-            in_sample, in_stratum, lead = Counter(row[column] for row in drawn), Counter(row[column] for row in whole), 0
+            in_sample, in_stratum = (Counter(row[column] for row in rows) for rows in (drawn, whole))
+            lead = 0
             for value in sorted(in_stratum):
                 lead += in_sample[value] / len(drawn) - in_stratum[value] / len(whole)
                 assert abs(lead) <= 0.2

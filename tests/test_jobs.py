@@ -22,7 +22,7 @@ from tests import made_up
 from tests.made_up import fetch, house_url, request, senate_url
 from tests.support import Stopped, assert_same_rows, stopping_before_write, tuples, write_archive
 
-TOTALS = [["Republican", 213, 1, 0, 4], ["Democratic", 210, 0, 1, 4], ["Independent", 0, 9, 0, 0], ["Total", 0, 0, 0, 0]]
+TOTALS = [["Republican", 213, 1, 0, 4], ["Democratic", 210, 0, 1, 4], ["Independent", 0, 9, 0, 0], ["Total"]]
 DOE = made_up.ballot_cells("Doe", "M000001", "Democratic", "Aye")
 GONE = made_up.ballot_cells("Núñez", "M000009", "Republican", "Not Voting")
 SENATORS = [made_up.senator("S000001", "Röe", "D"), made_up.senator("S000002", "Poe", "R", first_name=None)]
@@ -35,8 +35,9 @@ def small_archive(spark, folder, requests, corrections=()):
         fetch(3, senate_url(15), made_up.senate_page(["Roe (D-VT), Nay", "Poe (R-VT), Yea", "Nobody, Yea"])),
         fetch(4, senate_url(16), made_up.senate_page([], title="Roll Call Unavailable")),
     ]
+    members = [made_up.member_cells('Doe, Al\r\n "A"', "M000001"), ["Vacant"]]
     lists = [
-        fetch(1, made_up.HOUSE_LIST_URL, made_up.house_list([made_up.member_cells('Doe, Al\r\n "A"', "M000001"), ["x"]])),
+        fetch(1, made_up.HOUSE_LIST_URL, made_up.house_list(members)),
         fetch(2, made_up.SENATE_LIST_URL, made_up.senate_list(SENATORS)),
     ]
     tables = {"vote_requests": requests, "vote_pages": [*pages, *corrections], "roster_pages": lists}
@@ -99,11 +100,33 @@ def test_senate_job_writes_everything_despite_a_wrong_size(spark, tmp_path):
         ["S000002", "Poe", None, "R", "VT", "Yea", "poe"],
         [None, None, None, None, None, "Yea", "nobody"],
     ]
-    assert stored(spark, out / "tables/senate_head_counts", "total_members", "size_ok", "yea_count") == [(3, False, None)]
+    head_counts = stored(spark, out / "tables/senate_head_counts", "total_members", "size_ok", "yea_count")
+    assert head_counts == [(3, False, None)]
     assert stored(spark, out / "tables/senate_unmatched", "ballot_name") == [("Nobody",)]
     assert stored(spark, out / "quarantine/senate_pages", "fetch_id", "reason") == [(4, "unavailable")]
 
 
+def test_outside_links_match_only_when_ids_are_recovered(spark, tmp_path):
+    departed = [DOE[0].replace("/Members/", "http://elsewhere.example/?id="), *DOE[1:]]
+    page = fetch(9, house_url(1), made_up.house_page(TOTALS, [departed]))
+    archive = small_archive(spark, tmp_path, [request(1, "house", 1)], [page])
+    assert tuples(HouseJob(archive).detail(), "district") == [("",)]
+    assert tuples(HouseJob(archive, recover_ids=True).detail(), "district") == [("1st",)]
+
+
+def test_namesakes_get_their_own_votes_only_when_matched_by_state(spark, tmp_path):
+    namesakes = [made_up.senator("S000001", "Doe", "D", "VT"), made_up.senator("S000002", "Doe", "R", "OH")]
+    folder = write_archive(
+        tmp_path,
+        vote_requests=[request(1, "senate", 1)],
+        vote_pages=[fetch(1, senate_url(1), made_up.senate_page(["Doe (D-VT), Yea", "Doe (R-OH), Nay"]))],
+        roster_pages=[fetch(1, made_up.SENATE_LIST_URL, made_up.senate_list(namesakes))],
+    )
+    by_name, by_state = (SenateJob(Archive(spark, folder), by_state).summary() for by_state in (False, True))
+    assert tuples(by_name, "vote", "democratic", "republican") == [("Yea ✓", 1, 1)]
+    assert tuples(by_state, "vote", "democratic", "republican") == [("Nay ✓", 0, 1), ("Yea", 1, 0)]
+
+
 def test_both_chambers_job_writes_and_publishes_the_same_files(spark, tmp_path):
     out = tmp_path / "out"
     requests = [request(1, "house", 15, "desk"), request(2, "senate", 15), request(3, "joint", 15, "desk")]
@@ -192,7 +215,7 @@ def test_roster_history_is_the_same_for_any_order_of_batches(spark, odd, tmp_pat
 
 def test_command_line_runs_a_job_for_one_roll_call(spark, tmp_path):
     folder = small_archive(spark, tmp_path / "in", []).folder
-    main(["house", "--archive", folder, "--output", str(tmp_path / "out"), "--year", "2021", "--number", "16"])
+    main([*"house --year 2021 --number 16 --us-states".split(), "--archive", folder, "--output", str(tmp_path / "out")])
     assert "house_vote_2021_vote_016.csv" in files_in(tmp_path / "out/house")
     assert len(files_in(tmp_path / "out/house")) == 4
 

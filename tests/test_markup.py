@@ -44,9 +44,9 @@ def text_of(element):
 class Markup(Random):
     """Writes well-nested markup in many spellings."""
 
-    WORDS = ("Doe", "Núñez", " ", "\r\n", "&nbsp;", "&amp;lt;", "&lt;b&gt;", "&#x27;", "&#8217;", "R & D", "1 < 2", "<br>")
+    WORDS = ("Núñez", " ", "\r\n", "&nbsp;", "&amp;lt;", "&lt;b&gt;", "&#x27;", "&#8217;", "R & D", "1 < 2", "<br>")
     IGNORED = ("<!-- <td>x</td></table> -->", "<script>'<tr><td>'</script>", "<BR/>")
-    ATTRIBUTES = ("", " hidden", ' title="a > b"', " data-x='1'", "\n id=x", ' data-href="no"', " title='class=\"name\"'")
+    ATTRIBUTES = ("", " hidden", ' title="a > b"', " x='1'", "\n id=x", ' data-href="no"', " title='class=\"name\"'")
 
     def tag(self, name, content, attribute=""):
         name = self.choice((name, name.upper()))
@@ -58,7 +58,8 @@ class Markup(Random):
             return "".join(self.choices(self.WORDS + self.IGNORED, k=self.randrange(4)))
         content = "".join(self.inline(depth - 1) for _ in range(self.randrange(4)))
         if kind == 2:
-            return self.tag("a", content, self.choice((' href="/x?a=1&amp;b"', " HREF='/Y'", " href = z", ' href=""', "")))
+            links = (' href="/x?a=1&amp;b"', " HREF='/Y'", " href = z", ' href=""', "")
+            return self.tag("a", content, self.choice(links))
         classes = (' class="name"', " CLASS='x name y'", " class=name", ' class="names"', ' class="Name"', "")
         return self.tag(self.choice(("span", "span", "abbr")), content, self.choice(classes))
 
@@ -104,7 +105,8 @@ def test_entities_are_decoded_as_python_decodes_them(spark):
     texts = [f"&{name} " for name in html.entities.html5]
     texts += ["&#65", "&#x1F339;", "&#150;", "&#0;", "&#xD800;", "&#99999999999999999999;", "&#xFFFFFFFFFFFFFFFFFF;"]
     texts += ["&", "&&", "&;", "&#;", "&#x;", "&unknown;", "&amp;amp;", "&#38;lt;", "&#60;b&#62;", "$1\\&amp;"]
-    assert evaluate(spark, lambda page: markup.raw_text(markup.readable(page)), texts) == list(map(html.unescape, texts))
+    decoded = evaluate(spark, lambda page: markup.raw_text(markup.readable(page)), texts)
+    assert decoded == list(map(html.unescape, texts))
 
 
 @pytest.mark.parametrize(
@@ -131,4 +133,5 @@ def test_fragments_are_trimmed_one_by_one(spark):
 
 def test_a_very_long_page_is_read_whole(spark):
     page = "<table>" + "<tr><td><b>x</b>&nbsp;</td></tr>" * 100_000
-    assert evaluate(spark, lambda body: F.size(markup.rows(markup.tables(markup.readable(body))[0])), [page]) == [100_000]
+    sizes = evaluate(spark, lambda body: F.size(markup.rows(markup.tables(markup.readable(body))[0])), [page])
+    assert sizes == [100_000]

@@ -38,6 +38,18 @@ def distances_to_means(points, labels):
     return distances[np.arange(len(points)), labels], distances.min(axis=1)
 
 
+def least_spread(points):
+    """The least sum of squares of five clusters that Lloyd's algorithm reaches from 500 random starts."""
+    random, sums = np.random.default_rng(0), []
+    for _ in range(500):
+        means = random.choice(points, 5, replace=False)
+        for _ in range(20):
+            labels = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+            means = np.array([points[labels == label].mean(axis=0) for label in set(labels)])
+        sums.append(distances_to_means(points, labels)[0].sum())
+    return min(sums)
+
+
 def test_ideal_points_are_the_leading_singular_vector(results):
     for congress, matrix, is_republican in vote_matrices(results):
         leading = np.linalg.svd((matrix - matrix.mean()).fillna(0), full_matrices=False)[0][:, 0]
@@ -57,7 +69,7 @@ def test_factions_are_a_fixed_point_that_beats_the_parties(results):
         assert own.sum() <= 0.95 * distances_to_means(vectors, is_republican)[0].sum()
 
 
-def test_roll_call_types_are_a_fixed_point(results):
+def test_roll_call_types_are_as_tight_as_any_that_blind_search_finds(results):
     found = results.of("roll_call_types").to_pandas().set_index("roll_call_id").sort_index()
     votes = results.defined("house_member_votes").to_pandas()
     votes["is_yes"] = votes["stance"].map({"yes": 1, "no": 0})
@@ -67,7 +79,13 @@ def test_roll_call_types_are_a_fixed_point(results):
     own, nearest = distances_to_means(shares.to_numpy(), found["vote_type"])
     assert set(found["vote_type"]) == set(range(5))
     assert own == pytest.approx(nearest)
-    assert own.sum() <= 0.1 * ((shares - shares.mean()) ** 2).to_numpy().sum()
+    assert own.sum() <= least_spread(shares.to_numpy()) + 1e-9
+
+
+def test_roll_call_types_explain_nine_tenths_of_the_spread(sample):
+    found = sample.of("roll_call_types").to_pandas()
+    shares = found[["d_yes_share", "r_yes_share"]].to_numpy()
+    assert distances_to_means(shares, found["vote_type"])[0].sum() <= 0.1 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 
 def test_all_types_occur_even_if_the_points_share_a_grid_cell(spark):
@@ -88,7 +106,7 @@ def test_centrality_equals_iterated_page_rank(results):
             against = pair["shared_votes"] - 2 * pair["agreed_votes"]
             partners.setdefault(pair["member_a"], []).append((against, pair["member_b"]))
             partners.setdefault(pair["member_b"], []).append((against, pair["member_a"]))
-        pointers = {member: [to for against, to in sorted(near)[:5] if against < 0] for member, near in partners.items()}
+        pointers = {who: [to for against, to in sorted(near)[:5] if against < 0] for who, near in partners.items()}
         score = dict.fromkeys(pointers, 1 / len(pointers))
         for _ in range(200):
             to_all = 0.15 + 0.85 * sum(score[member] for member in pointers if not pointers[member])
@@ -122,7 +140,9 @@ def test_own_party_plays_no_part_in_a_members_score(spark, sample):
 
 def split_ballots(results):
     cast = [vote for vote in results.defined("house_member_votes").to_pylist() if vote["stance"] in ("yes", "no")]
-    parts = grouped([vote | {"held": (vote["vote_number"] + int(vote["member_id"][1:])) % 10 == 0} for vote in cast], "held")
+    for vote in cast:
+        vote["held_out"] = (vote["vote_number"] + int(vote["member_id"][1:])) % 10 == 0
+    parts = grouped(cast, "held_out")
     return parts[False], parts[True]
 
 
@@ -147,7 +167,8 @@ def test_predictions_halve_the_errors_of_guessing_the_majority(sample):
 def test_held_out_votes_play_no_part_in_the_predictions(spark, sample):
     votes = house_votes(Archive(spark, sample.folder).table("house_ballots"))
     held_out = F.expr("(vote_number + cast(substring(member_id, 2) AS bigint)) % 10 = 0 AND stance = 'yes'")
-    altered = prediction.held_out_predictions(votes.withColumn("stance", F.when(held_out, "no").otherwise(votes.stance)))
+    votes = votes.withColumn("stance", F.when(held_out, "no").otherwise(F.col("stance")))
+    altered = prediction.held_out_predictions(votes)
     columns = ("roll_call_id", "member_id", "p_yes")
     assert_same_rows(tuples(altered, *columns), tuples(sample.of("ballot_prediction"), *columns))
 
@@ -156,7 +177,8 @@ def test_flip_chance_sums_over_all_ways_the_absent_could_vote(odd):
     estimates = grouped(odd.rows("absent_vote_estimates"), "roll_call_id")
     for roll_call, votes in grouped(odd.defined("unified_ballot_table").to_pylist(), "roll_call_id").items():
         stances, absent = Counter(vote["stance"] for vote in votes), estimates.pop(roll_call, [])
-        expected = [vote["member_id"] for vote in votes if vote["stance"] == "absent" and stances["yes"] + stances["no"]]
+        has_sides = stances["yes"] + stances["no"] > 0
+        expected = [vote["member_id"] for vote in votes if vote["stance"] == "absent" and has_sides]
         assert sorted(row["member_id"] for row in absent) == sorted(expected)
         margin = stances["yes"] - stances["no"]
         flips = sum(

@@ -90,7 +90,8 @@ def test_only_one_whole_array_of_objects_is_json(spark):
 
 def test_unreadable_csv_is_quarantined_with_its_reason(spark):
     header = saved_files.CSV_HEADERS[0]
-    texts = {"a.csv": None, "b.csv": "x,y\n1,2\n", "c.csv": f'{header}\n\n1,2\n6" Doe,,,,,\n"cut, short', "d.csv": header}
+    texts = {"a.csv": None, "b.csv": "x,y\n1,2\n", "d.csv": header}
+    texts["c.csv"] = f'{header}\n\n1,2\n6" Doe,,,,,\n"cut, short'
     assert tuples(saved_files.csv_ballots(files(spark, texts)), "file_path", "record_pos", "reason") == [
         ("a.csv", -1, "empty_file"),
         ("b.csv", -1, "unknown_header"),

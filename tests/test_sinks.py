@@ -43,6 +43,15 @@ def test_a_batch_is_stored_once_even_across_compaction(spark, tmp_path):
     assert all("version=3" in file for file in table.read().inputFiles())
 
 
+def test_a_table_of_many_versions_compacts_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floortally.sinks.tables.MAX_LIVE_VERSIONS", 3)
+    table = Table(spark, str(tmp_path), ["name"])
+    for amount, name in enumerate("abab"):
+        table.write(rows(spark, (name, amount)))
+    assert tuples(table.read()) == [("a", 2), ("b", 3)]
+    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
+
+
 def test_a_table_that_was_never_written_needs_a_schema(spark, tmp_path):
     assert tuples(Table(spark, str(tmp_path), schema="name string").read()) == []
     with pytest.raises(FileNotFoundError):
