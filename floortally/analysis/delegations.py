@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floortally.functions.members import bracketed_party, bracketed_state
 from floortally.functions.text import is_blank
 from floortally.functions.votes import SIDES, count_stance, party_line
-from floortally.operators.fetches import first_rows, newest_fetches
+from floortally.operators.fetches import first_rows, in_newest_fetch
 from floortally.operators.senate import YEA_OR_NAY
 from floortally.operators.states import with_state_code
 
@@ -38,7 +38,7 @@ def split_senate_delegations(scraped: DataFrame) -> DataFrame:
         first_rows(scraped, ["fetch_id", "ballot_name"], "ballot_pos", "vote")
         .withColumns({"party": F.ascii(bracketed_party("ballot_name")), "state_code": bracketed_state("ballot_name")})
         .where(F.col("vote").isin(*YEA_OR_NAY) & (F.col("state_code") != ""))
-        .join(newest_fetches(scraped), "fetch_id")
+        .transform(in_newest_fetch, scraped)
         .groupBy("fetch_id", "congress", "state_code")
         .agg(
             F.count("*").alias("senators"),

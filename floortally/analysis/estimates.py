@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.members import party_letter
 from floortally.functions.votes import means
-from floortally.operators.fetches import count_ballots, current_rows, newest_fetches
+from floortally.operators.fetches import count_ballots, current_rows, in_newest_fetch
 
 # The ranks of a quantile are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -21,7 +21,7 @@ def margin_quantiles(scraped: DataFrame, percentiles: Sequence[int] = (5, 25, 50
     quantiles = F.percentile_approx("margin", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (
         count_ballots(scraped, ["fetch_id"], yes=means("vote", "yes"), no=means("vote", "no"))
-        .join(newest_fetches(scraped), "fetch_id")
+        .transform(in_newest_fetch, scraped)
         .select("congress", F.try_divide(F.abs(yes - no), yes + no).alias("margin"))
         .dropna()
         .groupBy("congress")

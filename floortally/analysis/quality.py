@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from floortally.functions.members import MAJOR_PARTIES, PARTY_NAMES, is_member_id, link_ending
 from floortally.functions.text import is_blank
-from floortally.functions.times import arrived_late, fetch_order
+from floortally.functions.times import arrived_late, fetch_order, time_slot
 from floortally.functions.votes import means, stance_name, stance_number
-from floortally.operators.fetches import count_ballots, first_rows, newest_fetches
+from floortally.operators.fetches import count_ballots, first_rows, in_newest_fetch
 from floortally.operators.groups import with_group_totals
 from floortally.operators.sequences import BLOCK_NUMBERS, Ordering, runs, with_previous
 from floortally.workspace import staged
@@ -84,7 +84,7 @@ def ballot_corrections(scraped: DataFrame) -> DataFrame:
         .transform(first_rows, ["fetch_id", "fetched_at", *ballot], "ballot_pos", "vote")
     )
     return (
-        runs(listed, Ordering.of_fetches(*ballot), F.col("vote"))
+        runs(listed, Ordering.of_fetches(*ballot, block=time_slot("fetched_at", 60)), F.col("vote"))
         .where(F.col("previous").isNotNull())
         .select(
             "roll_call_id",
@@ -115,7 +115,7 @@ def reconcile_totals(scraped: DataFrame, totals: DataFrame) -> DataFrame:
         cells += [F.lit(PARTY_NAMES[party]), F.lit(stance), f"{party}_{stance}"]
     return (
         count_ballots(scraped, ["fetch_id"], **ballots)
-        .join(newest_fetches(scraped), "fetch_id")
+        .transform(in_newest_fetch, scraped)
         .select("roll_call_id", "fetch_id", F.stack(F.lit(len(ballots)), *cells).alias("party", "stance", "counted"))
         .join(published, ["fetch_id", "party", "stance"], "left")
         .where(~F.col("counted").eqNullSafe(F.col("published")))

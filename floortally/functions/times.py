@@ -16,10 +16,14 @@ def minutes(count: int) -> Column:
     return F.make_dt_interval(mins=F.lit(count))
 
 
+def since_origin(time: ColumnOrName) -> Column:
+    """The interval since the calendar began."""
+    return as_column(time) - F.lit("0001-01-01").cast("timestamp_ntz")
+
+
 def time_slot(time: ColumnOrName, slot_minutes: int) -> Column:
     """The number of the slot that holds ``time`` when the calendar is cut into equal slots."""
-    origin = F.lit("0001-01-01").cast("timestamp_ntz")
-    return F.floor(seconds_between(origin, time) / (60 * slot_minutes))
+    return F.floor(since_origin(time).cast("long") / (60 * slot_minutes))
 
 
 def fetch_order() -> Column:

@@ -25,6 +25,14 @@ def newest_fetches(scraped: DataFrame) -> DataFrame:
     )
 
 
+def in_newest_fetch(rows: DataFrame, scraped: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``fetch_id`` is a roll call's newest, with the roll call's own columns."""
+    newest = newest_fetches(scraped).withColumnRenamed("fetch_id", "newest_id")
+    # Spark sizes both sides by the same well-compressed files. In an inner join it might broadcast the rows.
+    joined = rows.join(newest, F.col("fetch_id") == F.col("newest_id"), "left")
+    return joined.where(F.col("fetch_id").eqNullSafe(F.col("newest_id"))).drop("newest_id")
+
+
 def current_rows(scraped: DataFrame, *columns: Column | str, among: DataFrame | None = None) -> DataFrame:
     """The distinct ``columns`` of each roll call's newest fetch, with the roll call's own columns.
 
@@ -32,7 +40,7 @@ def current_rows(scraped: DataFrame, *columns: Column | str, among: DataFrame |
     that are of interest as ``among``; which fetch is newest is still decided by all of them.
     """
     rows = scraped if among is None else among
-    return rows.select("fetch_id", *columns).distinct().join(newest_fetches(scraped), "fetch_id")
+    return in_newest_fetch(rows.select("fetch_id", *columns).distinct(), scraped)
 
 
 def count_ballots(scraped: DataFrame, fetch: Sequence[str], **conditions: Column) -> DataFrame:

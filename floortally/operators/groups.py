@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
+def with_salt(rows: DataFrame, row_id: str) -> DataFrame:
+    """Add a ``salt`` that spreads a group's rows evenly and is the same whenever a task is retried."""
+    return rows.withColumn("salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: str, **totals: Column) -> DataFrame:
     """Add each aggregate over the rows that share the non-null ``keys``.
 
@@ -16,7 +21,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: str, **total
     skewed join against an aggregate. Here the rows are salted by ``row_id``, and a group's totals
     are repeated for just the salts that it has.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    salted = with_salt(rows, row_id)
     groups = (
         salted.groupBy(*keys)
         .agg(F.collect_set("salt").alias("salt"), *(total.alias(name) for name, total in totals.items()))

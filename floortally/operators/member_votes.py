@@ -13,7 +13,7 @@ from floortally.functions.members import is_member_id, link_ending, trailing_id
 from floortally.functions.text import blank_to_null, from_code_point
 from floortally.functions.votes import stance_name, stance_number
 from floortally.operators import senate
-from floortally.operators.fetches import current_rows, first_rows, newest_fetches
+from floortally.operators.fetches import current_rows, first_rows, in_newest_fetch
 from floortally.operators.states import with_state_code
 from floortally.sources.archive import Archive
 
@@ -72,7 +72,7 @@ def unidentified_ballots(archive: Archive) -> DataFrame:
 def _first_ballots(ballots: DataFrame, scraped: DataFrame, chamber: str, columns: Sequence[str]) -> DataFrame:
     return (
         first_rows(ballots, ["fetch_id", "member_id"], "ballot_pos", "stance", *columns)
-        .join(newest_fetches(scraped), "fetch_id")
+        .transform(in_newest_fetch, scraped)
         .withColumns({"chamber": F.lit(chamber), "stance": stance_name("stance")})
         .drop("fetch_id")
     )

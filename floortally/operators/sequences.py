@@ -11,10 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from floortally.functions.times import time_slot
 from floortally.workspace import checkpoint
 
-BLOCK_MINUTES = 60
+# A block of this many vote numbers holds at most as many ballots of one member.
 BLOCK_NUMBERS = 4096
 
 
@@ -22,17 +21,19 @@ BLOCK_NUMBERS = 4096
 class Ordering:
     """The sequence of each of the non-null ``keys``.
 
-    The columns in ``order`` tell a key's rows apart. ``block`` never falls along that order.
+    The columns in ``order`` tell a key's rows apart. Blocks are ranges of about equal size, found by
+    sampling. Where a natural ``block`` is sure to be small and never falls along the order, giving it
+    saves that pass.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    block: Column
+    block: Column | None = None
 
     @classmethod
-    def of_fetches(cls, *keys: str) -> "Ordering":
-        """From the oldest fetch to the newest, in blocks of an hour."""
-        return cls(keys, ("fetched_at", "fetch_id"), time_slot("fetched_at", BLOCK_MINUTES))
+    def of_fetches(cls, *keys: str, block: Column | None = None) -> "Ordering":
+        """From the oldest fetch to the newest."""
+        return cls(keys, ("fetched_at", "fetch_id"), block)
 
     @classmethod
     def of_ballots(cls, *period: str) -> "Ordering":
@@ -58,11 +59,11 @@ class Ordering:
 
 def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
     """Add ``previous``, the ordering columns of the row before; null on a key's first row."""
-    rows = _in_blocks(rows, ordering)
+    rows = checkpoint(_in_blocks(rows, ordering))
     place = F.struct(*ordering.order)
     carried = rows.groupBy(*ordering.block_key).agg(F.lag(F.max(place)).over(ordering.across_blocks).alias("carried"))
     return (
-        rows.join(carried, ordering.block_key)
+        rows.join(carried, ordering.block_key, "left")
         .withColumn("previous", F.coalesce(F.lag(place).over(ordering.within_block), "carried"))
         .drop("block", "carried")
     )
@@ -70,23 +71,24 @@ def with_previous(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 def with_running_sums(rows: DataFrame, ordering: Ordering, **addends: Column) -> DataFrame:
     """Add, under its name, the sum of each non-null addend up to and including the row."""
-    rows = _in_blocks(rows, ordering)
+    rows = checkpoint(_in_blocks(rows, ordering))
     earlier = ordering.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     sums = [F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)).alias(name) for name, value in addends.items()]
     carried = rows.groupBy(*ordering.block_key).agg(F.struct(*sums).alias("carried"))
     so_far = ordering.within_block
     totals = {name: F.col("carried")[name] + F.sum(value).over(so_far) for name, value in addends.items()}
-    return rows.join(carried, ordering.block_key).withColumns(totals).drop("block", "carried")
+    return rows.join(carried, ordering.block_key, "left").withColumns(totals).drop("block", "carried")
 
 
-def with_running_max(rows: DataFrame, ordering: Ordering, column: str) -> DataFrame:
-    """Replace ``column`` by its greatest value so far. Here rows may tie in order; they then see each other."""
-    rows = _in_blocks(rows, ordering)
+def filled_forward(rows: DataFrame, ordering: Ordering, column: str) -> DataFrame:
+    """Replace each null in ``column`` by the last value before it. On two merged tables this is an as-of join."""
+    rows = checkpoint(_in_blocks(rows, ordering))
+    closing = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*ordering.order)))
     earlier = ordering.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy(*ordering.block_key).agg(F.max(F.max(column)).over(earlier).alias("carried"))
+    carried = rows.groupBy(*ordering.block_key).agg(F.last(closing, ignorenulls=True).over(earlier).alias("carried"))
     return (
-        rows.join(carried, ordering.block_key)
-        .withColumn(column, F.greatest(F.max(column).over(ordering.within_block), "carried"))
+        rows.join(carried, ordering.block_key, "left")
+        .withColumn(column, F.coalesce(F.last(column, ignorenulls=True).over(ordering.within_block), "carried"))
         .drop("block", "carried")
     )
 
@@ -112,7 +114,7 @@ def runs(rows: DataFrame, ordering: Ordering, value: Column) -> DataFrame:
         new_runs.over(Window.partitionBy(*ordering.keys)).alias("all_runs"),
     )
     return (
-        pieces.join(blocks, ordering.block_key)
+        pieces.join(blocks, ordering.block_key, "left")
         .withColumn("run_no", F.col("runs_before") + F.col("piece_no"))
         .groupBy(*ordering.keys, "run_no", "value", (F.col("run_no") == F.col("all_runs")).alias("is_final"))
         .agg(
@@ -125,7 +127,10 @@ def runs(rows: DataFrame, ordering: Ordering, value: Column) -> DataFrame:
 
 
 def _in_blocks(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    return checkpoint(rows.withColumn("block", ordering.block))
+    if ordering.block is not None:
+        return rows.withColumn("block", ordering.block)
+    in_ranges = checkpoint(rows).repartitionByRange(*ordering.keys, *ordering.order)
+    return in_ranges.withColumn("block", F.spark_partition_id())
 
 
 def _runs_within_blocks(rows: DataFrame, ordering: Ordering, value: Column) -> DataFrame:
@@ -135,7 +140,7 @@ def _runs_within_blocks(rows: DataFrame, ordering: Ordering, value: Column) -> D
     place = F.struct(*ordering.order)
     by_piece = Window.partitionBy(*ordering.block_key).orderBy("piece_no")
     return (
-        rows.select(*ordering.keys, *ordering.order, ordering.block.alias("block"), value.alias("value"))
+        _in_blocks(rows.select(*ordering.keys, *ordering.order, value.alias("value")), ordering)
         .withColumns(
             {
                 "row_no": F.row_number().over(window),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floortally.sinks.folders import Folder
+from floortally.workspace import staged
 
 # A table that is read from this many versions is compacted before its next write.
 MAX_LIVE_VERSIONS = 100
@@ -88,9 +89,10 @@ class Table:
         versions = self._live_versions(before=own_write)
         if not versions:
             return rows.where(F.lit(False))
-        low, high = rows.agg(F.min(on[0]), F.max(on[0])).first()
+        wanted = staged(rows.select(*on).distinct())
+        low, high = wanted.agg(F.min(on[0]), F.max(on[0])).first()
         stored = self._current(versions, F.col(on[0]).between(low, high))
-        return stored.join(rows.select(*on).distinct(), list(on), "left_semi").select(*rows.columns)
+        return stored.join(wanted, list(on), "left_semi").select(*rows.columns)
 
     def write(self, rows: DataFrame, *, clear: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
         """Store ``rows`` and return them as stored.

@@ -1,10 +1,11 @@
 """Pair the feed of requests with the feed of fetches: which requests got their page in time?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.extract.manifest import valid_requests
-from floortally.functions.times import fetch_order, minutes, seconds_between, time_slot
+from floortally.functions.times import fetch_order, minutes, seconds_between, since_origin, time_slot
+from floortally.operators.sequences import Ordering, filled_forward
 from floortally.sinks.tables import Table
 from floortally.sources.sites import DEFAULT_SITES, Sites, has_page
 from floortally.streaming.feeds import LiveTable
@@ -40,12 +41,18 @@ def request_fulfilment(
 
 
 def _answers(events: DataFrame, wait_minutes: int) -> DataFrame:
-    from_the_end = Window.partitionBy("slot", "url").orderBy(F.coalesce("requested_at", "fetched_at").desc())
-    next_fetch = F.min(F.when(F.col("fetch_id").isNotNull(), fetch_order())).over(from_the_end)
+    is_request = F.col("request_id").isNotNull()
+    # Time runs backwards here, so that what is carried to a request is the fetch that follows it.
+    backwards = {
+        "age": -since_origin(F.coalesce("requested_at", "fetched_at")),
+        "is_request": is_request,
+        "falling_id": F.bitwise_not(F.coalesce("request_id", "fetch_id")),
+    }
+    events = events.withColumns({**backwards, "next": F.when(~is_request, fetch_order())})
     in_time = F.col("next.fetched_at") - F.col("requested_at") <= minutes(wait_minutes)
     return (
-        events.withColumn("next", next_fetch)
-        .where(F.col("request_id").isNotNull())
+        filled_forward(events, Ordering(["slot", "url"], list(backwards)), "next")
+        .where(is_request)
         .select(
             "request_id",
             "roll_call_id",

@@ -8,6 +8,7 @@ from floortally.functions.text import is_blank
 from floortally.functions.times import arrived_late, fetch_order, minutes, time_slot
 from floortally.functions.votes import CHAMBER_SEATS, leading_side
 from floortally.operators import house
+from floortally.operators.groups import with_salt
 from floortally.operators.screening import accepted, computed_once
 from floortally.sinks.tables import Table
 from floortally.sources.sites import DEFAULT_SITES, Sites, has_page, was_served
@@ -112,14 +113,16 @@ def poll_sessions(fetches: DataFrame, folder: str, gap_minutes: int = 30) -> Liv
 def _sessions(sightings: DataFrame, gap_minutes: int) -> DataFrame:
     span = [F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch")]
     in_order = Window.partitionBy("url").orderBy("slot")
+    sightings = with_salt(sightings, "checksum")
     slots = (
         sightings.groupBy("url", "slot")
-        .agg(*span)
+        .agg(*span, F.collect_set("salt").alias("salts"))
         .withColumn("after_gap", F.col("first_fetch") - F.lag("last_fetch").over(in_order) > minutes(gap_minutes))
-        .select("url", "slot", F.count_if("after_gap").over(in_order).alias("session_no"))
+        .withColumn("session_no", F.count_if("after_gap").over(in_order))
+        .select("url", "slot", F.explode("salts").alias("salt"), "session_no")
     )
     return (
-        sightings.join(slots, ["url", "slot"])
+        sightings.join(slots, ["url", "slot", "salt"])
         .groupBy("url", "session_no")
         .agg(
             *span,

@@ -21,16 +21,16 @@ def scattered(spark):
     return session
 
 
-@pytest.fixture
-def series(scattered):
-    """Three keys with long and short runs of values, and an ordering in blocks of five places."""
+@pytest.fixture(params=["given", "sampled"])
+def series(scattered, request):
+    """Three keys with long and short runs of values, and an ordering in given or in sampled blocks."""
     random = Random(0)
     values = {
         key: [value for value in random.choices((1, 2, None), k=runs) for _ in range(random.choice((1, 2, 12)))]
         for key, runs in (("a", 40), ("b", 10), ("c", 1))
     }
     rows = [(key, 2 * place, value) for key in values for place, value in enumerate(values[key])]
-    ordering = sequences.Ordering(["key"], ["place"], F.floor(F.col("place") / 5))
+    ordering = sequences.Ordering(["key"], ["place"], F.floor(F.col("place") / 5) if request.param == "given" else None)
     return scattered.createDataFrame(rows, "key string, place long, amount long"), ordering, values
 
 
@@ -50,7 +50,7 @@ def test_runs_continue_across_blocks(series):
 def test_scans_continue_across_blocks(series):
     rows, ordering, values = series
     rows = sequences.with_running_sums(rows, ordering, total=F.coalesce("amount", F.lit(0)))
-    rows = sequences.with_running_max(rows.withColumn("seen", F.when(rows.amount == 2, rows.place)), ordering, "seen")
+    rows = sequences.filled_forward(rows.withColumn("seen", F.when(rows.amount == 2, rows.place)), ordering, "seen")
     expected = [
         (
             key,
