@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floortally.functions.members import party_letter
 from floortally.functions.votes import means
 from floortally.operators.fetches import count_ballots, current_rows, in_newest_fetch
+from floortally.workspace import staged
 
 # The ranks of a quantile are off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
@@ -60,19 +61,23 @@ def distinct_counts(scraped: DataFrame) -> DataFrame:
 def audit_sample(scraped: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw ``size`` current ballots from each congress and party, each with the ``weight`` it stands for.
 
-    The ballots with the lowest hashes are drawn, so row order plays no role. Spark keeps only each
-    task's lowest ``size`` per stratum before it shuffles.
+    Each ballot gets a lot from a hash, so row order plays no role, and the lowest lots are drawn. Only
+    the lowest ``2 * size + 100`` or so are shuffled; the chance that they are too few is below 1e-40.
     """
     stratum = ["congress", "party"]
-    party = F.coalesce(party_letter("party"), F.lit("")).alias("party")
-    ballots = current_rows(scraped, "ballot_pos", party, "ballot_name", "vote")
-    sizes = ballots.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     ballot = ("roll_call_id", "ballot_pos")
-    by_lot = Window.partitionBy(*stratum).orderBy(F.xxhash64(*ballot, F.lit(seed)), *ballot)
+    lot = F.xxhash64(*ballot, F.lit(seed)) / 2.0**64 + 0.5
+    scraped = scraped.withColumn("party", F.coalesce(party_letter("party"), F.lit("")))
+    sizes = staged(
+        in_newest_fetch(count_ballots(scraped, ["fetch_id", "party"], ballots=F.lit(True)), scraped)
+        .groupBy(*stratum)
+        .agg(F.sum("ballots").alias("stratum_size"))
+    )
+    low_lots = scraped.join(sizes, stratum).where(lot * F.col("stratum_size") <= 2 * size + 100)
     return (
-        ballots.withColumn("draw", F.row_number().over(by_lot))
+        current_rows(scraped, "ballot_pos", "party", "ballot_name", "vote", "stratum_size", among=low_lots)
+        .withColumn("draw", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, *ballot)))
         .where(F.col("draw") <= size)
-        .join(sizes, stratum)
         .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
         .select(*ballot, *stratum, "ballot_name", "vote", "stratum_size", "weight")
     )

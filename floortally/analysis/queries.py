@@ -141,7 +141,7 @@ def member_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_party_allies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each senator's three closest colleagues in the other major party."""
-    return networks.cross_party_allies(_senate_votes(spark, data_dir))
+    return networks.cross_party_allies(staged(_senate_votes(spark, data_dir)))
 
 
 def voting_blocs(spark: SparkSession, data_dir: str) -> DataFrame:

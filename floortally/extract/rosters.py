@@ -34,7 +34,7 @@ SENATOR_TAGS = {
 # What both chambers' lists say about a member.
 SEAT_COLUMNS = ("full_name", "party", "state", "district")
 
-_LISTS_TRIED_FIRST = 8
+_LISTS_TRIED_FIRST = 16
 
 
 def house_members(lists: DataFrame, state_codes: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:

@@ -11,8 +11,8 @@ from floortally.functions.text import ColumnOrName, as_column
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)\r?(?:\n|\z)"
 
 
 def records(text: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ MAX_NESTING = 10
 
 _NAME_END = r"(?![^\s/>])"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+"
+_ATTRIBUTES = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)"
 _ANY_TAG = rf"<(?:/?[A-Za-z]{_ATTRIBUTES}|[!?][^>]*+)(?:>|\z)"
 _NEVER_SHOWN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
 
@@ -121,15 +121,20 @@ def _up_to_attribute(name: str) -> str:
 
 def _content(tag: str) -> str:
     """Matches up to the closing tag that belongs to an element just opened."""
-    pattern = f"(?:[^<]++|<(?!/{tag}{_NAME_END}))*+"
+    pattern = _text_and(f"(?!/{tag}{_NAME_END})")
     for _ in range(MAX_NESTING):
-        pattern = f"(?:[^<]++|<(?!/?{tag}{_NAME_END})|<{tag}{pattern}<?+)*+"
+        pattern = _text_and(f"(?!/?{tag}{_NAME_END})|{tag}{pattern}<?+")
     return pattern
 
 
 def _table_part(tag: str) -> str:
     """Matches up to the next ``tag`` that opens or closes, stepping over inner tables."""
-    return f"(?:[^<]++|<(?!/?(?:{tag}|table){_NAME_END})|<table{_content('table')}<?+)*+"
+    return _text_and(f"(?!/?(?:{tag}|table){_NAME_END})|table{_content('table')}<?+")
+
+
+def _text_and(tags: str) -> str:
+    """Matches text for as long as every ``<`` in it is followed by ``tags``."""
+    return f"[^<]*(?:<(?:{tags})[^<]*)*+"
 
 
 def _lookup(table: dict[str, str], key: Column) -> Column:

@@ -12,6 +12,7 @@ from floortally.workspace import checkpoint
 _SHARES = ("d_yes_share", "r_yes_share")
 # Starting centres are sought on a grid with this many steps per share, so at most 101 * 101 cells.
 GRID_STEPS = 100
+GRID_STARTS = 50
 MAX_PASSES = 100
 
 
@@ -51,7 +52,7 @@ def roll_call_types(votes: DataFrame, types: int = 5) -> DataFrame:
     cells = sorted(shares.groupBy(cell).agg(F.count("*").alias("weight"), *means).collect())
     if not cells:
         return shares.withColumn("vote_type", F.lit(0))
-    _, centres = k_means(_points(cells), np.array([cell["weight"] for cell in cells]), types)
+    _, centres = k_means(_points(cells), np.array([cell["weight"] for cell in cells]), types, GRID_STARTS)
 
     for _ in range(MAX_PASSES):
         farthest = F.max(F.struct("nearest.distance", *_SHARES)).alias("farthest")

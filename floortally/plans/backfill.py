@@ -1,6 +1,6 @@
 """Extract the ballots of all requested roll calls in batches, so that a stopped run can carry on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.extract import lookup, manifest
@@ -31,12 +31,12 @@ class Backfill:
         """
         ledger = self.ledger.read()
         attempt = (ledger.agg(F.max("attempt")).first()[0] or 0) + 1
-        pending = staged(self._pending(archive, ledger).withColumn("lot", F.hash("roll_call_id")))
-        shares = [(batch + 1) / batches for batch in range(batches)]
-        limits = sorted(set(pending.agg(F.percentile_approx("lot", shares)).first()[0] or []))
-        for limit in limits[:stop_after]:
-            self._settle(archive, pending.where(F.col("lot") <= limit), attempt)
-            pending = pending.where(F.col("lot") > limit)
+        pending = staged(self._pending(archive, ledger))
+        # Batches are ranges of fetch ids, so each reads only its part of the pages. Those without a page go anywhere.
+        lot = F.coalesce("fetch_id", F.hash("roll_call_id"))
+        for low, high in _even_ranges(pending, lot, batches)[:stop_after]:
+            pages = archive.table("vote_pages").where(F.col("fetch_id").between(low, high))
+            self._settle(archive.with_tables(vote_pages=pages), pending.where(lot.between(low, high)), attempt)
         return self.ledger.read()
 
     @staticmethod
@@ -47,9 +47,7 @@ class Backfill:
         status = F.when(F.col("outcome").isin("done", "empty"), "ok").otherwise(F.col("outcome"))
         state = F.struct("roll_call_id", "fetch_id", "status")
         settled = ledger.withColumn("status", status).select(state.alias("settled"))
-        return found.join(settled, state == F.col("settled"), "left_anti").withColumn(
-            "chamber", archive.sites.chamber(F.col("url"))
-        )
+        return found.join(settled, state == F.col("settled"), "left_anti")
 
     def _settle(self, archive: Archive, batch: DataFrame, attempt: int) -> None:
         has_page = F.col("status") == "ok"
@@ -61,3 +59,12 @@ class Backfill:
             .fillna(0, ["ballots"])
             .select("roll_call_id", "fetch_id", outcome.alias("outcome"), "ballots", F.lit(attempt).alias("attempt"))
         )
+
+
+def _even_ranges(rows: DataFrame, value: Column, count: int) -> list[tuple[int, int]]:
+    """Up to ``count`` ranges that cover every bigint and hold about equally many rows; none without rows."""
+    quantiles = rows.agg(F.percentile_approx(value, [(part + 1) / count for part in range(count)])).first()[0]
+    if quantiles is None:
+        return []
+    cuts = sorted(set(quantiles))[:-1]
+    return list(zip([-(2**63), *(cut + 1 for cut in cuts)], [*cuts, 2**63 - 1]))

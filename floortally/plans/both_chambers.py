@@ -39,7 +39,7 @@ def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = N
         lambda: staged(lookup.newest_pages(requested, archive.table("vote_pages").withColumns(either_view))),
         lambda: rosters.current_roster(archive.house_member_lists(), rosters.house_members_compact),
         lambda: rosters.current_roster(archive.senate_member_lists(), rosters.senators),
-        lambda: quarantine_requests(requests, output),
+        lambda: quarantine_requests(requests, f"{output}/quarantine/requests"),
     )
     members = accepted(rosters.both_chambers(house_roster, senate_roster))
     matches = either_chamber.match_by_common_key(chosen_ballots(archive, roll_calls).select(*_BALLOT), members)

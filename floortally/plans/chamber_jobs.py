@@ -5,7 +5,7 @@ Below its output folder a job writes::
     {chamber}/{stem}.csv and .json       detail and party summary of each roll call
     tables/{chamber}_head_counts         one row per roll call
     tables/senate_unmatched              ballots that match no senator
-    quarantine/requests                  requests that name no roll call
+    quarantine/{chamber}_requests        requests that name no roll call
     quarantine/{chamber}_pages           pages and ballot rows that can't be used
     quarantine/{chamber}_roster          rows of the member list that can't be used
 
@@ -31,10 +31,9 @@ from floortally.workspace import side_by_side, staged
 _PAGE_COLUMNS = ("roll_call_id", "fetch_id", "url")
 
 
-def quarantine_requests(requests: DataFrame, output: str) -> None:
+def quarantine_requests(requests: DataFrame, folder: str) -> None:
     """Store the requests that name no roll call, with the reason."""
-    table = Table(requests.sparkSession, f"{output}/quarantine/requests", ["request_id"])
-    table.write(manifest.invalid_requests(requests))
+    Table(requests.sparkSession, folder, ["request_id"]).write(manifest.invalid_requests(requests))
 
 
 class ChamberJob(ABC):
@@ -87,7 +86,7 @@ class ChamberJob(ABC):
         side_by_side(
             self.spark,
             lambda: write_files(self.files(), output),
-            lambda: quarantine_requests(self.requests, output),
+            lambda: quarantine_requests(self.requests, f"{output}/quarantine/{self.chamber}_requests"),
             lambda: roster_quarantine.write(rejected(self.roster)),
             *(partial(_store_report, rows, self.pages, f"{output}/{name}") for name, rows in self.reports().items()),
         )

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floortally.functions.members import trailing_id
 from floortally.functions.text import is_blank
-from floortally.functions.votes import count_stance
+from floortally.functions.votes import stance_name, stance_number
 from floortally.operators import senate
-from floortally.operators.member_votes import house_votes
-from floortally.plans.ballot_store import BallotStore
+from floortally.operators.fetches import first_rows
+from floortally.plans.ballot_store import BallotStore, Revision
 from floortally.sinks.tables import Table
 from floortally.streaming.feeds import LiveTable
 
 _FETCHED = ("roll_call_id", "congress", "fetch_id", "fetched_at", "ballot_pos")
 _MEMBER = ("congress", "member_id")
-_TOTALS = ("ballots", "yes_count", "no_count", "absent_count")
+_COUNTED = ("yes", "no", "absent")
+_TOTALS = ("ballots", *(f"{stance}_count" for stance in _COUNTED))
 
 
 def senate_summaries(ballots: DataFrame, roster: DataFrame, folder: str) -> LiveTable:
@@ -39,17 +41,12 @@ def member_totals(ballots: DataFrame, folder: str) -> LiveTable:
     totals = Table(spark, f"{folder}/totals", _MEMBER, schema=schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        revision = store.merge(batch, batch_id)
-        sums = (
-            totals.read()
-            .union(_member_counts(revision.before, sign=-1))
-            .union(_member_counts(revision.after, sign=1))
-            .groupBy(*_MEMBER)
-            .agg(*(F.sum(total).alias(total) for total in _TOTALS))
-        )
+        changed = totals.read().union(_changes(store.merge(batch, batch_id)))
+        sums = changed.groupBy(*_MEMBER).agg(*(F.sum(total).alias(total) for total in _TOTALS))
         totals.replace_all(sums.where(F.col("ballots") > 0), batch_id=batch_id)
 
-    return LiveTable(ballots.select(*_FETCHED, "member_link", "vote"), folder, update, totals.read)
+    vote = (trailing_id("member_link").alias("member_id"), stance_number("vote").alias("stance"))
+    return LiveTable(ballots.select(*_FETCHED, *vote), folder, update, totals.read)
 
 
 def senate_ballot_ingest(ballots: DataFrame, folder: str) -> LiveTable:
@@ -73,11 +70,13 @@ def senate_ballot_ingest(ballots: DataFrame, folder: str) -> LiveTable:
     return LiveTable(screened, folder, update, lambda: accepted.read().union(quarantine.read()))
 
 
-def _member_counts(current: DataFrame, sign: int) -> DataFrame:
-    counts = [F.count("*"), count_stance("yes"), count_stance("no"), count_stance("absent")]
-    unknown = F.lit(None).cast("string")
+def _changes(revision: Revision) -> DataFrame:
+    """What each member's vote before the revision takes from their totals, and what their vote after it adds."""
+    sign, stance = F.col("sign"), stance_name("stance")
     return (
-        house_votes(current.withColumns({"party": unknown, "state_name": unknown}))
-        .groupBy(*_MEMBER)
-        .agg(*((count * sign).alias(total) for total, count in zip(_TOTALS, counts)))
+        revision.before.withColumn("sign", F.lit(-1))
+        .union(revision.after.withColumn("sign", F.lit(1)))
+        .dropna(subset=["member_id"])
+        .transform(first_rows, ["sign", "fetch_id", *_MEMBER], "ballot_pos", "stance")
+        .select(*_MEMBER, sign, *(F.when(stance == name, sign).otherwise(0) for name in _COUNTED))
     )

@@ -54,6 +54,7 @@ def test_expression(spark, name):
 def test_csv_is_read_as_python_reads_it(spark):
     random = Random(0)
     texts = ["".join(random.choices(["a", "é", " ", ",", '"', '""', "\n", "\r\n"], k=12)) for _ in range(2000)]
+    texts.append("cut,between the two ends of a line\r")
     expected = [[record for record in csv.reader(io.StringIO(text, newline="")) if record] for text in texts]
 
     def read(text):

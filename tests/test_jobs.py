@@ -70,7 +70,7 @@ def test_house_job_writes_its_outputs_and_a_rerun_replaces_only_its_own(spark, t
     summary = files["house_partisan_summary_2021_vote_015.json"]
     assert "✓" in summary
     assert json.loads(summary)[0] == {"Vote": "Yes ✓", "Democratic": 210.0, "Republican": 213.0, "total": 423.0}
-    assert stored(spark, out / "quarantine/requests", "request_id", "reason") == [(3, "unknown_chamber")]
+    assert stored(spark, out / "quarantine/house_requests", "request_id", "reason") == [(3, "unknown_chamber")]
     assert stored(spark, out / "quarantine/house_roster", "member_pos", "reason") == [(1, "too_few_cells")]
     assert stored(spark, out / "quarantine/house_pages", "fetch_id", "row_pos") == [(1, 1), (2, 0)]
 
