@@ -23,6 +23,15 @@ class Folder:
             return []
         return [child.getPath().getName() for child in self._files.listStatus(folder)]
 
+    def is_below(self, size: int) -> bool:
+        """Whether the address exists and its files together have fewer bytes. Listing stops once they don't."""
+        if not self._files.exists(self._path(self.address)):
+            return False
+        files = self._files.listFiles(self._path(self.address), True)
+        while size > 0 and files.hasNext():
+            size -= files.next().getLen()
+        return size > 0
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(self.address, name))

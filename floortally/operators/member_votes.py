@@ -45,6 +45,7 @@ def senate_votes(scraped: DataFrame, roster: DataFrame) -> DataFrame:
 
 def unified_votes(archive: Archive) -> DataFrame:
     """The votes of both chambers under the same columns."""
+    # The two letters of a state code cross the shuffle as a number too.
     as_number = F.conv(F.hex("state_code"), 16, 10).cast("long")
     ballots = with_state_code(
         archive.table("house_ballots"), archive.table("state_codes").withColumn("state_code", as_number)

@@ -1,6 +1,6 @@
 """Match Senate ballots, which carry no member id, to senators by name, and count them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -141,14 +141,14 @@ def party_vote_counts(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     )
 
 
-def party_summary(matches: DataFrame) -> DataFrame:
-    """One row per roll call and vote cast, with a column per party and the leading side marked."""
+def party_summary(matches: DataFrame, party_names: Mapping[str, str] = PARTY_NAMES) -> DataFrame:
+    """One row per roll call and vote cast, with a column for each named party and the leading side marked."""
 
     def members(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("members")).otherwise(0))
 
-    parties = {name.lower(): F.col("party") == letter for letter, name in PARTY_NAMES.items()}
-    parties["other_parties"] = ~F.col("party").isin(*PARTY_NAMES)
+    parties = {name.lower(): F.col("party") == letter for letter, name in party_names.items()}
+    parties["other_parties"] = ~F.col("party").isin(*party_names)
     roll_call = Window.partitionBy("roll_call_id")
     yeas, nays = (members(F.col("label") == side).over(roll_call) for side in YEA_OR_NAY)
     return (

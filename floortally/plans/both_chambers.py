@@ -10,6 +10,7 @@ from floortally.plans.chamber_jobs import quarantine_requests
 from floortally.plans.publishing import bucket_objects
 from floortally.sinks import layouts
 from floortally.sinks.files import file_path, render_files, write_files
+from floortally.sinks.tables import Table
 from floortally.sources.archive import Archive
 from floortally.workspace import checkpoint, side_by_side, staged
 
@@ -27,8 +28,8 @@ def chosen_ballots(archive: Archive, roll_calls: DataFrame) -> DataFrame:
 def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = None) -> DataFrame:
     """Match, check and write every requested roll call to ``{output}/votes``, and return the matches.
 
-    A wrong chamber size shows in ``size_ok`` and stops nothing. The files are also published to the
-    requested buckets below ``bucket_base``, by default ``{output}/buckets``.
+    A wrong chamber size shows in ``tables/size_checks`` and stops nothing. The files are also published
+    to the requested buckets below ``bucket_base``, by default ``{output}/buckets``.
     """
     spark, sites = archive.spark, archive.sites
     requests = archive.table("vote_requests")
@@ -63,8 +64,10 @@ def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = N
         .join(roll_calls, "roll_call_id", "left")
         .select("roll_call_id", file_path(F.lit("votes"), "short_stem").alias("path"), "content")
     )
+    size_checks = matches.select("roll_call_id", "chamber", "size_ok").distinct()
     side_by_side(
         spark,
+        lambda: Table(spark, f"{output}/tables/size_checks", ["roll_call_id"]).write(size_checks),
         lambda: write_files(files, output),
         lambda: write_files(bucket_objects(files, requests), bucket_base or f"{output}/buckets"),
     )

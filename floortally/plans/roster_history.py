@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floortally.extract import rosters
-from floortally.functions.times import fetch_order
+from floortally.functions.times import fetch_order, time_slot
 from floortally.operators.fetches import first_rows
 from floortally.operators.screening import accepted
 from floortally.operators.sequences import Ordering, with_previous
@@ -62,9 +62,8 @@ class RosterHistory:
     def _spans(self, members: DataFrame, cut: Column) -> DataFrame:
         """A span to the next snapshot for each listing from ``cut`` on, and the stored terms up to there."""
         snapshots = members.select("chamber", "fetched_at", "fetch_id").distinct()
-        steps = with_previous(snapshots, Ordering.of_fetches("chamber")).select(
-            "chamber", "previous.fetch_id", fetch_order().alias("next")
-        )
+        in_order = Ordering.of_fetches("chamber", block=time_slot("fetched_at", 60))
+        steps = with_previous(snapshots, in_order).select("chamber", "previous.fetch_id", fetch_order().alias("next"))
         spans = (
             members.where(F.col("member_id").isNotNull())
             .join(steps, ["chamber", "fetch_id"], "left")
@@ -72,6 +71,7 @@ class RosterHistory:
         )
         if not self.terms.exists():
             return spans
+        # A term that reaches the cut lasts until the first snapshot from there on, which has no previous one.
         closes = F.when(F.col("closes.fetched_at") < cut, F.col("closes")).otherwise(F.col("next"))
         return spans.union(
             self.terms.read()

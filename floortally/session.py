@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Spark's batch of 4,096 rows would hold half a gigabyte of pages.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A job or a stream's batch has more than the 100 generated classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

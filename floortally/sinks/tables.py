@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floortally.sinks.folders import Folder
+from floortally.folders import Folder
 from floortally.workspace import staged
 
 # A table that is read from this many versions is compacted before its next write.

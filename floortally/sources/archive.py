@@ -6,9 +6,13 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from floortally.folders import Folder
 from floortally.sources.schemas import SCHEMAS
 from floortally.sources.sites import DEFAULT_SITES, Sites
 
+# By default Spark cuts no file into smaller parts than this.
+_SPLIT_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -41,7 +45,7 @@ class Archive:
         """
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() < cores
+        is_small = Folder(self.spark, self.location(name)).is_below(cores * _SPLIT_BYTES)
         return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
     def house_pages(self) -> DataFrame:

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
         # Thousands of tiny tasks gain nothing from large memory pages or the optimizing compiler.
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from floortally.catalog import all_queries
 from floortally.definitions import sql_definition
-from floortally.sinks.folders import Folder
+from floortally.folders import Folder
 from floortally.sources.schemas import SCHEMAS
 
 QUERIES = all_queries()

@@ -133,6 +133,7 @@ def test_both_chambers_job_writes_and_publishes_the_same_files(spark, tmp_path):
     run_both_chambers(small_archive(spark, tmp_path / "in", requests), str(out))
     files = files_in(out / "votes")
     assert sorted(files) == ["house_2021_015.csv", "senate_117_1_vote_00015.csv"]
+    assert stored(spark, out / "tables/size_checks", "chamber", "size_ok") == [("house", False), ("senate", False)]
     assert files_in(out / "buckets") == {"desk/votes/house_2021_015.csv": files["house_2021_015.csv"]}
     assert stored(spark, out / "quarantine/requests", "request_id", "reason") == [(3, "unknown_chamber")]
 

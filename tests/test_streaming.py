@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from floortally.sources.archive import Archive
 from floortally.streaming import ballots, pages
-from floortally.streaming.feeds import read_feed
+from floortally.streaming.feeds import read_feed, replay
 from floortally.streaming.fulfilment import request_fulfilment
-from tests.support import Stopped, arrow_table, assert_same_rows, stopping_before_write
+from tests import made_up
+from tests.support import Stopped, arrow_table, assert_same_rows, frame, stopping_before_write, tuples
 
 # Each job with the tables it reads as streams, those it reads whole, and its writes per batch.
 JOBS = {
@@ -54,3 +55,25 @@ def test_restarts_neither_lose_nor_double_count(spark, odd, tmp_path, name):
         replace(live_table(), update=update_and_stop).catch_up()
     deliver(2)
     assert_same_rows(live_table().catch_up(), odd.defined(name))
+
+
+def test_a_running_stream_closes_an_alert_when_a_complete_page_arrives(spark, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    alerts = pages.size_alerts(read_feed(spark, "vote_pages", str(feed)), str(tmp_path / "live"), seats=2)
+    query = alerts.start("100 milliseconds")
+    try:
+        for fetch_id, lines in enumerate((["Doe, Yea"], ["Doe, Yea", "Roe, Nay"])):
+            page = made_up.fetch(fetch_id, made_up.senate_url(1), made_up.senate_page(lines))
+            frame(spark, "vote_pages", [page]).write.parquet(str(feed / str(fetch_id)))
+            query.processAllAvailable()
+            assert tuples(alerts.read(), "wrong_fetches", "is_open") == [(1, fetch_id == 0)]
+    finally:
+        query.stop()
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, odd, tmp_path):
+    Archive(spark, odd.folder).table("vote_pages").repartition(6).write.parquet(str(tmp_path / "vote_pages.parquet"))
+    health = pages.fetch_health(replay(Archive(spark, str(tmp_path)), "vote_pages"), str(tmp_path / "live"))
+    assert_same_rows(health.catch_up(), odd.defined("stream_fetch_health"))
+    assert len(list(tmp_path.glob("live/days/version=*"))) == 3
