@@ -1,14 +1,13 @@
 """Who votes with whom. The networks have one node per seat, however many roll calls are behind them."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.functions.members import MAJOR_PARTIES
 from floortally.operators.components import with_component
 from floortally.operators.senate import YEA_OR_NAY
-from floortally.operators.vote_matrix import from_both_ends, member_pairs, with_sign
+from floortally.operators.vote_matrix import Columns, Products, member_pairs, reduce_products, with_sign
 
 
 def agreement(votes: DataFrame) -> DataFrame:
@@ -28,9 +27,10 @@ def cross_party_allies(senate_votes: DataFrame, places: int = 3) -> DataFrame:
     )
     colleagues = senators.select("congress", "member_id", "party").toDF("congress", "ally_id", "ally_party")
     closest = Window.partitionBy(*member).orderBy(F.desc("agreement"), F.desc("shared_votes"), "ally_id")
+    both_ways = F.stack(F.lit(2), "member_a", "member_b", "member_b", "member_a").alias("member_id", "ally_id")
     return (
-        from_both_ends(agreement(cast))
-        .withColumnRenamed("partner_id", "ally_id")
+        agreement(cast)
+        .select("congress", both_ways, "shared_votes", "agreement")
         .join(senators, member)
         .join(colleagues, ["congress", "ally_id"])
         .where((F.col("party") != F.col("ally_party")) & (2 * F.col("shared_votes") >= F.col("votes_cast")))
@@ -70,26 +70,26 @@ def voting_blocs(votes: DataFrame, roll_calls: DataFrame, percent: int = 95) ->
 
 def centrality(votes: DataFrame, partners: int = 5, damping: float = 0.85) -> DataFrame:
     """PageRank in the network where members point to the ``partners`` with whom they most agree on balance."""
-    net = 2 * F.col("agreed_votes") - F.col("shared_votes")
-    closest = Window.partitionBy("congress", "member_id").orderBy(net.desc(), "partner_id")
 
-    def page_rank(pointers: pd.DataFrame) -> pd.DataFrame:
-        members = pd.Index(sorted(pointers["member_id"].unique()))
-        links, size = pointers.dropna(), len(members)
-        points_to = np.zeros((size, size))
-        points_to[members.get_indexer(links["member_id"]), members.get_indexer(links["partner_id"])] = 1
-        passes = np.where(points_to.any(axis=1, keepdims=True), points_to, 1.0)
-        passes /= passes.sum(axis=1, keepdims=True)
-        score = np.linalg.solve(np.eye(size) - damping * passes.T, np.full(size, (1 - damping) / size))
-        in_degree = points_to.sum(axis=0).astype(np.int64)
-        congress = pointers["congress"].iloc[0]
-        return pd.DataFrame({"congress": congress, "member_id": members, "in_degree": in_degree, "score": score})
+    def rank(products: Products) -> Columns:
+        is_node = np.count_nonzero(products.matrices["shared"], axis=1) > 1
+        net = products.matrices["net"][np.ix_(is_node, is_node)]
+        np.fill_diagonal(net, 0)
+        place = np.argsort(-net, axis=1, kind="stable").argsort(axis=1)
+        points_to = (place < partners) & (net > 0)
+        return {
+            "member_id": products.members[is_node],
+            "in_degree": points_to.sum(axis=0),
+            "score": _page_rank(points_to, damping),
+        }
 
-    return (
-        from_both_ends(member_pairs(with_sign(votes)))
-        .withColumn("place", F.row_number().over(closest))
-        .where(F.col("place") <= partners)
-        .select("congress", "member_id", F.when(net > 0, F.col("partner_id")).alias("partner_id"))
-        .groupBy("congress")
-        .applyInPandas(page_rank, "congress int, member_id string, in_degree bigint, score double")
-    )
+    schema = "member_id string, in_degree bigint, score double"
+    return reduce_products(with_sign(votes), ["congress"], ["shared", "net"], rank, schema)
+
+
+def _page_rank(points_to: np.ndarray, damping: float) -> np.ndarray:
+    """The exact fixed point. A node that points to none passes its score to all."""
+    passes = points_to | ~points_to.any(axis=1, keepdims=True)
+    shares = passes / passes.sum(axis=1, keepdims=True)
+    score = np.linalg.solve(np.eye(len(shares)) - damping * shares.T, np.ones(len(shares)))
+    return score / score.sum()

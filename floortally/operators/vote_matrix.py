@@ -174,13 +174,6 @@ def member_pairs(signs: DataFrame, group: Sequence[str] = ("congress",)) -> Data
     return reduce_products(signs, group, ["shared", "net"], pairs, schema)
 
 
-def from_both_ends(pairs: DataFrame) -> DataFrame:
-    """Each pair twice, once with either member as ``member_id`` and the other as ``partner_id``."""
-    ends = [("member_a", "member_b"), ("member_b", "member_a")]
-    views = [F.struct(F.col(member).alias("member_id"), F.col(partner).alias("partner_id")) for member, partner in ends]
-    return pairs.select("*", F.inline(F.array(*views))).drop("member_a", "member_b")
-
-
 def _block() -> Column:
     return F.xxhash64(F.left("roll_call_id", F.length("roll_call_id") - BLOCK_DIGITS)).alias("block")
 

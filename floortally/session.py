@@ -2,30 +2,40 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that are fixed once a session has started.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A job or a stream's batch has more than the 100 generated classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen a value.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ballots and pages compress twentyfold, so a small file is already worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
     # Spark's batch of 4,096 rows would hold half a gigabyte of pages.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
-    # A job or a stream's batch has more than the 100 generated classes that Spark keeps compiled.
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    # Recording the call site of every column expression slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Alerts keep state for every page, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` take precedence over the defaults."""
-    conf = SparkConf().setAppName("floortally")
-    if master:
-        conf.setMaster(master)
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, in which ``settings`` take precedence over all others."""
+    chosen = {**START_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("floortally").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in chosen and not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -9,6 +9,8 @@ from pathlib import Path
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from floortally.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,8 +34,8 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
+    folder = Folder(spark, shared_folder(spark)).address
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(folder):
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
 

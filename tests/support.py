@@ -3,9 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from itertools import count
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from floortally.catalog import all_queries
 from floortally.definitions import sql_definition
-from floortally.folders import Folder
 from floortally.sources.schemas import SCHEMAS
 
 QUERIES = all_queries()
@@ -77,22 +74,6 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: I
     return [value for (value,) in rows.select(function(rows["text"])).collect()]
 
 
-class Stopped(Exception):
-    """Stands for a crash."""
-
-
-def stopping_before_write(number: int):
-    """A context in which the ``number``-th write to any table stops after its files, before they become visible."""
-    create_text, writes = Folder.create_text, count(1)
-
-    def create_or_stop(*arguments):
-        if next(writes) == number:
-            raise Stopped
-        create_text(*arguments)
-
-    return patch.object(Folder, "create_text", create_or_stop)
-
-
 class Results:
     """The results of the queries on one archive. Each runs once, and several may run at a time."""
 

@@ -20,7 +20,8 @@ from floortally.sinks.tables import Table
 from floortally.sources.archive import Archive
 from tests import made_up
 from tests.made_up import fetch, house_url, request, senate_url
-from tests.support import Stopped, assert_same_rows, stopping_before_write, tuples, write_archive
+from tests.stops import Stopped, stopping_before_write
+from tests.support import assert_same_rows, tuples, write_archive
 
 TOTALS = [["Republican", 213, 1, 0, 4], ["Democratic", 210, 0, 1, 4], ["Independent", 0, 9, 0, 0], ["Total"]]
 DOE = made_up.ballot_cells("Doe", "M000001", "Democratic", "Aye")

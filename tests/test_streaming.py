@@ -1,6 +1,5 @@
 """Live tables come out the same when their rows are scattered over batches and the stream is stopped."""
 
-from dataclasses import replace
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,7 +11,8 @@ from floortally.streaming import ballots, pages
 from floortally.streaming.feeds import read_feed, replay
 from floortally.streaming.fulfilment import request_fulfilment
 from tests import made_up
-from tests.support import Stopped, arrow_table, assert_same_rows, frame, stopping_before_write, tuples
+from tests.stops import Stopped, stopping_after_update, stopping_before_write
+from tests.support import arrow_table, assert_same_rows, frame, tuples
 
 # Each job with the tables it reads as streams, those it reads whole, and its writes per batch.
 JOBS = {
@@ -42,17 +42,13 @@ def test_restarts_neither_lose_nor_double_count(spark, odd, tmp_path, name):
         feeds = [read_feed(spark, table, str(tmp_path / table), files_per_batch=1) for table in streamed]
         return job(*feeds, *map(Archive(spark, odd.folder).table, static), str(tmp_path / "live"))
 
-    def update_and_stop(batch, batch_id):
-        live_table().update(batch, batch_id)
-        raise Stopped
-
     deliver(0)
     live_table().catch_up()
     deliver(1)
     with stopping_before_write(writes), pytest.raises(StreamingQueryException, match="Stopped"):
         live_table().catch_up()
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        replace(live_table(), update=update_and_stop).catch_up()
+        stopping_after_update(live_table()).catch_up()
     deliver(2)
     assert_same_rows(live_table().catch_up(), odd.defined(name))
 
