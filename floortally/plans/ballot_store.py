@@ -37,9 +37,10 @@ class BallotStore:
 
 def yearly_batches(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows in one batch per calendar year of ``stored_at``, oldest first. No rows make one empty batch."""
-    years = sorted(year for (year,) in rows.select(F.year("stored_at")).distinct().collect())
-    for year in years:
-        start, end = (F.make_date(F.lit(edge), F.lit(1), F.lit(1)).cast("timestamp_ntz") for edge in (year, year + 1))
-        yield rows.where((F.col("stored_at") >= start) & (F.col("stored_at") < end))
+    year = F.year("stored_at")
+    years = sorted(rows.groupBy(year).agg(F.min("fetch_id"), F.max("fetch_id")).collect())
+    for number, first_id, last_id in years:
+        # Parquet can skip the other years' row groups by their ids, but not by a zoneless time.
+        yield rows.where((year == number) & F.col("fetch_id").between(first_id, last_id))
     if not years:
         yield rows

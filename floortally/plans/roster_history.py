@@ -23,22 +23,21 @@ class RosterHistory:
 
     def __init__(self, spark: SparkSession, folder: str, sites: Sites = DEFAULT_SITES):
         self.sites = sites
-        self.snapshots = Table(spark, f"{folder}/snapshots", ["fetched_at", "fetch_id"])
+        self.snapshots = Table(spark, f"{folder}/snapshots", ["fetch_day", "fetch_id"])
         self.terms = Table(spark, f"{folder}/terms")
 
     def merge(self, fetches: DataFrame) -> None:
         """Merge a batch of fetched lists. Failed and unreadable fetches are no snapshots and close nothing.
 
-        Only the time from the batch's earliest snapshot on is worked out again, so a punctual batch
-        reads just itself and a late snapshot still takes its proper place.
+        Only the days from the batch's earliest snapshot on are worked out again, so a punctual batch
+        reads little more than itself and a late snapshot still takes its proper place.
         """
         added = self.snapshots.write(self._members(fetches))
-        earliest = added.agg(F.min("fetched_at").cast("string")).first()[0]
-        if earliest is None and self.terms.exists():
+        first_day = added.agg(F.min("fetch_day")).first()[0]
+        if first_day is None and self.terms.exists():
             return
-        cut = F.lit(earliest).cast("timestamp_ntz")
-        members = self.snapshots.read().where(F.col("fetched_at") >= cut)
-        self.terms.replace_all(_joined_up(self._spans(members, cut)))
+        members = self.snapshots.read().where(F.col("fetch_day") >= F.lit(first_day))
+        self.terms.replace_all(_joined_up(self._spans(members, cut=F.lit(first_day).cast("timestamp_ntz"))))
 
     def read(self) -> DataFrame:
         """One row per term, from ``valid_from`` until ``valid_to``, which is null while it lasts."""
@@ -57,7 +56,8 @@ class RosterHistory:
             rosters.house_members_compact(fetches.where(self.sites.is_house_member_list()), keep),
             rosters.senators(fetches.where(self.sites.is_senate_member_list()), keep),
         )
-        return first_rows(accepted(listed), ["chamber", *keep, "member_id"], "member_pos", *rosters.SEAT_COLUMNS)
+        members = first_rows(accepted(listed), ["member_id", "chamber", *keep], "member_pos", *rosters.SEAT_COLUMNS)
+        return members.withColumn("fetch_day", F.col("fetched_at").cast("date"))
 
     def _spans(self, members: DataFrame, cut: Column) -> DataFrame:
         """A span to the next snapshot for each listing from ``cut`` on, and the stored terms up to there."""

@@ -11,7 +11,7 @@ from floortally.streaming import ballots, pages
 from floortally.streaming.feeds import read_feed, replay
 from floortally.streaming.fulfilment import request_fulfilment
 from tests import made_up
-from tests.stops import Stopped, stopping_after_update, stopping_before_write
+from tests.stops import stopping_after_update, stopping_before_write
 from tests.support import arrow_table, assert_same_rows, frame, tuples
 
 # Each job with the tables it reads as streams, those it reads whole, and its writes per batch.
