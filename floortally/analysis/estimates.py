@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floortally.functions.members import party_letter
 from floortally.functions.votes import means
 from floortally.operators.fetches import count_ballots, current_rows, in_newest_fetch
+from floortally.operators.lookups import broadcast_if_small
 from floortally.workspace import staged
 
 # The ranks of a quantile are off by at most one part in this many.
@@ -73,7 +74,7 @@ def audit_sample(scraped: DataFrame, size: int = 200, seed: int = 0) -> DataFram
         .groupBy(*stratum)
         .agg(F.sum("ballots").alias("stratum_size"))
     )
-    low_lots = scraped.join(sizes, stratum).where(lot * F.col("stratum_size") <= 2 * size + 100)
+    low_lots = scraped.join(broadcast_if_small(sizes), stratum).where(lot * F.col("stratum_size") <= 2 * size + 100)
     return (
         current_rows(scraped, "ballot_pos", "party", "ballot_name", "vote", "stratum_size", among=low_lots)
         .withColumn("draw", F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, *ballot)))

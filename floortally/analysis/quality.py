@@ -73,15 +73,15 @@ def roll_call_gaps(house: DataFrame, senate: DataFrame) -> DataFrame:
 
 def ballot_corrections(scraped: DataFrame) -> DataFrame:
     """Every House vote that differs from the same member's vote in the previous fetch that listed them."""
-    # Most roll calls are fetched once. Only the ballots of the others are shuffled and put in order.
+    # Most roll calls are fetched once. While the others are few, Spark picks them out before it aggregates.
     fetches = scraped.select("roll_call_id", "fetch_id").distinct()
     refetches = with_group_totals(fetches, ["roll_call_id"], "fetch_id", refetched=F.count("*") > 1).where("refetched")
     ballot = ["member_id", "roll_call_id"]
     listed = (
-        scraped.join(staged(refetches.select("fetch_id")), "fetch_id", "left_semi")
-        .withColumn("member_id", link_ending("member_link"))
+        scraped.withColumn("member_id", link_ending("member_link"))
         .where(is_member_id("member_id"))
         .transform(first_rows, ["fetch_id", "fetched_at", *ballot], "ballot_pos", "vote")
+        .join(staged(refetches.select("fetch_id")), "fetch_id", "left_semi")
     )
     return (
         runs(listed, Ordering.of_fetches(*ballot, block=time_slot("fetched_at", 60)), F.col("vote"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from floortally.functions.votes import SIDES
 from floortally.operators.components import with_component
 from floortally.operators.groups import with_group_totals
+from floortally.operators.lookups import broadcast_if_small
 from floortally.workspace import checkpoint, staged
 
 SEATS_PER_WORD = 31
@@ -62,7 +63,7 @@ def stance_patterns(house_votes: DataFrame, scope: str) -> DataFrame:
     bit = F.when(F.col("stance") == "yes", F.col("yes_bit")).otherwise(2 * F.col("yes_bit"))
     words = F.transform(F.sequence(F.lit(0), "last_word_no"), lambda no: F.coalesce(F.col("words")[no], F.lit(0)))
     return (
-        cast.join(staged(seats), [scope, "member_id"], "left")
+        cast.join(broadcast_if_small(staged(seats)), [scope, "member_id"], "left")
         .groupBy(*roll_call, "last_word_no", "word_no")
         .agg(F.bit_or(bit).alias("word"))
         .groupBy(*roll_call, "last_word_no")

@@ -1,6 +1,8 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -23,14 +25,9 @@ class Folder:
             return []
         return [child.getPath().getName() for child in self._files.listStatus(folder)]
 
-    def is_below(self, size: int) -> bool:
-        """Whether the address exists and its files together have fewer bytes. Listing stops once they don't."""
-        if not self._files.exists(self._path(self.address)):
-            return False
-        files = self._files.listFiles(self._path(self.address), True)
-        while size > 0 and files.hasNext():
-            size -= files.next().getLen()
-        return size > 0
+    def size(self) -> int:
+        """The bytes of all files at or below the address."""
+        return self._files.getContentSummary(self._path(self.address)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -50,3 +47,10 @@ class Folder:
             stream.close()
         if not self._files.rename(draft, self._path(self.address, name)):
             raise OSError(f"Could not create {name} in {self.address}.")
+
+
+def has_small_input(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
+    """Whether ``rows`` are read from files, and from no more files and bytes than this."""
+    files = rows.inputFiles()
+    sizes = (Folder(rows.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= max_files and sum(sizes) <= max_bytes

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.models.ideal_points import ideal_points
+from floortally.operators.lookups import broadcast_if_small
 from floortally.operators.vote_matrix import with_sign
 from floortally.workspace import checkpoint, staged
 
@@ -59,7 +60,7 @@ def _positions_within_terms(votes: DataFrame) -> DataFrame:
     points = ideal_points(votes, _TERM).select(*_TERM, "member_id", standardized.alias("point"))
     cast = with_sign(votes).where(F.col("sign") != 0)
     lines = (
-        cast.join(staged(points), [*_TERM, "member_id"], "left")
+        cast.join(broadcast_if_small(staged(points)), [*_TERM, "member_id"], "left")
         .groupBy("roll_call_id")
         .agg(
             F.regr_intercept("sign", "point").alias("intercept"),

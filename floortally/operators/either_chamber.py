@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.members import full_name_key, surname
 from floortally.functions.votes import CHAMBER_SEATS
+from floortally.operators.lookups import broadcast_if_small
 
 
 def common_name_key(name: Column) -> Column:
@@ -18,9 +19,9 @@ def match_by_common_key(
     ballots: DataFrame, members: DataFrame, name_key: Callable[[Column], Column] = common_name_key
 ) -> DataFrame:
     """One row per ballot and member of its chamber whose names have the same key; unmatched ballots stay."""
-    return ballots.withColumn("cleaned_name", name_key(F.col("ballot_name"))).join(
-        members.withColumn("cleaned_name", name_key(F.col("full_name"))), ["chamber", "cleaned_name"], "left"
-    )
+    ballots = ballots.withColumn("cleaned_name", name_key(F.col("ballot_name")))
+    members = members.withColumn("cleaned_name", name_key(F.col("full_name")))
+    return ballots.join(broadcast_if_small(members), ["chamber", "cleaned_name"], "left")
 
 
 def with_size_check(matches: DataFrame, seats: Mapping[str, int] = CHAMBER_SEATS) -> DataFrame:

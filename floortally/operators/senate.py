@@ -9,6 +9,7 @@ from floortally.functions.members import PARTY_NAMES, ballot_name_key, bracketed
 from floortally.functions.text import is_blank
 from floortally.functions.votes import CHAMBER_SEATS, leading_side, marked
 from floortally.operators.fetches import current_rows, first_rows
+from floortally.operators.lookups import broadcast_if_small
 from floortally.operators.screening import computed_once
 
 BY_FULL_NAME, BY_SURNAME = 1, 2
@@ -48,7 +49,7 @@ def match_by_name(ballots: DataFrame, roster: DataFrame, within: Sequence[str] =
     key = [*within, "cleaned_name"]
     index = _best_tier(_under_both_names(roster), key).select(*key, "match_tier", "member_pos", *MEMBER_COLUMNS)
     named = computed_once(ballots, cleaned_name=ballot_name_key("ballot_name"))
-    return named.join(index, key, "left").fillna(BY_SURNAME, ["match_tier"])
+    return named.join(broadcast_if_small(index), key, "left").fillna(BY_SURNAME, ["match_tier"])
 
 
 def match_by_state(ballots: DataFrame, roster: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +73,8 @@ def match_by_state(ballots: DataFrame, roster: DataFrame, within: Sequence[str]
     named = computed_once(
         ballots, cleaned_name=ballot_name_key("ballot_name"), ballot_state=bracketed_state("ballot_name")
     )
-    return named.join(index, key, "left").fillna({"candidate_count": 0, "match_tier": BY_SURNAME}).drop("ballot_state")
+    matches = named.join(broadcast_if_small(index), key, "left")
+    return matches.fillna({"candidate_count": 0, "match_tier": BY_SURNAME}).drop("ballot_state")
 
 
 def unmatched(matches: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def name_suggestions(unmatched_ballots: DataFrame, roster: DataFrame, max_distan
         & (distance <= max_distance)
     )
     return (
-        names.join(surnames, is_near, "left")
+        names.join(broadcast_if_small(surnames), is_near, "left")
         .groupBy(*names.columns)
         .agg(F.min(F.struct(distance.alias("distance"), "member_pos", "member_id", "last_name")).alias("nearest"))
         .select(*names.columns, "nearest.member_id", "nearest.last_name", "nearest.distance")

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floortally.operators.lookups import broadcast_if_small
+
 
 def with_state_code(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Add the ``state_code`` of each row's ``state_name``, in any case; null for territories."""
     # Grouping shows Spark that the names are unique, so it drops the join where no code is read.
     codes = state_codes.groupBy(F.col("state_name").alias("upper_name")).agg(F.min("state_code").alias("state_code"))
-    return rows.join(codes, F.upper("state_name") == F.col("upper_name"), "left").drop("upper_name")
+    return rows.join(broadcast_if_small(codes), F.upper("state_name") == F.col("upper_name"), "left").drop("upper_name")

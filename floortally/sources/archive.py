@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from floortally.folders import Folder
+from floortally.folders import has_small_input
 from floortally.sources.schemas import SCHEMAS
 from floortally.sources.sites import DEFAULT_SITES, Sites
 
@@ -45,7 +45,7 @@ class Archive:
         """
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, self.location(name)).is_below(cores * _SPLIT_BYTES)
+        is_small = has_small_input(rows, max_files=cores - 1, max_bytes=cores * _SPLIT_BYTES)
         return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
     def house_pages(self) -> DataFrame:

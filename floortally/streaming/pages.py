@@ -113,7 +113,7 @@ def poll_sessions(fetches: DataFrame, folder: str, gap_minutes: int = 30) -> Liv
 def _sessions(sightings: DataFrame, gap_minutes: int) -> DataFrame:
     span = [F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch")]
     in_order = Window.partitionBy("url").orderBy("slot")
-    sightings = with_salt(sightings, "checksum")
+    sightings = with_salt(sightings, "checksum").repartition("url", "slot", "salt")
     slots = (
         sightings.groupBy("url", "slot")
         .agg(*span, F.collect_set("salt").alias("salts"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from floortally.analysis import similarity
 from floortally.operators import sequences
 from floortally.operators.components import connected_components
+from floortally.operators.groups import with_group_totals
+from floortally.workspace import checkpoint
 from tests.support import assert_same_rows, tuples
 
 
@@ -65,6 +67,20 @@ def test_scans_continue_across_blocks(series):
     assert_same_rows(sequences.with_previous(rows, ordering).drop("amount"), expected)
 
 
+def test_a_group_with_all_the_rows_is_spread_over_the_tasks(scattered):
+    def largest_share(rows):
+        sizes = [size for (size,) in tuples(rows.groupBy(F.spark_partition_id()).count(), "count")]
+        return max(sizes) / sum(sizes)
+
+    scattered.conf.set("spark.sql.shuffle.partitions", "32")
+    burst = scattered.range(20_000).select(F.lit("hot").alias("url"), F.lit(0).alias("fetched_at"), "id")
+    burst = checkpoint(burst.withColumnRenamed("id", "fetch_id"))
+    counted = with_group_totals(burst, ["url"], "fetch_id", fetches=F.count("*"))
+    assert tuples(counted.select("fetches").distinct()) == [(20_000,)]
+    assert largest_share(counted) < 0.1
+    assert largest_share(checkpoint(sequences.with_previous(burst, sequences.Ordering.of_fetches("url")))) < 0.2
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_clique(scattered):
     nodes = Random(0).sample(range(10_000), 721)
     chain, star, clique, loop = nodes[:500], nodes[500:700], nodes[700:720], nodes[720:]

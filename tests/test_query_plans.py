@@ -37,20 +37,26 @@ def plan(capsys):
 
 @pytest.fixture
 def no_small_sides(spark):
-    """A session in which, as on a large archive, nothing is below the size for a broadcast."""
+    """A session in which Spark by itself takes nothing to be small enough for a broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
 
 @pytest.mark.parametrize("name", BUILT_IN_ONLY)
-def test_no_python_no_cross_join_and_no_forced_broadcast(no_small_sides, sample, plan, name):
+def test_no_python_no_cross_join_and_no_unchecked_broadcast(no_small_sides, sample, plan, monkeypatch, name):
+    monkeypatch.setattr("floortally.operators.lookups.MAX_BROADCAST_BYTES", 100)
     explained = plan(QUERIES[name](no_small_sides, sample.folder))
     steps = " ".join(re.findall(r"(?m)^\(\d+\) (\w+)", explained))
     assert "Scan" in steps
     assert not re.search("Python|Arrow|Pandas|Cartesian|Broadcast", steps)
 
 
+def test_small_rosters_are_broadcast_and_nothing_else(no_small_sides, sample, plan):
+    explained = plan(QUERIES["vote_rollup"](no_small_sides, sample.folder))
+    assert len(re.findall(r"(?m)^\(\d+\) BroadcastExchange", explained)) == len(["senate_roster", "state_codes"])
+
+
 def test_scans_read_only_the_columns_needed(spark, sample, plan):
     scans = " ".join(re.findall("ReadSchema: .*", plan(QUERIES["member_vote_record"](spark, sample.folder))))
     assert "member_link" in scans

@@ -1,6 +1,7 @@
 """Tables and named files survive reruns and stops."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -67,6 +68,21 @@ def test_files_get_their_exact_names_and_bytes(spark, tmp_path):
     assert tuples(with_content(files.select("path"), str(base))) == tuples(files)
 
 
+def test_tasks_that_die_half_way_and_are_retried_write_everything_once(spark, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    files = session.range(0, 60, 1, 2).mapInArrow(die_once, "id long")
+    files = files.select(F.col("id").cast("string").alias("path"), F.lit("whole").alias("content"))
+    assert write_files(files, str(tmp_path / "files")) == 60
+    assert [file.read_text() for file in tmp_path.glob("files/[0-9]*")] == ["whole"] * 60
+    assert Table(spark, str(tmp_path / "table")).write(files).count() == 60
+
+
 def test_a_path_cannot_leave_its_base(spark, tmp_path):
     with pytest.raises(PySparkException, match="not a path below"):
         write_files(spark.createDataFrame([("../x", "")], "path string, content string"), str(tmp_path / "base"))
