@@ -59,7 +59,7 @@ def _priority(node: str, seed: int) -> Column:
 
 
 def _local_roots(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -76,7 +76,7 @@ def _local_roots(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame
         links.union(links.select("b", "a"))
         .repartitionByRange("a", "b")
         .select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in "ab"))
-        .mapInArrow(contract, f"node {node_type}, root {node_type}")
+        .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
     )
 
 

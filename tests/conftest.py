@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from floortally.session import build_session
+from floortally.workspace import SHARED_FOLDER_SETTING
 from tests import made_up
 from tests.support import Results, write_archive
 
@@ -21,12 +22,13 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving time shows up any arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
     # A failed task gets a second attempt, as on a cluster.
     session = build_session("local[*, 2]", settings)
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

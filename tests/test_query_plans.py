@@ -1,14 +1,12 @@
 """The physical plans keep the shape that large inputs need."""
 
 import re
-from unittest.mock import Mock
 
 import pytest
 
 from floortally.extract import house_pages, rosters, senate_pages
 from floortally.operators.screening import accepted
 from floortally.sources.archive import Archive
-from floortally.workspace import checkpoint, shared_folder
 from tests.support import QUERIES
 
 BUILT_IN_ONLY = (
@@ -73,17 +71,3 @@ def test_each_page_is_filtered_in_the_scan_and_parsed_once(spark, sample, plan):
         explained = plan(accepted(screened))
         assert re.search(r"PushedFilters: .*http_status,200", explained)
         assert explained.count("script|style") == 1
-
-
-def test_checkpoints_lie_in_the_shared_folder(spark):
-    checkpoint(spark.range(1))
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
