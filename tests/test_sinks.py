@@ -1,11 +1,21 @@
 """Tables and named files survive reruns and stops."""
 
+from random import Random
+
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from floortally.sinks.files import with_content, write_files
+from floortally.sinks.files import (
+    FileLayout,
+    file_path,
+    read_csv_files,
+    read_json_files,
+    render_files,
+    with_content,
+    write_files,
+)
 from floortally.sinks.tables import Table
 from tests.support import tuples
 
@@ -68,6 +78,22 @@ def test_files_get_their_exact_names_and_bytes(spark, tmp_path):
     assert tuples(with_content(files.select("path"), str(base))) == tuples(files)
 
 
+def test_awkward_texts_survive_the_files(spark, tmp_path):
+    random = Random(0)
+    pieces = ["a", "é🌹", " ", ",", '"', "\\", "#", "\r", "\n", "\t", "\0", "\N{BYTE ORDER MARK}", "null"]
+    texts = ["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(4000)]
+    values = [*zip(texts[::2], texts[1::2]), ("One", "Two"), (None, ""), ("long " * 50_000, "")]
+    records = [(f"file{position % 3}", position, *pair) for position, pair in enumerate(values)]
+    layout = FileLayout({"One": "one", "Two": "two"}, order=["position"])
+    table = spark.createDataFrame(records, "stem string, position int, one string, two string")
+    write_files(render_files(table, layout, per=["stem"]).withColumn("path", file_path("stem")), str(tmp_path))
+
+    as_csv = [(stem, one or "", two) for stem, _, one, two in records]
+    as_json = [(stem, position // 3, one, two) for stem, position, one, two in records]
+    assert tuples(read_csv_files(spark, str(tmp_path), layout)) == tuples(as_csv)
+    assert tuples(read_json_files(spark, str(tmp_path), layout)) == tuples(as_json)
+
+
 def test_tasks_that_die_half_way_and_are_retried_write_everything_once(spark, tmp_path):
     def die_once(batches):
         yield from batches
