@@ -88,11 +88,16 @@ def _roots_of(links: pa.RecordBatch) -> pa.RecordBatch:
     priority[codes] = np.concatenate([links["a_priority"], links["b_priority"]])
     by_priority = np.argsort(priority)
     a, b = np.split(np.argsort(by_priority)[codes], 2)
+    nodes = ends.dictionary.take(by_priority)
+    return pa.record_batch({"node": nodes, "root": nodes.take(merged_roots(np.arange(len(priority)), a, b))})
+
 
-    root = np.arange(len(priority))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the lowest node of each node's group, the same once every ``a[i]`` is linked to ``b[i]``."""
+    root = root.copy()
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_priority)
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
