@@ -63,7 +63,7 @@ def linked_components(index: DataFrame, comparison: Comparison) -> DataFrame:
         return components
     merged = staged(connected_components(links))
     newly_linked = merged.join(components, "node", "left_anti")
-    return staged(_with_component(components, "component", merged, "component").unionByName(newly_linked))
+    return staged(newly_linked.unionByName(_with_component(components, "component", merged, "component")))
 
 
 def linked_weights(members: DataFrame, comparison: Comparison) -> DataFrame:
