@@ -16,7 +16,7 @@ END_OF_DOCUMENT = 0
 
 @dataclass(frozen=True)
 class Corpus:
-    """Reads ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations`` from ``{folder}/{name}.parquet``."""
+    """Reads documents, labels, embeddings, pages and conversations from ``{folder}/{name}.parquet``."""
 
     spark: SparkSession
     folder: str

@@ -33,7 +33,7 @@ def nearest_points(blocks: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """``tables`` independent hashes of ``blocks`` lattice points each, which also name ``probes`` neighbouring cells."""
+    """``tables`` independent hashes of ``blocks`` lattice points each, with ``probes`` neighbouring cells."""
 
     scale: float
     blocks: int

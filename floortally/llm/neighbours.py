@@ -161,7 +161,8 @@ def nearest_in_block(
             is_candidate &= ~is_hopeless
         askers, places = is_candidate.nonzero()
         distances = _distances(points, askers, vectors, places)
-        best = np.lexsort((ids[places], distances, askers))[np.arange(len(askers)) - np.searchsorted(askers, askers) < k]
+        ranks = np.arange(len(askers)) - np.searchsorted(askers, askers)
+        best = np.lexsort((ids[places], distances, askers))[ranks < k]
         yield query_ids[askers[best]], ids[places[best]], distances[best]
 
 
