@@ -149,5 +149,5 @@ def decode(encoded: DataFrame, codec: Codec, ids: str = "ids") -> DataFrame:
 
 
 def _as_bytes(names: list[str]) -> list[bytes]:
-    byte_of = {letter: byte for byte, letter in BYTE_ALPHABET.items()}
+    byte_of = {letter: byte for byte, letter in enumerate(BYTE_ALPHABET)}
     return [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in names]

@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Callable
 from pathlib import Path
 
@@ -10,15 +11,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from floortally.llm.word_cache import cut_at_spaces, id_lists
+from floortally.llm.word_cache import cut_into_words, id_lists
 
 # The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on.
 _HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-BYTE_ALPHABET = {byte: chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)}
+BYTE_ALPHABET = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
 
-_PROBE = "It's  a test, of 12 words . . .\n and (é) more ) \t "
-# Latin letters and closing punctuation, which a byte-level pre-tokenizer is sure to cut in just this way.
-_PLAIN_WORD = r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)"
+_PROBE = "It's  a test, of 12 words . . .\n and é; or!\nnot: (é) more?\n\n ) \t "
+# Latin letters after at most one space, which a byte-level pre-tokenizer is sure to leave in one piece.
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ɏ]+"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -29,11 +30,13 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
     added = tokenizer.get_added_tokens_decoder().values()
-    if tokenizer.pre_tokenizer and not any(token.rstrip or " " in token.content.lstrip() for token in added):
-        split, words = split_words(tokenizer), cut_at_spaces(pa.array([_PROBE]))[0].to_pylist()
+    added_words = cut_into_words(pa.array([f"(({token.content})" for token in added], pa.string()))[0]
+    is_loose = any(token.lstrip or token.rstrip or token.single_word for token in added)
+    if tokenizer.pre_tokenizer and len(added_words) == len(added) and not is_loose:
+        split, words = split_words(tokenizer), cut_into_words(pa.array([_PROBE]))[0].to_pylist()
         if split(_PROBE) == [part for word in words for part in split(word)]:
             return definition
-    raise ValueError(f"{name} must start a new token at each space that follows a word.")
+    raise ValueError(f"{name} must start a new token at the space or the punctuation that follows a word.")
 
 
 def split_words(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
@@ -62,11 +65,10 @@ class LibraryEncoder:
         self._plain_word = re.compile(_PLAIN_WORD if is_byte_level and added_stand_out else "(?!)")
 
     def __call__(self, words: list[str]) -> pa.Array:
-        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        is_plain, tokenize, ids, offsets = self._plain_word.fullmatch, self._tokenizer.model.tokenize, [], [0]
         for word in words:
-            if plain := self._plain_word.fullmatch(word):
-                for part in filter(None, plain.groups()):
-                    ids += [token.id for token in tokenize(part.encode().decode("latin-1").translate(BYTE_ALPHABET))]
+            if is_plain(word):
+                ids += [token.id for token in tokenize(charmap_decode(word.encode(), "strict", BYTE_ALPHABET)[0])]
             else:
                 ids += self._tokenizer.encode(word, add_special_tokens=False).ids
             offsets.append(len(ids))

@@ -1,6 +1,7 @@
 """Encode each different word once per task instead of at each of its occurrences."""
 
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,19 @@ TEXT_SLICE_BYTES = 4 << 20
 CACHE_BYTES = 48 << 20
 _NEW_WORD_BYTES = 128 << 10
 
-# In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
-_WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_BYTES = np.arange(256)
+_IS_MARK = np.isin(_BYTES, list(b" \n.,;:!?"))
+_IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
+# In UTF-8: the second bytes of À to ÿ but for × and ÷, and the first and the last but one bytes of white space.
+_ENDS_LATIN_LETTER = ~np.isin(_BYTES, (0x97, 0xB7))
+_MAY_START_SPACE = np.isin(_BYTES, (0xC2, 0xE1, 0xE2, 0xE3)) | (_BYTES <= 0x20)
+_MAY_END_SPACE = np.isin(_BYTES, (0x80, 0x81, 0x9A, 0xA0, 0xC2))
 
 
 class WordCache:
     """Turns texts into lists of ids, calling ``encode`` only on words that it doesn't remember.
 
-    A word is a stretch of text from one space that follows a visible character up to the next. The
-    cache is emptied when it outgrows ``max_bytes``, which changes no result.
+    The cache is emptied when it outgrows ``max_bytes``, which changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.Array], max_bytes: int = CACHE_BYTES):
@@ -32,10 +37,10 @@ class WordCache:
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._known.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        words, first_words = cut_at_spaces(texts)
+        words, first_words = cut_into_words(texts)
         coded = pc.dictionary_encode(pa.concat_arrays([self._known, words]))
         new = slices(coded.dictionary[len(self._known) :], _NEW_WORD_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._encode(part.to_pylist()) for part in new)])
+        self._ids = pa.concat_arrays([self._ids, *(self._encode(np.asarray(part).tolist()) for part in new)])
         ids = self._ids.take(coded.indices[len(self._known) :])
         self._known = coded.dictionary
         return id_lists(ids.values, offsets_of(ids)[first_words])
@@ -61,12 +66,20 @@ def unpacked_ids(packed: pa.Array) -> pa.Array:
     return id_lists(data.view("<i4").astype(np.int32), offsets // 4)
 
 
-def cut_at_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, and the offsets of the texts among them."""
+def cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the offsets of the texts among them.
+
+    A text is cut only where pre-tokenizers cut it anyway: before a space that follows a visible character,
+    between a Latin letter and closing punctuation or a line end, and after a single line end between visible ones.
+    """
     data, offsets = bytes_of(texts)
-    spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
-    may_follow_space = (data[spaces - 1] >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~may_follow_space]] = is_cut[offsets] = True
+    is_cut[offsets] = True
+    marks = np.flatnonzero(_IS_MARK[data[2:-1]]) + 2
+    far, before, mark, after = (data[marks + step] for step in (-2, -1, 0, 1))
+    follows_visible = (before > 0x20) & ((before < 0x80) | ~_MAY_END_SPACE[far])
+    follows_letter = _IS_LETTER[before] | (far == 0xC3) & _ENDS_LATIN_LETTER[before]
+    is_cut[marks[np.where(mark == 0x20, follows_visible, follows_letter)]] = True
+    is_cut[marks[(mark == 0x0A) & follows_visible & ~_MAY_START_SPACE[after]] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
