@@ -48,6 +48,11 @@ def page_problem() -> Column:
     return F.coalesce(_ballots_problem(), _totals_problem())
 
 
+def is_cut_short(page: Column) -> Column:
+    """Whether a readable page breaks off inside its table of ballots."""
+    return markup.never_closes(page, "table", 1)
+
+
 def layouts(pages: DataFrame) -> DataFrame:
     """The headers that each table of the pages has had: when, how often, and how many rows didn't fit them."""
     tables = pages.select(

@@ -13,9 +13,11 @@ def page_status(manifest: DataFrame, fetches: DataFrame, sites: Sites = DEFAULT_
     """Add each roll call's number of ``fetches``, the ``fetch_id`` of its newest page, and a ``status``.
 
     The status is ``missing`` (never fetched), ``failed`` (no fetch brought a page), ``unavailable``
-    (the newest page says that the Senate has not posted the vote) or ``ok``. Bodies are not shuffled.
+    (the newest page says that the Senate has not posted the vote) or ``ok``. Bodies are not shuffled,
+    and are read only as far as their title.
     """
-    unavailable = F.when(sites.is_senate_page(), is_unavailable(title(markup.readable("body"))))
+    head = markup.readable(markup.up_to_end_of("body", "title"))
+    unavailable = F.when(sites.is_senate_page(), is_unavailable(title(head)))
     page = F.when(has_page(), F.struct("fetched_at", "fetch_id", unavailable.alias("unavailable")))
     newest = (
         fetches.select("url", page.alias("page"))

@@ -1,9 +1,12 @@
 """The work list for a downloader: requested roll calls whose stored page is not good enough."""
 
-from pyspark.sql import DataFrame
+from types import ModuleType
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floortally.extract import house_pages, lookup, manifest, senate_pages
+from floortally.functions import markup
 from floortally.operators.house import GRAND_TOTAL
 from floortally.operators.screening import computed_once, rejected
 from floortally.sources.archive import Archive
@@ -13,23 +16,25 @@ from floortally.workspace import staged
 def refetch_queue(archive: Archive) -> DataFrame:
     """Each roll call to fetch again, with its ``url``, the ``requests`` that wait for it and the ``reason``.
 
-    Besides a missing, failed, unavailable or unreadable page, the reason can be ``cut_short``: a House
-    page with fewer readable ballots than its own grand total announces.
+    Besides a missing, failed, unavailable or unreadable page, the reason can be ``cut_short``, a page that
+    breaks off among its ballots, or ``fewer_than_announced``, a whole House page that lists fewer members
+    than its own grand total counts.
     """
     roll_calls = manifest.requested_roll_calls(archive.table("vote_requests"), archive.sites)
     found = staged(lookup.page_status(roll_calls, archive.table("vote_pages"), archive.sites))
     is_stored = F.col("status") == "ok"
-    house = house_pages.parse(lookup.with_bodies(found.where(is_stored), archive.house_pages()))
-    senate = senate_pages.parse(lookup.with_bodies(found.where(is_stored), archive.senate_pages()))
+    columns = ("roll_call_id", "url", "requests", "fetch_id")
+
+    def problems(pages: DataFrame, reader: ModuleType, *others: Column) -> DataFrame:
+        pages = computed_once(lookup.with_bodies(found.where(is_stored), pages), page=markup.readable("body"))
+        parsed = reader.parse(computed_once(pages, is_cut=reader.is_cut_short(F.col("page"))).drop("page"))
+        reason = F.coalesce(reader.page_problem(), F.when(F.col("is_cut"), "cut_short"), *others)
+        return computed_once(parsed, reason=reason).select(*columns, "reason")
 
     grand_total = F.get(F.filter("totals", lambda line: line["party"] == GRAND_TOTAL), 0)
     announced = sum(grand_total[count] for count in house_pages.COUNT_HEADERS)
-    listed = F.size(F.filter("ballots", lambda ballot: ballot["reason"].isNull()))
-    house_problem = F.coalesce(house_pages.page_problem(), F.when(listed < announced, "cut_short"))
-    columns = ("roll_call_id", "url", "requests", "fetch_id")
     return rejected(
-        computed_once(house, reason=house_problem)
-        .select(*columns, "reason")
-        .union(senate.select(*columns, senate_pages.page_problem()))
+        problems(archive.house_pages(), house_pages, F.when(F.size("ballots") < announced, "fewer_than_announced"))
+        .union(problems(archive.senate_pages(), senate_pages))
         .union(found.where(~is_stored).select(*columns, "status"))
     )

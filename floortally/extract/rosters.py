@@ -119,7 +119,7 @@ def _tagged_name() -> Column:
 
 
 def _member_rows(lists: DataFrame, keep: Sequence[str], name: Column, text: Callable[[Column], Column]) -> DataFrame:
-    table = markup.first_element(markup.readable("body"), "table", css_class=TABLE_CLASS)
+    table = F.get(markup.tables(markup.from_first(markup.readable("body"), "table", css_class=TABLE_CLASS)), 0)
     rows = (
         computed_once(lists, table=table)
         .select(*keep, "table", F.col("table").isNull().alias("no_table"))

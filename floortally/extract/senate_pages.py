@@ -25,6 +25,13 @@ def is_unavailable(page_title: Column) -> Column:
     return page_title.contains(UNAVAILABLE)
 
 
+def is_cut_short(page: Column) -> Column:
+    """Whether a readable page breaks off inside its block of ballots."""
+    listing = markup.from_first(page, "div", css_class=LIST_CLASS)
+    block = markup.from_first(listing, "span", css_class=BLOCK_CLASS)
+    return markup.never_closes(listing, "div") & markup.never_closes(block, "span")
+
+
 def blocks(pages: DataFrame) -> DataFrame:
     """Replace each page's ``body`` by its ``title`` and the text of its ``block`` of ballots; null where missing."""
     pages = computed_once(pages, page=markup.readable("body"))

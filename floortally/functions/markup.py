@@ -1,31 +1,37 @@
 """Tables, elements, links and text of HTML pages.
 
 Pass a page through :func:`readable` once; the other functions take the result or any piece of it.
-Tag case and the style of quotes don't matter, rows and cells need no closing tags, and elements
-left open end with the page. The patterns are possessive, so they neither backtrack nor recurse on
-long pages.
+Tag case and the style of quotes don't matter, rows and cells need no closing tags, elements nest to
+any depth, and those left open end with the page. The patterns are possessive, so they neither
+backtrack nor recurse on long pages.
 """
 
 import json
+from collections.abc import Callable
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from floortally.functions.text import ColumnOrName, from_code_point, strip
-
-# How deep an element may nest within others of its own name before closing tags pair up wrongly.
-MAX_NESTING = 10
+from floortally.functions.text import ColumnOrName, as_column, from_code_point, strip
 
 _NAME_END = r"(?![^\s/>])"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_ATTRIBUTES = rf"(?>[^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)"
-_ANY_TAG = rf"<(?:/?[A-Za-z]{_ATTRIBUTES}|[!?][^>]*+)(?:>|\z)"
-_NEVER_SHOWN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
+_ATTRIBUTES = rf"(?>[^>=]*(?:=\s*(?:{_QUOTED}|[^\s>]*)[^>=]*)*+)"
+_ANY_TAG = rf"<(?:/?[A-Za-z]{_ATTRIBUTES}|!)>"
+_UNSEEN = rf"<(?:!--.*?(?:-->|\z)|[!?][^>]*+>?+|(script|style){_NAME_END}{_ATTRIBUTES}.*?(?:</\1\s*+>|\z))"
+# Text, and tags with nothing inside that could be taken for another tag or for a character reference.
+_PLAIN_TAG = (
+    rf"(?!(?:script|style){_NAME_END})/?[A-Za-z][^<>&=]*+"
+    r"""(?:=\s*+(?:"[^"<&]*+"|'[^'<&]*+'|(?!["'])[^\s<>&]*+)[^<>&=]*+)*+>"""
+)
+_PLAIN_STRETCH = rf"(?:[^<]++|<(?:{_PLAIN_TAG}|(?!/?[A-Za-z]|[!?])))++"
 
 # Characters that would read as markup. They stay escaped until the tags around them are gone.
 _ESCAPES = {"<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;", "&": "&amp;"}
 _ENTITY = r"\A(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?"
+# The old names that count even without a semicolon, longest first.
+_BARE_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 # Spark searches a map from the front, so the everyday names come first.
 _NAMED_ENTITIES = {f"{name};": "" for name in ("nbsp", "amp", "quot", *name2codepoint)} | html5
 # HTML reads the numbers 128 to 159 as Windows-1252.
@@ -33,8 +39,9 @@ _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code
 
 
 def readable(body: ColumnOrName) -> Column:
-    """The page with its entities decoded and its comments, scripts and styles emptied."""
-    pieces = F.split(F.regexp_replace(body, _NEVER_SHOWN, "<!>"), "&")
+    """The page with its entities decoded, its comments, scripts and styles emptied, and no ``<`` inside any tag."""
+    stretches = F.regexp_extract_all(body, F.lit(rf"(?is){_PLAIN_STRETCH}|{_UNSEEN}|{_ANY_TAG}|<.*+"), 0)
+    pieces = F.split(F.array_join(F.transform(stretches, _made_plain), ""), "&")
     pieces = F.transform(
         pieces,
         lambda piece, position: F.struct(
@@ -42,27 +49,45 @@ def readable(body: ColumnOrName) -> Column:
         ),
     )
     pieces = F.transform(pieces, lambda piece: piece.withField("meaning", _meaning(piece["entity"])))
-    return F.array_join(F.transform(pieces, _decoded), "")
+    return F.array_join(F.transform(F.transform(pieces, _or_bare_name), _decoded), "")
+
+
+def up_to_end_of(body: ColumnOrName, tag: str) -> Column:
+    """The raw page before its first closing ``tag``, for when nothing beyond that is wanted."""
+    return F.regexp_extract(body, rf"(?is)\A(?:[^<]++|{_UNSEEN}|(?!</{tag}{_NAME_END})(?:{_ANY_TAG}|<))*+", 0)
 
 
 def tables(page: ColumnOrName) -> Column:
-    """The contents of all tables, in the order in which they open."""
-    return _all(page, f"{_opening('table')}(?=({_content('table')}))")
+    """All tables, in the order in which they open. In each, a table inside it is reduced to what its cells hold."""
+
+    def of_pieces(pieces: Column) -> Column:
+        def table(span: Column) -> Column:
+            def shown(piece: Column) -> Column:
+                is_own = piece["depth"] + piece["opens"].cast("int") == span["depth"] + 1
+                without_grid = F.regexp_replace(piece["text"], f"(?i)</?t[rdh]{_NAME_END}{_ATTRIBUTES}>", "<!>")
+                return F.when(is_own, piece["text"]).otherwise(without_grid)
+
+            count = F.coalesce(span["end"], F.size(pieces)) - span["place"]
+            return F.array_join(F.transform(F.slice(pieces, span["place"] + 1, count), shown), "")
+
+        return F.transform(_spans(pieces), table)
+
+    return _given(_pieces(page, "table"), of_pieces)
 
 
 def rows(table: ColumnOrName) -> Column:
-    """The contents of a table's own rows."""
-    return _all(table, f"{_opening('tr')}({_table_part('tr')})")
+    """The contents of the rows of one of the :func:`tables`."""
+    return _parts(table, "tr")
 
 
 def data_cells(row: ColumnOrName) -> Column:
     """The contents of a row's ``td`` cells, hidden ones included."""
-    return _all(row, f"{_opening('td')}({_table_part('t[dh]')})")
+    return _all(row, f"{_opening('td')}({_up_to_tag('t[dh]')})")
 
 
 def all_cells(row: ColumnOrName) -> Column:
     """The contents of a row's ``th`` and ``td`` cells."""
-    return _all(row, f"{_opening('t[dh]')}({_table_part('t[dh]')})")
+    return _parts(row, "t[dh]")
 
 
 def cell_texts(row: ColumnOrName) -> Column:
@@ -70,16 +95,33 @@ def cell_texts(row: ColumnOrName) -> Column:
     return F.transform(all_cells(row), text)
 
 
-def first_element(
-    html: ColumnOrName, tag: str, *, css_class: str | None = None, attribute: str | None = None
-) -> Column:
-    """The content of the first ``tag`` with the given class or attribute, or null."""
+def from_first(html: ColumnOrName, tag: str, *, css_class: str | None = None, attribute: str | None = None) -> Column:
+    """Everything from the first ``tag`` with the given class or attribute on, or null."""
     condition = _up_to_attribute(attribute) if attribute else ""
     if css_class:
         name = f"(?-i:{css_class})"
         in_quotes = "|".join(rf"{quote}(?:[^{quote}]*?\s)?{name}[\s{quote}]" for quote in "\"'")
         condition = rf"{_up_to_attribute('class')}\s*+=\s*+(?:{in_quotes}|{name}[\s>])"
-    return F.get(_all(html, f"{_opening(tag, condition)}({_content(tag)})"), 0)
+    return F.get(_all(html, f"(?s)({_opening(tag, condition)}.*+)"), 0)
+
+
+def first_element(html: ColumnOrName, tag: str, **wanted: str) -> Column:
+    """The content of the element that :func:`from_first` finds, or null."""
+
+    def content(pieces: Column) -> Column:
+        # The element ends at the first closing tag that has as many opening ones before it as closing ones with it.
+        closings = F.array_compact(F.transform(pieces, lambda piece, place: F.when(piece.startswith("</"), place)))
+        end = F.get(F.filter(closings, lambda place, number: place == 2 * number + 1), 0)
+        inside = F.array_join(F.slice(pieces, 1, F.coalesce(end, F.size(pieces))), "")
+        return F.regexp_replace(inside, rf"\A{_ANY_TAG}", "")
+
+    return _given(_cut_before(from_first(html, tag, **wanted), tag), content)
+
+
+def never_closes(html: ColumnOrName, tag: str, number: int = 0) -> Column:
+    """Whether the page breaks off inside the element of this name that is the ``number``-th to open, from 0."""
+    is_open = F.get(F.transform(_spans(_pieces(html, tag)), lambda span: span["end"].isNull()), number)
+    return is_open & ~as_column(html).rlike(f"(?i)</(?:body|html){_NAME_END}")
 
 
 def first_link(html: ColumnOrName) -> Column:
@@ -104,10 +146,19 @@ def tight_text(html: ColumnOrName) -> Column:
     return strip(_unescaped(F.regexp_replace(fragments, r"(?U)\s*+<!>\s*+", "")))
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _all(html: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"))
 
 
+def _parts(html: ColumnOrName, tag: str) -> Column:
+    return _all(html, f"{_opening(tag)}({_up_to_tag(tag)})")
+
+
 def _opening(tag: str, condition: str = "") -> str:
     ahead = f"(?={condition})" if condition else ""
     return f"<{tag}{_NAME_END}{ahead}{_ATTRIBUTES}>"
@@ -119,22 +170,56 @@ def _up_to_attribute(name: str) -> str:
     return f"(?:(?!{wanted}){other})*+{wanted}"
 
 
-def _content(tag: str) -> str:
-    """Matches up to the closing tag that belongs to an element just opened."""
-    pattern = _text_and(f"(?!/{tag}{_NAME_END})")
-    for _ in range(MAX_NESTING):
-        pattern = _text_and(f"(?!/?{tag}{_NAME_END})|{tag}{pattern}<?+")
-    return pattern
+def _up_to_tag(tag: str) -> str:
+    """Matches up to the next ``tag`` that opens or closes."""
+    return f"[^<]*+(?:<(?!/?{tag}{_NAME_END})[^<]*+)*+"
+
+
+def _cut_before(html: ColumnOrName, tag: str) -> Column:
+    """Each ``tag`` that opens or closes, with what follows it up to the next."""
+    return _all(html, f"(</?{tag}{_NAME_END}{_up_to_tag(tag)})")
+
+
+def _pieces(html: ColumnOrName, tag: str) -> Column:
+    """The ``text`` of each cut, its ``place``, whether it ``opens``, and the ``depth`` of the element of its tag."""
+
+    def placed(piece: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), (~piece.startswith("</")).alias("opens"), piece.alias("text"))
+
+    def with_depths(pieces: Column) -> Column:
+        # Openings so far less closings so far, from a tag's number among its own kind and its place among all.
+        openings = F.filter(pieces, lambda piece: piece["opens"])
+        closings = F.filter(pieces, lambda piece: ~piece["opens"])
+        openings = F.transform(openings, lambda piece, n: piece.withField("depth", 2 * n - piece["place"]))
+        closings = F.transform(closings, lambda piece, n: piece.withField("depth", piece["place"] - 2 * n - 1))
+        return F.sort_array(F.concat(openings, closings))
+
+    return _given(F.transform(_cut_before(html, tag), placed), with_depths)
 
 
-def _table_part(tag: str) -> str:
-    """Matches up to the next ``tag`` that opens or closes, stepping over inner tables."""
-    return _text_and(f"(?!/?(?:{tag}|table){_NAME_END})|table{_content('table')}<?+")
+def _spans(pieces: Column) -> Column:
+    """For each element the ``place`` of its opening tag, its ``depth``, and that of its closing tag as ``end``."""
 
+    def paired(by_depth: Column) -> Column:
+        def span(tag: Column, rank: Column) -> Column:
+            after = F.get(by_depth, rank + 1)
+            end = F.when(after["depth"] == tag["depth"], after["place"]).alias("end")
+            return F.when(tag["opens"], F.struct(tag["place"].alias("place"), tag["depth"].alias("depth"), end))
 
-def _text_and(tags: str) -> str:
-    """Matches text for as long as every ``<`` in it is followed by ``tags``."""
-    return f"[^<]*(?:<(?:{tags})[^<]*)*+"
+        return F.sort_array(F.array_compact(F.transform(by_depth, span)))
+
+    tags = F.transform(pieces, lambda tag: F.struct(*(tag[name].alias(name) for name in ("depth", "place", "opens"))))
+    return _given(F.sort_array(tags), paired)
+
+
+def _made_plain(stretch: Column) -> Column:
+    # Inside a tag, a name without a semicolon is a reference only if no letter, digit or "=" follows.
+    inside = F.regexp_replace(F.substr(stretch, F.lit(2)), rf"&(?!#|\w++;|(?:{_BARE_NAMES})(?![^\W_]|=))", "&amp;")
+    return (
+        F.when(~stretch.rlike(rf"(?i)\A<(?!{_PLAIN_TAG})(?:/?[a-z]|[!?])"), stretch)
+        .when(stretch.rlike(rf"(?is)\A(?:{_UNSEEN}|(?!{_ANY_TAG}))"), "<!>")
+        .otherwise(F.concat(F.lit("<"), F.replace(inside, F.lit("<"), F.lit(_ESCAPES["<"]))))
+    )
 
 
 def _lookup(table: dict[str, str], key: Column) -> Column:
@@ -151,6 +236,14 @@ def _meaning(entity: Column) -> Column:
     return F.when(entity.startswith("#"), numbered).otherwise(_lookup(_NAMED_ENTITIES, entity))
 
 
+def _or_bare_name(piece: Column) -> Column:
+    """An unknown name may start with one that needs no semicolon: ``&ntildeoz`` is ``ñoz``."""
+    name = F.regexp_extract(piece["entity"], rf"\A(?:{_BARE_NAMES})", 0)
+    meaning = _lookup({bare: html5[bare] for bare in _BARE_NAMES.split("|")}, name)
+    shortened = F.struct(piece["text"].alias("text"), name.alias("entity"), meaning.alias("meaning"))
+    return F.when(piece["meaning"].isNull(), shortened).otherwise(piece)
+
+
 def _decoded(piece: Column) -> Column:
     meaning = F.coalesce(_lookup(_ESCAPES, piece["meaning"]), piece["meaning"])
     return (

@@ -1,14 +1,11 @@
 """One Spark session for all tests, and the archives that they read."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from floortally.session import build_session
 from floortally.workspace import SHARED_FOLDER_SETTING
 from tests import made_up
-from tests.support import Results, write_archive
+from tests.support import Results, sample_folder, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +34,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(spark):
     """The smallest of the sample archives."""
-    with Results(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")) as results:
+    with Results(spark, sample_folder()) as results:
         yield results
 
 

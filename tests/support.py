@@ -1,5 +1,6 @@
 """Helpers for building archives, running queries and comparing rows."""
 
+import os
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -19,6 +20,13 @@ QUERIES = all_queries()
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
 
+def sample_folder(name: str = "sf0.001") -> str:
+    """One of the sample archives. Where there are none, the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample archives.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """The rows under the schema of one of the archive's tables; missing values are null."""
     columns = [column.split() for column in SCHEMAS[table].split(",")]

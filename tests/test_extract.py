@@ -4,7 +4,7 @@ from floortally.extract import house_pages, manifest, rosters, senate_pages
 from floortally.operators.screening import accepted
 from floortally.sources.sites import Sites
 from tests import made_up
-from tests.support import frame, tuples
+from tests.support import QUERIES, frame, tuples, write_archive
 
 
 def pages(spark, *bodies):
@@ -82,3 +82,43 @@ def test_current_roster_is_found_behind_many_unreadable_lists(spark):
     readable = [made_up.senate_list([made_up.senator("M000001", name)]) for name in ("Old", "New")]
     roster = rosters.current_roster(pages(spark, *readable, *["<p>Back soon."] * 30), rosters.senators)
     assert tuples(roster, "fetch_id", "last_name") == [(1, "New")]
+
+
+def test_deep_nesting_and_markup_in_attributes_lose_no_ballot(spark):
+    noise = '<div title="<!--" alt="see <table> below">' + "<div>" * 11 + "</div>" * 12
+    senate = made_up.senate_page([f"Doe, {'<span>' * 11}Yea{'</span>' * 11}", "Mu&ntildeoz, Nay"])
+    senate = senate_pages.parse(pages(spark, senate.replace("<span class", f"{noise}<span class")))
+    assert tuples(senate_pages.ballots(senate), "ballot_name", "vote") == [("Doe", "Yea"), ("Muñoz", "Nay")]
+
+    house = made_up.house_page([[f"{noise}Republican", 1]], [made_up.ballot_cells("Doe", "M000001", noise, "Yea")])
+    house = house_pages.parse(pages(spark, noise + house))
+    assert tuples(house_pages.ballots(house), "member_id", "vote") == [("M000001", "Yea")]
+    assert tuples(house_pages.totals(house), "party", "yes_count") == [("Republican", 1)]
+
+    members = made_up.house_list([made_up.member_cells(f"{noise}Doe, Al", "M000001")])
+    assert tuples(rosters.house_members_compact(pages(spark, noise + members)), "full_name") == [("Doe, Al",)]
+
+
+def test_only_pages_that_break_off_are_cut_short(spark, tmp_path):
+    row = made_up.ballot_cells("Doe", "M000001", "Democratic", "Yea")
+    house, senate = made_up.house_page([["Total", 2, 0, 0, 0]], [row, row[:5]]), made_up.senate_page(["Doe, Yea"] * 2)
+    sloppy = house.replace("</table></body>", "</body>")
+    bodies = {
+        "house": (house, house[: house.rindex("<tr>")], house.replace(">2<", ">3<"), sloppy),
+        "senate": (senate, senate[: senate.rindex("Yea")], senate.removesuffix("</div>"), None),
+    }
+    urls = {"house": made_up.house_url, "senate": made_up.senate_url}
+    cases = list(enumerate((chamber, number) for chamber in bodies for number in range(1, 6)))
+    folder = write_archive(
+        tmp_path,
+        vote_requests=[made_up.request(case, *roll_call) for case, roll_call in cases],
+        vote_pages=[made_up.fetch(case, urls[kind](n), bodies[kind][n - 1]) for case, (kind, n) in cases if n < 5],
+    )
+    assert tuples(QUERIES["refetch_queue"](spark, folder), "roll_call_id", "reason") == [
+        ("house-2021-002", "cut_short"),
+        ("house-2021-003", "fewer_than_announced"),
+        ("house-2021-005", "missing"),
+        ("senate-117-1-00002", "cut_short"),
+        ("senate-117-1-00004", "failed"),
+        ("senate-117-1-00005", "missing"),
+    ]

@@ -45,8 +45,10 @@ class Markup(Random):
     """Writes well-nested markup in many spellings."""
 
     WORDS = ("Núñez", " ", "\r\n", "&nbsp;", "&amp;lt;", "&lt;b&gt;", "&#x27;", "&#8217;", "R & D", "1 < 2", "<br>")
+    WORDS += ("Mu&ntildeoz", "&notit; &ampx")
     IGNORED = ("<!-- <td>x</td></table> -->", "<script>'<tr><td>'</script>", "<BR/>")
     ATTRIBUTES = ("", " hidden", ' title="a > b"', " x='1'", "\n id=x", ' data-href="no"', " title='class=\"name\"'")
+    ATTRIBUTES += (' title="<!--"', ' alt="see <table> <td> below"', " x='</span><script>'", " y=a='b")
 
     def tag(self, name, content, attribute=""):
         name = self.choice((name, name.upper()))
@@ -135,3 +137,30 @@ def test_a_very_long_page_is_read_whole(spark):
     page = "<table>" + "<tr><td><b>x</b>&nbsp;</td></tr>" * 100_000
     sizes = evaluate(spark, lambda body: F.size(markup.rows(markup.tables(markup.readable(body))[0])), [page])
     assert sizes == [100_000]
+
+
+@pytest.mark.parametrize("depth", [11, 500])
+def test_elements_nest_to_any_depth(spark, depth):
+    def nested(opening, inside, closing):
+        return opening * depth + inside + closing * depth
+
+    def found(body):
+        page = markup.readable(body)
+        tables = markup.tables(page)
+        outer, last = (F.transform(markup.rows(F.element_at(tables, at)), markup.cell_texts) for at in (1, -1))
+        return F.struct(markup.text(markup.first_element(page, "span")), F.size(tables), outer, last)
+
+    inner = nested("<table><tr><td>", "y", "</td></tr></table>")
+    page = f"<span>a{nested('<span>', 'b', '</span>')}c</span>d</table>"
+    page += f"<table><tr><td>x{inner}z<tr><td>w</table>after<table><tr><td>v"
+    assert evaluate(spark, found, [page]) == [("abc", depth + 2, [["xyz"], ["w"]], [["v"]])]
+
+
+def test_a_name_without_a_semicolon_is_no_reference_in_the_middle_of_an_address(spark):
+    page = '<a href="?a=1&region=2&copy=3&amp;b&para">'
+    assert evaluate(spark, lambda body: markup.first_link(markup.readable(body)), [page]) == ["?a=1&region=2&copy=3&b¶"]
+
+
+def test_a_page_is_cut_at_a_real_closing_tag_only(spark):
+    head = '<!-- </title> --><p x="</title>">1 < 2<title>T'
+    assert evaluate(spark, lambda body: markup.up_to_end_of(body, "title"), [f"{head}</TITLE>rest", "x"]) == [head, "x"]
