@@ -13,7 +13,6 @@ _SHARES = ("d_yes_share", "r_yes_share")
 # Starting centres are sought on a grid with this many steps per share, so at most 101 * 101 cells.
 GRID_STEPS = 100
 GRID_STARTS = 50
-MAX_PASSES = 100
 
 
 def member_factions(votes: DataFrame, factions: int = 5) -> DataFrame:
@@ -54,7 +53,7 @@ def roll_call_types(votes: DataFrame, types: int = 5) -> DataFrame:
         return shares.withColumn("vote_type", F.lit(0))
     _, centres = k_means(_points(cells), np.array([cell["weight"] for cell in cells]), types, GRID_STARTS)
 
-    for _ in range(MAX_PASSES):
+    while True:
         farthest = F.max(F.struct("nearest.distance", *_SHARES)).alias("farthest")
         assigned = shares.withColumn("nearest", _nearest(centres))
         clusters = sorted(assigned.groupBy("nearest.vote_type").agg(*means, farthest).collect())
@@ -63,9 +62,8 @@ def roll_call_types(votes: DataFrame, types: int = 5) -> DataFrame:
         if len(clusters) < types and outlier["distance"] > 1e-24:
             moved = _points([*clusters, outlier])
         if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=1e-9):
-            break
+            return shares.withColumn("vote_type", _nearest(centres)["vote_type"])
         centres = moved
-    return shares.withColumn("vote_type", _nearest(centres)["vote_type"])
 
 
 def _points(rows: list[Row]) -> np.ndarray:

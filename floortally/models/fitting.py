@@ -2,9 +2,10 @@
 
 import numpy as np
 
-_NEWTON_STEPS = 25
-_LLOYD_STEPS = 300
+# Newton's method needs about ten steps. A fit that has not settled after this many raises an error.
+_NEWTON_STEPS = 200
 _TOLERANCE = 1e-6
+_ROUNDING = 1e-12
 
 
 def principal_axes(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,20 +30,41 @@ def logistic_chances(features: np.ndarray, signs: np.ndarray, penalty: float) ->
         curvature = ((known * chances * (1 - chances)) @ squares).reshape(-1, width, width) + penalty * np.eye(width)
         step = np.linalg.solve(curvature, slope[..., None])[..., 0]
         weights += step
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    return _sigmoid(weights @ design.T)
+        if np.abs(step).max(initial=0) < _TOLERANCE:
+            return _sigmoid(weights @ design.T)
+    raise ArithmeticError("A logistic regression did not converge.")
 
 
 def k_means(points: np.ndarray, weights: np.ndarray, clusters: int, starts: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """The labels and centres of the best of several seeded runs of Lloyd's algorithm on distinct ``points``."""
     random = np.random.default_rng(0)
     clusters = min(clusters, len(points))
-    results = [_lloyd(points, weights, _spread_centres(points, weights, clusters, random)) for _ in range(starts)]
+    results = [lloyd(points, weights, _spread_centres(points, weights, clusters, random)) for _ in range(starts)]
     _, labels, centres = min(results, key=lambda result: result[0])
     return labels, centres
 
 
+def lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The spread, labels and centres once no point has a nearer centre. Every move lowers the spread, so this ends.
+
+    A cluster that empties starts again from the point that lies furthest from its centre.
+    """
+    everyone, clusters = np.arange(len(points)), np.arange(len(centres))
+    distances = _squared_distances(points, centres)
+    labels = distances.argmin(axis=1)
+    while True:
+        for emptied in np.setdiff1d(clusters, labels):
+            has_company = np.bincount(labels)[labels] > 1
+            labels[np.where(has_company, distances[everyone, labels], -1).argmax()] = emptied
+        shares = (labels == clusters[:, None]) * weights
+        centres = shares @ points / shares.sum(axis=1, keepdims=True)
+        distances = _squared_distances(points, centres)
+        moves = distances.min(axis=1) < distances[everyone, labels] - _ROUNDING * distances.max()
+        if not moves.any():
+            return weights @ distances[everyone, labels], labels, centres
+        labels[moves] = distances[moves].argmin(axis=1)
+
+
 def _sigmoid(score: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(score / 2)) / 2
 
@@ -59,16 +81,3 @@ def _spread_centres(points: np.ndarray, weights: np.ndarray, clusters: int, rand
         nearest = np.minimum(nearest, ((points - centres[-1]) ** 2).sum(axis=1))
         odds = weights * nearest
     return np.array(centres)
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    labels = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(_LLOYD_STEPS):
-        shares = (labels == np.arange(len(centres))[:, None]) * weights
-        centres = shares @ points / shares.sum(axis=1, keepdims=True)
-        distances = _squared_distances(points, centres)
-        nearest = distances.argmin(axis=1)
-        if (nearest == labels).all() or len(np.unique(nearest)) < len(centres):
-            break
-        labels = nearest
-    return weights @ distances[np.arange(len(points)), labels], labels, centres

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from floortally.models import clusters, drift, prediction
+from floortally.models import clusters, drift, fitting, prediction
 from floortally.operators.member_votes import house_votes
 from floortally.sources.archive import Archive
 from tests.support import assert_same_rows, grouped, tuples
@@ -221,3 +221,16 @@ def test_drift_recovers_a_common_scale_and_the_member_who_moved(spark):
     assert (found["standard_error"] > 0).all()
     assert found.loc[found["drift"].idxmax(), ["member_id", "moved"]].tolist() == ["M000000", True]
     assert found["moved"].sum() <= 4
+
+
+def test_a_cluster_that_empties_starts_again():
+    points = np.array([[0.0], [1.0], [10.0], [11.0], [30.0]])
+    spread, labels, _ = fitting.lloyd(points, np.ones(5), centres=np.array([[0.0], [12.0], [500.0]]))
+    assert labels.tolist() == [0, 0, 1, 1, 2]
+    assert spread == pytest.approx(1)
+
+
+def test_a_regression_that_has_not_converged_is_not_returned(monkeypatch):
+    monkeypatch.setattr(fitting, "_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        fitting.logistic_chances(np.array([[-1.0], [1.0]]), np.array([[-1, 1]]), penalty=0.1)
