@@ -18,6 +18,10 @@ class Folder:
         self._files.mkdirs(self._path(self.address))
         return self.address
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has a child of this name."""
+        return self._files.exists(self._path(self.address, name))
+
     def names(self) -> list[str]:
         """The names of the folder's direct children."""
         folder = self._path(self.address)

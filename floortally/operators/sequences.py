@@ -82,7 +82,10 @@ def with_running_sums(rows: DataFrame, ordering: Ordering, **addends: Column) ->
 
 def filled_forward(rows: DataFrame, ordering: Ordering, column: str) -> DataFrame:
     """Replace each null in ``column`` by the last value before it. On two merged tables this is an as-of join."""
-    rows = checkpoint(_in_blocks(rows, ordering))
+    rows = _in_blocks(rows, ordering)
+    if ordering.block is None:
+        # Sampled blocks would differ between the two reads below.
+        rows = checkpoint(rows)
     closing = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*ordering.order)))
     earlier = ordering.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(*ordering.block_key).agg(F.last(closing, ignorenulls=True).over(earlier).alias("carried"))

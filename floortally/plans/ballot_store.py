@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.operators.fetches import ROLL_CALL_COLUMNS, current_rows
+from floortally.sinks.blocks import roll_call_block
 from floortally.sinks.tables import Table
 
 
@@ -21,13 +22,14 @@ class BallotStore:
     """Holds one row per roll call and position, from the newest fetch seen so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, ["roll_call_id"])
+        self.table = Table(spark, folder, ["roll_call_id"], block=roll_call_block())
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> Revision:
         """Merge scraped rows of either chamber into the table.
 
         A newer fetch replaces a roll call as a whole, further rows of the stored fetch complete it,
-        and an older fetch changes nothing. So batches may repeat and come in any order.
+        and an older fetch changes nothing. So batches may repeat and come in any order. Only the blocks of the
+        batch's roll calls are read.
         """
         before = self.table.matching(batch, ["roll_call_id"], before_batch=batch_id)
         ballot = [column for column in batch.columns if column not in ("fetch_id", *ROLL_CALL_COLUMNS)]

@@ -9,6 +9,8 @@ START_SETTINGS = {
     "spark.ui.enabled": "false",
     # A job or a stream's batch has more than the 100 generated classes that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # Spark removes a checkpoint once nothing reads it, so a long-running session doesn't fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,7 +21,7 @@ DEFAULT_SETTINGS = {
     # Split a skewed join even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ballots and pages compress twentyfold, so a small file is already worth several tasks.
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "64k",
     # Spark's batch of 4,096 rows would hold half a gigabyte of pages.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Alerts keep state for every page, which must not have to fit the heap.

@@ -2,44 +2,63 @@
 
 Overwriting Parquet in place deletes the old rows before the new ones are safe. Here each write adds
 a folder ``version=N`` and then a small file in ``_versions`` that makes it visible. A write that
-stops half way is never read, a write costs only as much as its own rows, and nothing is deleted.
-A table has one writer at a time.
+stops half way is never read, and nothing is deleted. A table has one writer at a time.
+
+A table that keeps growing is cut into blocks, which are coarse ranges of its key. A batch then reads
+and compacts only the blocks that it touches, however large the rest is.
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floortally.folders import Folder
-from floortally.workspace import staged
 
-# A table that is read from this many versions is compacted before its next write.
-MAX_LIVE_VERSIONS = 100
+# A block that is read from more versions than this is compacted.
+MAX_LIVE_VERSIONS = 32
 
 _VERSION = "version"
+_BLOCK = "key_block"
 _CLEARED = "key_cleared"
+_WHOLE_TABLE = ""
+
+# For each block, the versions that hold its rows, oldest first.
+Parts = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
-class _Version:
-    """What is recorded about one completed write."""
+class _State:
+    """The table after one completed write. States are numbered from 1 without gaps."""
+
+    number: int = 0
+    version: int = 0
+    live: Parts = field(default_factory=dict)
+    key: list[str] = field(default_factory=list)
+    partition_by: list[str] = field(default_factory=list)
+    schema: dict | None = None
+    # A stream's latest batch, and the number of the state that it led to.
+    batch_id: int | None = None
+    batch_state: int = 0
+
+    @property
+    def written(self) -> Parts:
+        return {block: [self.version] for block, versions in self.live.items() if self.version in versions}
 
-    number: int
-    batch_id: int | None
-    replaces_all: bool
-    key: list[str]
-    partition_by: list[str]
-    schema: dict
+    def of(self, blocks: Iterable[str]) -> Parts:
+        return {block: self.live[block] for block in blocks if block in self.live}
 
 
 class Table:
     """A table in ``folder``. A write replaces all rows of each ``key`` that it holds; without a key it appends.
 
-    Key columns are never null. With a ``schema``, the table can be read before its first write.
+    Key columns are never null. ``block`` names a row's block, and must follow from its key if there is
+    one. With a ``schema``, the table can be read before its first write.
     """
 
     def __init__(
@@ -49,50 +68,52 @@ class Table:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         schema: str | None = None,
+        block: Column | None = None,
     ):
         self.spark = spark
         self.key = list(key)
         self.partition_by = list(partition_by)
         self.schema = schema
+        self._block = None if block is None else F.regexp_replace(F.concat_ws("", F.lit("b"), block), r"[^\w-]", "_")
         self._data = Folder(spark, folder)
         self._log = Folder(spark, f"{folder}/_versions")
-        self._known: dict[str, _Version] = {}
+        self._known = _State()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Table":
         """An existing table, with the key and partitioning that it was written with."""
-        newest = next(cls(spark, folder)._newest_first(), None)
-        if newest is None:
+        newest = cls(spark, folder)._newest()
+        if not newest.number:
             raise FileNotFoundError(f"No table has been written to {folder}.")
         return cls(spark, folder, newest.key, newest.partition_by)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return any(self._newest_first())
+        return self._newest().number > 0
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._live_versions()
-        if versions:
-            return self._current(versions)
+        if self.exists():
+            return self._current(self._known.live)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self._data.address}.")
-        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        return self._no_rows(self.schema)
 
     def matching(self, rows: DataFrame, on: Sequence[str], before_batch: int | None = None) -> DataFrame:
         """The stored rows that agree ``on`` some columns with any of ``rows``, which have the table's columns.
 
-        The range of the first of those columns, which must be part of any key, is pushed into the scan.
-        ``before_batch`` hides that batch's own write, so that a repeated batch sees what it saw at first.
+        Only the blocks of ``rows`` are read, so the block must follow from those columns. ``before_batch``
+        hides that batch's own write, so that a repeated batch sees what it saw at first.
         """
-        own_write = self._last_write_of(before_batch)
-        versions = self._live_versions(before=own_write)
-        if not versions:
+        own_write = self._write_of(before_batch)
+        state = self._state(own_write.number - 1) if own_write else self._newest()
+        if not state.live:
             return rows.where(F.lit(False))
-        wanted = staged(rows.select(*on).distinct())
-        low, high = wanted.agg(F.min(on[0]), F.max(on[0])).first()
-        stored = self._current(versions, F.col(on[0]).between(low, high))
-        return stored.join(wanted, list(on), "left_semi").select(*rows.columns)
+        blocks = [_WHOLE_TABLE]
+        if self._block is not None:
+            blocks = [block for (block,) in rows.select(self._block).distinct().collect()]
+        wanted = rows.select(*on).distinct()
+        return self._current(state.of(blocks)).join(wanted, list(on), "left_semi").select(*rows.columns)
 
     def write(self, rows: DataFrame, *, clear: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
         """Store ``rows`` and return them as stored.
@@ -100,78 +121,90 @@ class Table:
         The keys in ``clear`` lose their old rows even if they get no new ones. A stream passes its
         ``batch_id``, so that the batch it repeats after a stop is not stored twice.
         """
-        return self._current([self._last_write_of(batch_id) or self._add_version(rows, batch_id, clear=clear)])
+        state = self._write_of(batch_id) or self._add_version(rows, batch_id, clear=clear)
+        crowded = [block for block, versions in self._known.live.items() if len(versions) > MAX_LIVE_VERSIONS]
+        if crowded:
+            self._add_version(self._current(self._known.of(crowded)), None, replacing=crowded)
+        return self._current(state.written)
 
     def replace_all(self, rows: DataFrame, *, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._current([self._last_write_of(batch_id) or self._add_version(rows, batch_id, replaces_all=True)])
+        state = self._write_of(batch_id) or self._add_version(rows, batch_id, replacing=self._newest().live)
+        return self._current(state.written)
 
     def compact(self) -> None:
         """Rewrite the current rows as one version, after which earlier versions are no longer read."""
         self.replace_all(self.read())
 
     def _add_version(
-        self, rows: DataFrame, batch_id: int | None, clear: DataFrame | None = None, replaces_all: bool = False
-    ) -> _Version:
-        earlier = [] if replaces_all else self._live_versions()
-        if len(earlier) >= MAX_LIVE_VERSIONS:
-            self.compact()
-        schema = rows.schema.jsonValue()
-        version = _Version(self._next_number(), batch_id, replaces_all, self.key, self.partition_by, schema)
-        if earlier and clear is not None:
+        self, rows: DataFrame, batch_id: int | None, clear: DataFrame | None = None, replacing: Iterable[str] = ()
+    ) -> _State:
+        before, schema = self._newest(), rows.schema.jsonValue()
+        if before.live and (_WHOLE_TABLE in before.live) != (self._block is None):
+            raise ValueError(f"{self._data.address} must always be written with the same blocks.")
+        # A folder that is there already belongs to a write that was abandoned.
+        version = next(n for n in count(before.version + 1) if not self._data.holds(f"{_VERSION}={n}"))
+        if before.live and clear is not None:
             cleared = clear.select(*self.key).distinct().withColumn(_CLEARED, F.lit(True))
             rows = rows.unionByName(cleared, allowMissingColumns=True)
-        rows.write.parquet(self._address(version), partitionBy=self.partition_by)
-        self._log.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
-        return version
-
-    def _next_number(self) -> int:
-        """A number that neither a completed nor an abandoned write has."""
-        begun = [int(name.split("=")[1]) for name in self._data.names() if name.startswith(f"{_VERSION}=")]
-        newest = next(self._newest_first(), None)
-        return max([newest.number if newest else 0, *begun]) + 1
-
-    def _address(self, version: _Version) -> str:
-        return f"{self._data.address}/{_VERSION}={version.number}"
-
-    def _newest_first(self) -> Iterator[_Version]:
-        for name in sorted((name for name in self._log.names() if name.endswith(".json")), reverse=True):
-            if name not in self._known:
-                self._known[name] = _Version(**json.loads(self._log.read_text(name)))
-            yield self._known[name]
-
-    def _last_write_of(self, batch_id: int | None) -> _Version | None:
-        """The version that holds this batch, if it is the latest batch. A stream repeats no other."""
-        if batch_id is None:
-            return None
-        latest = next((version for version in self._newest_first() if version.batch_id is not None), None)
-        return latest if latest and latest.batch_id == batch_id else None
-
-    def _live_versions(self, before: _Version | None = None) -> list[_Version]:
-        live = []
-        for version in self._newest_first():
-            if before is None or version.number < before.number:
-                live.insert(0, version)
-                if version.replaces_all:
-                    break
-        return live
-
-    def _current(self, versions: list[_Version], key_filter: Column | None = None) -> DataFrame:
-        columns = StructType.fromJson(versions[-1].schema)
+        live = before.of(before.live.keys() - replacing)
+        live |= {block: [*live.get(block, ()), version] for block in self._store(rows, version)}
+
+        batch = (before.batch_id, before.batch_state) if batch_id is None else (batch_id, before.number + 1)
+        state = _State(before.number + 1, version, live, self.key, self.partition_by, schema, *batch)
+        self._log.create_text(_log_name(state.number), json.dumps(asdict(state)))
+        self._known = state
+        return state
+
+    def _store(self, rows: DataFrame, version: int) -> list[str]:
+        """Write a version's files and return the blocks that it has rows of."""
+        address = self._address(version, _WHOLE_TABLE)
+        if self._block is None:
+            rows.write.parquet(address, partitionBy=self.partition_by)
+            return [_WHOLE_TABLE]
+        in_blocks = rows.withColumn(_BLOCK, self._block).hint("rebalance", _BLOCK)
+        in_blocks.write.parquet(address, partitionBy=[_BLOCK, *self.partition_by])
+        return [name.split("=")[1] for name in Folder(self.spark, address).names() if name.startswith(f"{_BLOCK}=")]
+
+    def _address(self, version: int, block: str) -> str:
+        return f"{self._data.address}/{_VERSION}={version}" + (f"/{_BLOCK}={block}" if block else "")
+
+    def _state(self, number: int) -> _State:
+        if number == self._known.number:
+            return self._known
+        return _State(**json.loads(self._log.read_text(_log_name(number)))) if number else _State()
+
+    def _newest(self) -> _State:
+        """Found by doubling and halving from the last one seen, so the log is never listed."""
+
+        def is_unwritten(ahead: int) -> bool:
+            return not self._log.holds(_log_name(self._known.number + 1 + ahead))
+
+        reach = next(2**power - 1 for power in count() if is_unwritten(2**power - 1))
+        self._known = self._state(self._known.number + bisect_left(range(reach), True, key=is_unwritten))
+        return self._known
+
+    def _write_of(self, batch_id: int | None) -> _State | None:
+        """The state that this batch led to, if it is the latest batch. A stream repeats no other."""
+        is_repeated = batch_id is not None and self._newest().batch_id == batch_id
+        return self._state(self._known.batch_state) if is_repeated else None
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).where(F.lit(False))
+
+    def _current(self, parts: Parts) -> DataFrame:
+        columns = StructType.fromJson(self._known.schema)
         schema = StructType(list(columns)).add(_CLEARED, "boolean").add(_VERSION, "long")
 
-        def scan(chosen: list[_Version]) -> DataFrame:
+        def scan(skipped: int) -> DataFrame:
+            paths = [self._address(version, block) for block, own in parts.items() for version in own[skipped:]]
             reader = self.spark.read.schema(schema).option("basePath", self._data.address)
-            rows = reader.parquet(*map(self._address, chosen))
-            return rows if key_filter is None else rows.where(key_filter)
-
-        rows = scan(versions)
-        if self.key and len(versions) > 1:
-            # The oldest version is usually by far the largest, and it replaces nothing.
-            rewritten = scan(versions[1:]).groupBy(*self.key).agg(F.max(_VERSION).alias("rewritten_in"))
-            if self.key == self.partition_by:
-                # One row per partition folder, which is less than Spark's own listing of the files.
-                rewritten = F.broadcast(rewritten)
+            return reader.parquet(*paths) if paths else self._no_rows(schema)
+
+        rows = scan(skipped=0)
+        if self.key and any(len(versions) > 1 for versions in parts.values()):
+            # A block's oldest version is usually by far the largest, and it replaces nothing.
+            rewritten = scan(skipped=1).groupBy(*self.key).agg(F.max(_VERSION).alias("rewritten_in"))
             rows = rows.join(rewritten, self.key, "left").where(F.col(_VERSION) >= F.coalesce("rewritten_in", F.lit(0)))
         return rows.where(F.col(_CLEARED).isNull()).select(*columns.fieldNames())
 
@@ -184,3 +217,7 @@ def store_screened(rows: DataFrame, folder: str, key: str) -> DataFrame:
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     stored = Table(rows.sparkSession, folder, [key], ["outcome"]).write(rows.withColumn("outcome", outcome))
     return stored.where(F.col("outcome") == "accepted").drop("outcome", "reason")
+
+
+def _log_name(number: int) -> str:
+    return f"{number:010d}.json"

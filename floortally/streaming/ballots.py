@@ -9,6 +9,7 @@ from floortally.functions.votes import stance_name, stance_number
 from floortally.operators import senate
 from floortally.operators.fetches import first_rows
 from floortally.plans.ballot_store import BallotStore, Revision
+from floortally.sinks.blocks import id_block, roll_call_block
 from floortally.sinks.tables import Table
 from floortally.streaming.feeds import LiveTable
 
@@ -23,7 +24,7 @@ def senate_summaries(ballots: DataFrame, roster: DataFrame, folder: str) -> Live
     spark = ballots.sparkSession
     store = BallotStore(spark, f"{folder}/ballots")
     schema = "roll_call_id string, party string, vote string, fetch_id bigint, members bigint"
-    summaries = Table(spark, f"{folder}/summaries", ["roll_call_id"], schema=schema)
+    summaries = Table(spark, f"{folder}/summaries", ["roll_call_id"], schema=schema, block=roll_call_block())
 
     def update(batch: DataFrame, batch_id: int) -> None:
         current = store.merge(batch, batch_id).after
@@ -57,7 +58,10 @@ def senate_ballot_ingest(ballots: DataFrame, folder: str) -> LiveTable:
     """
     spark = ballots.sparkSession
     schema = "fetch_id bigint, ballot_pos bigint, roll_call_id string, ballot_name string, vote string, status string"
-    accepted, quarantine = (Table(spark, f"{folder}/{name}", schema=schema) for name in ("ballots", "quarantine"))
+    accepted, quarantine = (
+        Table(spark, f"{folder}/{name}", schema=schema, block=id_block("fetch_id"))
+        for name in ("ballots", "quarantine")
+    )
     is_accepted = F.col("status") == "accepted"
 
     def update(batch: DataFrame, batch_id: int) -> None:

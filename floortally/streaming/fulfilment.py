@@ -6,24 +6,31 @@ from pyspark.sql import functions as F
 from floortally.extract.manifest import valid_requests
 from floortally.functions.times import fetch_order, minutes, seconds_between, since_origin, time_slot
 from floortally.operators.sequences import Ordering, filled_forward
+from floortally.sinks.blocks import BLOCK_DAYS, id_block, slot_block
 from floortally.sinks.tables import Table
 from floortally.sources.sites import DEFAULT_SITES, Sites, has_page
 from floortally.streaming.feeds import LiveTable
 
 
 def request_fulfilment(
-    requests: DataFrame, fetches: DataFrame, folder: str, sites: Sites = DEFAULT_SITES, wait_minutes: int = 60
+    requests: DataFrame,
+    fetches: DataFrame,
+    folder: str,
+    sites: Sites = DEFAULT_SITES,
+    wait_minutes: int = 60,
+    block_days: int = BLOCK_DAYS,
 ) -> LiveTable:
     """Each valid request with the first fetch of its page within ``wait_minutes``, or nulls while there is none.
 
     A stream-stream join would pair every request for a popular page with every fetch of it, and
     would drop late rows. Instead both feeds go to one log, by page and by slot of the waiting time,
-    and a batch answers again only the requests in the slots that it touches.
+    and a batch answers again only the requests in the slots that it touches. It reads the log only in
+    the stretches of ``block_days`` that hold those slots.
     """
     spark = requests.sparkSession
     schema = "request_id bigint, roll_call_id string, fetch_id bigint, wait_seconds bigint"
-    log = Table(spark, f"{folder}/events")
-    answers = Table(spark, f"{folder}/answers", ["request_id"], schema=schema)
+    log = Table(spark, f"{folder}/events", block=slot_block("slot", wait_minutes, block_days))
+    answers = Table(spark, f"{folder}/answers", ["request_id"], schema=schema, block=id_block("request_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = log.write(batch.distinct(), batch_id=batch_id)
@@ -50,8 +57,9 @@ def _answers(events: DataFrame, wait_minutes: int) -> DataFrame:
     }
     events = events.withColumns({**backwards, "next": F.when(~is_request, fetch_order())})
     in_time = F.col("next.fetched_at") - F.col("requested_at") <= minutes(wait_minutes)
+    by_second = Ordering(["slot", "url"], list(backwards), block=F.col("age").cast("long"))
     return (
-        filled_forward(events, Ordering(["slot", "url"], list(backwards)), "next")
+        filled_forward(events, by_second, "next")
         .where(is_request)
         .select(
             "request_id",

@@ -1,6 +1,6 @@
 """Live tables over the feed of fetched pages. Bodies are reduced where they are read and never shuffled."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floortally.extract import house_pages, senate_pages
@@ -10,10 +10,13 @@ from floortally.functions.votes import CHAMBER_SEATS, leading_side
 from floortally.operators import house
 from floortally.operators.groups import with_salt
 from floortally.operators.screening import accepted, computed_once
+from floortally.sinks.blocks import BLOCK_DAYS, roll_call_block, slot_block
 from floortally.sinks.tables import Table
 from floortally.sources.sites import DEFAULT_SITES, Sites, has_page, was_served
 from floortally.streaming.feeds import LiveTable
-from floortally.workspace import checkpoint
+
+_DAY_MINUTES = 24 * 60
+_SPAN = {"first_fetch": F.min, "last_fetch": F.max}
 
 
 def house_results(fetches: DataFrame, folder: str, sites: Sites = DEFAULT_SITES) -> LiveTable:
@@ -21,21 +24,23 @@ def house_results(fetches: DataFrame, folder: str, sites: Sites = DEFAULT_SITES)
     schema = """
         roll_call_id string, fetched_at timestamp_ntz, fetch_id bigint, yes_total double, no_total double, leader string
     """
-    results = Table(fetches.sparkSession, f"{folder}/results", ["roll_call_id"], schema=schema)
+    results = Table(fetches.sparkSession, f"{folder}/results", ["roll_call_id"], schema=schema, block=roll_call_block())
     page = ("roll_call_id", "fetched_at", "fetch_id")
     sides = {"yes_total": "yes_count", "no_total": "no_count"}
 
     def update(totals: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(
+        arrived = (
             totals.groupBy(*page, "party")
             .agg(*(F.avg(F.when(~is_blank("party"), F.col(count))).alias(total) for total, count in sides.items()))
             .groupBy(*page)
             .agg(*(F.coalesce(F.sum(total), F.lit(0.0)).alias(total) for total in sides))
             .withColumn("leader", leading_side(*sides, house.YES_OR_NO))
+            .persist()
         )
         known = arrived.union(results.matching(arrived, ["roll_call_id"]))
         newest = known.groupBy("roll_call_id").agg(F.max_by(F.struct(*known.columns), fetch_order()).alias("result"))
         results.write(newest.select("result.*"), batch_id=batch_id)
+        arrived.unpersist()
 
     pages = fetches.where(was_served()).withColumn("roll_call_id", sites.house_roll_call_id(F.col("url")))
     published = accepted(house_pages.totals(house_pages.parse(pages.dropna(subset=["roll_call_id"])), page))
@@ -75,66 +80,70 @@ def size_alerts(
         .where(F.col("wrong_fetches") > 0)
         .withColumn("is_open", F.col("latest_size") != seats)
     )
-    return _upserted(alerts, ["url"], folder, "alerts")
+    return _upserted(alerts, ["url"], folder, "alerts", roll_call_block("url"))
 
 
-def poll_sessions(fetches: DataFrame, folder: str, gap_minutes: int = 30) -> LiveTable:
+def poll_sessions(fetches: DataFrame, folder: str, gap_minutes: int = 30, block_days: int = BLOCK_DAYS) -> LiveTable:
     """Each page's fetches in sessions that end at a longer gap, with the number of different bodies seen.
 
-    Fetches are first summed up in slots as long as the gap, inside which no session can end. Only
-    slots are then put in order, however often a page is polled.
+    The stored rows are each page's sessions within a day, one row per body seen. A batch works out only
+    the days that it touches, however long the page has been polled, and reads only their stretches of
+    ``block_days``. Reading the table joins the sessions that run past midnight.
     """
-    spark = fetches.sparkSession
     schema = """
-        url string, first_fetch timestamp_ntz, last_fetch timestamp_ntz, fetches bigint, good_fetches bigint,
-        distinct_bodies bigint
+        url string, day bigint, checksum string, first_fetch timestamp_ntz, last_fetch timestamp_ntz, fetches bigint
     """
-    sightings = Table(spark, f"{folder}/sightings")
-    sessions = Table(spark, f"{folder}/sessions", ["url"], schema=schema)
+    block = slot_block("day", _DAY_MINUTES, block_days)
+    days = Table(fetches.sparkSession, f"{folder}/days", ["url", "day"], schema=schema, block=block)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("url", "slot", "checksum").agg(
-            F.min("fetched_at").alias("first_fetch"),
-            F.max("fetched_at").alias("last_fetch"),
-            F.count("*").alias("fetches"),
+        known = batch.union(days.matching(batch, ["url", "day"], before_batch=batch_id))
+        bodies = _in_sessions(known, ["url", "day"], gap_minutes).groupBy("url", "day", "checksum", *_SPAN)
+        days.write(bodies.agg(F.sum("fetches").alias("fetches")), batch_id=batch_id)
+
+    def read() -> DataFrame:
+        return (
+            _in_sessions(days.read(), ["url"], gap_minutes)
+            .groupBy("url", *_SPAN)
+            .agg(
+                F.sum("fetches").alias("fetches"),
+                F.sum(F.when(F.col("checksum").isNotNull(), F.col("fetches")).otherwise(0)).alias("good_fetches"),
+                F.count_distinct("checksum").alias("distinct_bodies"),
+            )
         )
-        arrived = sightings.write(arrived, batch_id=batch_id)
-        sessions.write(_sessions(sightings.matching(arrived, ["url"]), gap_minutes), batch_id=batch_id)
 
-    checksums = fetches.select(
+    sightings = fetches.select(
         "url",
-        "fetched_at",
-        time_slot("fetched_at", gap_minutes).alias("slot"),
+        time_slot("fetched_at", _DAY_MINUTES).alias("day"),
         F.when(has_page(), F.sha2("body", 256)).alias("checksum"),
+        *(F.col("fetched_at").alias(end) for end in _SPAN),
+        F.lit(1).cast("bigint").alias("fetches"),
     )
-    return LiveTable(checksums, folder, update, sessions.read)
+    return LiveTable(sightings, folder, update, read)
+
 
+def _in_sessions(sightings: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Widen each row's span to that of its session.
 
-def _sessions(sightings: DataFrame, gap_minutes: int) -> DataFrame:
-    span = [F.min("first_fetch").alias("first_fetch"), F.max("last_fetch").alias("last_fetch")]
-    in_order = Window.partitionBy("url").orderBy("slot")
-    sightings = with_salt(sightings, "checksum").repartition("url", "slot", "salt")
+    Spans that start in one slot as long as the gap are sure to be one session. So only slots are put in
+    order, however often a page is polled.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    reached = F.max("last_fetch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    session = Window.partitionBy(*keys, "session_no")
+    sightings = with_salt(sightings, "checksum").withColumn("slot", time_slot("first_fetch", gap_minutes))
     slots = (
-        sightings.groupBy("url", "slot")
-        .agg(*span, F.collect_set("salt").alias("salts"))
-        .withColumn("after_gap", F.col("first_fetch") - F.lag("last_fetch").over(in_order) > minutes(gap_minutes))
+        sightings.groupBy(*keys, "slot")
+        .agg(*(bound(end).alias(end) for end, bound in _SPAN.items()), F.collect_set("salt").alias("salts"))
+        .withColumn("after_gap", F.col("first_fetch") - reached > minutes(gap_minutes))
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
-        .select("url", "slot", F.explode("salts").alias("salt"), "session_no")
-    )
-    return (
-        sightings.join(slots, ["url", "slot", "salt"])
-        .groupBy("url", "session_no")
-        .agg(
-            *span,
-            F.sum("fetches").alias("fetches"),
-            F.sum(F.when(F.col("checksum").isNotNull(), F.col("fetches")).otherwise(0)).alias("good_fetches"),
-            F.count_distinct("checksum").alias("distinct_bodies"),
-        )
-        .drop("session_no")
+        .withColumns({end: bound(end).over(session) for end, bound in _SPAN.items()})
+        .select(*keys, "slot", F.explode("salts").alias("salt"), *_SPAN)
     )
+    return sightings.drop(*_SPAN).join(slots, [*keys, "slot", "salt"])
 
 
-def _upserted(aggregates: DataFrame, key: list[str], folder: str, name: str) -> LiveTable:
+def _upserted(aggregates: DataFrame, key: list[str], folder: str, name: str, block: Column | None = None) -> LiveTable:
     """Keep a streaming aggregation as a table. Each batch brings the whole new value of the keys it changed."""
-    table = Table(aggregates.sparkSession, f"{folder}/{name}", key, schema=aggregates.schema.toDDL())
+    table = Table(aggregates.sparkSession, f"{folder}/{name}", key, schema=aggregates.schema.toDDL(), block=block)
     return LiveTable(aggregates, folder, lambda changed, _: table.write(changed), table.read)

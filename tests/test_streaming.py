@@ -19,7 +19,7 @@ JOBS = {
     "stream_house_summaries": (pages.house_results, ["vote_pages"], [], 1),
     "stream_fetch_health": (pages.fetch_health, ["vote_pages"], [], 1),
     "stream_size_alerts": (pages.size_alerts, ["vote_pages"], [], 1),
-    "stream_poll_sessions": (pages.poll_sessions, ["vote_pages"], [], 2),
+    "stream_poll_sessions": (pages.poll_sessions, ["vote_pages"], [], 1),
     "stream_request_fulfilment": (request_fulfilment, ["vote_requests", "vote_pages"], [], 2),
     "stream_senate_summaries": (ballots.senate_summaries, ["senate_ballots"], ["senate_roster"], 2),
     "stream_ballot_ingest": (ballots.senate_ballot_ingest, ["senate_ballots"], [], 2),
@@ -28,8 +28,10 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_restarts_neither_lose_nor_double_count(spark, odd, tmp_path, name):
+def test_restarts_neither_lose_nor_double_count(spark, odd, tmp_path, monkeypatch, name):
     job, streamed, static, writes = JOBS[name]
+    # A stream runs for ever, so its batches must leave nothing in the shared folder.
+    monkeypatch.delattr("floortally.workspace.shared_folder")
 
     def deliver(part: int) -> None:
         for table in streamed:
