@@ -4,8 +4,11 @@ The distance of two roll calls is the number of members whose stance differs: ye
 which includes not being listed.
 """
 
-from collections.abc import Iterable
-from itertools import combinations
+import json
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import combinations, count
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +22,11 @@ from floortally.workspace import checkpoint, staged
 SEATS_PER_WORD = 31
 # The seats are dealt into this many more groups than the distance allows to differ.
 MATCHING_GROUPS = 3
-# A larger bucket of patterns is searched in slices of about this size.
-SLICE_PATTERNS = 2000
+# A bucket in which more patterns than this are still without a twin is split again.
+MAX_SEARCHING = 16
+
+# So many words of a pattern each have their seats dealt in a way of their own.
+_DEALS = 16
 
 
 def identical_roll_calls(votes: DataFrame) -> DataFrame:
@@ -102,9 +108,7 @@ def vote_series(house_votes: DataFrame, max_distance: int = 4, max_apart: int =
     return with_group_totals(chained, ["component"], "roll_call_id", **series).select("roll_call_id", *series)
 
 
-def similar_roll_calls(
-    house_votes: DataFrame, max_distance: int = 4, slice_patterns: int = SLICE_PATTERNS
-) -> DataFrame:
+def similar_roll_calls(house_votes: DataFrame, max_distance: int = 4, max_searching: int = MAX_SEARCHING) -> DataFrame:
     """For every roll call that has one, a twin within ``max_distance`` anywhere in its congress.
 
     Equal patterns are merged first and are each other's twins, so a large group of copies costs one
@@ -119,49 +123,60 @@ def similar_roll_calls(
     equal = grouped.where(F.col("id") != F.col("last_id")).select(
         own_id, F.when(is_first, F.col("last_id")).otherwise(F.col("id")).alias("twin_id"), F.lit(0).alias("distance")
     )
-    return equal.union(_near_twins(grouped.where(is_first), max_distance, slice_patterns))
+    patterns = grouped.where(is_first).select(
+        "id", "pattern", (F.col("id") == F.col("last_id")).alias("is_searching"), F.xxhash64("congress").alias("bucket")
+    )
+    return reduce(DataFrame.union, _near_twins(patterns, max_distance, max_searching), equal)
 
 
-def _near_twins(patterns: DataFrame, max_distance: int, slice_patterns: int) -> DataFrame:
-    """A twin for each pattern that occurs once. None is missed.
+def _near_twins(entries: DataFrame, max_distance: int, max_searching: int) -> Iterator[DataFrame]:
+    """A twin for each pattern that is searching for one. None is missed.
 
-    Each pattern first tries the pivots of its buckets, which settles a dense cluster in linear time.
-    Only those still without a twin search their buckets in full, a slice per task.
+    A pattern first tries the pivots of its buckets, which settles a dense cluster. Where few are still
+    searching, they go through their bucket in full. Any other bucket is split again, so no entry is ever
+    compared with more than its pivot and ``max_searching`` others.
     """
-    entries = checkpoint(_bucket_entries(patterns, max_distance, slice_patterns))
-    searching = entries.where("is_single")
-    by_pivot = checkpoint(_nearest(searching.select("id", "pattern", "pivot.*"), max_distance))
-    probes = searching.join(by_pivot, "id", "left_anti").select(
-        "id", "pattern", "bucket", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    )
-    others = entries.select("bucket", F.pmod(F.xxhash64("id"), F.col("slices")).alias("slice"), *_as_other())
-    return by_pivot.union(_nearest(probes.join(others, ["bucket", "slice"]), max_distance))
+    for level in count():
+        entries = checkpoint(_split_buckets(entries, max_distance, level))
+        by_pivot = checkpoint(_nearest(entries.where("is_searching").select("id", "pattern", "pivot.*"), max_distance))
+        entries = with_group_totals(_settled(entries, by_pivot), ["bucket"], "id", searching=F.count_if("is_searching"))
+        entries = checkpoint(entries.where(F.col("searching") > 0))
+        quiet, crowded = (entries.where((F.col("searching") > max_searching) == side) for side in (False, True))
+
+        searchers = F.collect_list(F.when(F.col("is_searching"), F.struct("id", "pattern")))
+        pairs = with_group_totals(quiet, ["bucket"], "id", searchers=searchers)
+        in_full = checkpoint(_nearest(pairs.select(*_as_other(), F.inline("searchers")), max_distance))
+        yield by_pivot.union(in_full)
+        if crowded.isEmpty():
+            return
+        entries = _settled(crowded, in_full)
 
 
-def _bucket_entries(patterns: DataFrame, max_distance: int, slice_patterns: int) -> DataFrame:
-    """Each pattern in the buckets that it shares with another.
+def _settled(entries: DataFrame, twins: DataFrame) -> DataFrame:
+    still_searching = (F.col("is_searching") & F.col("twin_id").isNull()).alias("is_searching")
+    return entries.join(twins, "id", "left").select("id", "pattern", still_searching, "bucket")
+
+
+def _split_buckets(entries: DataFrame, max_distance: int, level: int) -> DataFrame:
+    """Each entry in those parts of its bucket that it shares with another, with the part's ``pivot``.
 
     Twins differ in at most ``max_distance`` groups of seats and so agree on all of some
-    ``MATCHING_GROUPS`` others. There is a bucket for the stances in each such choice of groups.
+    ``MATCHING_GROUPS`` others. There is a part for the stances in each such choice of groups. Each level
+    deals the seats afresh, so that those which a bucket's patterns differ in are spread over the groups.
     """
-    groups = max_distance + MATCHING_GROUPS
+    groups, random = max_distance + MATCHING_GROUPS, Random(level)
+    deals = [random.sample(range(word, word + SEATS_PER_WORD), SEATS_PER_WORD) for word in range(_DEALS)]
     masks = [
-        3 * _yes_bits(seat for seat in range(SEATS_PER_WORD) if seat % groups in chosen)
+        [3 * _yes_bits(seat for seat, turn in enumerate(deal) if turn % groups in chosen) for deal in deals]
         for chosen in combinations(range(groups), MATCHING_GROUPS)
     ]
-    masked = F.transform("pattern", lambda word: word.bitwiseAND(F.col("mask")))
-    entries = patterns.withColumn("mask", F.explode(F.lit(masks))).select(
-        "id",
-        "pattern",
-        (F.col("id") == F.col("last_id")).alias("is_single"),
-        F.xxhash64("congress", "mask", masked).alias("bucket"),
+    mask = F.from_json(F.lit(json.dumps(masks)), "array<array<long>>")[F.col("choice")]
+    masked = F.transform("pattern", lambda word, n: word.bitwiseAND(mask[n % _DEALS]))
+    entries = entries.withColumn("choice", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1)))).select(
+        "id", "pattern", "is_searching", F.xxhash64("bucket", "choice", masked).alias("bucket")
     )
     pivot = F.min_by(F.struct(*_as_other()), F.xxhash64("id", "bucket"))
-    return (
-        with_group_totals(entries, ["bucket"], "id", size=F.count("*"), pivot=pivot)
-        .where(F.col("size") > 1)
-        .withColumn("slices", F.ceil(F.col("size") / slice_patterns))
-    )
+    return with_group_totals(entries, ["bucket"], "id", size=F.count("*"), pivot=pivot).where(F.col("size") > 1)
 
 
 def _as_other() -> list[Column]:

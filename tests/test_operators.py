@@ -110,7 +110,26 @@ def test_no_twin_is_missed_in_a_crowd_of_near_misses(scattered):
         for b in patterns
     }
     twins = {(a, b, distance) for a, b, distance in distances if a != b and distance <= 4}
-    found = tuples(similarity.similar_roll_calls(scattered.createDataFrame(votes), slice_patterns=5))
+    found = tuples(similarity.similar_roll_calls(scattered.createDataFrame(votes), max_searching=5))
     assert 0 < len(found) < len(patterns)
     assert set(found) <= twins
     assert [roll_call for roll_call, _, _ in found] == sorted({roll_call for roll_call, _, _ in twins})
+
+
+def test_crowded_near_unanimous_votes_are_compared_with_few_others(spark, monkeypatch):
+    compared, nearest = [], similarity._nearest
+
+    def counting(candidates, max_distance):
+        compared.append(candidates.count())
+        return nearest(candidates, max_distance)
+
+    monkeypatch.setattr(similarity, "_nearest", counting)
+    absentees = F.array(*(F.pmod(F.xxhash64("id", F.lit(draw)), F.lit(435)) for draw in range(6)))
+    votes = spark.range(2000).select(
+        *(F.col("id").cast("string").alias("roll_call_id"), F.col("id").alias("vote_number")),
+        *(F.lit(117).alias("congress"), F.lit("yes").alias("stance")),
+        F.explode(F.array_except(F.sequence(F.lit(0), F.lit(434)), absentees)).alias("member_id"),
+    )
+    similarity.similar_roll_calls(votes)
+    # Fewer than one comparison for each of a roll call's 35 first buckets.
+    assert sum(compared) < 35 * 2000
