@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from floortally.catalog import all_queries
 from floortally.plans.backfill import Backfill
 from floortally.plans.both_chambers import run_both_chambers
+from floortally.plans.buckets import Buckets
 from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.plans.exports import export_house_csv, export_senate_json
 from floortally.plans.page_archive import compact_pages
-from floortally.plans.publishing import publish
-from floortally.plans.unified import build_unified_table
+from floortally.plans.publishing import publish, write_and_publish
+from floortally.plans.unified import build_unified_table, build_vote_history
 from floortally.session import build_session
 from floortally.sources.archive import Archive
 from floortally.sources.schemas import SCHEMAS
@@ -26,8 +27,10 @@ JOBS = {
     "senate": "write detail, summary, head count and unmatched names of the requested Senate roll calls",
     "both": "write one CSV file for each requested roll call of either chamber",
     "publish": "publish to the requested buckets; --output is their base, such as s3://",
+    "release": "write both chambers' files, with a column per Senate party, and publish them in the same run",
     "backfill": "extract the ballots of the requested roll calls, carrying on from any earlier run",
     "unify": "build the table of clean votes",
+    "history": "build the table of clean votes from stored pages, scraped rows and saved files together",
     "export-house": "write every scraped House roll call as CSV",
     "export-senate": "write every scraped Senate roll call as JSON",
     "compact": "keep one body per change of a page",
@@ -67,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
         jobs[chamber].add_argument("--number", type=int, nargs="+", help="vote numbers to take instead of the requests")
         for option, column in keys.items():
             jobs[chamber].add_argument(option, dest=column, type=int, help="goes with --number")
+    for name in ("house", "senate", "both", "release"):
+        jobs[name].add_argument("--buckets", required=name == "release", help="publish below this base, such as s3://")
+    for name in ("house", "senate", "both", "release", "publish"):
+        jobs[name].add_argument("--prefix", default="", help="what each published key starts with")
+    jobs["senate"].add_argument("--all-parties", action="store_true", help="give each party a summary column")
     jobs["house"].add_argument("--recover-ids", action="store_true", help="also match links to other sites")
     jobs["senate"].add_argument("--by-state", action="store_true", help="tell namesakes apart by their state")
     return parser
@@ -92,13 +100,16 @@ def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _job(archive: Archive, options: argparse.Namespace) -> Callable[[str], DataFrame]:
     """The chosen job as a function of its output folder."""
+    buckets = Buckets(options.buckets, options.prefix) if getattr(options, "buckets", None) else None
     return {
-        "house": lambda output: HouseJob(archive, options.recover_ids).run(output),
-        "senate": lambda output: SenateJob(archive, options.by_state).run(output),
-        "both": lambda output: run_both_chambers(archive, output),
-        "publish": lambda output: publish(archive, output),
+        "house": lambda output: HouseJob(archive, options.recover_ids).run(output, buckets),
+        "senate": lambda output: SenateJob(archive, options.by_state, options.all_parties).run(output, buckets),
+        "both": lambda output: run_both_chambers(archive, output, buckets),
+        "publish": lambda output: publish(archive, Buckets(output, options.prefix)),
+        "release": lambda output: write_and_publish(archive, output, buckets),
         "backfill": lambda output: Backfill(archive.spark, output).run(archive),
         "unify": lambda output: build_unified_table(archive, output),
+        "history": lambda output: build_vote_history(archive, output),
         "export-house": lambda output: export_house_csv(archive, output),
         "export-senate": lambda output: export_senate_json(archive, output),
         "compact": lambda output: compact_pages(archive.table("vote_pages"), output),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floortally.analysis import (
+    bills,
     defections,
     delegations,
     estimates,
@@ -15,8 +16,9 @@ from floortally.analysis import (
 )
 from floortally.operators.fetches import newest_fetches
 from floortally.operators.member_votes import house_votes, senate_votes, unified_votes
+from floortally.plans.unified import build_vote_history
 from floortally.sources.archive import Archive
-from floortally.workspace import staged
+from floortally.workspace import run_folder, staged
 
 
 def ballot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +186,28 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.audit_sample(_house_ballots(spark, data_dir))
 
 
+def roll_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each roll call of any year reached the majority that its question required."""
+    return _judged(spark, data_dir)[1]
+
+
+def bill_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bill's roll calls in both chambers, and how far it got."""
+    return bills.histories(_judged(spark, data_dir)[1])
+
+
+def bill_vote_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members who changed sides from one vote on passing a bill to their next on the same bill."""
+    return bills.reversals(*_judged(spark, data_dir))
+
+
+def _judged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The votes of all years and the outcomes of their roll calls."""
+    archive = Archive(spark, data_dir)
+    votes = build_vote_history(archive, run_folder(spark, "vote_history"))
+    return votes, bills.outcomes(votes, archive.table("roll_call_journal"))
+
+
 def _house_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).table("house_ballots")
 

@@ -90,7 +90,7 @@ def senate_roster_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every page and ballot row of the archive that can't be used, with the reason."""
-    problems = quarantine.archive_problems(Archive(spark, data_dir).documents("vote_pages"))
+    problems = quarantine.archive_problems(Archive(spark, data_dir).table("vote_pages"))
     return Table(spark, run_folder(spark, "page_quarantine"), ["fetch_id"]).write(problems)
 
 
@@ -102,12 +102,10 @@ def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_as_of_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ballots of every stored House page with the name and district that were current at the time."""
     archive = Archive(spark, data_dir)
-    pages = archive.house_pages()
     members = rosters.house_members(
         archive.house_member_lists(), archive.table("state_codes"), keep=("fetch_id", "fetched_at")
     )
-    ballots = accepted(house_pages.ballots(house_pages.parse(pages)))
-    return as_of.match_as_of(pages, ballots, staged(accepted(members)))
+    return as_of.match_as_of(archive.house_pages(), staged(accepted(members)))
 
 
 def _store(screened: DataFrame, name: str) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from floortally.functions.text import ColumnOrName, as_column
 
+# The first congress met in this year, and each lasts two.
+FIRST_CONGRESS_YEAR = 1789
+
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The whole seconds from ``start`` to a later ``end``."""
@@ -34,3 +37,8 @@ def fetch_order() -> Column:
 def arrived_late() -> Column:
     """Whether a fetch reached the archive more than 24 hours after it was made."""
     return F.col("stored_at") - F.col("fetched_at") > minutes(24 * 60)
+
+
+def congress_in(year: Column) -> Column:
+    """The congress that meets in this year."""
+    return (F.floor((year - FIRST_CONGRESS_YEAR) / 2) + 1).cast("int")

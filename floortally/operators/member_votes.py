@@ -1,17 +1,18 @@
 """One clean vote per member and roll call: the table that the analyses start from.
 
 A member's vote is their first ballot in the roll call's newest fetch. Ballots that can't be tied to
-a member are left out; :func:`unidentified_ballots` lists them.
+a member are left out; :meth:`Ballots.unidentified` lists them.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floortally.functions.members import is_member_id, link_ending, trailing_id
 from floortally.functions.text import blank_to_null, from_code_point
-from floortally.functions.votes import stance_name, stance_number
+from floortally.functions.votes import CHAMBER_SEATS, stance_name, stance_number
 from floortally.operators import senate
 from floortally.operators.fetches import current_rows, first_rows, in_newest_fetch
 from floortally.operators.states import with_state_code
@@ -20,7 +21,7 @@ from floortally.sources.archive import Archive
 UNIFIED_COLUMNS = ("roll_call_id", "member_id", "chamber", "congress", "party", "state_code", "stance")
 
 
-def house_votes(scraped: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def house_votes(scraped: DataFrame, carry: Sequence[str] = (), fetches: DataFrame | None = None) -> DataFrame:
     """Each House member's ``party`` letter, ``stance`` and ballot columns to ``carry``, with those of the roll call."""
     # Values cross the shuffle as numbers, which Spark aggregates by hashing. Texts would make it sort.
     ballots = scraped.withColumns(
@@ -30,44 +31,74 @@ def house_votes(scraped: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             "stance": stance_number("vote"),
         }
     ).where(is_member_id("member_id"))
-    return _first_ballots(ballots, scraped, "house", ["party", *carry]).withColumn("party", from_code_point("party"))
+    votes = _first_ballots(ballots, scraped if fetches is None else fetches, "house", ["party", *carry])
+    return votes.withColumn("party", from_code_point("party"))
 
 
 def senate_votes(scraped: DataFrame, roster: DataFrame) -> DataFrame:
     """Each senator's ``party``, ``state_code``, ``vote`` and ``stance``, with the roll call's own columns."""
-    ballots = (
-        senate.match_by_state(scraped, roster, within=["congress"])
-        .where(F.col("member_id").isNotNull())
-        .withColumn("stance", stance_number("vote"))
-    )
-    return _first_ballots(ballots, scraped, "senate", ["party", "state_code", "vote"])
+    return _senators_votes(senate.match_by_state(scraped, roster, within=["congress"]), scraped)
 
 
 def unified_votes(archive: Archive) -> DataFrame:
-    """The votes of both chambers under the same columns."""
-    # The two letters of a state code cross the shuffle as a number too.
-    as_number = F.conv(F.hex("state_code"), 16, 10).cast("long")
-    ballots = with_state_code(
-        archive.table("house_ballots"), archive.table("state_codes").withColumn("state_code", as_number)
-    )
-    house = house_votes(ballots, ["state_code"]).withColumn("state_code", F.unhex(F.hex("state_code")).cast("string"))
-    senators = senate_votes(archive.table("senate_ballots"), archive.table("senate_roster"))
-    return house.select(*UNIFIED_COLUMNS).union(senators.select(*UNIFIED_COLUMNS))
-
-
-def unidentified_ballots(archive: Archive) -> DataFrame:
-    """The current ballots without a member, with the reason: ``no_member_id``, ``no_match`` or ``ambiguous``."""
-
-    def current(chamber: str, scraped: DataFrame, strays: DataFrame) -> DataFrame:
-        ballot = ("ballot_pos", "ballot_name", "vote", "reason")
-        rows = current_rows(scraped, *ballot, among=strays)
-        return rows.select("roll_call_id", *ballot, F.lit(chamber).alias("chamber"), "congress")
-
-    house, senators = archive.table("house_ballots"), archive.table("senate_ballots")
-    unlinked = house.where(trailing_id("member_link").isNull()).withColumn("reason", F.lit("no_member_id"))
-    unmatched = senate.unmatched(senate.match_by_state(senators, archive.table("senate_roster"), within=["congress"]))
-    unmatched = unmatched.withColumn("reason", F.when(F.col("candidate_count") == 0, "no_match").otherwise("ambiguous"))
-    return current("house", house, unlinked).union(current("senate", senators, unmatched))
+    """The scraped votes of both chambers under the same columns."""
+    return Ballots.scraped(archive).votes(archive.table("state_codes"))
+
+
+class Ballots(NamedTuple):
+    """Every fetch's ``house`` ballots, and its ``senate`` ballots matched by state.
+
+    The newest fetch is chosen among ``house_fetches`` and ``senate_fetches``, which are cheaper to read.
+    """
+
+    house: DataFrame
+    senate: DataFrame
+    house_fetches: DataFrame
+    senate_fetches: DataFrame
+
+    @classmethod
+    def scraped(cls, archive: Archive, only: Column | None = None) -> "Ballots":
+        """The scraped rows; with ``only``, those of some chambers and congresses."""
+        house, senators = (
+            archive.table(f"{chamber}_ballots").withColumn("chamber", F.lit(chamber)) for chamber in CHAMBER_SEATS
+        )
+        if only is not None:
+            house, senators = house.where(only), senators.where(only)
+        matches = senate.match_by_state(senators, archive.table("senate_roster"), within=["congress"])
+        return cls(house, matches, house, senators)
+
+    def terms(self) -> DataFrame:
+        """The ``chamber`` and ``congress`` of every fetch."""
+        return self.house_fetches.select("chamber", "congress").union(self.senate_fetches.select("chamber", "congress"))
+
+    def votes(self, state_codes: DataFrame) -> DataFrame:
+        """The votes of both chambers under the same columns."""
+        # The two letters of a state code cross the shuffle as a number too.
+        as_number = F.conv(F.hex("state_code"), 16, 10).cast("long")
+        ballots = with_state_code(self.house, state_codes.withColumn("state_code", as_number))
+        house = house_votes(ballots, ["state_code"], self.house_fetches)
+        house = house.withColumn("state_code", F.unhex(F.hex("state_code")).cast("string"))
+        senators = _senators_votes(self.senate, self.senate_fetches)
+        return house.select(*UNIFIED_COLUMNS).union(senators.select(*UNIFIED_COLUMNS))
+
+    def unidentified(self) -> DataFrame:
+        """The current ballots without a member, with the reason: ``no_member_id``, ``no_match`` or ``ambiguous``."""
+
+        def current(chamber: str, fetches: DataFrame, strays: DataFrame, reason: Column) -> DataFrame:
+            ballot = ("ballot_pos", "ballot_name", "vote", "reason")
+            rows = current_rows(fetches, *ballot, among=strays.withColumn("reason", reason))
+            return rows.select("roll_call_id", *ballot, F.lit(chamber).alias("chamber"), "congress")
+
+        unlinked = self.house.where(trailing_id("member_link").isNull())
+        why_unmatched = F.when(F.col("candidate_count") == 0, "no_match").otherwise("ambiguous")
+        return current("house", self.house_fetches, unlinked, F.lit("no_member_id")).union(
+            current("senate", self.senate_fetches, senate.unmatched(self.senate), why_unmatched)
+        )
+
+
+def _senators_votes(matches: DataFrame, fetches: DataFrame) -> DataFrame:
+    ballots = matches.where(F.col("member_id").isNotNull()).withColumn("stance", stance_number("vote"))
+    return _first_ballots(ballots, fetches, "senate", ["party", "state_code", "vote"])
 
 
 def _first_ballots(ballots: DataFrame, scraped: DataFrame, chamber: str, columns: Sequence[str]) -> DataFrame:

@@ -93,10 +93,11 @@ def scraped_unmatched(scraped: DataFrame, roster: DataFrame) -> DataFrame:
 def counted_members(matches: DataFrame) -> DataFrame:
     """Each member's first match on a roll call. All unmatched ballots together count as one member.
 
-    The result is partitioned by roll call, so the counts that follow need no further shuffle.
+    The result is partitioned by page, so the counts that follow need no further shuffle.
     """
-    order = Window.partitionBy("roll_call_id", "member_id").orderBy("match_tier", "ballot_pos", "member_pos")
-    ranked = matches.repartition("roll_call_id").withColumn("match_no", F.row_number().over(order))
+    page = _page_key(matches)
+    order = Window.partitionBy(*page, "member_id").orderBy("match_tier", "ballot_pos", "member_pos")
+    ranked = matches.repartition(page[0]).withColumn("match_no", F.row_number().over(order))
     return ranked.where(F.col("match_no") == 1).drop("match_no")
 
 
@@ -112,22 +113,24 @@ def head_counts(matches: DataFrame, seats: int = CHAMBER_SEATS["senate"]) -> Dat
     }
     return (
         counted_members(matches)
-        .groupBy("roll_call_id")
+        .groupBy(*_page_key(matches))
         .agg(
             F.count("*").alias("total_members"),
             size_ok.alias("size_ok"),
             *(F.when(size_ok, F.count_if(condition)).alias(name) for name, condition in counted.items()),
         )
+        .drop("fetch_id")
     )
 
 
 def id_frequency(matches: DataFrame, seats: int = CHAMBER_SEATS["senate"]) -> DataFrame:
     """How often each member was matched on the roll calls whose size is wrong."""
+    page = _page_key(matches)
     return (
-        matches.repartition("roll_call_id")
-        .groupBy("roll_call_id", "member_id")
+        matches.repartition(page[0])
+        .groupBy(*page, "member_id")
         .agg(F.count("*").alias("matched_rows"), F.count_distinct("ballot_pos").alias("ballots"))
-        .withColumn("total_members", F.count("*").over(Window.partitionBy("roll_call_id")))
+        .withColumn("total_members", F.count("*").over(Window.partitionBy(*page)))
         .where((F.col("total_members") != seats) & F.col("member_id").isNotNull())
         .select("roll_call_id", "member_id", "total_members", "matched_rows", "ballots")
     )
@@ -135,28 +138,30 @@ def id_frequency(matches: DataFrame, seats: int = CHAMBER_SEATS["senate"]) -> Da
 
 def party_vote_counts(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``members`` of each party who cast each vote. Those without a party or a vote are left out."""
-    return (
-        counted_members(matches)
-        .dropna(subset=["party", "vote"])
-        .groupBy("roll_call_id", "party", "vote", *keep)
-        .agg(F.count("*").alias("members"))
-    )
+    return _party_votes(matches).select("roll_call_id", "party", "vote", *keep, "members")
 
 
-def party_summary(matches: DataFrame, party_names: Mapping[str, str] = PARTY_NAMES) -> DataFrame:
-    """One row per roll call and vote cast, with a column for each named party and the leading side marked."""
+def party_summary(matches: DataFrame, party_names: Mapping[str, str] | None = PARTY_NAMES) -> DataFrame:
+    """One row per roll call and vote cast, with a column for each named party and the leading side marked.
+
+    Without ``party_names``, the counts of all parties are in one map ``by_party`` instead.
+    """
 
     def members(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("members")).otherwise(0))
 
-    parties = {name.lower(): F.col("party") == letter for letter, name in party_names.items()}
-    parties["other_parties"] = ~F.col("party").isin(*party_names)
-    roll_call = Window.partitionBy("roll_call_id")
+    if party_names is None:
+        parties = {"by_party": F.map_from_entries(F.collect_list(F.struct("party", "members")))}
+    else:
+        parties = {name.lower(): members(F.col("party") == letter) for letter, name in party_names.items()}
+        parties["other_parties"] = members(~F.col("party").isin(*party_names))
+    page = _page_key(matches)
+    roll_call = Window.partitionBy(*page)
     yeas, nays = (members(F.col("label") == side).over(roll_call) for side in YEA_OR_NAY)
     return (
-        party_vote_counts(matches)
-        .groupBy("roll_call_id", F.col("vote").alias("label"))
-        .agg(*(members(party).alias(name) for name, party in parties.items()), F.sum("members").alias("members"))
+        _party_votes(matches)
+        .groupBy(*page, F.col("vote").alias("label"))
+        .agg(*(counts.alias(name) for name, counts in parties.items()), F.sum("members").alias("members"))
         .withColumn("is_winner", F.col("label") == leading_side(yeas, nays, YEA_OR_NAY))
         .select(
             "roll_call_id",
@@ -207,6 +212,16 @@ def name_suggestions(unmatched_ballots: DataFrame, roster: DataFrame, max_distan
     )
 
 
+def _page_key(matches: DataFrame) -> list[str]:
+    """What tells the roll calls apart. Scraped ballots come partitioned by the fetch that was chosen for each."""
+    return [column for column in ("fetch_id", "roll_call_id") if column in matches.columns]
+
+
+def _party_votes(matches: DataFrame) -> DataFrame:
+    counted = counted_members(matches).dropna(subset=["party", "vote"])
+    return counted.groupBy(*_page_key(matches), "party", "vote").agg(F.count("*").alias("members"))
+
+
 def _under_both_names(roster: DataFrame) -> DataFrame:
     keys = F.create_map(F.lit(BY_FULL_NAME), full_name_key("full_name"), F.lit(BY_SURNAME), surname_key("last_name"))
     return roster.where(F.col("member_id").isNotNull()).select("*", F.explode(keys).alias("match_tier", "cleaned_name"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floortally.extract import lookup, manifest
+from floortally.operators.screening import accepted
 from floortally.plans.both_chambers import chosen_ballots
 from floortally.sinks.tables import Table
 from floortally.sources.archive import Archive
@@ -51,7 +52,7 @@ class Backfill:
 
     def _settle(self, archive: Archive, batch: DataFrame, attempt: int) -> None:
         has_page = F.col("status") == "ok"
-        stored = self.store.write(chosen_ballots(archive, batch.where(has_page)), clear=batch)
+        stored = self.store.write(accepted(chosen_ballots(archive, batch.where(has_page))), clear=batch)
         counts = stored.groupBy("roll_call_id").agg(F.count("*").alias("ballots"))
         outcome = F.when(~has_page, F.col("status")).when(F.col("ballots") > 0, "done").otherwise("empty")
         self.ledger.write(

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from floortally.extract import house_pages, lookup, manifest, rosters, senate_pages
 from floortally.operators import either_chamber
-from floortally.operators.screening import accepted
+from floortally.operators.screening import accepted, rejected
+from floortally.plans.buckets import Buckets
 from floortally.plans.chamber_jobs import quarantine_requests
-from floortally.plans.publishing import bucket_objects
 from floortally.sinks import layouts
-from floortally.sinks.files import file_path, render_files, write_files
+from floortally.sinks.files import file_path, files_of, render_files, write_files
 from floortally.sinks.tables import Table
 from floortally.sources.archive import Archive
 from floortally.workspace import checkpoint, side_by_side, staged
@@ -18,32 +18,34 @@ _BALLOT = ("roll_call_id", "chamber", "ballot_pos", "ballot_name", "vote")
 
 
 def chosen_ballots(archive: Archive, roll_calls: DataFrame) -> DataFrame:
-    """The readable ballots of each roll call's ``fetch_id``. Senate ballots have no member id, party or state."""
+    """The screened ballots of each roll call's ``fetch_id``. Senate ballots have no member id, party or state."""
     keep = ("roll_call_id", "chamber", "fetch_id")
     house = house_pages.ballots(house_pages.parse(lookup.with_bodies(roll_calls, archive.house_pages())), keep)
     senate = senate_pages.ballots(senate_pages.parse(lookup.with_bodies(roll_calls, archive.senate_pages())), keep)
-    return accepted(house.unionByName(senate, allowMissingColumns=True))
+    return house.unionByName(senate, allowMissingColumns=True)
 
 
-def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = None) -> DataFrame:
+def run_both_chambers(archive: Archive, output: str, buckets: Buckets | None = None) -> DataFrame:
     """Match, check and write every requested roll call to ``{output}/votes``, and return the matches.
 
-    A wrong chamber size shows in ``tables/size_checks`` and stops nothing. The files are also published
-    to the requested buckets below ``bucket_base``, by default ``{output}/buckets``.
+    A wrong chamber size shows in ``tables/size_checks`` and stops nothing, and what can't be read goes to
+    ``quarantine``. The files are also published to the requested ``buckets``, by default in ``{output}/buckets``.
+    A rerun empties the file of a roll call that no longer has ballots.
     """
     spark, sites = archive.spark, archive.sites
     requests = archive.table("vote_requests")
     either_view = {"url": sites.without_view(F.col("url"))}
     requested = manifest.requested_roll_calls(requests, sites).drop("requests").withColumns(either_view)
-    roll_calls, house_roster, senate_roster, _ = side_by_side(
+    roll_calls = staged(lookup.newest_pages(requested, archive.table("vote_pages").withColumns(either_view)))
+    ballots, house_roster, senate_roster, _ = side_by_side(
         spark,
-        lambda: staged(lookup.newest_pages(requested, archive.table("vote_pages").withColumns(either_view))),
+        lambda: staged(chosen_ballots(archive, roll_calls).select(*_BALLOT, "fetch_id", "reason")),
         lambda: rosters.current_roster(archive.house_member_lists(), rosters.house_members_compact),
         lambda: rosters.current_roster(archive.senate_member_lists(), rosters.senators),
         lambda: quarantine_requests(requests, f"{output}/quarantine/requests"),
     )
     members = accepted(rosters.both_chambers(house_roster, senate_roster))
-    matches = either_chamber.match_by_common_key(chosen_ballots(archive, roll_calls).select(*_BALLOT), members)
+    matches = either_chamber.match_by_common_key(accepted(ballots).select(*_BALLOT), members)
     matches = staged(
         either_chamber.with_size_check(matches).select(
             "roll_call_id",
@@ -59,16 +61,16 @@ def run_both_chambers(archive: Archive, output: str, bucket_base: str | None = N
         )
     )
 
-    files = checkpoint(
-        render_files(matches, layouts.EITHER_CHAMBER, formats=["csv"])
-        .join(roll_calls, "roll_call_id", "left")
-        .select("roll_call_id", file_path(F.lit("votes"), "short_stem").alias("path"), "content")
-    )
+    files = files_of(roll_calls, render_files(matches, layouts.EITHER_CHAMBER, formats=["csv"]), ["csv"])
+    files = checkpoint(files.select("roll_call_id", file_path(F.lit("votes"), "short_stem").alias("path"), "content"))
+    unreadable = rejected(ballots).select("roll_call_id", "fetch_id", F.col("ballot_pos").alias("row_pos"), "reason")
+    buckets = buckets or Buckets(f"{output}/buckets")
     size_checks = matches.select("roll_call_id", "chamber", "size_ok").distinct()
     side_by_side(
         spark,
-        lambda: Table(spark, f"{output}/tables/size_checks", ["roll_call_id"]).write(size_checks),
+        lambda: Table(spark, f"{output}/tables/size_checks", ["roll_call_id"]).write(size_checks, clear=roll_calls),
+        lambda: Table(spark, f"{output}/quarantine/pages", ["roll_call_id"]).write(unreadable, clear=roll_calls),
         lambda: write_files(files, output),
-        lambda: write_files(bucket_objects(files, requests), bucket_base or f"{output}/buckets"),
+        lambda: write_files(buckets.objects(files, requests), buckets.base),
     )
     return matches

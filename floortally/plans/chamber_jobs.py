@@ -9,7 +9,8 @@ Below its output folder a job writes::
     quarantine/{chamber}_pages           pages and ballot rows that can't be used
     quarantine/{chamber}_roster          rows of the member list that can't be used
 
-Bad input never fails a run, and a rerun replaces only the roll calls that it was asked for.
+Bad input never fails a run, and a rerun replaces only the roll calls that it was asked for. Where one of
+them no longer has records for a file, the file of the earlier run is emptied.
 """
 
 from abc import ABC, abstractmethod
@@ -19,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floortally.extract import house_pages, lookup, manifest, quarantine, rosters, senate_pages
-from floortally.functions.members import trailing_id
+from floortally.functions.members import PARTY_NAMES, trailing_id
 from floortally.operators import house, senate
 from floortally.operators.screening import accepted, rejected
+from floortally.plans.buckets import Buckets
 from floortally.sinks import layouts
-from floortally.sinks.files import FileLayout, file_path, render_files, write_files
+from floortally.sinks.files import FileLayout, file_path, files_of, render_files, write_files
+from floortally.sinks.party_files import render_party_files
 from floortally.sinks.tables import Table
 from floortally.sources.archive import Archive
 from floortally.workspace import side_by_side, staged
@@ -75,23 +78,34 @@ class ChamberJob(ABC):
         side_by_side(self.spark, lambda: self.pages, lambda: self.roster)
 
     def files(self) -> DataFrame:
-        """The four rendered files of each roll call, with their ``path`` and ``output_kind``."""
-        detail = _named_files(self.detail(), self.detail_layout, self.pages, "detail")
-        return detail.union(_named_files(self.summary(), self.summary_layout, self.pages, "summary"))
+        """The four files of each roll call, with ``path``, ``output_kind``, ``has_records`` and any ``content``."""
+        detail = _named_files(render_files(self.detail(), self.detail_layout), self.pages, "detail")
+        return detail.union(_named_files(self._summary_files(self.summary()), self.pages, "summary"))
 
-    def run(self, output: str) -> DataFrame:
-        """Write all files, tables and quarantines, and return the detail."""
+    def write(self, output: str, buckets: Buckets | None = None) -> DataFrame:
+        """Write all files, tables and quarantines, publish the files if given ``buckets``, and return the files."""
         self.load()
+        files = staged(self.files()) if buckets else self.files()
+        uploads = [lambda: write_files(buckets.objects(files, self.requests), buckets.base)] if buckets else []
         roster_quarantine = Table(self.spark, f"{output}/quarantine/{self.chamber}_roster", ["fetch_id"])
         side_by_side(
             self.spark,
-            lambda: write_files(self.files(), output),
+            lambda: write_files(files, output),
+            *uploads,
             lambda: quarantine_requests(self.requests, f"{output}/quarantine/{self.chamber}_requests"),
             lambda: roster_quarantine.write(rejected(self.roster)),
             *(partial(_store_report, rows, self.pages, f"{output}/{name}") for name, rows in self.reports().items()),
         )
+        return files
+
+    def run(self, output: str, buckets: Buckets | None = None) -> DataFrame:
+        """:meth:`write` everything and return the detail."""
+        self.write(output, buckets)
         return self.detail()
 
+    def _summary_files(self, summary: DataFrame) -> DataFrame:
+        return render_files(summary, self.summary_layout)
+
     def _requested(self, pages: DataFrame) -> DataFrame:
         roll_calls = manifest.requested_roll_calls(self.requests, self.archive.sites)
         roll_calls = roll_calls.where(F.col("chamber") == self.chamber).drop("requests")
@@ -141,7 +155,7 @@ class HouseJob(ChamberJob):
         unreadable = rejected(totals).select(*_PAGE_COLUMNS, "reason")
         side_by_side(
             self.spark,
-            lambda: write_files(_named_files(summary, self.summary_layout, pages, "summary"), output),
+            lambda: write_files(_named_files(self._summary_files(summary), pages, "summary"), output),
             lambda: _store_report(unreadable, pages, f"{output}/quarantine/house_totals"),
         )
         return summary
@@ -161,21 +175,23 @@ class SenateJob(ChamberJob):
     """Ballots are matched by name; the summary counts them.
 
     By name alone, namesakes all count with the first one's vote. ``by_state`` gives each their own.
+    With ``all_parties``, a summary has a column for each party on its roll call instead of the fixed four.
     """
 
     chamber = "senate"
     detail_layout = layouts.SENATE_DETAIL
     summary_layout = layouts.SENATE_SUMMARY
 
-    def __init__(self, archive: Archive, by_state: bool = False):
+    def __init__(self, archive: Archive, by_state: bool = False, all_parties: bool = False):
         super().__init__(archive)
         self.by_state = by_state
+        self.all_parties = all_parties
 
     def detail(self) -> DataFrame:
         return self._matches.select(*senate.DETAIL_COLUMNS)
 
     def summary(self) -> DataFrame:
-        return senate.party_summary(self._matches)
+        return senate.party_summary(self._matches, None if self.all_parties else PARTY_NAMES)
 
     def reports(self) -> dict[str, DataFrame]:
         ballot = ("roll_call_id", "ballot_pos", "ballot_name", "cleaned_name", "vote")
@@ -189,9 +205,12 @@ class SenateJob(ChamberJob):
         """Write and return only the summaries."""
         self.load()
         summary = staged(self.summary())
-        write_files(_named_files(summary, self.summary_layout, self.pages, "summary"), output)
+        write_files(_named_files(self._summary_files(summary), self.pages, "summary"), output)
         return summary
 
+    def _summary_files(self, summary: DataFrame) -> DataFrame:
+        return render_party_files(summary) if self.all_parties else super()._summary_files(summary)
+
     @cached_property
     def _matches(self) -> DataFrame:
         match = senate.match_by_state if self.by_state else senate.match_by_name
@@ -204,12 +223,14 @@ class SenateJob(ChamberJob):
         return rosters.current_roster(self.archive.senate_member_lists(), rosters.senators)
 
 
-def _named_files(rows: DataFrame, layout: FileLayout, pages: DataFrame, kind: str) -> DataFrame:
-    return (
-        render_files(rows, layout)
-        .join(pages.select("roll_call_id", "chamber", f"{kind}_stem"), "roll_call_id", "left")
-        .withColumns({"output_kind": F.lit(kind), "path": file_path("chamber", f"{kind}_stem")})
-        .select("roll_call_id", "output_kind", "format", "path", "content")
+def _named_files(rendered: DataFrame, pages: DataFrame, kind: str) -> DataFrame:
+    return files_of(pages.select("roll_call_id", "chamber", f"{kind}_stem"), rendered).select(
+        "roll_call_id",
+        F.lit(kind).alias("output_kind"),
+        "format",
+        file_path("chamber", f"{kind}_stem").alias("path"),
+        F.col("content").isNotNull().alias("has_records"),
+        "content",
     )
 
 

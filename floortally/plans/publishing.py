@@ -1,42 +1,71 @@
-"""Publish each roll call's files to the buckets that its requests name."""
+"""Publish the files of both chambers to the buckets that the requests name, and list what arrived."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floortally.extract import manifest
 from floortally.functions import csv_text
+from floortally.functions.arrays import after_header
+from floortally.operators.screening import computed_once
+from floortally.plans.buckets import Buckets
 from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.sinks.files import with_content, write_files
 from floortally.sources.archive import Archive
 from floortally.workspace import side_by_side, staged
 
-
-def bucket_objects(files: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each file once per requested ``bucket_name``. Its path becomes the ``object_key`` within that bucket."""
-    # A bucket name comes from a request. Escaped, it is one folder and can't lead out of the base.
-    escaped = F.regexp_replace(F.url_encode("bucket_name"), r"\A\.", "%2E")
-    return (
-        files.join(manifest.requested_buckets(requests).hint("shuffle_hash"), "roll_call_id")
-        .withColumnRenamed("path", "object_key")
-        .withColumn("path", F.concat_ws("/", escaped, "object_key"))
-    )
+_OBJECT = ("bucket_name", "object_key", "roll_call_id")
 
 
-def publish(archive: Archive, base: str) -> DataFrame:
-    """Write ``{base}/{bucket}/{chamber}/{stem}.csv`` and ``.json``, and count the ``records`` read back from each.
+def publish(archive: Archive, buckets: Buckets) -> DataFrame:
+    """Publish each roll call's detail and summary as CSV and JSON, and count the ``records`` read back from each.
 
-    ``base`` is a folder in which a folder stands for each bucket, or a bare scheme such as ``s3://``.
     A failed write fails the job. Publishing again replaces the same objects and touches no others.
     """
     requests = archive.table("vote_requests").where(F.col("bucket_name") != "")
     archive = archive.with_tables(vote_requests=requests)
     house, senate = HouseJob(archive), SenateJob(archive)
     side_by_side(archive.spark, house.load, senate.load)
-    objects = staged(bucket_objects(house.files().union(senate.files()), requests))
-    write_files(objects, base)
+    objects = buckets.objects(staged(house.files().union(senate.files())), requests)
+    write_files(objects, buckets.base)
+    return _read_back(objects, buckets.base).select(*_OBJECT, "output_kind", "records")
+
+
+def write_and_publish(archive: Archive, output: str, buckets: Buckets) -> DataFrame:
+    """Run both chambers' jobs and publish their files, parsing each page once; list files and objects as read back.
+
+    A file in ``output`` has an empty ``bucket_name``. Senate summaries get a column for each party on their
+    roll call, whose names and sums are listed as ``party_columns`` and ``party_sums``.
+    """
+    jobs = HouseJob(archive), SenateJob(archive, all_parties=True)
+    house, senate = side_by_side(archive.spark, *(partial(job.write, output, buckets) for job in jobs))
+    files = house.union(senate)
+    written = files.withColumns({"bucket_name": F.lit(""), "object_key": F.col("path")})
+    published = buckets.objects(files, archive.table("vote_requests"))
+    listing = _read_back(written, output).unionByName(_read_back(published, buckets.base))
+
+    is_senate_summary = (F.col("output_kind") == "summary") & F.col("roll_call_id").startswith("senate")
+    parties = F.coalesce(after_header(F.get("grid", 0)), F.array())
 
+    def column_sum(_: Column, place: Column) -> Column:
+        counts = F.transform(after_header("grid"), lambda record: record[place + 1].cast("bigint"))
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+    return computed_once(listing, grid=F.when(is_senate_summary, _grid())).select(
+        *_OBJECT, "records", parties.alias("party_columns"), F.transform(parties, column_sum).alias("party_sums")
+    )
+
+
+def _read_back(files: DataFrame, base: str) -> DataFrame:
     csv_records = F.size(csv_text.records("content")) - 1
     records = F.when(F.col("format") == "csv", csv_records).otherwise(F.json_array_length("content"))
-    return with_content(objects.drop("content"), base).select(
-        "bucket_name", "object_key", "roll_call_id", "output_kind", records.cast("bigint").alias("records")
-    )
+    found = with_content(files.where("has_records").drop("content"), base)
+    return found.withColumn("records", records.cast("bigint"))
+
+
+def _grid() -> Column:
+    """A file's field names and then its records, each as an array of texts."""
+    as_csv = F.transform(csv_text.records("content"), lambda line: F.transform(csv_text.fields(line), csv_text.unquote))
+    objects = F.from_json("content", "array<map<string,string>>")
+    as_json = F.array_prepend(F.transform(objects, lambda one: F.map_values(one)), F.map_keys(F.get(objects, 0)))
+    return F.when(F.col("format") == "csv", as_csv).otherwise(as_json)

@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from floortally.plans.backfill import Backfill
 from floortally.plans.ballot_store import BallotStore, yearly_batches
 from floortally.plans.both_chambers import run_both_chambers
+from floortally.plans.buckets import Buckets
 from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.plans.exports import export_house_csv, export_senate_json
 from floortally.plans.page_archive import compact_pages
-from floortally.plans.page_ballots import with_ballots_from_pages
-from floortally.plans.publishing import publish
+from floortally.plans.publishing import publish, write_and_publish
 from floortally.plans.roster_history import RosterHistory
-from floortally.plans.unified import build_unified_table
+from floortally.plans.unified import build_page_vote_table, build_unified_table, build_vote_history
 from floortally.sources.archive import Archive
 from floortally.workspace import run_folder
 
+RELEASE_PREFIX = "releases/votes/"
+
 
 def house_vote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write detail, summary and head count of every requested House roll call; return the detail."""
@@ -43,7 +45,13 @@ def both_chambers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_vote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each roll call's four files to the requested buckets and list what arrived."""
-    return publish(Archive(spark, data_dir), run_folder(spark, "buckets"))
+    return publish(Archive(spark, data_dir), Buckets(run_folder(spark, "buckets")))
+
+
+def write_and_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both chambers' files, with a column per Senate party, and publish them under a prefix in the same run."""
+    buckets = Buckets(run_folder(spark, "buckets"), RELEASE_PREFIX)
+    return write_and_publish(Archive(spark, data_dir), run_folder(spark, "release"), buckets)
 
 
 def resume_vote_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +73,14 @@ def ballot_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the member lists into a history of who sat when, year by year as they arrived."""
     history = RosterHistory(spark, run_folder(spark, "roster_history"))
-    for batch in yearly_batches(Archive(spark, data_dir).documents("roster_pages")):
+    for batch in yearly_batches(Archive(spark, data_dir).table("roster_pages")):
         history.merge(batch)
     return history.read()
 
 
 def page_archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one body per change of a page; return when each version was seen, its size and its checksum."""
-    fetches = Archive(spark, data_dir).documents("vote_pages")
+    fetches = Archive(spark, data_dir).table("vote_pages")
     return compact_pages(fetches, run_folder(spark, "page_versions")).drop("body")
 
 
@@ -93,4 +101,9 @@ def unified_ballot_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_vote_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the same clean votes for the roll calls that are kept as pages."""
-    return build_unified_table(with_ballots_from_pages(Archive(spark, data_dir)), run_folder(spark, "page_votes"))
+    return build_page_vote_table(Archive(spark, data_dir), run_folder(spark, "page_votes"))
+
+
+def full_vote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the clean votes of all years, from stored pages, scraped rows and saved files."""
+    return build_vote_history(Archive(spark, data_dir), run_folder(spark, "vote_history"))

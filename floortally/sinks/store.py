@@ -46,6 +46,11 @@ class Store:
         system, target = self._locate(path)
         return system.open_input_file(target)
 
+    def read_text(self, path: str) -> str:
+        """The whole file, as UTF-8."""
+        with self.open(path) as file:
+            return file.read().decode()
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """A stream whose bytes become the file when the block ends."""

@@ -6,13 +6,9 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from floortally.folders import has_small_input
 from floortally.sources.schemas import SCHEMAS
 from floortally.sources.sites import DEFAULT_SITES, Sites
 
-# By default Spark cuts no file into smaller parts than this.
-_SPLIT_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -37,29 +33,18 @@ class Archive:
             return self.given[name].to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
-    def documents(self, name: str) -> DataFrame:
-        """A table of whole pages or files that are about to be parsed.
-
-        Parsing costs far more than reading, so a table too small to occupy the cores is dealt out
-        by its unique id. A larger one is parsed where it is read.
-        """
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = has_small_input(rows, max_files=cores - 1, max_bytes=cores * _SPLIT_BYTES)
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
-
     def house_pages(self) -> DataFrame:
         """Every successful fetch of a House roll call."""
-        return self.documents("vote_pages").where(self.sites.is_house_page())
+        return self.table("vote_pages").where(self.sites.is_house_page())
 
     def senate_pages(self) -> DataFrame:
         """Every successful fetch of a Senate roll call."""
-        return self.documents("vote_pages").where(self.sites.is_senate_page())
+        return self.table("vote_pages").where(self.sites.is_senate_page())
 
     def house_member_lists(self) -> DataFrame:
         """Every successful fetch of the House's member list."""
-        return self.documents("roster_pages").where(self.sites.is_house_member_list())
+        return self.table("roster_pages").where(self.sites.is_house_member_list())
 
     def senate_member_lists(self) -> DataFrame:
         """Every successful fetch of the Senate's member list."""
-        return self.documents("roster_pages").where(self.sites.is_senate_member_list())
+        return self.table("roster_pages").where(self.sites.is_senate_member_list())

@@ -2,24 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floortally.operators.screening import accepted
 from floortally.sinks.tables import store_screened
-from floortally.sources import saved_files
+from floortally.sources import saved_files, saved_members
 from floortally.sources.archive import Archive
 from floortally.workspace import run_folder
 
 
 def saved_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ballots of all saved CSV files in one table, and what can't be read in quarantine."""
-    ballots = saved_files.csv_ballots(Archive(spark, data_dir).documents("saved_files"))
+    ballots = saved_files.csv_ballots(Archive(spark, data_dir).table("saved_files"))
     return store_screened(ballots, run_folder(spark, "saved_csv"), key="file_path")
 
 
 def saved_json_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ballots of all saved JSON files in one table, and what can't be read in quarantine."""
-    ballots = saved_files.json_ballots(Archive(spark, data_dir).documents("saved_files"))
+    ballots = saved_files.json_ballots(Archive(spark, data_dir).table("saved_files"))
     return store_screened(ballots, run_folder(spark, "saved_json"), key="file_path")
 
 
 def saved_twin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each roll call's saved CSV and JSON files exist and agree."""
-    return saved_files.twin_check(Archive(spark, data_dir).documents("saved_files"))
+    return saved_files.twin_check(Archive(spark, data_dir).table("saved_files"))
+
+
+def saved_member_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all saved files with their roll call and member, found by name and state where there is no id."""
+    archive = Archive(spark, data_dir)
+    records = accepted(saved_files.all_ballots(archive.table("saved_files")))
+    return saved_members.match_members(records, archive.table("early_rosters"))

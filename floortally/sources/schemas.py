@@ -34,4 +34,12 @@ SCHEMAS = {
     """,
     "state_codes": "state_name string, state_code string",
     "saved_files": "file_id bigint, file_path string, saved_at timestamp_ntz, file_text string",
+    "early_rosters": """
+        line_id bigint, chamber string, congress int, list_year int, member_id string, member_name string,
+        party string, state_name string, state_code string, district string
+    """,
+    "roll_call_journal": """
+        entry_id bigint, roll_call_id string, voted_at timestamp_ntz, question string, bill_label string,
+        required_majority string
+    """,
 }

@@ -35,6 +35,11 @@ def request(request_id: int, chamber: str | None, number: int | None, bucket: st
     return {"request_id": request_id, "requested_at": START, "chamber": chamber, "bucket_name": bucket} | keys | others
 
 
+def journal_entry(entry_id: int, roll_call_id: str, minutes: float = 0, **others) -> dict:
+    about = {"question": "On Passage", "bill_label": "H.B. 1", "required_majority": "1/2"}
+    return {"entry_id": entry_id, "roll_call_id": roll_call_id, "voted_at": at(minutes)} | about | others
+
+
 def html_table(header, rows, attributes: str = "") -> str:
     lines = ["".join(f"<th>{cell}</th>" for cell in header)]
     lines += ["".join(f"<td>{cell}</td>" for cell in row) for row in rows]
@@ -106,6 +111,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "vote_pages": dirt.vote_pages(),
         "roster_pages": dirt.roster_pages(),
         "saved_files": dirt.saved_files(),
+        "roll_call_journal": dirt.roll_call_journal(),
         "state_codes": [{"state_name": "VERMONT", "state_code": "VT"}, {"state_name": "OHIO", "state_code": "OH"}],
     }
 
@@ -316,3 +322,10 @@ class _Dirt(Random):
                 file = {"file_id": next(self.ids), "file_path": f"data/vote_{number}{ending}", "file_text": file_text}
                 rows.append(file | {"saved_at": at(self.randrange(2))})
         return rows
+
+    def roll_call_journal(self) -> list[dict]:
+        times = [self.sometimes(at(minutes), None, chance=0.3) for minutes in range(-20, 180, 10)]
+        return [
+            journal_entry(entry_id, f"senate-117-1-{self.choice(_NUMBERS):05d}", voted_at=time)
+            for entry_id, time in enumerate(times)
+        ]

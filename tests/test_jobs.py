@@ -11,9 +11,10 @@ from floortally.__main__ import main
 from floortally.plans.backfill import Backfill
 from floortally.plans.ballot_store import BallotStore
 from floortally.plans.both_chambers import run_both_chambers
+from floortally.plans.buckets import Buckets
 from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.plans.exports import export_house_csv
-from floortally.plans.publishing import publish
+from floortally.plans.publishing import publish, write_and_publish
 from floortally.plans.roster_history import RosterHistory
 from floortally.plans.unified import build_unified_table
 from floortally.sinks.tables import Table
@@ -21,7 +22,7 @@ from floortally.sources.archive import Archive
 from tests import made_up
 from tests.made_up import fetch, house_url, request, senate_url
 from tests.stops import Stopped, stopping_before_write
-from tests.support import assert_same_rows, tuples, write_archive
+from tests.support import assert_same_rows, frame, tuples, write_archive
 
 TOTALS = [["Republican", 213, 1, 0, 4], ["Democratic", 210, 0, 1, 4], ["Independent", 0, 9, 0, 0], ["Total"]]
 DOE = made_up.ballot_cells("Doe", "M000001", "Democratic", "Aye")
@@ -145,17 +146,74 @@ def test_publishing_replaces_its_objects_and_leaves_others_alone(spark, tmp_path
     for name in ("house_vote_2021_vote_015.csv", "notes.csv"):
         (folder / name).write_text("old")
     archive = small_archive(spark, tmp_path / "in", [request(1, "house", 15, "desk"), request(2, "house", 15, "..")])
-    listing = publish(archive, str(tmp_path / "buckets"))
+    listing = publish(archive, Buckets(str(tmp_path / "buckets")))
     assert tuples(listing, "output_kind", "records") == [("detail", 2)] * 4 + [("summary", 3)] * 4
     files = files_in(tmp_path / "buckets")
     assert len(files) == 9
     assert [name for name, content in files.items() if content == "old"] == ["desk/house/notes.csv"]
 
 
+@pytest.mark.parametrize(
+    ("job", "outdated"),
+    [
+        (lambda archive, out: write_and_publish(archive, out, Buckets(f"{out}/buckets")), 16),
+        (lambda archive, out: HouseJob(archive).run_summaries(out), 2),
+        (lambda archive, out: SenateJob(archive).run_summaries(out), 2),
+        (run_both_chambers, 4),
+    ],
+    ids=["vote_jobs", "house_summaries", "senate_summaries", "both_chambers"],
+)
+def test_a_rerun_leaves_no_records_of_a_page_that_no_longer_has_them(spark, tmp_path, job, outdated):
+    def run(name, requests, corrections=()):
+        job(small_archive(spark, tmp_path / name, requests, corrections), str(tmp_path / "out"))
+        files = (file for chamber in ("house", "senate") for file in tmp_path.glob(f"out/**/{chamber}_*.*"))
+        return {file: file.read_text() for file in files}
+
+    requests = [request(1, "house", 15, "desk"), request(2, "senate", 15, "desk"), request(3, "house", 16, "desk")]
+    before = run("first", requests)
+    no_ballots_or_totals = fetch(8, house_url(15), made_up.house_page(TOTALS, [], header="xyz"), minutes=5)
+    unavailable = fetch(9, senate_url(15), made_up.senate_page(["Roe, Yea"], title="Unavailable"), minutes=5)
+    after = run("second", requests[:2], [no_ballots_or_totals, unavailable])
+
+    own = [file for file in before if file.stem.endswith("015")]
+    emptied = {file: "[]\n" if file.suffix == ".json" else before[file].splitlines(keepends=True)[0] for file in own}
+    assert len(own) == outdated
+    assert after == before | emptied
+
+
+def test_the_house_summary_job_writes_summaries_and_quarantines_other_totals(spark, tmp_path):
+    unreadable = fetch(9, house_url(16), made_up.house_page(TOTALS, [DOE], header="xyz"), minutes=5)
+    archive = small_archive(spark, tmp_path / "in", [request(1, "house", 15), request(2, "house", 16)], [unreadable])
+    HouseJob(archive).run_summaries(str(tmp_path))
+    files = files_in(tmp_path / "house")
+    assert len(files) == 2
+    assert files["house_partisan_summary_2021_vote_015.csv"].splitlines()[1] == "Yes ✓,210.0,213.0,423.0"
+    assert stored(spark, tmp_path / "quarantine/house_totals", "fetch_id", "reason") == [(9, "unknown_totals")]
+
+
+def test_one_run_writes_and_publishes_with_a_prefix_and_a_column_per_party(spark, tmp_path):
+    seats = [made_up.senator(f"S00000{n}", f"Name{n}", party) for n, party in enumerate(("R", 'L,"x"', "R", "D", None))]
+    lines = ["Name0, Yea", "Name1, Nay", "Name2, Yea", "Name3", "Name4, Yea"]
+    folder = write_archive(
+        tmp_path / "in",
+        vote_requests=[request(1, "senate", 1, "desk")],
+        vote_pages=[fetch(1, senate_url(1), made_up.senate_page(lines))],
+        roster_pages=[fetch(1, made_up.SENATE_LIST_URL, made_up.senate_list(seats))],
+    )
+    listing = write_and_publish(Archive(spark, folder), str(tmp_path), Buckets(f"{tmp_path}/buckets", "new/"))
+    files = files_in(tmp_path / "senate")
+    assert files_in(tmp_path / "buckets/desk/new/senate") == files
+    stem = "senate_partisan_summary_117_1_vote_00001"
+    assert files[f"{stem}.csv"] == 'vote,"L,""x""",Republican\nYea ✓,0,2\nNay,1,0\n'
+    assert list(json.loads(files[f"{stem}.json"])[1].items()) == [("vote", "Nay"), ('L,"x"', 1), ("Republican", 0)]
+    summary, detail = (2, ['L,"x"', "Republican"], [1, 2]), (5, [], [])
+    assert tuples(listing, "records", "party_columns", "party_sums") == [summary] * 4 + [detail] * 4
+
+
 def test_a_failed_upload_fails_the_job(spark, tmp_path):
     (tmp_path / "desk").write_text("a file where the bucket should be")
     with pytest.raises(PySparkException):
-        publish(small_archive(spark, tmp_path / "in", [request(1, "senate", 15, "desk")]), str(tmp_path))
+        publish(small_archive(spark, tmp_path / "in", [request(1, "senate", 15, "desk")]), Buckets(str(tmp_path)))
 
 
 def test_export_keeps_the_roll_calls_of_earlier_runs(spark, tmp_path):
@@ -207,6 +265,19 @@ def test_ballot_store_is_the_same_for_any_order_of_batches(spark, odd, tmp_path)
     assert_same_rows(store.table.read(), odd.defined("current_house_ballots"))
 
 
+def test_a_new_and_a_late_roll_call_read_no_other_block(spark, tmp_path):
+    def batch(*roll_calls):
+        ballots = (made_up.house_fetch(year * number, number, {0: "Yea"}, year=year) for year, number in roll_calls)
+        return frame(spark, "house_ballots", [ballot for (ballot,) in ballots])
+
+    store = BallotStore(spark, str(tmp_path))
+    store.merge(batch(*((year, number) for year in (2019, 2020, 2021) for number in (1, 2, 5001))))
+    before = store.merge(batch((2019, 2), (2021, 5002))).before
+    assert tuples(before, "roll_call_id") == [("house-2019-002",)]
+    blocks = sorted(file.split("/")[-2] for file in before.inputFiles())
+    assert blocks == ["key_block=bhouse-2019-xxx", "key_block=bhouse-2021-5xxx"]
+
+
 def test_roster_history_is_the_same_for_any_order_of_batches(spark, odd, tmp_path):
     history, lists = RosterHistory(spark, str(tmp_path)), Archive(spark, odd.folder).table("roster_pages")
     in_the_middle = F.expr("fetched_at BETWEEN timestamp_ntz'2021-03-14 02:00' AND timestamp_ntz'2021-03-14 02:30'")

@@ -7,15 +7,9 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from floortally.sinks.files import (
-    FileLayout,
-    file_path,
-    read_csv_files,
-    read_json_files,
-    render_files,
-    with_content,
-    write_files,
-)
+from floortally.folders import Folder
+from floortally.sinks.bundles import read_csv_bundles, read_json_bundles, write_bundles
+from floortally.sinks.files import FileLayout, with_content, write_files
 from floortally.sinks.tables import Table
 from tests.support import tuples
 
@@ -38,7 +32,7 @@ def test_a_failed_write_is_never_read(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.write(rows(spark, ("a", 2)).withColumn("amount", F.raise_error("stopped").cast("int")))
     # The files of a run that stopped just before making them visible.
-    rows(spark, ("a", 3)).write.parquet(str(tmp_path / "version=7"))
+    rows(spark, ("a", 3)).write.parquet(str(tmp_path / "version=3"))
     table.write(rows(spark, ("b", 4)))
     assert tuples(table.read()) == [("a", 1), ("b", 4)]
 
@@ -55,7 +49,7 @@ def test_a_batch_is_stored_once_even_across_compaction(spark, tmp_path):
 
 
 def test_a_table_of_many_versions_compacts_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("floortally.sinks.tables.MAX_LIVE_VERSIONS", 3)
+    monkeypatch.setattr("floortally.sinks.tables.MAX_LIVE_VERSIONS", 2)
     table = Table(spark, str(tmp_path), ["name"])
     for amount, name in enumerate("abab"):
         table.write(rows(spark, (name, amount)))
@@ -63,6 +57,29 @@ def test_a_table_of_many_versions_compacts_itself(spark, tmp_path, monkeypatch):
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
 
 
+def test_only_a_block_of_many_versions_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floortally.sinks.tables.MAX_LIVE_VERSIONS", 2)
+    table = Table(spark, str(tmp_path), ["name"], block=F.substring("name", 1, 1))
+    table.write(rows(spark, ("a1", 0), ("a2", 0), ("a3", 0), ("z", 0)), batch_id=0)
+    table.write(rows(spark, ("a1", 1)), clear=rows(spark, ("a3", 0)), batch_id=1)
+    for _ in range(2):
+        assert tuples(table.matching(rows(spark, ("a1", 9)), ["name"], before_batch=2)) == [("a1", 1)]
+        assert tuples(table.write(rows(spark, ("a1", 2)), batch_id=2)) == [("a1", 2)]
+    current = Table.open(spark, str(tmp_path)).read()
+    assert tuples(current) == [("a1", 2), ("a2", 0), ("z", 0)]
+    assert sorted(file.split("/")[-3:-1] for file in current.inputFiles()) == [
+        ["version=1", "key_block=bz"],
+        ["version=4", "key_block=ba"],
+    ]
+
+
+def test_the_newest_version_is_found_without_listing_any(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for amount in range(6):
+        Table(spark, str(tmp_path), ["name"]).write(rows(spark, ("a", amount)))
+    assert tuples(Table.open(spark, str(tmp_path)).read()) == [("a", 5)]
+
+
 def test_a_table_that_was_never_written_needs_a_schema(spark, tmp_path):
     assert tuples(Table(spark, str(tmp_path), schema="name string").read()) == []
     with pytest.raises(FileNotFoundError):
@@ -83,15 +100,18 @@ def test_awkward_texts_survive_the_files(spark, tmp_path):
     pieces = ["a", "é🌹", " ", ",", '"', "\\", "#", "\r", "\n", "\t", "\0", "\N{BYTE ORDER MARK}", "null"]
     texts = ["".join(random.choices(pieces, k=random.randrange(4))) for _ in range(4000)]
     values = [*zip(texts[::2], texts[1::2]), ("One", "Two"), (None, ""), ("long " * 50_000, "")]
-    records = [(f"file{position % 3}", position, *pair) for position, pair in enumerate(values)]
+    records = [(f"vote_{position % 3 * 600:03d}", position, *pair) for position, pair in enumerate(values)]
     layout = FileLayout({"One": "one", "Two": "two"}, order=["position"])
     table = spark.createDataFrame(records, "stem string, position int, one string, two string")
-    write_files(render_files(table, layout, per=["stem"]).withColumn("path", file_path("stem")), str(tmp_path))
+    for kind in ("csv", "json"):
+        # The second write takes the other stem of its bundle over from the first.
+        for written, bundles in ((table, 2), (table.where("stem = 'vote_000'"), 1)):
+            assert len(write_bundles(written, layout, ["stem"], F.col("stem"), f"{tmp_path}/{kind}", kind)) == bundles
 
     as_csv = [(stem, one or "", two) for stem, _, one, two in records]
     as_json = [(stem, position // 3, one, two) for stem, position, one, two in records]
-    assert tuples(read_csv_files(spark, str(tmp_path), layout)) == tuples(as_csv)
-    assert tuples(read_json_files(spark, str(tmp_path), layout)) == tuples(as_json)
+    assert tuples(read_csv_bundles(spark, [f"{tmp_path}/csv"], layout)) == tuples(as_csv)
+    assert tuples(read_json_bundles(spark, [f"{tmp_path}/json"], layout)) == tuples(as_json)
 
 
 def test_tasks_that_die_half_way_and_are_retried_write_everything_once(spark, tmp_path):
