@@ -36,10 +36,15 @@ class Indicators:
     features: np.ndarray
 
     @classmethod
-    def of(cls, n_rows: int, occurrences: Iterable[Occurrences], bits: int) -> "Indicators":
-        """Mark each feature once per row, under the highest ``bits`` of its hash."""
+    def of(cls, n_rows: int, occurrences: Iterable[Occurrences], bits: int, repeats: bool = False) -> "Indicators":
+        """Mark each feature once per row, under the highest ``bits`` of its hash.
+
+        With ``repeats``, a further bit makes occurring more than once a feature of its own.
+        """
         keys = np.concatenate([(rows << bits) | (hashes >> (64 - bits)).view(np.int64) for rows, hashes in occurrences])
         keys.sort()
+        if repeats:
+            keys, bits = 2 * keys + (np.diff(keys, prepend=-1) == 0), bits + 1
         keys = keys[np.diff(keys, prepend=-1) != 0]
         return cls(np.searchsorted(keys, np.arange(n_rows + 1) << bits), (keys & ((1 << bits) - 1)).astype(np.int32))
 

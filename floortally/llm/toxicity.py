@@ -80,9 +80,10 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
 
 def word_features(texts: pa.Array) -> Indicators:
-    """Which words and word stems each text holds."""
+    """Which words and word stems each text holds, and which of them more than once."""
     tokens = Tokens(texts)
-    return Indicators.of(len(texts), [tokens.ngrams(tokens.spellings, 1), *map(tokens.stems, _STEM_LENGTHS)], bits=31)
+    occurrences = [tokens.ngrams(tokens.spellings, 1), *map(tokens.stems, _STEM_LENGTHS)]
+    return Indicators.of(len(texts), occurrences, bits=30, repeats=True)
 
 
 def find_cues(toxic: Indicators, unlabelled: Indicators, prior: float) -> np.ndarray:
