@@ -54,7 +54,7 @@ def linked_components(index: DataFrame, comparison: Comparison) -> DataFrame:
     rows = staged(_with_component(index.join(crowded, "cell", "left_semi"), "node", components, "component"))
     largest = rows.groupBy("cell", "component").count().groupBy("cell")
     largest = staged(largest.agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
-    rows = rows.join(largest, "cell").withColumn("is_settled", F.col("component") == F.col("largest"))
+    rows = staged(rows.join(largest, "cell").withColumn("is_settled", F.col("component") == F.col("largest")))
     links = _forest(_tiles(rows, comparison.group_rows), comparison)
     for end in "ab":
         links = _with_component(links, end, components, end)
