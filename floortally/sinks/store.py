@@ -51,20 +51,25 @@ class Store:
         with self.open(path) as file:
             return file.read().decode()
 
+    def write(self, path: str, content: bytes | pa.Buffer) -> None:
+        """Make ``content`` the file."""
+        system, target = self._locate(path)
+        is_atomic = system.type_name in _OBJECT_STORES
+        with system.open_output_stream(target, compression=None) if is_atomic else self.create(path) as stream:
+            stream.write(content)
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """A stream whose bytes become the file when the block ends."""
+        """A stream whose bytes become the file if the block ends without an error."""
         system, target = self._locate(path)
-        draft, folder = target, posixpath.dirname(target)
-        if system.type_name not in _OBJECT_STORES:
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            if folder not in self._created:
-                system.create_dir(folder)
-                self._created.add(folder)
-        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        folder = posixpath.dirname(target)
+        if system.type_name not in _OBJECT_STORES and folder not in self._created:
+            system.create_dir(folder)
+            self._created.add(folder)
+        draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+        with system.open_output_stream(draft, compression=None) as stream:
             yield stream
-        if draft != target:
-            system.move(draft, target)
+        system.move(draft, target)
 
     def _locate(self, path: str) -> tuple[fs.FileSystem, str]:
         if {"", ".", ".."} & set(path.split("/")):
