@@ -53,8 +53,13 @@ class Folder:
             raise OSError(f"Could not create {name} in {self.address}.")
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files ``rows`` are read from. Their names stay in Spark's own listing."""
+    return len(rows._jdf.inputFiles())
+
+
 def has_small_input(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether ``rows`` are read from files, and from no more files and bytes than this."""
-    files = rows.inputFiles()
-    sizes = (Folder(rows.sparkSession, unquote(file)).size() for file in files)
-    return 0 < len(files) <= max_files and sum(sizes) <= max_bytes
+    if not 0 < input_file_count(rows) <= max_files:
+        return False
+    return sum(Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles()) <= max_bytes

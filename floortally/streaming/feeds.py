@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from floortally.folders import input_file_count
 from floortally.sources.archive import Archive
 from floortally.sources.schemas import SCHEMAS
 from floortally.workspace import run_folder
@@ -25,12 +26,12 @@ def replay(archive: Archive, table: str, batches: int = 3) -> DataFrame:
     The table is read where it lies. Only one with fewer files than that is first cut into more.
     """
     spark, rows, folder = archive.spark, archive.table(table), archive.location(table)
-    if len(rows.inputFiles()) < batches:
+    if input_file_count(rows) < batches:
         folder = run_folder(spark, f"{table}_feed")
         lot = F.pmod(F.hash(rows.columns[0]), F.lit(batches))
         rows.withColumn("lot", lot).write.parquet(folder, partitionBy="lot")
-    files = spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
-    return read_feed(spark, table, folder, max(ceil(len(files) / batches), 1))
+    files = input_file_count(spark.read.schema(SCHEMAS[table]).parquet(folder))
+    return read_feed(spark, table, folder, max(ceil(files / batches), 1))
 
 
 @dataclass(frozen=True)
