@@ -28,15 +28,18 @@ WITH house AS (
     JOIN page_name_keys ON kind = 'ballot_name' AND raw_name = ballot_name
     QUALIFY rank() OVER (PARTITION BY roll_call_id ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), seats AS (
-    SELECT fetch_id AS list_id, member_pos, member_id, party, state_code, kind, name_key FROM senate_roster_extract
+    SELECT list_id AS own_list_id, listed_at, (listed_at, list_id, member_pos) AS member_pos, member_id, party,
+           state_code, kind, name_key
+    FROM senate_roster_extract JOIN lists ON list_id = fetch_id
     JOIN page_name_keys ON raw_name = CASE kind WHEN 'full_name' THEN full_name WHEN 'last_name' THEN last_name END
     WHERE member_id IS NOT NULL
 ), senate AS (
     SELECT roll_call_id, ballot_pos, min(member_id), 'senate', congress,
            coalesce(ballot_party, first(party ORDER BY member_pos)), first(state_code ORDER BY member_pos), vote
     FROM (
-        SELECT * FROM named JOIN seats USING (list_id, name_key) WHERE ballot_state IN ('', state_code)
-        QUALIFY rank() OVER (PARTITION BY roll_call_id, ballot_pos ORDER BY kind) = 1
+        SELECT * FROM named JOIN seats USING (name_key)
+        WHERE ballot_state IN ('', state_code) AND (own_list_id = list_id OR (year(listed_at) - 1787) // 2 = congress)
+        QUALIFY rank() OVER (PARTITION BY roll_call_id, ballot_pos ORDER BY own_list_id <> list_id, kind) = 1
     )
     GROUP BY roll_call_id, ballot_pos, congress, ballot_party, vote HAVING count(DISTINCT member_id) = 1
 )
