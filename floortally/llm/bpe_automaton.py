@@ -23,6 +23,8 @@ from floortally.llm.batches import offsets_from
 
 START = 0
 NONE = -1
+# With no more words than this still walking, array operations cost more than they save.
+_FEW_WORDS = 16
 
 # The ids of the left, the right and the merged token.
 Merge = tuple[int, int, int]
@@ -130,7 +132,7 @@ class TokenAutomaton:
         states, came_from = np.full(len(symbols), NONE, np.int32), np.zeros(len(symbols), np.int64)
         places = offsets[:-1][np.diff(offsets) > 0]
         states[places] = START
-        while len(places):
+        while len(places) > _FEW_WORDS:
             is_dead_end = tried[places] == NONE
             back, places = came_from[places[is_dead_end]], places[~is_dead_end]
             reached = self.step(states[places], tried[places])
@@ -141,5 +143,25 @@ class TokenAutomaton:
             states[ahead], came_from[ahead] = reached[goes_on], places[goes_on]
             tried[retries] = self.spellings.next_shorter[tried[retries]]
             places = np.concatenate([retries, ahead])
+        for place in places.tolist():
+            self._walk_on(place, *map(memoryview, (tried, states, came_from, ends_word)))
         on_path = np.flatnonzero((states != NONE) & (tried != NONE))
         return tried[on_path], np.searchsorted(on_path, offsets)
+
+    def _walk_on(
+        self, place: int, tried: memoryview, states: memoryview, came_from: memoryview, ends_word: memoryview
+    ) -> None:
+        """The rest of one word's walk, so that a very long word doesn't take an array operation per step."""
+        tables = self.target, self.label_number, self.gaps, self.spellings.length, self.spellings.next_shorter
+        target, label_number, gaps, length, next_shorter = map(memoryview, tables)
+        while True:
+            token = tried[place]
+            if token == NONE:
+                place = came_from[place]
+            elif bisect_right(gaps, states[place] * len(target) + label_number[token]) % 2 == 0:
+                ahead = place + length[token]
+                if ends_word[ahead - 1]:
+                    return
+                states[ahead], came_from[ahead], place = target[token], place, ahead
+                continue
+            tried[place] = next_shorter[tried[place]]

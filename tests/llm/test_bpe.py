@@ -78,6 +78,11 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, definition,
     assert tuples(coded, "doc_id", "ids", "decoded") == tuples(expected)
 
 
+def test_one_endless_word(definition, codec):
+    word = "".join(Random(0).choices("acgté", k=200_000))
+    assert codec.encoder()([word]).to_pylist() == library_ids(Tokenizer.from_str(definition), [word])
+
+
 def test_odd_ids_and_no_rows(spark, definition, codec):
     rows = table(spark, "n int, ids array<int>", [(0, None), (1, []), (2, [64, None, -3, 10**6, 127])])
     known = Tokenizer.from_str(definition).decode([64, 127])

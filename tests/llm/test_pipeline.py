@@ -43,7 +43,7 @@ def test_stages_take_odd_and_empty_input(spark, name):
         lambda: stage(spark, odd, sample_folder()).toArrow(),
         lambda: stage(spark, odd.limit(0), sample_folder()).toArrow(),
     )
-    columns = ["doc_id", "source", "ids", "n_tokens"] if name == "encoding" else odd.columns
+    columns = ["doc_id", "source", "ids", "n_tokens", "decoded_sha256"] if name == "encoding" else odd.columns
     assert some.column_names == none.column_names == columns
     assert none.num_rows == 0
     blank = sorted(doc_id for doc_id in some["doc_id"].to_pylist() if doc_id in (0, 1, 2))
