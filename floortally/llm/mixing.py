@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floortally.llm.batches import offsets_from
@@ -61,9 +61,11 @@ def plan_mix(
     ranged = staged(
         sized.withColumns({"source_key": _source_key(), "lot": F.xxhash64(F.lit(seed), "doc_id")})
         .repartitionByRange("source_key", "size", "lot")
-        .withColumn("block", F.spark_partition_id())
+        .sortWithinPartitions("source_key", "size", "lot", "doc_id")
+        .withColumns({"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        .drop("lot")
     )
-    counts = staged(ranged.groupBy(*_LENGTH_BLOCK).count())
+    counts = staged(ranged.groupBy(*_LENGTH_BLOCK).agg(F.count("*").alias("count"), F.min("place").alias("first")))
     targets = _targets(counts, weights, budget_share, max_epochs)
     blocks = counts.join(targets, "source_key")
 
@@ -72,9 +74,9 @@ def plan_mix(
 
     schema = blocks.withColumn("quota", F.lit(None).cast("long")).schema.simpleString()
     quotas = blocks.groupBy("source_key").applyInArrow(with_quotas, schema)
-    is_picked = F.row_number().over(Window.partitionBy(*_LENGTH_BLOCK).orderBy("lot", "doc_id")) <= F.col("quota")
+    is_picked = F.col("place") - F.col("first") < F.col("quota")
     return (
-        ranged.join(quotas, _LENGTH_BLOCK)
+        ranged.join(quotas, _LENGTH_BLOCK, "left")
         .withColumn("copies", F.col("epochs") + is_picked.cast("long"))
         .select("doc_id", "source", "size", "source_size", "target", "copies", F.expr("copies * size AS taken"))
     )
