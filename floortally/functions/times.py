@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from floortally.functions.text import ColumnOrName, as_column
 
+DAY_MINUTES = 24 * 60
 # The first congress met in this year, and each lasts two.
 FIRST_CONGRESS_YEAR = 1789
 
@@ -36,7 +37,7 @@ def fetch_order() -> Column:
 
 def arrived_late() -> Column:
     """Whether a fetch reached the archive more than 24 hours after it was made."""
-    return F.col("stored_at") - F.col("fetched_at") > minutes(24 * 60)
+    return F.col("stored_at") - F.col("fetched_at") > minutes(DAY_MINUTES)
 
 
 def congress_in(year: Column) -> Column:

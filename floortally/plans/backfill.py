@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from floortally.extract import lookup, manifest
 from floortally.operators.screening import accepted
 from floortally.plans.both_chambers import chosen_ballots
+from floortally.sinks.blocks import roll_call_block
 from floortally.sinks.tables import Table
 from floortally.sources.archive import Archive
 from floortally.workspace import staged
@@ -21,7 +22,7 @@ class Backfill:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.store = Table(spark, f"{folder}/ballots", ["roll_call_id"])
+        self.store = Table(spark, f"{folder}/ballots", ["roll_call_id"], block=roll_call_block())
         self.ledger = Table(spark, f"{folder}/ledger", ["roll_call_id"], schema=LEDGER_SCHEMA)
 
     def run(self, archive: Archive, batches: int = 10, stop_after: int | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ class RosterHistory:
 
     def __init__(self, spark: SparkSession, folder: str, sites: Sites = DEFAULT_SITES):
         self.sites = sites
-        self.snapshots = Table(spark, f"{folder}/snapshots", ["fetch_day", "fetch_id"])
+        self.snapshots = Table(spark, f"{folder}/snapshots", ["fetch_day", "fetch_id"], block=F.year("fetch_day"))
         self.terms = Table(spark, f"{folder}/terms")
 
     def merge(self, fetches: DataFrame) -> None:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from floortally.functions.members import trailing_id
 from floortally.functions.text import is_blank
+from floortally.functions.times import DAY_MINUTES, time_slot
 from floortally.functions.votes import stance_name, stance_number
 from floortally.operators import senate
 from floortally.operators.fetches import first_rows
 from floortally.plans.ballot_store import BallotStore, Revision
-from floortally.sinks.blocks import id_block, roll_call_block
+from floortally.sinks.blocks import BLOCK_DAYS, roll_call_block, slot_block
 from floortally.sinks.tables import Table
 from floortally.streaming.feeds import LiveTable
 
@@ -50,18 +51,22 @@ def member_totals(ballots: DataFrame, folder: str) -> LiveTable:
     return LiveTable(ballots.select(*_FETCHED, *vote), folder, update, totals.read)
 
 
-def senate_ballot_ingest(ballots: DataFrame, folder: str) -> LiveTable:
+def senate_ballot_ingest(ballots: DataFrame, folder: str, block_days: int = BLOCK_DAYS) -> LiveTable:
     """Every Senate ballot once, in the table ``ballots`` or, lacking a name or a vote, in ``quarantine``.
 
     A copy may arrive any time later, so it is looked for in the stored rows instead of in stream
-    state that could never be dropped.
+    state that could never be dropped; but only in the stretch of ``block_days`` in which it was fetched.
     """
     spark = ballots.sparkSession
-    schema = "fetch_id bigint, ballot_pos bigint, roll_call_id string, ballot_name string, vote string, status string"
-    accepted, quarantine = (
-        Table(spark, f"{folder}/{name}", schema=schema, block=id_block("fetch_id"))
-        for name in ("ballots", "quarantine")
+    status = F.when(is_blank("ballot_name"), "no_name").when(is_blank("vote"), "no_vote").otherwise("accepted")
+    screened = ballots.select(
+        *("fetch_id", "ballot_pos", "roll_call_id", "ballot_name", "vote"),
+        status.alias("status"),
+        time_slot("fetched_at", DAY_MINUTES).alias("day"),
     )
+    schema, block = screened.schema.toDDL(), slot_block("day", DAY_MINUTES, block_days)
+    accepted = Table(spark, f"{folder}/ballots", schema=schema, block=block)
+    quarantine = Table(spark, f"{folder}/quarantine", schema=schema, block=block)
     is_accepted = F.col("status") == "accepted"
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -69,9 +74,7 @@ def senate_ballot_ingest(ballots: DataFrame, folder: str) -> LiveTable:
             stored = table.matching(rows, ["fetch_id"])
             table.write(rows.distinct().join(stored, ["fetch_id", "ballot_pos"], "left_anti"), batch_id=batch_id)
 
-    status = F.when(is_blank("ballot_name"), "no_name").when(is_blank("vote"), "no_vote").otherwise("accepted")
-    screened = ballots.select("fetch_id", "ballot_pos", "roll_call_id", "ballot_name", "vote", status.alias("status"))
-    return LiveTable(screened, folder, update, lambda: accepted.read().union(quarantine.read()))
+    return LiveTable(screened, folder, update, lambda: accepted.read().union(quarantine.read()).drop("day"))
 
 
 def _changes(revision: Revision) -> DataFrame:

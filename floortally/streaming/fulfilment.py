@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floortally.extract.manifest import valid_requests
 from floortally.functions.times import fetch_order, minutes, seconds_between, since_origin, time_slot
 from floortally.operators.sequences import Ordering, filled_forward
-from floortally.sinks.blocks import BLOCK_DAYS, id_block, slot_block
+from floortally.sinks.blocks import BLOCK_DAYS, slot_block
 from floortally.sinks.tables import Table
 from floortally.sources.sites import DEFAULT_SITES, Sites, has_page
 from floortally.streaming.feeds import LiveTable
@@ -28,9 +28,10 @@ def request_fulfilment(
     the stretches of ``block_days`` that hold those slots.
     """
     spark = requests.sparkSession
-    schema = "request_id bigint, roll_call_id string, fetch_id bigint, wait_seconds bigint"
-    log = Table(spark, f"{folder}/events", block=slot_block("slot", wait_minutes, block_days))
-    answers = Table(spark, f"{folder}/answers", ["request_id"], schema=schema, block=id_block("request_id"))
+    schema = "request_id bigint, roll_call_id string, fetch_id bigint, wait_seconds bigint, slot bigint"
+    block = slot_block("slot", wait_minutes, block_days)
+    log = Table(spark, f"{folder}/events", block=block)
+    answers = Table(spark, f"{folder}/answers", ["request_id"], schema=schema, block=block)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = log.write(batch.distinct(), batch_id=batch_id)
@@ -44,7 +45,8 @@ def request_fulfilment(
     fetched = fetches.where(has_page()).select(
         F.explode(F.array(slot, slot - 1)).alias("slot"), "url", "fetched_at", "fetch_id"
     )
-    return LiveTable(asked.unionByName(fetched, allowMissingColumns=True), folder, update, answers.read)
+    events = asked.unionByName(fetched, allowMissingColumns=True)
+    return LiveTable(events, folder, update, lambda: answers.read().drop("slot"))
 
 
 def _answers(events: DataFrame, wait_minutes: int) -> DataFrame:
@@ -66,6 +68,7 @@ def _answers(events: DataFrame, wait_minutes: int) -> DataFrame:
             "roll_call_id",
             F.when(in_time, F.col("next.fetch_id")).alias("fetch_id"),
             F.when(in_time, seconds_between("requested_at", "next.fetched_at")).alias("wait_seconds"),
+            "slot",
         )
         .distinct()
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floortally.extract import house_pages, senate_pages
 from floortally.functions.text import is_blank
-from floortally.functions.times import arrived_late, fetch_order, minutes, time_slot
+from floortally.functions.times import DAY_MINUTES, arrived_late, fetch_order, minutes, time_slot
 from floortally.functions.votes import CHAMBER_SEATS, leading_side
 from floortally.operators import house
 from floortally.operators.groups import with_salt
@@ -15,7 +15,6 @@ from floortally.sinks.tables import Table
 from floortally.sources.sites import DEFAULT_SITES, Sites, has_page, was_served
 from floortally.streaming.feeds import LiveTable
 
-_DAY_MINUTES = 24 * 60
 _SPAN = {"first_fetch": F.min, "last_fetch": F.max}
 
 
@@ -93,7 +92,7 @@ def poll_sessions(fetches: DataFrame, folder: str, gap_minutes: int = 30, block_
     schema = """
         url string, day bigint, checksum string, first_fetch timestamp_ntz, last_fetch timestamp_ntz, fetches bigint
     """
-    block = slot_block("day", _DAY_MINUTES, block_days)
+    block = slot_block("day", DAY_MINUTES, block_days)
     days = Table(fetches.sparkSession, f"{folder}/days", ["url", "day"], schema=schema, block=block)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -114,7 +113,7 @@ def poll_sessions(fetches: DataFrame, folder: str, gap_minutes: int = 30, block_
 
     sightings = fetches.select(
         "url",
-        time_slot("fetched_at", _DAY_MINUTES).alias("day"),
+        time_slot("fetched_at", DAY_MINUTES).alias("day"),
         F.when(has_page(), F.sha2("body", 256)).alias("checksum"),
         *(F.col("fetched_at").alias(end) for end in _SPAN),
         F.lit(1).cast("bigint").alias("fetches"),
@@ -131,10 +130,12 @@ def _in_sessions(sightings: DataFrame, keys: list[str], gap_minutes: int) -> Dat
     in_order = Window.partitionBy(*keys).orderBy("slot")
     reached = F.max("last_fetch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     session = Window.partitionBy(*keys, "session_no")
-    sightings = with_salt(sightings, "checksum").withColumn("slot", time_slot("first_fetch", gap_minutes))
+    span = [bound(end).alias(end) for end, bound in _SPAN.items()]
+    sightings = sightings.groupBy(*keys, time_slot("first_fetch", gap_minutes).alias("slot"), "checksum")
+    sightings = with_salt(sightings.agg(*span, F.sum("fetches").alias("fetches")), "checksum")
     slots = (
         sightings.groupBy(*keys, "slot")
-        .agg(*(bound(end).alias(end) for end, bound in _SPAN.items()), F.collect_set("salt").alias("salts"))
+        .agg(*span, F.collect_set("salt").alias("salts"))
         .withColumn("after_gap", F.col("first_fetch") - reached > minutes(gap_minutes))
         .withColumn("session_no", F.count_if("after_gap").over(in_order))
         .withColumns({end: bound(end).over(session) for end, bound in _SPAN.items()})
