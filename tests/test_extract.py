@@ -122,3 +122,34 @@ def test_only_pages_that_break_off_are_cut_short(spark, tmp_path):
         ("senate-117-1-00004", "failed"),
         ("senate-117-1-00005", "missing"),
     ]
+
+
+def test_the_small_queries_by_hand(spark, tmp_path):
+    row = made_up.ballot_cells("Doe", "M000001", "Democratic", "Yea")
+    old, new = made_up.house_page([], [row]), made_up.house_page([], [row[:5], [*row[:5], "Nay"]])
+    house, senate = made_up.house_url(1), made_up.senate_url(1)
+    seats = [made_up.senator(f"S00000{number}", f"Name{number}", party) for number, party in enumerate("DDL")]
+    scraped = {"fetch_id": 1, "roll_call_id": "senate-117-1-00001", "congress": 117, "fetched_at": made_up.START}
+    ballots = [("Name0", "Yea"), ("Name1", "Yea"), ("Name2", "Nay"), ("Name2", "Yea"), ("Nobody", "Yea")]
+    folder = write_archive(
+        tmp_path,
+        vote_requests=[made_up.request(1, "house", 1), made_up.request(2, "house", -1)],
+        vote_pages=[
+            *(made_up.fetch(1, house, new, 5), made_up.fetch(2, house, old), made_up.fetch(3, house, "", 9, 500)),
+            made_up.fetch(4, senate, made_up.senate_page(["Doe, <b>Yea</b>"], " A &amp; B ")),
+        ],
+        senate_roster=[seat | {"congress": 117, "member_pos": place} for place, seat in enumerate(seats)],
+        senate_ballots=[
+            scraped | {"ballot_pos": place, "ballot_name": name, "vote": vote}
+            for place, (name, vote) in enumerate(ballots)
+        ],
+    )
+
+    def result(name, *columns):
+        return tuples(QUERIES[name](spark, folder), *columns)
+
+    assert result("page_scan") == [("house-2021-001", house, 1, new)]
+    assert result("request_quarantine", "request_id", "reason") == [(2, "bad_vote_number")]
+    assert result("house_ballots_compact") == [(1, 1, "Doe", "Nay"), (2, 0, "Doe", "Yea")]
+    assert result("senate_block_extract") == [(4, "A & B", "\nDoe, Yea")]
+    assert result("party_vote_counts", "party", "vote", "members") == [("D", "Yea", 2), ("L", "Nay", 1)]
