@@ -1,7 +1,7 @@
 """Hashed n-gram indicators of a batch of texts, for the classifiers."""
 
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,10 +48,15 @@ class Indicators:
         keys = keys[np.diff(keys, prepend=-1) != 0]
         return cls(np.searchsorted(keys, np.arange(n_rows + 1) << bits), (keys & ((1 << bits) - 1)).astype(np.int32))
 
+    @classmethod
+    def of_rows(cls, rows: Sequence[np.ndarray]) -> "Indicators":
+        """From the features of each row."""
+        return cls(offsets_from(np.fromiter(map(len, rows), np.int64)), np.concatenate([np.zeros(0, np.int32), *rows]))
+
     @classmethod
     def from_arrow(cls, lists: pa.Array) -> "Indicators":
         """The inverse of :meth:`to_arrow`."""
-        offsets = offsets_of(lists) if len(lists) else np.zeros(1, np.int64)
+        offsets = offsets_of(lists)
         return cls(offsets - offsets[0], lists.flatten().to_numpy())
 
     def to_arrow(self) -> pa.Array:
@@ -61,11 +66,6 @@ class Indicators:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def take(self, rows: np.ndarray) -> "Indicators":
-        """The rows that a mask picks."""
-        lengths = np.diff(self.offsets)
-        return Indicators(offsets_from(lengths[rows]), self.features[np.repeat(rows, lengths)])
-
     def within(self, vocabulary: np.ndarray) -> "Indicators":
         """Only the features in ``vocabulary``, numbered by their places in it."""
         places = pc.index_in(self.features, pa.array(vocabulary, pa.int32()))

@@ -5,6 +5,7 @@ texts (Wang and Manning, "Baselines and Bigrams", 2012). The hinge loss is minim
 coordinate descent (Hsieh and others, "A Dual Coordinate Descent Method for Large-scale Linear SVM", 2008).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from floortally.llm.batches import column_function, text_or_empty
 from floortally.llm.ngrams import Indicators, Tokens
-from floortally.llm.training import SampleBound, catalogue, draw_samples, sigmoid
+from floortally.llm.training import SampleBound, catalogue, collected, draw_samples, sigmoid
 
 THRESHOLD = 0.3
 CLASS_SAMPLE = SampleBound(texts=3_000, text_bytes=10 << 20)
@@ -31,6 +32,10 @@ _CALIBRATION_FOLDS = 5
 _USUAL_CURVE = np.array([4.0, 0.0])
 _CURVE_STIFFNESS = 1.0
 
+# The features of each text; and one text's features with their values.
+Texts = Sequence[np.ndarray]
+SparseVector = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Hyperplane:
@@ -41,15 +46,20 @@ class Hyperplane:
     bias: float
 
     @classmethod
-    def fit(cls, texts: Indicators, signs: np.ndarray, cost: float) -> "Hyperplane":
-        """From texts with the sign +1 if good and -1 if bad."""
-        ratios = log_count_ratios(texts, signs)
-        weights, bias = dual_coordinate_descent(texts, _values(texts, ratios), signs, cost, _WIDTH)
+    def fit(cls, good: Texts, bad: Texts, cost: float) -> "Hyperplane":
+        """The plane with the good texts on its positive side."""
+        ratios, vectors = log_count_ratios(good, bad), []
+        for features in (*good, *bad):
+            used = features[ratios[features] != 0]
+            vectors.append((used, ratios[used] / np.sqrt(ratios[used] @ ratios[used] + 1)))
+        weights, bias = dual_coordinate_descent(vectors, np.repeat([1.0, -1.0], [len(good), len(bad)]), cost, _WIDTH)
         return cls(ratios, weights.astype(np.float32), bias)
 
     def margins(self, texts: Indicators) -> np.ndarray:
-        """Positive on the side of the good texts."""
-        return texts.row_sums(_values(texts, self.ratios) * self.weights[texts.features]) + self.bias
+        """How far each text lies on the side of the good ones."""
+        values = self.ratios[texts.features]
+        lengths = np.sqrt(texts.row_sums(values * values) + 1)
+        return texts.row_sums(values * self.weights[texts.features]) / lengths + self.bias
 
 
 @dataclass(frozen=True)
@@ -85,7 +95,7 @@ def train(
     """
     labelled = catalogue(documents, labels, label)
     strata = [(labelled.where(F.col("label") == value), class_sample) for value in (1, 0)]
-    return fit(*draw_samples(documents, strata, ngram_features), cost)
+    return fit(*map(collected, draw_samples(documents, strata, ngram_features)), cost)
 
 
 def of_good_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -101,60 +111,54 @@ def ngram_features(texts: pa.Array) -> Indicators:
     return Indicators.of(len(texts), ngrams + [tokens.ngrams(shapes, n) for n in _SHAPE_NGRAMS], _FEATURE_BITS)
 
 
-def fit(good: Indicators, bad: Indicators, cost: float) -> QualityModel:
+def fit(good: Texts, bad: Texts, cost: float) -> QualityModel:
     """The hyperplane of all examples, with a curve fitted to margins that a first one gave to unseen examples."""
-    if not len(good) or not len(bad):
+    if not good or not bad:
         flat = Hyperplane(np.zeros(_WIDTH, np.float32), np.zeros(_WIDTH, np.float32), 0.0)
         return QualityModel(flat, 0.0, float(np.log((len(good) + 1) / (len(bad) + 1))))
-    texts = Indicators.from_arrow(pa.concat_arrays([good.to_arrow(), bad.to_arrow()]))
-    signs = np.repeat([1.0, -1.0], [len(good), len(bad)])
-    unseen = np.arange(1, len(texts) + 1) % _CALIBRATION_FOLDS == 0
-    trial = Hyperplane.fit(texts.take(~unseen), signs[~unseen], cost)
-    curve = _fit_curve(trial.margins(texts.take(unseen)), signs[unseen] > 0)
-    return QualityModel(Hyperplane.fit(texts, signs, cost), *curve)
+    unseen_good, unseen_bad = len(good) // _CALIBRATION_FOLDS, len(bad) // _CALIBRATION_FOLDS
+    trial = Hyperplane.fit(good[unseen_good:], bad[unseen_bad:], cost)
+    margins = trial.margins(Indicators.of_rows([*good[:unseen_good], *bad[:unseen_bad]]))
+    return QualityModel(Hyperplane.fit(good, bad, cost), *_fit_curve(margins, np.arange(len(margins)) < unseen_good))
 
 
-def log_count_ratios(texts: Indicators, signs: np.ndarray) -> np.ndarray:
+def log_count_ratios(good: Texts, bad: Texts) -> np.ndarray:
     """The logarithm of each n-gram's smoothed share in the good texts over that in the bad."""
-    good, bad = (np.bincount(texts.take(signs == sign).features, minlength=_WIDTH) for sign in (1, -1))
-    is_used = good + bad >= _MIN_TEXTS
-    good, bad = good[is_used] + 1, bad[is_used] + 1
+    counts = np.zeros((2, _WIDTH), np.int32)
+    for own_counts, texts in zip(counts, (good, bad)):
+        for features in texts:
+            own_counts[features] += 1
+    is_used = counts[0] + counts[1] >= _MIN_TEXTS
+    in_good, in_bad = counts[:, is_used] + 1
     ratios = np.zeros(_WIDTH, np.float32)
-    ratios[is_used] = np.log(good / good.sum()) - np.log(bad / bad.sum())
+    ratios[is_used] = np.log(in_good / in_good.sum()) - np.log(in_bad / in_bad.sum())
     return ratios
 
 
 def dual_coordinate_descent(
-    texts: Indicators, values: np.ndarray, signs: np.ndarray, cost: float, width: int, tolerance: float = _TOLERANCE
+    vectors: Sequence[SparseVector], signs: np.ndarray, cost: float, width: int, tolerance: float = _TOLERANCE
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squared length plus ``cost`` times the hinge losses.
 
-    ``values`` stand in for the ones of ``texts``. Each step solves for one text's multiplier exactly.
-    Passes over the texts that violate the optimality conditions go on until none does by ``tolerance``.
+    Each step solves for one vector's multiplier exactly. Passes over the vectors that violate the
+    optimality conditions go on until none does by ``tolerance``.
     """
-    weights, bias, multipliers = np.zeros(width), 0.0, np.zeros(len(texts))
-    curvatures = texts.row_sums(values * values) + 1
+    weights, bias, multipliers = np.zeros(width), 0.0, np.zeros(len(vectors))
     shuffle = np.random.default_rng(0).permutation
     while True:
-        slopes = signs * (texts.row_sums(weights[texts.features] * values) + bias) - 1
+        slopes = signs * (np.array([weights[features] @ values for features, values in vectors]) + bias) - 1
         violations = np.where(slopes > 0, multipliers > 0, multipliers < cost) * np.abs(slopes)
         if violations.max() < tolerance:
             return weights, float(bias)
         for row in shuffle(np.flatnonzero(violations)):
-            own = slice(texts.offsets[row], texts.offsets[row + 1])
-            slope = signs[row] * (weights[texts.features[own]] @ values[own] + bias) - 1
-            moved = min(max(multipliers[row] - slope / curvatures[row], 0.0), cost)
+            features, values = vectors[row]
+            slope = signs[row] * (weights[features] @ values + bias) - 1
+            moved = min(max(multipliers[row] - slope / (values @ values + 1), 0.0), cost)
             step, multipliers[row] = (moved - multipliers[row]) * signs[row], moved
-            weights[texts.features[own]] += step * values[own]
+            weights[features] += step * values
             bias += step
 
 
-def _values(texts: Indicators, ratios: np.ndarray) -> np.ndarray:
-    values = ratios[texts.features]
-    lengths = np.sqrt(texts.row_sums(values * values) + 1).astype(np.float32)
-    return values / np.repeat(lengths, np.diff(texts.offsets))
-
-
 def _fit_curve(margins: np.ndarray, is_good: np.ndarray) -> list[float]:
     """Logistic regression by steps under a fixed bound on the curvature, each of which lowers the loss."""
     design = np.column_stack([margins, np.ones(len(margins))])

@@ -8,6 +8,7 @@ Non-Negative Risk Estimator", 2017).
 """
 
 from dataclasses import dataclass
+from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 
 from floortally.llm.batches import column_function, text_or_empty
 from floortally.llm.ngrams import Indicators, Tokens
-from floortally.llm.training import SampleBound, catalogue, draw_samples, sigmoid
+from floortally.llm.training import SampleBound, catalogue, collected, draw_samples, sigmoid
+from floortally.workspace import staged
 
 THRESHOLD = 0.5
 TOXIC_SAMPLE = SampleBound(texts=4_000, text_bytes=12 << 20)
@@ -27,7 +29,7 @@ DEFAULT_PRIOR = 0.1
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A cue's evidence must be at least this times the logarithm of the number of features tried.
 _EVIDENCE = 0.4
-_WEIGHT_DECAY = 2e-5
+_WEIGHT_DECAY = 1e-5
 _LEARNING_RATE = 0.1
 _EPOCHS = 300
 
@@ -65,13 +67,15 @@ def train(
     texts = catalogue(documents, labels, label)
     strata = [(texts.where(F.col("label") == 1), toxic_sample), (texts, unlabelled_sample)]
     toxic, unlabelled = draw_samples(documents, strata, word_features)
-    if not len(toxic) or not len(unlabelled):
+    if toxic.isEmpty() or unlabelled.isEmpty():
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), -np.inf)
     if prior is None:
         share = texts.dropna().distinct().agg(F.avg("label")).first()[0]
         prior = share if share < 1 else DEFAULT_PRIOR
     cues = find_cues(toxic, unlabelled, prior)
-    return ToxicityModel(cues, *minimize_risk(toxic.within(cues), unlabelled.within(cues), prior, len(cues)))
+    only_cues = column_function(lambda: lambda own: Indicators.from_arrow(own).within(cues).to_arrow(), "array<int>")
+    samples = (collected(sample.withColumn("features", only_cues("features"))) for sample in (toxic, unlabelled))
+    return ToxicityModel(cues, *minimize_risk(*map(Indicators.of_rows, samples), prior, len(cues)))
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -86,16 +90,23 @@ def word_features(texts: pa.Array) -> Indicators:
     return Indicators.of(len(texts), occurrences, bits=30, repeats=True)
 
 
-def find_cues(toxic: Indicators, unlabelled: Indicators, prior: float) -> np.ndarray:
+def find_cues(toxic: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
     """The features whose texts are mostly toxic by Bayes' rule, and that are too common in the examples for chance."""
-    features, counts = np.unique(toxic.features, return_counts=True)
-    features, counts = features[counts > 1], counts[counts > 1]
-    in_toxic = counts / (len(toxic) + 1)
-    in_all = (np.bincount(unlabelled.within(features).features, minlength=len(features)) + 0.5) / (len(unlabelled) + 1)
-    in_all = np.maximum(in_all, prior * in_toxic)
-    evidence = counts * np.log(in_toxic / in_all) + (len(toxic) - counts) * np.log((1 - in_toxic) / (1 - in_all))
+    n_toxic, n_unlabelled, feature = toxic.count(), unlabelled.count(), F.explode("features").alias("feature")
+    counts = staged(
+        toxic.select(feature, F.lit(True).alias("is_toxic"))
+        .union(unlabelled.select(feature, F.lit(False)))
+        .groupBy("feature")
+        .agg(F.count_if("is_toxic").alias("examples"), F.count_if(~F.col("is_toxic")).alias("others"))
+        .where(F.col("examples") > 1)
+    )
+    examples = F.col("examples")
+    in_toxic = examples / (n_toxic + 1)
+    in_all = F.greatest((F.col("others") + 0.5) / (n_unlabelled + 1), prior * in_toxic)
+    evidence = examples * F.log(in_toxic / in_all) + (n_toxic - examples) * F.log((1 - in_toxic) / (1 - in_all))
     is_mostly_toxic = prior * in_toxic / in_all > max(prior, 0.5)
-    return features[is_mostly_toxic & (evidence >= _EVIDENCE * np.log1p(len(features)))]
+    cues = counts.where(is_mostly_toxic & (evidence >= _EVIDENCE * log1p(counts.count())))
+    return np.sort(cues.select("feature").toArrow()["feature"])
 
 
 def minimize_risk(toxic: Indicators, unlabelled: Indicators, prior: float, width: int) -> tuple[np.ndarray, float]:

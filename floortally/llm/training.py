@@ -1,6 +1,7 @@
 """Bounded, repeatable samples of texts for fitting the classifiers."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,25 +44,30 @@ def catalogue(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
 
 def draw_samples(
     documents: DataFrame, strata: Sequence[tuple[DataFrame, SampleBound]], featurize: Callable[[pa.Array], Indicators]
-) -> list[Indicators]:
-    """The features of a sample of whole texts from each part of the :func:`catalogue`.
+) -> list[DataFrame]:
+    """The ``text_key`` and ``features`` of a sample of whole texts from each part of the :func:`catalogue`.
 
     Texts are drawn by their hash, so copies count once and the sample doesn't depend on ids or partitions.
     """
-    drawn = [_draw(texts, bound) for texts, bound in strata]
-    wanted = documents.sparkSession.createDataFrame(pa.table({"text_key": np.concatenate(drawn)}))
+    members = Counter()
+    for stratum, (texts, bound) in enumerate(strata):
+        members.update(dict.fromkeys(_draw(texts, bound), 1 << stratum))
+    wanted = pa.table({"text_key": np.fromiter(members, np.int64), "strata": np.fromiter(members.values(), np.int64)})
     features = column_function(lambda: lambda texts: featurize(texts).to_arrow(), "array<int>")
-    found = (
+    found = staged(
         documents.select(_text_key(), text_or_empty("text").alias("text"))
-        .join(F.broadcast(wanted), "text_key", "left_semi")
+        .join(F.broadcast(documents.sparkSession.createDataFrame(wanted)), "text_key")
         .distinct()
-        .select("text_key", features("text").alias("features"))
-        .toArrow()
+        .select("text_key", "strata", features("text").alias("features"))
     )
-    keys = found["text_key"].to_numpy()
-    order = np.argsort(keys)
-    places = (order[np.searchsorted(keys, sample, sorter=order)] for sample in drawn)
-    return [Indicators.from_arrow(found["features"].take(rows).combine_chunks()) for rows in places]
+    return [found.where(F.getbit("strata", F.lit(stratum)) == 1).drop("strata") for stratum in range(len(strata))]
+
+
+def collected(sample: DataFrame) -> list[np.ndarray]:
+    """The features of each sampled text, in a fixed order. They are held once, however they are then divided."""
+    table = sample.toArrow()
+    features = [own.values.to_numpy() for own in table["features"]]
+    return [features[place] for place in np.argsort(table["text_key"])]
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -73,10 +79,9 @@ def _text_key() -> Column:
     return F.xxhash64(text_or_empty("text")).alias("text_key")
 
 
-def _draw(texts: DataFrame, bound: SampleBound) -> np.ndarray:
-    keys, room = [], bound.text_bytes
+def _draw(texts: DataFrame, bound: SampleBound) -> Iterator[int]:
+    room = bound.text_bytes
     for key, size in texts.select("text_key", "text_bytes").distinct().orderBy("text_key").take(bound.texts):
         if size <= room:
-            keys.append(key)
             room -= size
-    return np.array(keys, np.int64)
+            yield key

@@ -28,7 +28,7 @@ def junk(random):
 
 
 def indicators(rows):
-    return Indicators.from_arrow(pa.array([np.flatnonzero(row) for row in rows], pa.list_(pa.int32())))
+    return Indicators.of_rows([np.flatnonzero(row) for row in rows])
 
 
 def scores(spark, model, texts):
@@ -85,8 +85,7 @@ def test_quality_tells_unseen_prose_from_junk(spark, quality_model):
 
 
 def test_log_count_ratios():
-    texts = indicators([[1, 1, 1], [1, 0, 0], [1, 1, 0], [0, 1, 0], [0, 1, 0]])
-    ratios = quality.log_count_ratios(texts, np.array([1, 1, 1, -1, -1]))
+    ratios = quality.log_count_ratios(good=[[0, 1, 2], [0], [0, 1]], bad=[[1], [1]])
     assert ratios[:3] == pytest.approx([np.log(4 / 7 / (1 / 4)), np.log(3 / 7 / (3 / 4)), 0])
 
 
@@ -94,7 +93,8 @@ def test_coordinate_descent_reaches_the_least_hinge_loss():
     random = np.random.default_rng(0)
     dense = (random.random((80, 6)) < 0.5) * random.normal(size=6)
     signs = np.where(dense @ random.normal(size=6) + random.normal(0, 0.5, 80) > 0, 1.0, -1.0)
-    weights, bias = quality.dual_coordinate_descent(indicators(dense), dense[dense != 0], signs, 0.7, 6, 1e-6)
+    vectors = [(np.flatnonzero(row), row[row != 0]) for row in dense]
+    weights, bias = quality.dual_coordinate_descent(vectors, signs, 0.7, 6, 1e-6)
 
     def loss(point):
         return point @ point / 2 + 0.7 * np.maximum(0, 1 - signs * (dense @ point[:-1] + point[-1])).sum()
@@ -143,7 +143,7 @@ def test_samples_keep_both_bounds(spark):
     texts = catalogue(rows, labels(spark, []), "toxic")
     bounds = SampleBound(7, 1 << 20), SampleBound(100, 125), SampleBound(100, 1 << 20)
     samples = draw_samples(rows, [(texts, bound) for bound in bounds], toxicity.word_features)
-    assert list(map(len, samples)) == [7, 12, 51]
+    assert [sample.count() for sample in samples] == [7, 12, 51]
 
 
 @pytest.mark.parametrize(
