@@ -63,10 +63,11 @@ def without_near_duplicates(
     """
     key = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("text_key")).alias("key")
     rows = staged(documents.select(key, fingerprint("text", shingle_words).alias("fingerprint")))
-    kept = _smallest_reachable(rows, F.col("key"), max_distance).select(F.col("smallest").alias("key")).distinct()
+    kept = _smallest_reachable(rows, F.col("key"), max_distance).select(F.to_json("smallest").alias("key")).distinct()
     repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    different = documents.select(key, F.struct("*").alias("row")).withColumn("repeat", repeat).where("repeat = 1")
-    return different.join(staged(kept), "key", "left_semi").select("row.*")
+    # The join and the window share one shuffle of the texts.
+    chosen = documents.select(F.to_json(key).alias("key"), F.struct("*").alias("row")).join(staged(kept), "key")
+    return chosen.withColumn("repeat", repeat).where("repeat = 1").select("row.*")
 
 
 def fingerprint_components(

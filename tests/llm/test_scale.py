@@ -54,6 +54,11 @@ def test_one_group_with_all_rows_is_spread_over_tasks(cluster, group):
     assert tasks.value_counts(normalize=True).max() < 0.3
 
 
+def test_dropping_near_copies_shuffles_the_texts_once(cluster, capsys):
+    simhash.without_near_duplicates(cluster.range(9).selectExpr("id AS doc_id", "string(id) AS text")).explain()
+    assert capsys.readouterr().out.count("Exchange") == len(["texts", "kept keys"])
+
+
 def dying_once(work):
     """The same generator, whose first attempt in a task fails after its first result."""
 
