@@ -7,6 +7,8 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Made up to be awkward: no words, odd white space, special tokens, accents, other scripts, one very long word.
 ODD_TEXTS = [
@@ -32,8 +34,8 @@ CLASHING_NAMES = (
 
 def table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """The rows, with further columns whose names clash with those that the operators use."""
-    fields = spark.createDataFrame([], schema).schema
-    kinds = spark.createDataFrame([], schema).limit(0).toArrow().schema
+    fields = StructType.fromDDL(schema)
+    kinds = to_arrow_schema(fields)
     given = spark.createDataFrame(pa.Table.from_pylist([dict(zip(kinds.names, row)) for row in rows], kinds), fields)
     return given.withColumns({name: F.lit(name) for name in CLASHING_NAMES if name not in given.columns})
 
