@@ -27,6 +27,9 @@ def column_function(
         for values in batches:
             compute = compute or start()
             yield from map(compute, slices(values, slice_size))
+        # The worker outlives the task, and would otherwise keep the task's peak of memory while it is idle.
+        compute = values = None
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)
 

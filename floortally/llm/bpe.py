@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from floortally.llm.batches import column_function, offsets_from, offsets_of, text_or_empty
+from floortally.llm.batches import column_function, offsets_from, offsets_of, slices, text_or_empty
 from floortally.llm.bpe_automaton import NONE, TokenAutomaton
 from floortally.llm.tokenizer_files import BYTE_ALPHABET, split_words
 from floortally.llm.word_cache import TEXT_SLICE_BYTES, WordCache, id_lists, packed_ids, unpacked_ids
 
+_DECODED_IDS = 1 << 18
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -145,7 +146,25 @@ def decode(encoded: DataFrame, codec: Codec, ids: str = "ids") -> DataFrame:
         emit, given = lambda packed: labels.decode(unpacked_ids(packed)), F.coalesce(ids, F.lit(b""))
     else:
         emit, given = labels.decode, F.coalesce(ids, F.array())
-    return encoded.withColumn("decoded", column_function(lambda: emit, "string")(given))
+    return encoded.withColumn("decoded", column_function(lambda: emit, "string", _DECODED_IDS)(given))
+
+
+def round_trip(documents: DataFrame, codec: Codec, text: str = "text", packed: bool = False) -> DataFrame:
+    """The columns of :func:`encode` and of :func:`decode` from one Python worker per task instead of two."""
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        cache = WordCache(codec.encoder())
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = cache(texts)
+            decoded = pa.concat_arrays([codec.labels.decode(part) for part in slices(ids, _DECODED_IDS)])
+            return pa.StructArray.from_arrays([packed_ids(ids) if packed else ids, decoded], ["ids", "decoded"])
+
+        return there_and_back
+
+    both = column_function(start, f"ids {'binary' if packed else 'array<int>'}, decoded string", TEXT_SLICE_BYTES)
+    coded = documents.withColumn("ids", both.asNondeterministic()(text_or_empty(text)))
+    return coded.withColumns({name: coded["ids"][name] for name in ("ids", "decoded")})
 
 
 def _as_bytes(names: list[str]) -> list[bytes]:

@@ -47,8 +47,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; return the number of tokens and digests of the ids and the decoded text."""
-    codec = word_codec()
-    coded = bpe.decode(bpe.encode(Corpus(spark, folder).table("documents"), codec, packed=True), codec)
+    coded = bpe.round_trip(Corpus(spark, folder).table("documents"), word_codec(), packed=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return coded.select("doc_id", _n_tokens(), *digests)
 

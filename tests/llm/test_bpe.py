@@ -74,8 +74,9 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, definition,
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     ids = library_ids(tokenizer, [text for _, text in rows])
     expected = zip((doc_id for doc_id, _ in rows), ids, tokenizer.decode_batch(ids, skip_special_tokens=False))
-    coded = bpe.decode(bpe.encode(documents(spark, rows), codec), codec)
-    assert tuples(coded, "doc_id", "ids", "decoded") == tuples(expected)
+    given, columns = documents(spark, rows), ("doc_id", "ids", "decoded")
+    in_two_steps = bpe.decode(bpe.encode(given, codec), codec)
+    assert tuples(in_two_steps, *columns) == tuples(bpe.round_trip(given, codec), *columns) == tuples(expected)
 
 
 def test_one_endless_word(definition, codec):
@@ -118,4 +119,4 @@ def test_digests_of_the_sample(spark, capsys):
     plan = capsys.readouterr().out
     assert tuples(digests) == expected
     assert "Exchange" not in plan
-    assert plan.count("ArrowEvalPython") == len(["encode", "decode"])
+    assert plan.count("ArrowEvalPython") == 1
