@@ -34,8 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and a digest of what they decode to. A null or empty text has none."""
-    codec = word_codec()
-    return bpe.decode(bpe.encode(docs, codec), codec).select(
+    return bpe.round_trip(docs, word_codec()).select(
         *("doc_id", "source", "ids"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
