@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floortally.workspace import checkpoint
+from floortally.workspace import staged
 
 LINKS_IN_MEMORY = 1_000_000
 
@@ -24,20 +24,23 @@ def connected_components(links: DataFrame, links_in_memory: int = LINKS_IN_MEMOR
 
     No task holds more than about ``links_in_memory`` links at once, however large a component is.
     """
-    links = checkpoint(links.select("a", "b"))
+    links = staged(links.select("a", "b"))
     levels = []
     for seed in count():
-        roots = checkpoint(_local_roots(links, seed, links_in_memory))
-        parents = roots.groupBy("node").agg(F.min_by("root", _priority("root", seed)).alias("component"))
+        # The more links a task has, the more it merges, so each gets as many as it can hold.
+        tasks = 2 * links.count() // links_in_memory + 1
+        roots = staged(_local_roots(links, seed, tasks, links_in_memory))
+        if tasks == 1:
+            levels.append(roots.withColumnRenamed("root", "component"))
+            break
+        parents = staged(roots.groupBy("node").agg(F.min_by("root", _priority("root", seed)).alias("component")))
         levels.append(parents)
-        links = checkpoint(
+        links = staged(
             roots.join(parents, "node")
             .where(F.col("root") != F.col("component"))
             .select(F.col("root").alias("a"), F.col("component").alias("b"))
             .distinct()
         )
-        if links.isEmpty():
-            break
 
     components = levels.pop()
     for level in reversed(levels):
@@ -58,7 +61,7 @@ def _priority(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(seed)), node)
 
 
-def _local_roots(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame:
+def _local_roots(links: DataFrame, seed: int, tasks: int, links_in_memory: int) -> DataFrame:
     def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -75,6 +78,7 @@ def _local_roots(links: DataFrame, seed: int, links_in_memory: int) -> DataFrame
     return (
         links.union(links.select("b", "a"))
         .repartitionByRange("a", "b")
+        .coalesce(tasks)
         .select("a", "b", *(F.xxhash64(end, F.lit(seed)).alias(f"{end}_priority") for end in "ab"))
         .mapInArrow(find_roots, f"node {node_type}, root {node_type}")
     )
