@@ -64,3 +64,9 @@ def test_the_senate_lists_of_all_days_are_not_broadcast(run, name, count):
     rows, plans = run(name)
     assert len(rows) == count
     assert joins_on("roster_fetch_id, cleaned_name, ballot_state", plans) == {"SortMergeJoin"}
+
+
+def test_the_house_lists_of_all_days_are_not_broadcast(run):
+    rows, plans = run("roster_as_of_match")
+    assert rows == [(11, 0, "Doe", "Yea", "M000001", 2, "Doe, Al", "1st")]
+    assert joins_on("roster_fetch_id, member_id", plans) == {"SortMergeJoin"}
