@@ -58,6 +58,7 @@ def joins_on(keys, plans):
     ("name", "count"),
     [
         ("page_vote_table", 2),
+        ("bill_histories", 1),
     ],
 )
 def test_the_senate_lists_of_all_days_are_not_broadcast(run, name, count):
