@@ -60,6 +60,7 @@ def joins_on(keys, plans):
         ("page_vote_table", 2),
         ("bill_histories", 1),
         ("bill_vote_reversals", 0),
+        ("full_vote_history", 5),
     ],
 )
 def test_the_senate_lists_of_all_days_are_not_broadcast(run, name, count):
