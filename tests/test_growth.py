@@ -61,6 +61,7 @@ def joins_on(keys, plans):
         ("bill_histories", 1),
         ("bill_vote_reversals", 0),
         ("full_vote_history", 5),
+        ("roll_call_outcomes", 3),
     ],
 )
 def test_the_senate_lists_of_all_days_are_not_broadcast(run, name, count):
