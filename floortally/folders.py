@@ -58,8 +58,14 @@ def input_file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files that ``rows`` are read from, or None if there are none or more than ``max_files``."""
+    if not 0 < input_file_count(rows) <= max_files:
+        return None
+    return sum(Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
+
+
 def has_small_input(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether ``rows`` are read from files, and from no more files and bytes than this."""
-    if not 0 < input_file_count(rows) <= max_files:
-        return False
-    return sum(Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles()) <= max_bytes
+    size = input_bytes(rows, max_files)
+    return size is not None and size <= max_bytes

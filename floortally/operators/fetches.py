@@ -1,16 +1,21 @@
 """Choose among repeated fetches and repeated rows.
 
-These steps are aggregations, not windows: a much-polled roll call or a row loaded a million times
-collapses in the tasks that read it, before any shuffle.
+The newest fetch of a much-polled roll call is found by aggregation, so the ballots of all its
+fetches never meet in one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floortally.functions.times import fetch_order
+from floortally.operators.partitions import partitioned_by
+
 # Columns that all rows of one roll call share. A table has some of them.
 ROLL_CALL_COLUMNS = ("roll_call_id", "congress", "vote_year", "session_no", "vote_number")
+# So many roll calls lose their older fetches before a shuffle by block. No other can have a large share of all fetches.
+MOST_POLLED = 10_000
 
 
 def newest_fetches(scraped: DataFrame) -> DataFrame:
@@ -33,13 +38,22 @@ def in_newest_fetch(rows: DataFrame, scraped: DataFrame) -> DataFrame:
     return joined.where(F.col("fetch_id").eqNullSafe(F.col("newest_id"))).drop("newest_id")
 
 
-def current_rows(scraped: DataFrame, *columns: Column | str, among: DataFrame | None = None) -> DataFrame:
+def current_rows(
+    scraped: DataFrame, *columns: Column | str, among: DataFrame | None = None, block: Sequence[str] = ()
+) -> DataFrame:
     """The distinct ``columns`` of each roll call's newest fetch, with the roll call's own columns.
 
     Include the position to keep a member who is listed twice. To shuffle less, pass the scraped rows
     that are of interest as ``among``; which fetch is newest is still decided by all of them.
+
+    ``block`` names columns that a limited number of whole roll calls share. They are kept, and the rows
+    come partitioned by them instead of by fetch.
     """
     rows = scraped if among is None else among
+    if block:
+        if among is not None:
+            raise ValueError("A block's newest fetches are found among its own rows, so it needs all of them.")
+        return _current_in_blocks(scraped, columns, block)
     return in_newest_fetch(rows.select("fetch_id", *columns).distinct(), scraped)
 
 
@@ -64,3 +78,37 @@ def count_ballots(scraped: DataFrame, fetch: Sequence[str], **conditions: Column
 def first_rows(rows: DataFrame, keys: Sequence[Column | str], position: str, *columns: str) -> DataFrame:
     """For each of ``keys``, the ``columns`` at its lowest position. Rows that tie must be copies."""
     return rows.groupBy(*keys).agg(*(F.min_by(column, position).alias(column) for column in columns))
+
+
+def _current_in_blocks(scraped: DataFrame, columns: Sequence[Column | str], block: Sequence[str]) -> DataFrame:
+    """One shuffle and one sort, which puts a roll call's newest fetch first and copies next to each other."""
+    roll_call = [column for column in ROLL_CALL_COLUMNS if column in scraped.columns]
+    keys = list(dict.fromkeys([*block, *roll_call]))
+    own = scraped.select(*columns).columns
+    fetch = [column for column in ("fetched_at", "fetch_id") if column not in own]
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("fetched_at"), F.desc("fetch_id"), *own)
+    newest_id = F.first("fetch_id").over(newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_first_copy = F.rank().over(newest_first) == F.row_number().over(newest_first)
+    return (
+        _without_most_polls(scraped, roll_call)
+        .select(*keys, *fetch, *columns)
+        .transform(partitioned_by, *block)
+        .withColumn("is_current", F.col("fetch_id").eqNullSafe(newest_id) & is_first_copy)
+        .where("is_current")
+        .select("fetch_id", *own, *keys)
+    )
+
+
+def _without_most_polls(scraped: DataFrame, roll_call: list[str]) -> DataFrame:
+    """Drop the older fetches of the :data:`MOST_POLLED` roll calls in the tasks that read them."""
+    most_polled = (
+        scraped.select(*roll_call, "fetched_at", "fetch_id")
+        .distinct()
+        .groupBy(*roll_call)
+        .agg(F.count("*").alias("fetches"), F.max_by("fetch_id", fetch_order()).alias("newest_id"))
+        .where(F.col("fetches") > 1)
+        .orderBy(F.desc("fetches"))
+        .limit(MOST_POLLED)
+    )
+    may_be_newest = F.col("newest_id").isNull() | (F.col("fetch_id") == F.col("newest_id"))
+    return scraped.join(F.broadcast(most_polled), roll_call, "left").where(may_be_newest).select(*scraped.columns)

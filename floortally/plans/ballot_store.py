@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floortally.operators.fetches import ROLL_CALL_COLUMNS, current_rows
 from floortally.sinks.blocks import roll_call_block
-from floortally.sinks.tables import Table
+from floortally.sinks.tables import BLOCK, Table
 
 
 class Revision(NamedTuple):
@@ -33,8 +33,8 @@ class BallotStore:
         """
         before = self.table.matching(batch, ["roll_call_id"], before_batch=batch_id)
         ballot = [column for column in batch.columns if column not in ("fetch_id", *ROLL_CALL_COLUMNS)]
-        merged = current_rows(batch.union(before), *ballot).select(*batch.columns)
-        return Revision(before, self.table.write(merged, batch_id=batch_id))
+        merged = current_rows(self.table.with_block(batch.union(before)), *ballot, block=[BLOCK])
+        return Revision(before, self.table.write(merged.select(*batch.columns, BLOCK), batch_id=batch_id))
 
 
 def yearly_batches(rows: DataFrame) -> Iterator[DataFrame]:

@@ -23,8 +23,9 @@ from floortally.folders import Folder
 # A block that is read from more versions than this is compacted.
 MAX_LIVE_VERSIONS = 32
 
+BLOCK = "key_block"
+
 _VERSION = "version"
-_BLOCK = "key_block"
 _CLEARED = "key_cleared"
 _WHOLE_TABLE = ""
 
@@ -99,6 +100,10 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self._data.address}.")
         return self._no_rows(self.schema)
 
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add each row's :data:`BLOCK`. A write takes such rows to be partitioned by it, and doesn't shuffle them."""
+        return rows.withColumn(BLOCK, self._block)
+
     def matching(self, rows: DataFrame, on: Sequence[str], before_batch: int | None = None) -> DataFrame:
         """The stored rows that agree ``on`` some columns with any of ``rows``, which have the table's columns.
 
@@ -139,7 +144,7 @@ class Table:
     def _add_version(
         self, rows: DataFrame, batch_id: int | None, clear: DataFrame | None = None, replacing: Iterable[str] = ()
     ) -> _State:
-        before, schema = self._newest(), rows.schema.jsonValue()
+        before, schema = self._newest(), rows.drop(BLOCK).schema.jsonValue()
         if before.live and (_WHOLE_TABLE in before.live) != (self._block is None):
             raise ValueError(f"{self._data.address} must always be written with the same blocks.")
         # A folder that is there already belongs to a write that was abandoned.
@@ -162,12 +167,12 @@ class Table:
         if self._block is None:
             rows.write.parquet(address, partitionBy=self.partition_by)
             return [_WHOLE_TABLE]
-        in_blocks = rows.withColumn(_BLOCK, self._block).hint("rebalance", _BLOCK)
-        in_blocks.write.parquet(address, partitionBy=[_BLOCK, *self.partition_by])
-        return [name.split("=")[1] for name in Folder(self.spark, address).names() if name.startswith(f"{_BLOCK}=")]
+        in_blocks = rows if BLOCK in rows.columns else self.with_block(rows).hint("rebalance", BLOCK)
+        in_blocks.write.parquet(address, partitionBy=[BLOCK, *self.partition_by])
+        return [name.split("=")[1] for name in Folder(self.spark, address).names() if name.startswith(f"{BLOCK}=")]
 
     def _address(self, version: int, block: str) -> str:
-        return f"{self._data.address}/{_VERSION}={version}" + (f"/{_BLOCK}={block}" if block else "")
+        return f"{self._data.address}/{_VERSION}={version}" + (f"/{BLOCK}={block}" if block else "")
 
     def _state(self, number: int) -> _State:
         if number == self._known.number:
@@ -196,16 +201,18 @@ class Table:
         columns = StructType.fromJson(self._known.schema)
         schema = StructType(list(columns)).add(_CLEARED, "boolean").add(_VERSION, "long")
 
-        def scan(skipped: int) -> DataFrame:
-            paths = [self._address(version, block) for block, own in parts.items() for version in own[skipped:]]
+        def scan(some: Parts, skipped: int = 0) -> DataFrame:
+            paths = [self._address(version, block) for block, own in some.items() for version in own[skipped:]]
             reader = self.spark.read.schema(schema).option("basePath", self._data.address)
             return reader.parquet(*paths) if paths else self._no_rows(schema)
 
-        rows = scan(skipped=0)
-        if self.key and any(len(versions) > 1 for versions in parts.values()):
+        revised = {block: versions for block, versions in parts.items() if self.key and len(versions) > 1}
+        rows = scan({block: versions for block, versions in parts.items() if block not in revised})
+        if revised:
             # A block's oldest version is usually by far the largest, and it replaces nothing.
-            rewritten = scan(skipped=1).groupBy(*self.key).agg(F.max(_VERSION).alias("rewritten_in"))
-            rows = rows.join(rewritten, self.key, "left").where(F.col(_VERSION) >= F.coalesce("rewritten_in", F.lit(0)))
+            rewritten = scan(revised, skipped=1).groupBy(*self.key).agg(F.max(_VERSION).alias("rewritten_in"))
+            is_latest = F.col(_VERSION) >= F.coalesce("rewritten_in", F.lit(0))
+            rows = rows.union(scan(revised).join(rewritten, self.key, "left").where(is_latest).select(*rows.columns))
         return rows.where(F.col(_CLEARED).isNull()).select(*columns.fieldNames())
 
 

@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from floortally.plans.ballot_store import BallotStore
 from tests import made_up
 from tests.made_up import fetch
-from tests.support import QUERIES, tuples, write_archive
+from tests.support import QUERIES, frame, tuples, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +55,14 @@ def joins_on(keys, plans):
     return set(re.findall(rf"(\w+Join) \[{keys}\]", plans))
 
 
+def shuffle_keys(plans):
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\), ", plans)
+
+
+def unmerged_shuffle_keys(plans):
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\), REPARTITION_BY_NUM", plans)
+
+
 @pytest.mark.parametrize(
     ("name", "count"),
     [
@@ -74,3 +83,17 @@ def test_the_house_lists_of_all_days_are_not_broadcast(run):
     rows, plans = run("roster_as_of_match")
     assert rows == [(11, 0, "Doe", "Yea", "M000001", 2, "Doe, Al", "1st")]
     assert joins_on("roster_fetch_id, member_id", plans) == {"SortMergeJoin"}
+
+
+def test_a_merge_shuffles_its_ballots_only_by_block(run):
+    rows, plans = run("ballot_store_upsert", broadcasts=False)
+    assert [row[1:3] for row in rows] == [(0, 2), (1, 2), (2, 2)]
+    assert [keys for keys in shuffle_keys(plans) if not keys.startswith("roll_call_id")] == ["key_block"]
+
+
+def test_older_fetches_are_dropped_beyond_the_most_polled_roll_calls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floortally.operators.fetches.MOST_POLLED", 1)
+    fetches = [(1, 1, 0), (2, 1, 5), (3, 1, 1), (4, 2, 5), (5, 2, 0), (6, 3, 0), (7, 3, 0)]
+    rows = [row for n, number, at in fetches for row in made_up.house_fetch(n, number, {0: "Yea", 1: None}, at)]
+    stored = BallotStore(spark, str(tmp_path)).merge(frame(spark, "house_ballots", rows * 2)).after
+    assert tuples(stored, "fetch_id", "ballot_pos") == [(n, position) for n in (2, 4, 7) for position in (0, 1)]
