@@ -1,6 +1,6 @@
 """Read the chambers' member lists: an HTML table for the House and an XML document for the Senate."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -35,6 +35,8 @@ SENATOR_TAGS = {
 SEAT_COLUMNS = ("full_name", "party", "state", "district")
 
 _LISTS_TRIED_FIRST = 16
+# As Python objects, a list's members take several times the room of its text.
+_LISTS_PARSED_AT_ONCE = 32
 
 
 def house_members(lists: DataFrame, state_codes: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame:
@@ -87,8 +89,9 @@ def senators(lists: DataFrame, keep: Sequence[str] = ("fetch_id",)) -> DataFrame
     and its ``xpath`` fails the job on them.
     """
     fields = ", ".join(f"{column} string" for column in (*SENATOR_TAGS, "reason"))
-    read = F.arrow_udf(_read_senators, f"array<struct<member_pos bigint, {fields}>>")
-    parsed = lists.select(*keep, read("body").alias("members"))
+    members = F.lit(None).cast(f"array<struct<member_pos bigint, {fields}>>").alias("members")
+    documents = lists.select(*keep, F.col("body").alias("document"))
+    parsed = documents.mapInArrow(_with_senators, lists.select(*keep, members).schema)
     return unnest(parsed, keep, "members", "member_pos", F.when(F.col("members").isNull(), "ill_formed"))
 
 
@@ -140,6 +143,13 @@ def _member_rows(lists: DataFrame, keep: Sequence[str], name: Column, text: Call
     )
 
 
+def _with_senators(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _LISTS_PARSED_AT_ONCE):
+            part = batch.slice(start, _LISTS_PARSED_AT_ONCE)
+            yield part.drop_columns("document").append_column("members", _read_senators(part["document"]))
+
+
 def _read_senators(documents: pa.Array) -> pa.Array:
     def members(document: str | None) -> list[dict] | None:
         try:

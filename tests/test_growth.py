@@ -1,10 +1,13 @@
 """What grows with the archive is neither broadcast nor shuffled more than it must be. All rows are made up."""
 
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from floortally.extract import rosters
 from floortally.plans.ballot_store import BallotStore
 from tests import made_up
 from tests.made_up import fetch
@@ -97,3 +100,18 @@ def test_older_fetches_are_dropped_beyond_the_most_polled_roll_calls(spark, tmp_
     rows = [row for n, number, at in fetches for row in made_up.house_fetch(n, number, {0: "Yea", 1: None}, at)]
     stored = BallotStore(spark, str(tmp_path)).merge(frame(spark, "house_ballots", rows * 2)).after
     assert tuples(stored, "fetch_id", "ballot_pos") == [(n, position) for n in (2, 4, 7) for position in (0, 1)]
+
+
+def test_a_larger_batch_of_senate_lists_takes_no_more_memory():
+    document = made_up.senate_list([made_up.senator(f"S{number:06d}", f"Roe{number}") for number in range(20)])
+
+    def peak(lists):
+        batch = pa.record_batch({"fetch_id": range(lists), "document": [document] * lists})
+        tracemalloc.start()
+        try:
+            assert sum(len(part["members"].flatten()) for part in rosters._with_senators([batch])) == 20 * lists
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert 2 * peak(100) > peak(1000)
