@@ -30,11 +30,21 @@ def newest_fetches(scraped: DataFrame) -> DataFrame:
     )
 
 
+def by_fetch(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each fetch, which is one page, into one task.
+
+    Do so before looking for copies. Few rows have one, so looking where they are read would only hold,
+    and spill, all rows of a file.
+    """
+    return partitioned_by(rows, "fetch_id")
+
+
 def in_newest_fetch(rows: DataFrame, scraped: DataFrame) -> DataFrame:
     """The ``rows`` whose ``fetch_id`` is a roll call's newest, with the roll call's own columns."""
     newest = newest_fetches(scraped).withColumnRenamed("fetch_id", "newest_id")
     # Spark sizes both sides by the same well-compressed files. In an inner join it might broadcast the rows.
-    joined = rows.join(newest, F.col("fetch_id") == F.col("newest_id"), "left")
+    # Hashing the newest fetches spares sorting the rows.
+    joined = rows.join(newest.hint("shuffle_hash"), F.col("fetch_id") == F.col("newest_id"), "left")
     return joined.where(F.col("fetch_id").eqNullSafe(F.col("newest_id"))).drop("newest_id")
 
 
@@ -54,7 +64,7 @@ def current_rows(
         if among is not None:
             raise ValueError("A block's newest fetches are found among its own rows, so it needs all of them.")
         return _current_in_blocks(scraped, columns, block)
-    return in_newest_fetch(rows.select("fetch_id", *columns).distinct(), scraped)
+    return in_newest_fetch(by_fetch(rows.select("fetch_id", *columns)).distinct(), scraped)
 
 
 def count_ballots(scraped: DataFrame, fetch: Sequence[str], **conditions: Column) -> DataFrame:

@@ -115,3 +115,17 @@ def test_a_larger_batch_of_senate_lists_takes_no_more_memory():
             tracemalloc.stop()
 
     assert 2 * peak(100) > peak(1000)
+
+
+@pytest.mark.parametrize(
+    ("name", "count"),
+    [
+        ("house_vote_detail", 3),
+    ],
+)
+def test_ballots_are_shuffled_by_whole_fetches_into_tasks_that_stay_apart(run, name, count):
+    rows, plans = run(name, broadcasts=False)
+    assert len(rows) == count
+    assert "fetch_id" in unmerged_shuffle_keys(plans)
+    assert {keys for keys in shuffle_keys(plans) if "fetch_id" in keys} == {"fetch_id"}
+    assert joins_on("fetch_id", plans) == {"ShuffledHashJoin"}

@@ -76,4 +76,5 @@ def test_each_page_is_filtered_in_the_scan_and_parsed_once(spark, sample, plan):
 @pytest.mark.parametrize("name", ["house_vote_detail", "senate_head_count", "senate_partisan_summary"])
 def test_ballots_are_shuffled_once_to_drop_copies_and_once_by_fetch(no_small_sides, sample, plan, name):
     explained = plan(QUERIES[name](no_small_sides, sample.folder))
-    assert len(re.findall(r"\) Exchange\nInput .*\b(?:vote|label|members)#", explained)) == 2
+    # One shuffle does both.
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:vote|label|members)#", explained)) == 1
