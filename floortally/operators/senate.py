@@ -10,6 +10,7 @@ from floortally.functions.text import is_blank
 from floortally.functions.votes import CHAMBER_SEATS, leading_side, marked
 from floortally.operators.fetches import current_rows, first_rows
 from floortally.operators.lookups import broadcast_if_small
+from floortally.operators.partitions import partitioned_by
 from floortally.operators.screening import computed_once
 
 BY_FULL_NAME, BY_SURNAME = 1, 2
@@ -100,9 +101,8 @@ def counted_members(matches: DataFrame) -> DataFrame:
 
     The result is partitioned by page, so the counts that follow need no further shuffle.
     """
-    page = _page_key(matches)
-    order = Window.partitionBy(*page, "member_id").orderBy("match_tier", "ballot_pos", "member_pos")
-    ranked = matches.repartition(page[0]).withColumn("match_no", F.row_number().over(order))
+    order = Window.partitionBy(*_page_key(matches), "member_id").orderBy("match_tier", "ballot_pos", "member_pos")
+    ranked = _by_page(matches).withColumn("match_no", F.row_number().over(order))
     return ranked.where(F.col("match_no") == 1).drop("match_no")
 
 
@@ -132,7 +132,7 @@ def id_frequency(matches: DataFrame, seats: int = CHAMBER_SEATS["senate"]) -> Da
     """How often each member was matched on the roll calls whose size is wrong."""
     page = _page_key(matches)
     return (
-        matches.repartition(page[0])
+        _by_page(matches)
         .groupBy(*page, "member_id")
         .agg(F.count("*").alias("matched_rows"), F.count_distinct("ballot_pos").alias("ballots"))
         .withColumn("total_members", F.count("*").over(Window.partitionBy(*page)))
@@ -222,6 +222,10 @@ def _page_key(matches: DataFrame) -> list[str]:
     return [column for column in ("fetch_id", "roll_call_id") if column in matches.columns]
 
 
+def _by_page(matches: DataFrame) -> DataFrame:
+    return matches if "fetch_id" in matches.columns else partitioned_by(matches, "roll_call_id")
+
+
 def _party_votes(matches: DataFrame) -> DataFrame:
     counted = counted_members(matches).dropna(subset=["party", "vote"])
     return counted.groupBy(*_page_key(matches), "party", "vote").agg(F.count("*").alias("members"))

@@ -8,7 +8,7 @@ from floortally.functions.text import is_blank
 from floortally.functions.times import DAY_MINUTES, time_slot
 from floortally.functions.votes import stance_name, stance_number
 from floortally.operators import senate
-from floortally.operators.fetches import first_rows
+from floortally.operators.fetches import by_fetch, first_rows
 from floortally.plans.ballot_store import BallotStore, Revision
 from floortally.sinks.blocks import BLOCK_DAYS, roll_call_block, slot_block
 from floortally.sinks.tables import Table
@@ -29,7 +29,7 @@ def senate_summaries(ballots: DataFrame, roster: DataFrame, folder: str) -> Live
 
     def update(batch: DataFrame, batch_id: int) -> None:
         current = store.merge(batch, batch_id).after
-        matches = senate.match_by_name(current, roster, within=["congress"])
+        matches = senate.match_by_name(by_fetch(current), roster, within=["congress"])
         summaries.write(senate.party_vote_counts(matches, keep=["fetch_id"]), clear=current, batch_id=batch_id)
 
     return LiveTable(ballots.select(*_FETCHED, "ballot_name", "vote"), folder, update, summaries.read)
