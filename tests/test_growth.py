@@ -135,3 +135,11 @@ def test_ballots_are_shuffled_by_whole_fetches_into_tasks_that_stay_apart(run, n
 def test_senators_are_counted_in_the_tasks_that_chose_their_fetch(run, name):
     _, plans = run(name)
     assert [keys for keys in shuffle_keys(plans) if "fetch_id" in keys] == unmerged_shuffle_keys(plans) == ["fetch_id"]
+
+
+def test_an_export_shuffles_its_ballots_only_into_their_bundles(spark, run, monkeypatch):
+    kind = type(spark.range(0))
+    monkeypatch.setattr(kind, "collect", lambda rows, collect=kind.collect: rows.explain() or collect(rows))
+    rows, plans = run("house_detail_csv_export", broadcasts=False)
+    assert [row[-1] for row in rows] == ["Yes", "Yes", "No"]
+    assert [keys for keys in shuffle_keys(plans) if "roll_call_id" not in keys] == ["vote_year, thousands"]
