@@ -7,6 +7,7 @@ from floortally.functions.members import bracketed_party, bracketed_state
 from floortally.functions.text import is_blank
 from floortally.functions.votes import SIDES, count_stance, party_line
 from floortally.operators.fetches import first_rows, in_newest_fetch
+from floortally.operators.partitions import partitioned_by
 from floortally.operators.senate import YEA_OR_NAY
 from floortally.operators.states import with_state_code
 
@@ -56,7 +57,8 @@ def vote_rollup(votes: DataFrame) -> DataFrame:
     """Ballots, members and roll calls by chamber, congress, party and state, with subtotals at each ``depth``.
 
     A plain rollup with two distinct counts would copy every ballot fifteen times. The ballots are
-    first summed per member and per roll call, and only those sums are rolled up.
+    first summed per member and per roll call, and only those sums are rolled up. The sums of one member
+    or roll call meet in a task before they are copied for each depth, so the copies are never shuffled.
     """
     levels = ["chamber", "congress", "party", "state_code"]
     units = ["member_id", "roll_call_id"]
@@ -67,7 +69,11 @@ def vote_rollup(votes: DataFrame) -> DataFrame:
         .groupingSets([[*levels, column] for column in units], *levels, *units)
         .agg(F.count("*").alias("ballots"), *(count.alias(name) for name, count in stances.items()))
         .withColumns({"per_member": F.col("member_id").isNotNull(), "unit": F.coalesce(*units)})
-        .groupingSets([[*levels[:depth], *unit] for depth in range(len(levels) + 1)], *levels, *unit)
+        .select(*levels, *unit, "ballots", *stances)
+        .transform(partitioned_by, "unit")
+        .withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
+        .withColumns({level: F.when(F.col("depth") > above, F.col(level)) for above, level in enumerate(levels)})
+        .groupBy(*levels, *unit)
         .agg(*(F.sum(name).alias(name) for name in ("ballots", *stances)))
         .groupBy(sum(F.col(level).isNotNull().cast("int") for level in levels).alias("depth"), *levels)
         .agg(

@@ -14,7 +14,7 @@ from floortally.functions.members import is_member_id, link_ending, trailing_id
 from floortally.functions.text import blank_to_null, from_code_point
 from floortally.functions.votes import CHAMBER_SEATS, stance_name, stance_number
 from floortally.operators import senate
-from floortally.operators.fetches import current_rows, first_rows, in_newest_fetch
+from floortally.operators.fetches import by_fetch, current_rows, first_rows, in_newest_fetch
 from floortally.operators.states import with_state_code
 from floortally.sources.archive import Archive
 
@@ -102,8 +102,9 @@ def _senators_votes(matches: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def _first_ballots(ballots: DataFrame, scraped: DataFrame, chamber: str, columns: Sequence[str]) -> DataFrame:
+    pages = by_fetch(ballots.select("fetch_id", "member_id", "ballot_pos", "stance", *columns))
     return (
-        first_rows(ballots, ["fetch_id", "member_id"], "ballot_pos", "stance", *columns)
+        first_rows(pages, ["fetch_id", "member_id"], "ballot_pos", "stance", *columns)
         .transform(in_newest_fetch, scraped)
         .withColumns({"chamber": F.lit(chamber), "stance": stance_name("stance")})
         .drop("fetch_id")

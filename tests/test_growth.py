@@ -143,3 +143,9 @@ def test_an_export_shuffles_its_ballots_only_into_their_bundles(spark, run, monk
     rows, plans = run("house_detail_csv_export", broadcasts=False)
     assert [row[-1] for row in rows] == ["Yes", "Yes", "No"]
     assert [keys for keys in shuffle_keys(plans) if "roll_call_id" not in keys] == ["vote_year, thousands"]
+
+
+def test_the_copies_for_the_levels_of_a_rollup_are_not_shuffled(run):
+    rows, plans = run("vote_rollup", broadcasts=False)
+    assert [(row[0], *row[5:]) for row in rows] == [(depth, 3, 3, 1, 2, 1, 0) for depth in range(5)]
+    assert [keys for keys in shuffle_keys(plans) if "unit" in keys] == ["unit"]
