@@ -22,6 +22,8 @@ from floortally.folders import Folder
 
 # A block that is read from more versions than this is compacted.
 MAX_LIVE_VERSIONS = 32
+# Up to so many keys are looked up where the stored rows are read. For more, those rows are shuffled.
+MAX_BROADCAST_KEYS = 500_000
 
 BLOCK = "key_block"
 
@@ -114,10 +116,11 @@ class Table:
         state = self._state(own_write.number - 1) if own_write else self._newest()
         if not state.live:
             return rows.where(F.lit(False))
-        blocks = [_WHOLE_TABLE]
+        blocks, wanted = [_WHOLE_TABLE], rows.select(*on).distinct()
         if self._block is not None:
-            blocks = [block for (block,) in rows.select(self._block).distinct().collect()]
-        wanted = rows.select(*on).distinct()
+            blocks = dict(self.with_block(rows).select(BLOCK, *on).distinct().groupBy(BLOCK).count().collect())
+            if sum(blocks.values()) <= MAX_BROADCAST_KEYS:
+                wanted = F.broadcast(wanted)
         return self._current(state.of(blocks)).join(wanted, list(on), "left_semi").select(*rows.columns)
 
     def write(self, rows: DataFrame, *, clear: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:

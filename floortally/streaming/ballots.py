@@ -84,6 +84,7 @@ def _changes(revision: Revision) -> DataFrame:
         revision.before.withColumn("sign", F.lit(-1))
         .union(revision.after.withColumn("sign", F.lit(1)))
         .dropna(subset=["member_id"])
+        .transform(by_fetch)
         .transform(first_rows, ["sign", "fetch_id", *_MEMBER], "ballot_pos", "stance")
         .select(*_MEMBER, sign, *(F.when(stance == name, sign).otherwise(0) for name in _COUNTED))
     )

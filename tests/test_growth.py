@@ -150,3 +150,11 @@ def test_the_copies_for_the_levels_of_a_rollup_are_not_shuffled(run):
     rows, plans = run("vote_rollup", broadcasts=False)
     assert [(row[0], *row[5:]) for row in rows] == [(depth, 3, 3, 1, 2, 1, 0) for depth in range(5)]
     assert [keys for keys in shuffle_keys(plans) if "unit" in keys] == ["unit"]
+
+
+def test_running_totals_shuffle_neither_single_votes_nor_untouched_roll_calls(run, tmp_path):
+    ballots = [row for n in range(9) for row in made_up.house_fetch(n, n % 4, {0: "Yea" if n > 5 else "Nay"})]
+    rows, plans = run("stream_member_totals", write_archive(tmp_path, house_ballots=ballots), broadcasts=False)
+    assert rows == [(117, "M000000", 4, 3, 1, 0)]
+    assert not [keys for keys in shuffle_keys(plans) if "fetch_id" in keys and "member_id" in keys]
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plans)) == {"BroadcastHashJoin"}
