@@ -158,3 +158,9 @@ def test_running_totals_shuffle_neither_single_votes_nor_untouched_roll_calls(ru
     assert rows == [(117, "M000000", 4, 3, 1, 0)]
     assert not [keys for keys in shuffle_keys(plans) if "fetch_id" in keys and "member_id" in keys]
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plans)) == {"BroadcastHashJoin"}
+
+
+def test_copies_of_clean_ballots_are_dropped_fetch_by_fetch(run):
+    rows, plans = run("house_ballots_clean")
+    assert [row[:2] for row in rows] == [(1, 0), (2, 0), (2, 1), (2, 2)]
+    assert shuffle_keys(plans) == unmerged_shuffle_keys(plans) == ["fetch_id"]
