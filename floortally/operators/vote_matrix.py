@@ -1,13 +1,16 @@
 """Member-by-member sums over all roll calls, as a blocked matrix product.
 
 Joining the ballots with themselves would emit about 94,000 pairs for every House roll call.
-Instead, each task lays out one block of roll calls as a matrix and multiplies it with itself, and
-the products are added up in a tree. A product has one cell per pair of members of one chamber and
+Instead, a task lays out each of its blocks of roll calls as a matrix and multiplies it with itself, and
+the tasks' sums are added up in a tree. A product has one cell per pair of members of one chamber and
 congress, so its size depends on the seats and not on the number of roll calls.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from floortally.operators.partitions import partitioned_by
+
 # Roll calls whose ids differ only in their last three digits form a block of at most 1,000.
 BLOCK_DIGITS = 3
 # The number of partial sums that a group's blocks are spread over.
@@ -80,6 +85,9 @@ class Products:
     matrices: dict[str, np.ndarray]
 
     def __add__(self, other: "Products") -> "Products":
+        if np.array_equal(self.members, other.members):
+            matrices = {kind: matrix + other.matrices[kind] for kind, matrix in self.matrices.items()}
+            return Products(self.members, self.votes_cast + other.votes_cast, matrices)
         members = np.union1d(self.members, other.members)
         votes_cast = np.zeros(len(members), np.int64)
         matrices = {kind: np.zeros((len(members), len(members))) for kind in self.matrices}
@@ -116,17 +124,27 @@ def reduce_products(
     ``signs`` has one row per ``roll_call_id`` and ``member_id``. Only members with a nonzero ``sign`` appear.
     """
 
-    def multiply(batches: Iterable[pa.RecordBatch]) -> Columns:
-        block = VoteBlock.of(pa.Table.from_batches(batches))
+    def multiply(rows: pa.Table) -> Products:
+        block = VoteBlock.of(rows)
         matrix = block.matrix()
         factors = {kind: _FACTORS[kind](matrix) for kind in kinds}
         matrices = {kind: factor.T @ factor for kind, factor in factors.items()}
-        return Products(block.members, np.count_nonzero(matrix, axis=0), matrices).as_row()
+        return Products(block.members, np.count_nonzero(matrix, axis=0), matrices)
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, own in groupby(_cut_by(batches, [*group, "block"]), lambda block: block[0][:-1]):
+            yield _batch(key, reduce(add, (multiply(rows) for _, rows in own)).as_row(), arrow_schema)
 
     sums = ", ".join(["members array<string>", "votes_cast array<long>", *(f"{kind} binary" for kind in kinds)])
     blocks = signs.where(F.col("sign") != 0).select(*group, _block(), "roll_call_id", "member_id", "sign")
-    products = _per_group(blocks, [*group, "block"], multiply, sums)
-    branches = products.withColumn("block", F.pmod("block", F.lit(MERGE_FAN_IN)))
+    task_sums = _with_keys(signs, group, sums)
+    arrow_schema = to_arrow_schema(task_sums)
+    branches = (
+        partitioned_by(blocks, *group, "block")
+        .sortWithinPartitions(*group, "block")
+        .mapInArrow(sum_in_task, task_sums)
+        .withColumn("block", F.spark_partition_id() % MERGE_FAN_IN)
+    )
     partial = _per_group(branches, [*group, "block"], lambda rows: Products.sum_of(rows, kinds).as_row(), sums)
     return _per_group(partial, group, lambda rows: finish(Products.sum_of(rows, kinds)), schema)
 
@@ -178,6 +196,19 @@ def _block() -> Column:
     return F.xxhash64(F.left("roll_call_id", F.length("roll_call_id") - BLOCK_DIGITS)).alias("block")
 
 
+def _cut_by(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
+    """Each key with its rows, from batches that are sorted by ``keys``."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            ends = {end for key in keys for end in pc.run_end_encode(batch[key]).run_ends.to_pylist()}
+            for start, end in pairwise([0, *sorted(ends)]):
+                yield tuple(batch[key][start] for key in keys), batch.slice(start, end - start)
+
+    for key, own in groupby(pieces(), itemgetter(0)):
+        yield key, pa.Table.from_batches([piece for _, piece in own])
+
+
 def _with_keys(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
     return StructType([*rows.select(*keys).schema, *StructType.fromDDL(schema)]).toNullable()
 

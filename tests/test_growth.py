@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from floortally.extract import rosters
+from floortally.operators import vote_matrix
 from floortally.plans.ballot_store import BallotStore
 from tests import made_up
 from tests.made_up import fetch
@@ -164,3 +165,20 @@ def test_copies_of_clean_ballots_are_dropped_fetch_by_fetch(run):
     rows, plans = run("house_ballots_clean")
     assert [row[:2] for row in rows] == [(1, 0), (2, 0), (2, 1), (2, 2)]
     assert shuffle_keys(plans) == unmerged_shuffle_keys(plans) == ["fetch_id"]
+
+
+def test_a_task_hands_on_one_product_per_congress_however_many_blocks_it_has(spark, monkeypatch):
+    session, per_group, handed_on = spark.newSession(), vote_matrix._per_group, []
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+
+    def counting(rows, *arguments):
+        handed_on.append(rows.count())
+        return per_group(rows, *arguments)
+
+    monkeypatch.setattr(vote_matrix, "_per_group", counting)
+    rows = [(n % 2, f"house-2021-{n}001", member, 1) for n in range(60) for member in ("ab" if n % 3 else "abc")]
+    signs = session.createDataFrame(rows, "congress int, roll_call_id string, member_id string, sign int")
+    pairs = [("a", "b", 30, 30), ("a", "c", 10, 10), ("b", "c", 10, 10)]
+    assert tuples(vote_matrix.member_pairs(signs)) == [(congress, *pair) for congress in (0, 1) for pair in pairs]
+    assert max(handed_on) == 2 * 2
