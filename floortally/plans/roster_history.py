@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floortally.extract import rosters
 from floortally.functions.times import fetch_order, time_slot
-from floortally.operators.fetches import first_rows
+from floortally.operators.fetches import by_fetch, first_rows
 from floortally.operators.screening import accepted
 from floortally.operators.sequences import Ordering, with_previous
 from floortally.sinks.tables import Table
@@ -52,9 +52,10 @@ class RosterHistory:
 
     def _members(self, fetches: DataFrame) -> DataFrame:
         keep = ("fetched_at", "fetch_id")
+        # Lists compress so well that a whole batch may lie in one split, which a single task would parse.
         listed = rosters.both_chambers(
-            rosters.house_members_compact(fetches.where(self.sites.is_house_member_list()), keep),
-            rosters.senators(fetches.where(self.sites.is_senate_member_list()), keep),
+            rosters.house_members_compact(by_fetch(fetches.where(self.sites.is_house_member_list())), keep),
+            rosters.senators(by_fetch(fetches.where(self.sites.is_senate_member_list())), keep),
         )
         members = first_rows(accepted(listed), ["member_id", "chamber", *keep], "member_pos", *rosters.SEAT_COLUMNS)
         return members.withColumn("fetch_day", F.col("fetched_at").cast("date"))

@@ -182,3 +182,9 @@ def test_a_task_hands_on_one_product_per_congress_however_many_blocks_it_has(spa
     pairs = [("a", "b", 30, 30), ("a", "c", 10, 10), ("b", "c", 10, 10)]
     assert tuples(vote_matrix.member_pairs(signs)) == [(congress, *pair) for congress in (0, 1) for pair in pairs]
     assert max(handed_on) == 2 * 2
+
+
+def test_the_lists_of_one_file_are_parsed_by_several_tasks(run):
+    rows, plans = run("roster_history_merge")
+    assert [row[:3] for row in rows] == [("house", "M000001", 0), ("senate", "S000001", 1)]
+    assert unmerged_shuffle_keys(plans) == ["fetch_id", "fetch_id"]
