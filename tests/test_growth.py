@@ -133,7 +133,7 @@ def test_ballots_are_shuffled_by_whole_fetches_into_tasks_that_stay_apart(run, n
     assert joins_on("fetch_id", plans) == {"ShuffledHashJoin"}
 
 
-@pytest.mark.parametrize("name", ["senate_id_frequency"])
+@pytest.mark.parametrize("name", ["senate_id_frequency", "party_vote_counts"])
 def test_senators_are_counted_in_the_tasks_that_chose_their_fetch(run, name):
     _, plans = run(name)
     assert [keys for keys in shuffle_keys(plans) if "fetch_id" in keys] == unmerged_shuffle_keys(plans) == ["fetch_id"]
