@@ -123,6 +123,7 @@ def test_a_larger_batch_of_senate_lists_takes_no_more_memory():
     [
         ("house_vote_detail", 3),
         ("unified_ballot_table", 3),
+        ("top_party_defectors", 1),
     ],
 )
 def test_ballots_are_shuffled_by_whole_fetches_into_tasks_that_stay_apart(run, name, count):
