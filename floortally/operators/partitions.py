@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from floortally.folders import input_bytes
 
-# So many bytes of Parquet hold about 100,000 ballots.
-FILE_BYTES_PER_TASK = 512 << 10
+# Ballots can compress to less than a byte each, so this much Parquet may hold 100,000 of them.
+FILE_BYTES_PER_TASK = 64 << 10
 
 _MAX_FILES_MEASURED = 64
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from floortally.extract import rosters
-from floortally.operators import vote_matrix
+from floortally.operators import partitions, vote_matrix
 from floortally.plans.ballot_store import BallotStore
 from tests import made_up
 from tests.made_up import fetch
@@ -189,3 +189,10 @@ def test_the_lists_of_one_file_are_parsed_by_several_tasks(run):
     rows, plans = run("roster_history_merge")
     assert [row[:3] for row in rows] == [("house", "M000001", 0), ("senate", "S000001", 1)]
     assert unmerged_shuffle_keys(plans) == ["fetch_id", "fetch_id"]
+
+
+def test_tasks_stay_small_when_a_ballot_takes_one_byte_on_disk(spark, monkeypatch):
+    session, ballots = spark.newSession(), 8_000_000
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    monkeypatch.setattr(partitions, "input_bytes", lambda *_: ballots)
+    assert ballots / partitions.partitioned_by(session.range(1), "id").rdd.getNumPartitions() <= 100_000
