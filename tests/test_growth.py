@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from floortally.analysis import bills
 from floortally.extract import rosters
 from floortally.operators import partitions, vote_matrix
 from floortally.plans.ballot_store import BallotStore
+from floortally.sources.archive import Archive
 from tests import made_up
 from tests.made_up import fetch
 from tests.support import QUERIES, frame, tuples, write_archive
@@ -196,3 +198,11 @@ def test_tasks_stay_small_when_a_ballot_takes_one_byte_on_disk(spark, monkeypatc
     session.conf.set("spark.sql.shuffle.partitions", "200")
     monkeypatch.setattr(partitions, "input_bytes", lambda *_: ballots)
     assert ballots / partitions.partitioned_by(session.range(1), "id").rdd.getNumPartitions() <= 100_000
+
+
+@pytest.mark.parametrize("report", [lambda judged: judged, bills.histories], ids=["outcomes", "histories"])
+def test_roll_calls_are_judged_without_a_broadcast(spark, archive, capsys, report):
+    tables = Archive(spark, archive)
+    votes = tables.table("house_ballots").selectExpr("*", "'house' as chamber", "'yes' as stance")
+    report(bills.outcomes(votes, tables.table("roll_call_journal"))).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
