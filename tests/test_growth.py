@@ -206,3 +206,10 @@ def test_roll_calls_are_judged_without_a_broadcast(spark, archive, capsys, repor
     votes = tables.table("house_ballots").selectExpr("*", "'house' as chamber", "'yes' as stance")
     report(bills.outcomes(votes, tables.table("roll_call_journal"))).explain()
     assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+def test_senate_pages_are_dated_without_a_broadcast_of_roll_calls(run):
+    rows, plans = run("full_vote_history")
+    assert [row[1] for row in rows if row[2] == "senate"] == ["S000001"]
+    assert joins_on("roll_call_id", plans) == {"SortMergeJoin"}
+    assert re.findall(r"BroadcastHashJoin \[fetch_id\], \[(\w+)\]", plans) == ["roster_fetch_id"]
