@@ -213,3 +213,20 @@ def test_senate_pages_are_dated_without_a_broadcast_of_roll_calls(run):
     assert [row[1] for row in rows if row[2] == "senate"] == ["S000001"]
     assert joins_on("roll_call_id", plans) == {"SortMergeJoin"}
     assert re.findall(r"BroadcastHashJoin \[fetch_id\], \[(\w+)\]", plans) == ["roster_fetch_id"]
+
+
+def test_the_fullest_saved_files_are_chosen_without_a_broadcast(run, tmp_path):
+    lines = ["bioguide_id,last_name,first_name,party,state,district,vote"]
+    lines += [f"M00000{number},Doe,Al,D,VT,1st,Yea" for number in range(3)]
+    files = [
+        {
+            "file_id": members,
+            "file_path": f"copy{members}/house_vote_2013_vote_007.csv",
+            "saved_at": made_up.START,
+            "file_text": "\n".join(lines[: members + 1]),
+        }
+        for members in (2, 3)
+    ]
+    rows, plans = run("roll_call_outcomes", write_archive(tmp_path, saved_files=files))
+    assert [(row[0], *row[7:10]) for row in rows] == [("house-2013-007", 3, 3, 0)]
+    assert joins_on("roll_call_id, file_path", plans) == {"SortMergeJoin"}
