@@ -59,13 +59,19 @@ def input_file_count(rows: DataFrame) -> int:
 
 
 def input_bytes(rows: DataFrame, max_files: int) -> int | None:
-    """The size of the files that ``rows`` are read from, or None if there are none or more than ``max_files``."""
-    if not 0 < input_file_count(rows) <= max_files:
+    """The size of the files that ``rows`` are read from, or None if there are none.
+
+    Of more than ``max_files`` files only so many are measured, and the size is estimated from those.
+    """
+    files = rows._jdf.inputFiles()
+    count = len(files)
+    if not count:
         return None
-    return sum(Folder(rows.sparkSession, unquote(file)).size() for file in rows.inputFiles())
+    measured = min(count, max_files)
+    sizes = (Folder(rows.sparkSession, unquote(files[n * count // measured])).size() for n in range(measured))
+    return sum(sizes) * count // measured
 
 
 def has_small_input(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether ``rows`` are read from files, and from no more files and bytes than this."""
-    size = input_bytes(rows, max_files)
-    return size is not None and size <= max_bytes
+    return 0 < input_file_count(rows) <= max_files and input_bytes(rows, max_files) <= max_bytes

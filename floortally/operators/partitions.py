@@ -6,6 +6,8 @@ from floortally.folders import input_bytes
 
 # Ballots can compress to less than a byte each, so this much Parquet may hold 100,000 of them.
 FILE_BYTES_PER_TASK = 64 << 10
+# The ballots of more Parquet than this may not fit a task's memory.
+MAX_FILE_BYTES_PER_TASK = 2 << 20
 
 _MAX_FILES_MEASURED = 64
 
@@ -14,10 +16,12 @@ def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys``, after which grouping by them and any further columns needs no other shuffle.
 
     The number of partitions is given, since Spark would merge them by their compressed size into tasks
-    that spill. It is ``spark.sql.shuffle.partitions``, or fewer where the input is known to be small.
+    that spill. It is ``spark.sql.shuffle.partitions``, fewer where the input is known to be small, and more
+    where it is large, so that a task's share doesn't grow with the archive.
     """
     spark = rows.sparkSession
     tasks, size = int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes(rows, _MAX_FILES_MEASURED)
     if size is not None:
         tasks = min(tasks, max(size // FILE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+        tasks = max(tasks, size // MAX_FILE_BYTES_PER_TASK)
     return rows.repartition(tasks, *keys)

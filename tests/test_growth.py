@@ -4,9 +4,11 @@ import re
 import tracemalloc
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from floortally import folders
 from floortally.analysis import bills
 from floortally.extract import rosters
 from floortally.operators import partitions, vote_matrix
@@ -230,3 +232,20 @@ def test_the_fullest_saved_files_are_chosen_without_a_broadcast(run, tmp_path):
     rows, plans = run("roll_call_outcomes", write_archive(tmp_path, saved_files=files))
     assert [(row[0], *row[7:10]) for row in rows] == [("house-2013-007", 3, 3, 0)]
     assert joins_on("roll_call_id, file_path", plans) == {"SortMergeJoin"}
+
+
+def test_a_large_input_gets_more_tasks_than_the_session_asks_for(spark, monkeypatch):
+    def tasks(size):
+        monkeypatch.setattr(partitions, "input_bytes", lambda *_: size)
+        return partitions.partitioned_by(spark.range(1), "id").rdd.getNumPartitions()
+
+    assert tasks(600 << 20) == 6 * tasks(100 << 20)
+
+
+def test_an_input_of_many_files_is_sized_from_some_of_them(spark, tmp_path):
+    for number in range(10):
+        pq.write_table(pa.table({"id": [1]}), tmp_path / f"part {number}.parquet")
+    rows, size = spark.read.parquet(str(tmp_path)), sum(file.stat().st_size for file in tmp_path.iterdir())
+    assert folders.input_bytes(rows, 3) == folders.input_bytes(rows, 10) == size
+    assert folders.has_small_input(rows, 10, size)
+    assert not folders.has_small_input(rows, 3, size)
