@@ -20,6 +20,10 @@ from floortally.sources.archive import Archive
 
 UNIFIED_COLUMNS = ("roll_call_id", "member_id", "chamber", "congress", "party", "state_code", "stance")
 
+# The first bit and the width of each part of a House ballot within one long.
+_BALLOT_BITS = {"ballot_pos": (0, 12), "member_id": (12, 27), "stance": (39, 3), "party": (42, 21)}
+_IDS_PER_LETTER = 1_000_000
+
 
 def house_votes(scraped: DataFrame, carry: Sequence[str] = (), fetches: DataFrame | None = None) -> DataFrame:
     """Each House member's ``party`` letter, ``stance`` and ballot columns to ``carry``, with those of the roll call."""
@@ -31,7 +35,8 @@ def house_votes(scraped: DataFrame, carry: Sequence[str] = (), fetches: DataFram
             "stance": stance_number("vote"),
         }
     ).where(is_member_id("member_id"))
-    votes = _first_ballots(ballots, scraped if fetches is None else fetches, "house", ["party", *carry])
+    pages = _packed_by_fetch(ballots, carry)
+    votes = _first_ballots(pages, scraped if fetches is None else fetches, "house", ["party", *carry])
     return votes.withColumn("party", from_code_point("party"))
 
 
@@ -98,11 +103,38 @@ class Ballots(NamedTuple):
 
 def _senators_votes(matches: DataFrame, fetches: DataFrame) -> DataFrame:
     ballots = matches.where(F.col("member_id").isNotNull()).withColumn("stance", stance_number("vote"))
-    return _first_ballots(ballots, fetches, "senate", ["party", "state_code", "vote"])
+    columns = ["party", "state_code", "vote"]
+    pages = by_fetch(ballots.select("fetch_id", "member_id", "ballot_pos", "stance", *columns))
+    return _first_ballots(pages, fetches, "senate", columns)
 
 
-def _first_ballots(ballots: DataFrame, scraped: DataFrame, chamber: str, columns: Sequence[str]) -> DataFrame:
-    pages = by_fetch(ballots.select("fetch_id", "member_id", "ballot_pos", "stance", *columns))
+def _packed_by_fetch(ballots: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Shuffle House ballots by fetch, each packed into one long on the way, since every column would take a long.
+
+    The high bits of the position travel beside it. They are nearly always zero and compress away.
+    """
+    digits = F.substring("member_id", 2, 6).try_cast("int")
+    numbers = ballots.withColumns(
+        {"member_id": F.ascii("member_id") * _IDS_PER_LETTER + digits, "party": F.nvl(F.col("party") + 1, F.lit(0))}
+    )
+    packed, part = F.lit(0), {}
+    for name, (start, width) in _BALLOT_BITS.items():
+        packed = packed.bitwiseOR(F.shiftleft(F.col(name).cast("long").bitwiseAND(2**width - 1), start))
+        part[name] = F.shiftright("packed", start).bitwiseAND(2**width - 1).cast("int")
+    _, low_bits = _BALLOT_BITS["ballot_pos"]
+    high_pos = F.shiftright("ballot_pos", low_bits).alias("high_pos")
+    letter = F.char(F.floor(part["member_id"] / _IDS_PER_LETTER))
+    return by_fetch(numbers.select("fetch_id", high_pos, packed.alias("packed"), *carry)).select(
+        "fetch_id",
+        F.concat(letter, F.substring(part["member_id"].cast("string"), -6, 6)).alias("member_id"),
+        F.shiftleft("high_pos", low_bits).bitwiseOR(part["ballot_pos"]).alias("ballot_pos"),
+        part["stance"].alias("stance"),
+        F.when(part["party"] > 0, part["party"] - 1).alias("party"),
+        *carry,
+    )
+
+
+def _first_ballots(pages: DataFrame, scraped: DataFrame, chamber: str, columns: Sequence[str]) -> DataFrame:
     return (
         first_rows(pages, ["fetch_id", "member_id"], "ballot_pos", "stance", *columns)
         .transform(in_newest_fetch, scraped)

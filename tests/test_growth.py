@@ -12,6 +12,7 @@ from floortally import folders
 from floortally.analysis import bills
 from floortally.extract import rosters
 from floortally.operators import partitions, vote_matrix
+from floortally.operators.member_votes import house_votes
 from floortally.plans.ballot_store import BallotStore
 from floortally.sources.archive import Archive
 from tests import made_up
@@ -249,3 +250,22 @@ def test_an_input_of_many_files_is_sized_from_some_of_them(spark, tmp_path):
     assert folders.input_bytes(rows, 3) == folders.input_bytes(rows, 10) == size
     assert folders.has_small_input(rows, 10, size)
     assert not folders.has_small_input(rows, 3, size)
+
+
+def test_house_ballots_cross_their_shuffle_packed_and_arrive_whole(spark, capsys):
+    ballots = [
+        (4095, "A000000", None, "Yea"),
+        (4096, "A000000", "Democratic", "Nay"),
+        (2**63 - 1, "Z999999", "Republican", "Nay"),
+        (2**62, "Z999999", "\U0010ffff", "Doe"),
+        (-1, "M000010", "\0", "Not Voting"),
+        (0, "M000010", "", "Yea"),
+    ]
+    (shared,) = made_up.house_fetch(1, 7, {0: "Yea"})
+    rows = [shared | dict(zip(("ballot_pos", "member_link", "party", "vote"), ballot)) for ballot in ballots]
+    votes = house_votes(frame(spark, "house_ballots", rows))
+    votes.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\].*\n.*REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert shuffled == ["3"]
+    expected = [("A000000", None, "yes"), ("M000010", "\0", "absent"), ("Z999999", "\U0010ffff", "other")]
+    assert tuples(votes, "member_id", "party", "stance") == expected
