@@ -269,3 +269,14 @@ def test_house_ballots_cross_their_shuffle_packed_and_arrive_whole(spark, capsys
     assert shuffled == ["3"]
     expected = [("A000000", None, "yes"), ("M000010", "\0", "absent"), ("Z999999", "\U0010ffff", "other")]
     assert tuples(votes, "member_id", "party", "stance") == expected
+
+
+def test_senators_are_counted_in_more_tasks_as_their_table_grows(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "input_bytes", lambda *_: 64 << 20)
+    roll_call = {"roll_call_id": "senate-117-1-00001", "congress": 117, "session_no": 1, "vote_number": 1}
+    ballot = {"fetch_id": 1, "fetched_at": made_up.START, "ballot_pos": 0, "ballot_name": "Roe (D-VT)", "vote": "Yea"}
+    roster = [made_up.senator("S000001", "Roe") | {"congress": 117, "member_pos": 0}]
+    folder = write_archive(tmp_path, senate_ballots=[roll_call | ballot] * 2, senate_roster=roster)
+    rows, plans = run("party_vote_counts", folder)
+    assert rows == [("senate-117-1-00001", "D", "Yea", 1)]
+    assert re.findall(r"hashpartitioning\(fetch_id, (\d+)\)", plans) == ["32"]
