@@ -32,6 +32,8 @@ from floortally.sources.archive import Archive
 from floortally.workspace import side_by_side, staged
 
 _PAGE_COLUMNS = ("roll_call_id", "fetch_id", "url")
+# A parsed page takes a few hundred bytes on disk, but over 100 KB while its files are rendered.
+_PAGES_PER_TASK = 500
 
 
 def quarantine_requests(requests: DataFrame, folder: str) -> None:
@@ -103,6 +105,13 @@ class ChamberJob(ABC):
         self.write(output, buckets)
         return self.detail()
 
+    @cached_property
+    def _spread_pages(self) -> DataFrame:
+        """The pages in small tasks by roll call, so that their details are rendered without a further shuffle."""
+        tasks = max(self.pages.count() // _PAGES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        # The House detail fills in missing texts. Spark keeps the partitioning only if it knows that the id has none.
+        return self.pages.fillna("", ["roll_call_id"]).repartition(tasks, "roll_call_id")
+
     def _summary_files(self, summary: DataFrame) -> DataFrame:
         return render_files(summary, self.summary_layout)
 
@@ -133,7 +142,7 @@ class HouseJob(ChamberJob):
         self.recover_ids = recover_ids
 
     def detail(self) -> DataFrame:
-        ballots = self._ballots()
+        ballots = self._ballots(self._spread_pages)
         if self.recover_ids:
             ballots = ballots.withColumn("member_id", trailing_id("member_id"))
         return house.vote_detail(ballots, accepted(self.roster)).drop("matched")
@@ -143,7 +152,7 @@ class HouseJob(ChamberJob):
 
     def reports(self) -> dict[str, DataFrame]:
         return {
-            "tables/house_head_counts": house.head_counts(self._ballots()),
+            "tables/house_head_counts": house.head_counts(self._ballots(self.pages)),
             "quarantine/house_pages": quarantine.problems(self.pages, house_pages.page_problem(), _PAGE_COLUMNS),
         }
 
@@ -160,8 +169,8 @@ class HouseJob(ChamberJob):
         )
         return summary
 
-    def _ballots(self) -> DataFrame:
-        return accepted(house_pages.ballots(self.pages, ["roll_call_id"]))
+    def _ballots(self, pages: DataFrame) -> DataFrame:
+        return accepted(house_pages.ballots(pages, ["roll_call_id"]))
 
     def _parse_pages(self) -> DataFrame:
         return house_pages.parse(self._requested(self.archive.house_pages()))
@@ -188,7 +197,7 @@ class SenateJob(ChamberJob):
         self.all_parties = all_parties
 
     def detail(self) -> DataFrame:
-        return self._matches.select(*senate.DETAIL_COLUMNS)
+        return self._match(self._spread_pages).select(*senate.DETAIL_COLUMNS)
 
     def summary(self) -> DataFrame:
         return senate.party_summary(self._matches, None if self.all_parties else PARTY_NAMES)
@@ -213,8 +222,11 @@ class SenateJob(ChamberJob):
 
     @cached_property
     def _matches(self) -> DataFrame:
+        return self._match(self.pages)
+
+    def _match(self, pages: DataFrame) -> DataFrame:
         match = senate.match_by_state if self.by_state else senate.match_by_name
-        return match(accepted(senate_pages.ballots(self.pages, ["roll_call_id"])), accepted(self.roster))
+        return match(accepted(senate_pages.ballots(pages, ["roll_call_id"])), accepted(self.roster))
 
     def _parse_pages(self) -> DataFrame:
         return senate_pages.parse(self._requested(self.archive.senate_pages()))

@@ -14,6 +14,7 @@ from floortally.extract import rosters
 from floortally.operators import partitions, vote_matrix
 from floortally.operators.member_votes import house_votes
 from floortally.plans.ballot_store import BallotStore
+from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.sources.archive import Archive
 from tests import made_up
 from tests.made_up import fetch
@@ -280,3 +281,14 @@ def test_senators_are_counted_in_more_tasks_as_their_table_grows(run, tmp_path,
     rows, plans = run("party_vote_counts", folder)
     assert rows == [("senate-117-1-00001", "D", "Yea", 1)]
     assert re.findall(r"hashpartitioning\(fetch_id, (\d+)\)", plans) == ["32"]
+
+
+@pytest.mark.parametrize("job", [HouseJob, SenateJob])
+def test_rendered_details_are_neither_shuffled_nor_broadcast(spark, archive, capsys, job):
+    requests = frame(spark, "vote_requests", [made_up.request(1, job.chamber, 1)])
+    details = job(Archive(spark, archive).with_tables(vote_requests=requests)).files().where("output_kind = 'detail'")
+    details.explain("formatted")
+    moved = " ".join(re.findall(r"Exchange\nInput (.*)", capsys.readouterr().out))
+    assert "ballots#" in moved
+    assert not re.search(r"\b(buf|record|records|content)#", moved)
+    assert tuples(details, "format", "has_records") == [("csv", True), ("json", True)]
