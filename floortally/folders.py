@@ -1,8 +1,10 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -63,15 +65,34 @@ def input_bytes(rows: DataFrame, max_files: int) -> int | None:
 
     Of more than ``max_files`` files only so many are measured, and the size is estimated from those.
     """
-    files = rows._jdf.inputFiles()
-    count = len(files)
+    measured, count = _some_input_files(rows, max_files)
     if not count:
         return None
-    measured = min(count, max_files)
-    sizes = (Folder(rows.sparkSession, unquote(files[n * count // measured])).size() for n in range(measured))
-    return sum(sizes) * count // measured
+    return sum(Folder(rows.sparkSession, file).size() for file in measured) * count // len(measured)
+
+
+def input_rows(rows: DataFrame, max_files: int) -> int:
+    """How many rows the Parquet files hold that ``rows`` are read from, estimated like :func:`input_bytes`.
+
+    Only their footers are read. Files of other formats have none and count as empty.
+    """
+    measured, count = _some_input_files(rows, max_files)
+    if not count:
+        return 0
+    # Spark takes each path as a pattern.
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in measured]
+    footers = rows.sparkSession.read.schema(StructType()).options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return footers.parquet(*patterns).count() * count // len(measured)
 
 
 def has_small_input(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether ``rows`` are read from files, and from no more files and bytes than this."""
     return 0 < input_file_count(rows) <= max_files and input_bytes(rows, max_files) <= max_bytes
+
+
+def _some_input_files(rows: DataFrame, max_files: int) -> tuple[list[str], int]:
+    """Up to ``max_files`` evenly spaced files that ``rows`` are read from, and how many there are in all."""
+    files = rows._jdf.inputFiles()
+    count = len(files)
+    measured = min(count, max_files)
+    return [unquote(files[n * count // measured]) for n in range(measured)], count

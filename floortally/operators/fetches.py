@@ -16,6 +16,8 @@ from floortally.operators.partitions import partitioned_by
 ROLL_CALL_COLUMNS = ("roll_call_id", "congress", "vote_year", "session_no", "vote_number")
 # So many roll calls lose their older fetches before a shuffle by block. No other can have a large share of all fetches.
 MOST_POLLED = 10_000
+# A ballot takes about 400 bytes while its copies are dropped and its matches ranked, so these take 100 MB.
+BALLOTS_PER_TASK = 250_000
 
 
 def newest_fetches(scraped: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def by_fetch(rows: DataFrame) -> DataFrame:
     Do so before looking for copies. Few rows have one, so looking where they are read would only hold,
     and spill, all rows of a file.
     """
-    return partitioned_by(rows, "fetch_id")
+    return partitioned_by(rows, "fetch_id", rows_per_task=BALLOTS_PER_TASK)
 
 
 def in_newest_fetch(rows: DataFrame, scraped: DataFrame) -> DataFrame:

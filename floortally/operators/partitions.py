@@ -1,8 +1,10 @@
 """Shuffles of rows that take far more room in memory than on disk."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from floortally.folders import input_bytes
+from floortally.folders import input_bytes, input_rows
 
 # Ballots can compress to less than a byte each, so this much Parquet may hold 100,000 of them.
 FILE_BYTES_PER_TASK = 64 << 10
@@ -12,16 +14,21 @@ MAX_FILE_BYTES_PER_TASK = 2 << 20
 _MAX_FILES_MEASURED = 64
 
 
-def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
+def partitioned_by(rows: DataFrame, *keys: str, rows_per_task: int | None = None) -> DataFrame:
     """Shuffle by ``keys``, after which grouping by them and any further columns needs no other shuffle.
 
     The number of partitions is given, since Spark would merge them by their compressed size into tasks
     that spill. It is ``spark.sql.shuffle.partitions``, fewer where the input is known to be small, and more
     where it is large, so that a task's share doesn't grow with the archive.
+
+    With ``rows_per_task`` there is also a partition for every so many rows of the input's files, since their
+    bytes say little about that. Unless the input is small, a short Spark job counts them at once.
     """
     spark = rows.sparkSession
     tasks, size = int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes(rows, _MAX_FILES_MEASURED)
     if size is not None:
         tasks = min(tasks, max(size // FILE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
         tasks = max(tasks, size // MAX_FILE_BYTES_PER_TASK)
+        if rows_per_task and size // FILE_BYTES_PER_TASK > tasks:
+            tasks = max(tasks, math.ceil(input_rows(rows, _MAX_FILES_MEASURED) / rows_per_task))
     return rows.repartition(tasks, *keys)

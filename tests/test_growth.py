@@ -3,6 +3,7 @@
 import re
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from floortally.plans.chamber_jobs import HouseJob, SenateJob
 from floortally.sources.archive import Archive
 from tests import made_up
 from tests.made_up import fetch
-from tests.support import QUERIES, frame, tuples, write_archive
+from tests.support import QUERIES, arrow_table, frame, tuples, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -283,6 +284,31 @@ def test_senators_are_counted_in_more_tasks_as_their_table_grows(run, tmp_path,
     assert re.findall(r"hashpartitioning\(fetch_id, (\d+)\)", plans) == ["32"]
 
 
+@pytest.mark.parametrize(("pages", "tasks"), [(10_000, "4"), (20_000, "8")])
+def test_a_task_gets_no_more_ballots_from_a_larger_well_compressed_table(spark, tmp_path, capsys, pages, tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    folder = write_archive(tmp_path)
+    ballot = {"roll_call_id": "senate-117-1-00001", "congress": 117, "ballot_name": "Roe (D-VT)", "vote": "Yea"}
+    fetch_id, position = np.divmod(np.arange(100 * pages), 100)
+    columns = {name: pa.repeat(arrow_table("senate_ballots", [ballot])[name][0], 100 * pages) for name in ballot}
+    columns |= {"fetch_id": fetch_id, "fetched_at": fetch_id.astype("datetime64[us]"), "ballot_pos": position}
+    pq.write_table(pa.table(columns), tmp_path / "senate_ballots.parquet")
+    QUERIES["party_vote_counts"](session, folder).explain()
+    assert re.findall(r"hashpartitioning\(fetch_id#\d+L, (\d+)\)", capsys.readouterr().out) == [tasks]
+
+
+def test_the_rows_of_an_input_are_counted_from_some_of_its_parquet_files(spark, tmp_path):
+    table = tmp_path / "table"
+    table.mkdir()
+    for number in range(10):
+        pq.write_table(pa.table({"id": range(7)}), table / f"part [{number}] {{100%}}")
+    (tmp_path / "more.csv").write_text("1\n2\n")
+    rows, text = spark.read.parquet(str(table)), spark.read.csv(str(tmp_path / "more.csv"), "id long")
+    assert folders.input_rows(rows, 3) == folders.input_rows(rows.union(text), 11) == 70
+    assert folders.input_rows(text, 3) == folders.input_rows(spark.range(5), 3) == 0
+
+
 @pytest.mark.parametrize("job", [HouseJob, SenateJob])
 def test_rendered_details_are_neither_shuffled_nor_broadcast(spark, archive, capsys, job):
     requests = frame(spark, "vote_requests", [made_up.request(1, job.chamber, 1)])
